@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 class Dice:
     """Draws for each value of the `row` column; different purposes give independent draws."""
 
-    seed: int
+    seed: int | str
     row: Column
 
     def below(self, purpose: str, bound: int) -> Column:
@@ -34,4 +35,6 @@ class Dice:
 
     def weighted(self, purpose: str, weights: Mapping[str, int]) -> Column:
         """One of the keys, with a chance in proportion to its whole-number weight."""
-        return self.choice(purpose, [key for key, weight in weights.items() for _ in range(weight)])
+        draw = self.below(purpose, sum(weights.values()))
+        bounds = accumulate(weights.values())
+        return F.coalesce(*(F.when(draw < bound, key) for key, bound in zip(weights, bounds)))

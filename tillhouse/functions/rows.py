@@ -6,17 +6,16 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-_FULL_PRECISION = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
+FINGERPRINT_TYPE = StructType().add("high", LongType()).add("low", LongType())
 
 
 def fingerprint(columns: Iterable[str]) -> Column:
-    """32 bytes that stand in for the named columns in a shuffle; null differs from empty text."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), _FULL_PRECISION), 256))
+    """128 bits that stand in for the named columns in a shuffle; null differs from every value."""
+    # Spark's hash skips nulls, so without the flags a value could move to the next column unseen.
+    row = F.struct(*(part for name in columns for part in (F.isnull(name), F.col(name))))
+    return F.struct(*(F.xxhash64(F.lit(half), row).alias(half) for half in FINGERPRINT_TYPE.names))
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -27,10 +28,14 @@ CLEAN = "limpio"
 CP1252_SIGNS = bytes(range(0x80, 0xA0)).decode("cp1252", errors="ignore")
 CP1252_CONTROLS = CP1252_SIGNS.encode("cp1252").decode("latin-1")
 
+CATEGORY_SEPARATOR = " > "
+
+_IRREGULAR_SPACE = ("  ", "\t", "\n", "\v", "\f", "\r")
+
 
 def is_garbled(text: Column) -> Column:
     """Whether the text looks like UTF-8 that was read as Windows-1252."""
-    return reduce(or_, (F.contains(text, F.lit(marker)) for marker in GARBLE_MARKERS))
+    return _holds_any(text, GARBLE_MARKERS)
 
 
 def garble(text: Column) -> Column:
@@ -86,7 +91,10 @@ def drop_replacement_characters(text: Column) -> Column:
 
 def normalise_whitespace(text: Column) -> Column:
     """Make each run of ASCII white space one space and strip the ends; no-break spaces stay."""
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    # Six byte searches cost a quarter of the regular expression, which few names need.
+    trimmed = F.trim(text)
+    collapsed = F.trim(F.regexp_replace(trimmed, r"\s+", " "))
+    return F.when(_holds_any(trimmed, _IRREGULAR_SPACE), collapsed).otherwise(trimmed)
 
 
 def clean_name(text: Column) -> Column:
@@ -121,6 +129,15 @@ def has_text_issue(name: Column, category: Column) -> Column:
     )
 
 
+def top_category(path: Column) -> Column:
+    """The first level of a category path such as 'Hogar > Velas', untrimmed."""
+    return F.substring_index(path, CATEGORY_SEPARATOR, 1)
+
+
+def _holds_any(text: Column, pieces: Iterable[str]) -> Column:
+    return reduce(or_, (text.contains(piece) for piece in pieces))
+
+
 def _has_entity(text: Column) -> Column:
     # The byte search spares most rows the regular expression.
     return text.contains(";") & text.rlike(ENTITY_PATTERN)

@@ -26,7 +26,7 @@ def window_start(time: Column, granularity: str) -> Column:
     if granularity in (WEEK, MONTH):
         day = F.trunc(day, granularity.removeprefix("1 "))
     midnight = day.cast("timestamp_ntz")
-    return F.timestamp_add("HOUR", F.hour(time), midnight) if granularity == HOUR else midnight
+    return midnight + F.hour(time) * F.expr("INTERVAL 1 HOUR") if granularity == HOUR else midnight
 
 
 def minute_text(time: Column) -> Column:

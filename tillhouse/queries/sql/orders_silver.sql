@@ -1,0 +1 @@
+SELECT * EXCLUDE (source) FROM valid_orders

@@ -1,0 +1 @@
+SELECT count(*) AS quarantined FROM products_quarantine

@@ -1,0 +1 @@
+SELECT id AS item, text AS title, fault_class, faulty_name FROM damaged_texts

@@ -23,6 +23,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def file_size(self, name: str) -> int | None:
+        """The bytes of a file; None for a folder."""
+        status = self._files.getFileStatus(self._at(name))
+        return status.getLen() if status.isFile() else None
+
     def numbers(self, key: str) -> list[int]:
         """The N of every child named `<key>=N`, ascending."""
         found = self._files.globStatus(self._at(f"{key}=*")) or []

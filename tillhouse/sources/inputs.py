@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.sources import schemas
+from tillhouse.sources.folders import Folder
 
 INPUT_SCHEMAS = {
     "raw_orders": schemas.RAW_ORDERS,
@@ -23,38 +24,55 @@ INPUT_SCHEMAS = {
 # By default a file stream skips files that are a week older than the newest it has seen.
 _NO_FILE_IS_TOO_OLD = "36500d"
 
+_LEAST_BYTES_PER_TASK = 512 * 1024
+_LARGEST_FILE_TO_SPREAD = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class ParquetInput:
-    """A Parquet file, or a folder of them, that can be read whole or as a stream."""
+    """A Parquet file, or a folder of them, that can be read whole or as a stream.
+
+    One small file tends to be one row group, which a single task reads however many cores there
+    are. `spread` deals the rows of such a file out to all cores, which pays off before costly work
+    on each row. It does nothing to folders and large files, which split by themselves.
+    """
 
     spark: SparkSession
-    path: str
+    folder: str
+    name: str
     schema: StructType | None = None
+    spread: bool = False
 
     def read(self) -> DataFrame:
         """All rows, in the declared schema or else in that of the files."""
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(self.path)
+        return self._dealt_out(reader.parquet(f"{self.folder}/{self.name}"))
 
     def stream(self) -> DataFrame:
         """The rows of each file once, in the update that first finds it."""
-        folder, _, name = self.path.rstrip("/").rpartition("/")
         # A stream insists on a folder unless its path is a pattern; this one matches a file too.
-        pattern = f"{folder or '.'}/{{{name}}}"
-        return stream_files(self.spark, pattern, self.schema or self.read().schema)
+        pattern = f"{self.folder}/{{{self.name}}}"
+        return self._dealt_out(stream_files(self.spark, pattern, self.schema or self.read().schema))
+
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        size = Folder(self.spark, self.folder).file_size(self.name) if self.spread else None
+        if size is None or size > _LARGEST_FILE_TO_SPREAD:
+            return rows
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+        return rows.repartition(tasks) if tasks > 1 else rows
 
 
 def stream_files(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that match, however late they arrive."""
-    return spark.readStream.schema(schema).option("maxFileAge", _NO_FILE_IS_TOO_OLD).parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _NO_FILE_IS_TOO_OLD)
+    return reader.parquet(pattern)
 
 
-def open_input(spark: SparkSession, data_dir: str, name: str) -> ParquetInput:
+def open_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> ParquetInput:
     """The table `<data_dir>/<name>.parquet`, with its declared schema if it has one."""
-    return ParquetInput(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS.get(name))
+    return ParquetInput(spark, str(data_dir), f"{name}.parquet", INPUT_SCHEMAS.get(name), spread)
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """All rows of `open_input`."""
-    return open_input(spark, data_dir, name).read()
+    return open_input(spark, data_dir, name, spread).read()

@@ -141,6 +141,10 @@ APP_ORDER_CHANGES = _schema(
 )
 
 
-def with_column(schema: StructType, name: str, data_type: DataType) -> StructType:
-    """A copy of the schema with one more column at the end."""
-    return StructType([*schema.fields, StructField(name, data_type)])
+def with_columns(schema: StructType, **types: DataType) -> StructType:
+    """A copy of the schema with more columns at the end."""
+    return StructType([*schema.fields, *(StructField(name, types[name]) for name in types)])
+
+
+def columns_of_type(schema: StructType, kind: type[DataType]) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, kind)]

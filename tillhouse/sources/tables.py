@@ -1,4 +1,4 @@
-"""Stored tables: plain Parquet in numbered folders, `<table>/commit_version=N`.
+"""Stored tables: plain Parquet in numbered partitions, `<table>/commit_version=N`.
 
 A commit is written under a hidden name and renamed when whole, so readers never see part of one,
 and a job that is run again can tell from the number that its work is done. Nothing is ever
@@ -19,12 +19,12 @@ from pyspark.sql.types import LongType, StructType
 from tillhouse.concurrency import run_together
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import stream_files
-from tillhouse.sources.schemas import with_column
+from tillhouse.sources.schemas import with_columns
 
 VERSION = "commit_version"
 _NOTE = "_note/note.json"
 
-Note = dict | Callable[[], dict]
+Note = dict | Callable[[], dict] | None
 
 
 class Commits:
@@ -41,20 +41,18 @@ class Commits:
     def last_version(self) -> int:
         return max(self.versions(), default=0)
 
+    def first_missing_version(self) -> int:
+        """Where to go on, for a table that numbers its commits like the table it is made from."""
+        return max(self.versions(), default=-1) + 1
+
     def has_version(self, version: int) -> bool:
         return self._folder.has(f"{VERSION}={version}")
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/{VERSION}={version}"
 
-    def newest_path(self) -> str:
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"nothing has been written to {self.path} yet")
-        return self.version_path(versions[-1])
-
     @contextmanager
-    def committing(self, version: int | None = None, note: Note | None = None) -> Iterator[str]:
+    def committing(self, version: int | None = None, note: Note = None) -> Iterator[str]:
         """Give a path to fill, which becomes `version` (by default the next) afterwards.
 
         The note is a small JSON record that is published together with the content. A function
@@ -63,7 +61,7 @@ class Commits:
         version = self.last_version() + 1 if version is None else version
         with self._folder.publishing(f"{VERSION}={version}") as path:
             yield path
-            if note is not None:
+            if note:
                 content = note() if callable(note) else note
                 Folder(self.spark, path).write_json(_NOTE, {**content, VERSION: version})
 
@@ -77,6 +75,12 @@ class Commits:
         paths = [f"{self.version_path(version)}/{_NOTE}" for version in self.versions()]
         return self.spark.read.schema(f"{VERSION} bigint, {schema}").json(paths)
 
+    def _newest(self) -> int:
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"nothing has been written to {self.path} yet")
+        return versions[-1]
+
 
 class Table(Commits):
     """Commits that hold rows of one schema. Without a declared schema, the files' is used."""
@@ -89,8 +93,14 @@ class Table(Commits):
         partition_by: Sequence[str] = (),
     ):
         super().__init__(spark, path)
-        self.schema = schema
-        self.partition_by = list(partition_by)
+        self._schema = schema
+        self._partition_by = partition_by
+
+    @property
+    def schema(self) -> StructType:
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(self.version_path(self._newest())).schema
+        return self._schema
 
     @property
     def progress_path(self) -> str:
@@ -104,35 +114,28 @@ class Table(Commits):
         self._write(rows, 0, None)
         return True
 
-    def _write(self, rows: DataFrame, version: int | None, note: Note | None) -> None:
-        self.schema = self.schema or rows.schema
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+    def _write(self, rows: DataFrame, version: int | None, note: Note) -> None:
         with self.committing(version, note) as path:
-            rows.write.mode("append").partitionBy(*self.partition_by).parquet(path)
+            rows.write.mode("append").partitionBy(*self._partition_by).parquet(path)
+        self._schema = self._schema or rows.schema
 
     def _read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of these commits with their version. Later commits do not affect the result."""
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema is None:
-            stored = reader.parquet(self.newest_path())
-            self.schema = stored.drop(VERSION).schema
-        schema = with_column(self.schema, VERSION, LongType())
-        if not versions:
-            return self.spark.read.schema(schema).parquet()
-        rows = reader.schema(schema).parquet(*map(self.version_path, versions))
-        return rows.select(*schema.names) if self.partition_by else rows
+        reader = self.spark.read.schema(with_columns(self.schema, **{VERSION: LongType()}))
+        if versions:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*map(self.version_path, versions))
 
 
 class AppendTable(Table):
     """A table that only grows. Its commits are at the same time its change feed."""
 
-    def append(self, rows: DataFrame, version: int | None = None, note: Note | None = None) -> None:
+    def append(self, rows: DataFrame, version: int | None = None, note: Note = None) -> None:
         self._write(rows, version, note)
 
-    def append_by_name(self, rows: DataFrame, note: Note | None = None) -> None:
+    def append_by_name(self, rows: DataFrame, note: Note = None) -> None:
         """Append a batch whose columns may come in any order or be missing; see `conform`."""
-        self.append(conform(rows, self._read([]).drop(VERSION).schema), note=note)
+        self.append(conform(rows, self.schema), note=note)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it was at a version."""
@@ -140,7 +143,8 @@ class AppendTable(Table):
 
     def appended(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of a range of versions, ends included, each with its `commit_version`."""
-        return self._read([v for v in self.versions() if first <= v and (last is None or v <= last)])
+        wanted = [v for v in self.versions() if first <= v and (last is None or v <= last)]
+        return self._read(wanted)
 
     def change_feed(self, first: int = 0, last: int | None = None) -> DataFrame:
         """`appended` in the layout of a change feed."""
@@ -149,18 +153,17 @@ class AppendTable(Table):
 
     def stream(self) -> DataFrame:
         """Committed rows as a stream."""
-        schema = self._read([]).drop(VERSION).schema
-        return stream_files(self.spark, f"{self.path}/{VERSION}=*", schema)
+        return stream_files(self.spark, f"{self.path}/{VERSION}=*", self.schema)
 
 
 class SnapshotTable(Table):
     """A table that each commit replaces whole."""
 
-    def replace(self, rows: DataFrame, version: int | None = None, note: Note | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, note: Note = None) -> None:
         self._write(rows, version, note)
 
     def read(self) -> DataFrame:
-        return self._read(self.versions()[-1:]).drop(VERSION)
+        return self._read([self._newest()]).drop(VERSION)
 
 
 class MergedTable(Table):
@@ -176,10 +179,9 @@ class MergedTable(Table):
         spark: SparkSession,
         path: str,
         combine: Callable[[DataFrame], DataFrame],
-        schema: StructType | None = None,
         compact_every: int = 16,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path)
         self.combine = combine
         self.compact_every = compact_every
 
@@ -187,11 +189,11 @@ class MergedTable(Table):
         """Merge rows that are already reduced among themselves."""
         version = self.last_version() + 1 if version is None else version
         live = self._live_versions()
-        compact = len(live) >= self.compact_every
-        if compact:
+        if len(live) >= self.compact_every:
             incoming = rows.withColumn(VERSION, F.lit(version).cast("long"))
             rows = self.combine(self._read(live).unionByName(incoming)).select(*rows.columns)
-        self._write(rows, version, {**(note or {}), "compacted": compact})
+            note = {**(note or {}), "compacted": True}
+        self._write(rows, version, note)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The present rows; with `only`, just those whose key is among its rows."""
@@ -210,21 +212,29 @@ class MergedTable(Table):
 
 
 class DatasetGroup(Commits):
-    """Named results that belong together and are replaced together."""
+    """Named results that belong together: a commit holds all of them or does not exist."""
 
-    def replace(self, datasets: Mapping[str, DataFrame]) -> None:
-        with self.committing(note={name: rows.schema.jsonValue() for name, rows in datasets.items()}) as path:
-            writes = (partial(rows.write.parquet, f"{path}/{name}") for name, rows in datasets.items())
-            run_together(self.spark, writes)
+    def commit(self, datasets: Mapping[str, DataFrame], version: int | None = None) -> None:
+        schemas = {name: rows.schema.jsonValue() for name, rows in datasets.items()}
+        with self.committing(version, {"schemas": schemas}) as path:
+            run_together(
+                self.spark,
+                (partial(rows.write.parquet, f"{path}/{name}") for name, rows in datasets.items()),
+            )
 
-    def read(self) -> dict[str, DataFrame]:
-        """All datasets of the newest commit."""
-        path, stored = self.newest_path(), self.note()
-        return {
-            name: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{name}")
-            for name, schema in stored.items()
-            if name != VERSION
-        }
+    def read(self, version: int | None = None) -> dict[str, DataFrame]:
+        """The datasets of one commit, by default the newest."""
+        version = self._newest() if version is None else version
+        return {name: self._read(name, [version]) for name in self.note(version)["schemas"]}
+
+    def history(self, name: str, first: int = 0) -> DataFrame:
+        """The rows of one dataset in all commits from `first` on."""
+        return self._read(name, [version for version in self.versions() if version >= first])
+
+    def _read(self, name: str, versions: Sequence[int]) -> DataFrame:
+        schema = StructType.fromJson(self.note(max(versions, default=None))["schemas"][name])
+        paths = (f"{self.version_path(version)}/{name}" for version in versions)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -233,9 +243,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     Missing columns become null. Unknown or repeated ones are refused, as they would lose data.
     """
     given = [name.lower() for name in rows.columns]
-    known = {name.lower() for name in schema.names}
-    refused = sorted({name for name in given if name not in known or given.count(name) > 1})
+    spelling = {name.lower(): name for name in schema.names}
+    refused = sorted({name for name in given if name not in spelling or given.count(name) > 1})
     if refused:
         raise ValueError(f"the batch has unknown or repeated columns: {', '.join(refused)}")
-    spelling = {name.lower(): name for name in schema.names}
-    return rows.toDF(*(spelling[name] for name in given)).to(schema)
+    return rows.toDF(*(spelling[name] for name in given)).to(schema.toNullable())
