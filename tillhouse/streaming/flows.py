@@ -40,7 +40,8 @@ def start_flow(
         else:
             commit(batch, version)
 
-    writer = stream.writeStream.foreachBatch(commit_once)
+    # An aggregation passes on the groups that changed; any other query, its new rows.
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", table.progress_path).start()
 
