@@ -20,10 +20,11 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 _MANTISSA = r"(?:\d++(?:\.\d*+)?|\.\d++)"
 _DECIMAL = rf"\A\s*+[+-]?{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\s*+\z"
-_VANISHING_DECIMAL = rf"\A\s*+[+-]?(?:{_MANTISSA}[eE]-0*+\d{{5,}}|(?:0+\.?|0*\.0+)[eE][+-]?\d+)\s*+\z"
-_TILL_TIME = (
-    rf"(?i)\A(?:{'|'.join(MONTHS)}) \d\d? (?!0000)\d{{4}}  (?:1[0-2]|0?[1-9]):\d\d[AP]M\z"
+# Zero with any exponent, or a number whose negative exponent has five digits or more.
+_VANISHING_DECIMAL = (
+    rf"\A\s*+[+-]?(?:{_MANTISSA}[eE]-0*+\d{{5,}}|(?:0+\.?|0*\.0+)[eE][+-]?\d+)\s*+\z"
 )
+_TILL_TIME = r"\A[A-Za-z]{3} \d\d? (?!0000)\d{4}  (?:1[0-2]|0?[1-9]):\d\d[AaPp][Mm]\z"
 _ISO_TIME = (
     r"\A\s*+(?!0000)\d{4}(?:-\d\d?(?:-\d\d?"
     r"(?:[ T]\d\d?(?::\d\d?(?::\d\d?(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?)?)?)?)?\s*+\z"
@@ -47,18 +48,19 @@ def safe_decimal(text: Column, decimal_type: str) -> Column:
 def till_time(text: Column) -> Column:
     """Read 'Jan 5 2026  2:07PM', in any letter case, with exactly two spaces before the hour."""
 
-    def number(start: int, length: int, within: Column = text) -> Column:
-        return F.substring(within, start, length).try_cast("int")
+    def number(start: int, length: int) -> Column:
+        # A one-digit day or hour leaves a space in the piece, which the cast ignores.
+        return F.substring(text, start, length).try_cast("int")
 
     month_names = F.lit([month.upper() for month in MONTHS])
-    afternoon = F.upper(F.substring(text, -2, 2)) == "PM"
+    afternoon = F.substring(text, -2, 1).isin("P", "p")
     parsed = F.try_make_timestamp_ntz(
-        number(-4, 4, within=F.substring_index(text, "  ", 1)),
-        F.array_position(month_names, F.upper(F.substring(text, 1, 3))).cast("int"),
-        number(5, 2),
-        number(-7, 2) % 12 + afternoon.cast("int") * 12,
-        number(-4, 2),
-        F.lit(0),
+        years=number(7, 5),
+        months=F.array_position(month_names, F.upper(F.substring(text, 1, 3))).cast("int"),
+        days=number(5, 2),
+        hours=number(-7, 2) % 12 + afternoon.cast("int") * 12,
+        mins=number(-4, 2),
+        secs=F.lit(0),
     )
     return F.when(text.rlike(_TILL_TIME), parsed)
 
@@ -66,7 +68,8 @@ def till_time(text: Column) -> Column:
 def format_till_time(moment: datetime) -> str:
     """Write a time the way `till_time` reads it, whatever the locale."""
     day = f"{MONTHS[moment.month - 1]} {moment.day} {moment.year:04}"
-    return f"{day}  {moment.hour % 12 or 12}:{moment.minute:02}{'PM' if moment.hour >= 12 else 'AM'}"
+    half = "PM" if moment.hour >= 12 else "AM"
+    return f"{day}  {moment.hour % 12 or 12}:{moment.minute:02}{half}"
 
 
 def iso_time(text: Column) -> Column:
@@ -79,6 +82,5 @@ def iso_time(text: Column) -> Column:
 def gender_code(text: Column) -> Column:
     """F, M, or U for everything that is not a known spelling of the two."""
     spelling = F.upper(text)
-    return (
-        F.when(spelling.isin("F", "FEMALE"), "F").when(spelling.isin("M", "MALE"), "M").otherwise("U")
-    )
+    known = F.when(spelling.isin("F", "FEMALE"), "F").when(spelling.isin("M", "MALE"), "M")
+    return known.otherwise("U")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,11 +11,32 @@ from pyspark.sql.types import LongType, StructType
 FINGERPRINT_TYPE = StructType().add("high", LongType()).add("low", LongType())
 
 
-def fingerprint(columns: Iterable[str]) -> Column:
-    """128 bits that stand in for the named columns in a shuffle; null differs from every value."""
+def row_hash(columns: Iterable[str], seed: str = "") -> Column:
+    """A 64-bit hash of the named columns in which null differs from every value."""
     # Spark's hash skips nulls, so without the flags a value could move to the next column unseen.
-    row = F.struct(*(part for name in columns for part in (F.isnull(name), F.col(name))))
-    return F.struct(*(F.xxhash64(F.lit(half), row).alias(half) for half in FINGERPRINT_TYPE.names))
+    parts = (f"isnull(`{name}`), `{name}`" for name in columns)
+    return F.expr(f"xxhash64('{seed}', {', '.join(parts)})")
+
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits that stand in for the named columns in a shuffle or a stored index."""
+    halves = {half: outlined(row_hash(columns, seed=half)) for half in FINGERPRINT_TYPE.names}
+    return F.struct(*named(halves))
+
+
+def shard(count: int = 256) -> Column:
+    """A grouping key that splits a whole-table aggregate, so that no task merges every sketch."""
+    return F.spark_partition_id() % count
+
+
+def outlined(value: Column) -> Column:
+    """The same value, computed in a generated method of its own.
+
+    Spark inlines a whole stage into one Java method, except for expressions that occur twice. The
+    JVM is slow to compile a long method and leaves one of over 8,000 bytes interpreted, which
+    makes a projection of many large expressions several times slower.
+    """
+    return F.greatest(value, value)
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:

@@ -13,7 +13,10 @@ _ERFC_COEFFICIENTS = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.06
 
 # Beyond this the normal approximation of chi-square is within 3e-5 and needs no series.
 _LARGEST_SERIES_FREEDOM = 200
-_KOLMOGOROV_TERMS = 30
+# Beyond this the series would overflow, and its result is 0 in any case.
+_LARGEST_SERIES_STATISTIC = 1400
+# Where the Kolmogorov distribution changes from one fast series to the other.
+_KOLMOGOROV_SWITCH = 1.18
 
 
 def ratio(part: Column, whole: Column) -> Column:
@@ -26,37 +29,36 @@ def chi_square_p_value(statistic: Column, freedom: Column) -> Column:
     half = statistic / 2
     odd = freedom % 2 == 1
     first_term = F.exp(-half) * F.when(odd, 2 * F.sqrt(half / math.pi)).otherwise(1.0)
-    order = F.when(odd, 0.5).otherwise(0.0)
-
-    def add_term(state: Column, step: Column) -> Column:
-        return F.array(state[0] + state[1], state[1] * half / (step + order))
 
     # The upper incomplete gamma function is a finite sum at whole and half orders.
-    steps = F.slice(F.sequence(F.lit(1), freedom.cast("int")), 1, F.floor(freedom / 2).cast("int"))
-    start = F.array(F.when(odd, _erfc(F.sqrt(half))).otherwise(0.0), first_term)
-    series = F.aggregate(steps, start, add_term)[0]
+    divisors = F.sequence(freedom - 2, F.lit(2), F.lit(-2))
+    factor = F.aggregate(divisors, F.lit(1.0), lambda inner, k: 1 + inner * statistic / k)
+    terms = first_term * F.when(freedom > 3, factor).when(freedom > 1, 1.0).otherwise(0.0)
+    series = terms + F.when(odd, _erfc(F.sqrt(half))).otherwise(0.0)
 
     # Wilson and Hilferty: the cube root of chi-square over its mean is close to normal.
     variance = 2 / (9 * freedom)
     z = (F.cbrt(statistic / freedom) - 1 + variance) / F.sqrt(variance)
     tail = _erfc(F.abs(z) / math.sqrt(2)) / 2
     return (
-        F.when(freedom == 0, 1.0)
-        .when(freedom <= _LARGEST_SERIES_FREEDOM, _at_most_one(series))
-        .otherwise(F.when(z >= 0, tail).otherwise(1 - tail))
+        F.when(statistic.isNull(), None)
+        .when(freedom == 0, 1.0)
+        .when(freedom > _LARGEST_SERIES_FREEDOM, F.when(z >= 0, tail).otherwise(1 - tail))
+        .when(statistic > _LARGEST_SERIES_STATISTIC, 0.0)
+        .otherwise(F.least(series, F.lit(1.0)))
     )
 
 
 def ks_p_value(statistic: Column, size: Column, other_size: Column) -> Column:
     """The asymptotic p-value of the two-sample Kolmogorov-Smirnov statistic."""
-    scaled = statistic * F.sqrt(ratio(size.cast("double") * other_size, size + other_size))
-
-    def add_term(total: Column, k: Column) -> Column:
-        return total - 2 * F.pow(-1.0, k) * F.exp(-2 * F.pow(k * scaled, 2))
-
-    series = F.aggregate(F.sequence(F.lit(1), F.lit(_KOLMOGOROV_TERMS)), F.lit(0.0), add_term)
-    # Near zero the series converges slowly, towards 1.
-    return F.when(scaled < 0.2, 1.0).otherwise(_at_most_one(series))
+    x = statistic * F.sqrt(ratio(size.cast("double") * other_size, size + other_size))
+    near = sum(F.exp(-((k * math.pi) ** 2) / 8 / x**2) for k in (1, 3, 5))
+    far = sum(-((-1) ** k) * 2 * F.exp(-2 * k * k * x**2) for k in (1, 2, 3))
+    return (
+        F.when(x == 0, 1.0)
+        .when(x < _KOLMOGOROV_SWITCH, 1 - math.sqrt(2 * math.pi) / x * near)
+        .otherwise(far)
+    )
 
 
 def _erfc(x: Column) -> Column:
@@ -65,7 +67,3 @@ def _erfc(x: Column) -> Column:
     for coefficient in reversed(_ERFC_COEFFICIENTS):
         polynomial = (polynomial + coefficient) * t
     return polynomial * F.exp(-x * x)
-
-
-def _at_most_one(chance: Column) -> Column:
-    return F.when(chance > 1, 1.0).otherwise(chance)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.rows import outlined
+
 # What the lead bytes of accented letters and typographic signs look like in Windows-1252.
 GARBLE_MARKERS = ("Ã", "Â", "â€", "â‚")
 # The entities that cleaning decodes, in the order it does so.
@@ -30,6 +32,9 @@ CP1252_CONTROLS = CP1252_SIGNS.encode("cp1252").decode("latin-1")
 
 CATEGORY_SEPARATOR = " > "
 
+_BEYOND_LATIN1 = r"[^\x00-\xFF]"
+# Java is slow to test a class of signs, so a look-behind applies it to the few characters in doubt.
+_BEYOND_CP1252 = rf"{_BEYOND_LATIN1}(?<![{CP1252_SIGNS}])"
 _IRREGULAR_SPACE = ("  ", "\t", "\n", "\v", "\f", "\r")
 
 
@@ -50,9 +55,8 @@ def repair_mojibake(text: Column) -> Column:
     returned as it came.
     """
     # translate costs several times as much as the rest, and most garbled text has no signs.
-    one_byte_each = F.when(~text.rlike(r"[^\x00-\xFF]"), text).when(
-        ~text.rlike(rf"[^\x00-\xFF{CP1252_SIGNS}]"),
-        F.translate(text, CP1252_SIGNS, CP1252_CONTROLS),
+    one_byte_each = F.when(~text.rlike(_BEYOND_LATIN1), text).when(
+        ~text.rlike(_BEYOND_CP1252), F.translate(text, CP1252_SIGNS, CP1252_CONTROLS)
     )
     reread = F.try_validate_utf8(F.encode(one_byte_each, "ISO-8859-1").cast("string"))
     return F.coalesce(F.when(is_garbled(text), reread), text)
@@ -97,9 +101,15 @@ def normalise_whitespace(text: Column) -> Column:
     return F.when(_holds_any(trimmed, _IRREGULAR_SPACE), collapsed).otherwise(trimmed)
 
 
-def clean_name(text: Column) -> Column:
-    """The whole chain: entities, encoding, replacement characters, white space."""
-    return normalise_whitespace(drop_replacement_characters(repair_mojibake(decode_entities(text))))
+def with_clean_name(rows: DataFrame, source: str, target: str) -> DataFrame:
+    """Add `source` after the whole chain: entities, encoding, replacement characters, white space.
+
+    Each step is a projection of its own. The steps use their input several times, so as one nested
+    expression the chain would have thousands of nodes to plan.
+    """
+    for step in _cleaning_steps(source, target):
+        rows = rows.withColumn(target, step)
+    return rows
 
 
 def issue_type(name: Column) -> Column:
@@ -134,6 +144,15 @@ def top_category(path: Column) -> Column:
     return F.substring_index(path, CATEGORY_SEPARATOR, 1)
 
 
+@cache
+def _cleaning_steps(source: str, target: str) -> tuple[Column, ...]:
+    return (
+        decode_entities(F.col(source)),
+        outlined(drop_replacement_characters(repair_mojibake(F.col(target)))),
+        outlined(normalise_whitespace(F.col(target))),
+    )
+
+
 def _holds_any(text: Column, pieces: Iterable[str]) -> Column:
     return reduce(or_, (text.contains(piece) for piece in pieces))
 

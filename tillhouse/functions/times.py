@@ -22,11 +22,13 @@ def window_start(time: Column, granularity: str) -> Column:
     """Cut a time to the start of its hour, day, week (from Monday) or month."""
     if granularity not in GRANULARITIES:
         raise ValueError(f"granularity must be one of {GRANULARITIES}, not {granularity!r}")
+    if granularity == HOUR:
+        origin = time_literal(datetime.min)
+        return origin + (time - origin).cast("interval hour")
     day = time.cast("date")
     if granularity in (WEEK, MONTH):
         day = F.trunc(day, granularity.removeprefix("1 "))
-    midnight = day.cast("timestamp_ntz")
-    return midnight + F.hour(time) * F.expr("INTERVAL 1 HOUR") if granularity == HOUR else midnight
+    return day.cast("timestamp_ntz")
 
 
 def minute_text(time: Column) -> Column:

@@ -9,9 +9,10 @@ from tillhouse.functions.rows import one_row_each
 from tillhouse.functions.statistics import ratio
 from tillhouse.functions.times import DAY, HOUR, window_start
 from tillhouse.functions.totals import money_sum, sums
-from tillhouse.monitoring.profile import distinct_sketch
-from tillhouse.monitoring.windows import days_covered, each_window
+from tillhouse.monitoring.sketches import distinct_sketch
+from tillhouse.monitoring.windows import each_window
 from tillhouse.operators.keyed import upsert_table
+from tillhouse.operators.grouping import totals_where_known
 from tillhouse.sources.tables import VERSION, AppendTable
 
 WINDOW_KEY = ["granularity", "window_start"]
@@ -19,10 +20,9 @@ WINDOW_KEY = ["granularity", "window_start"]
 
 def hourly_buyer_sketches(lines: DataFrame, precision: int = 14) -> DataFrame:
     """Per hour, the lines with a buyer and a sketch of those buyers of at most 8 KB."""
-    hour = window_start(F.col("order_ts"), HOUR).alias("hour_start")
-    hours = lines.where(F.isnotnull("email")).groupBy(hour)
-    sketches = hours.agg(F.count("*").alias("lines"), distinct_sketch("email", precision).alias("sketch"))
-    return sketches.where(F.isnotnull("hour_start"))
+    hour = window_start(F.col("order_ts"), HOUR)
+    summary = [F.count("*").alias("lines"), distinct_sketch("email", precision).alias("sketch")]
+    return totals_where_known(lines.where(F.isnotnull("email")), "hour_start", hour, [], summary)
 
 
 def buyers_from_sketches(hours: DataFrame) -> DataFrame:
@@ -56,13 +56,13 @@ class BuyerMonitor:
             return
 
         since = self.metrics.first_missing_version()
-        windows = each_window(F.col("hour_start"))
-        visits = self._visits.appended().select("*", windows)
+        visits = self._visits.appended()
         if since:
-            touched = self._visits.appended(since).select(windows).distinct()
-            visits = visits.where(F.col("day").isin(days_covered(touched, "window_start")))
-            visits = visits.join(touched, WINDOW_KEY, "left_semi")
-        self.metrics.merge(_window_metrics(visits), version)
+            recent = self._visits.appended(since)
+            days = [day for (day,) in recent.select("day").distinct().collect()]
+            visits = visits.where(F.col("day").isin(days))
+        metrics = _window_metrics(visits.select("*", each_window(F.col("hour_start"))))
+        self.metrics.merge(metrics.where(F.col("last_refresh") >= since), version)
 
 
 def _visits(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Value counts: the exact, additive summary that profiles and drift are computed from.
 
-A row says how often (`n`) a column holds a value: `number` for numeric columns, else `text`. Both
-are null for the null value.
+Plain counts say how often (`n`) a column holds a `value`. Paired counts have a row for each value
+on either side of a comparison, with its counts `now` and `before`, and the rows of the two sides
+as `size_now` and `size_before`. Null is counted like any other value.
 """
 
 from __future__ import annotations
@@ -10,42 +11,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from tillhouse.functions.rows import one_row_each
-from tillhouse.operators.joins import union_all
+from tillhouse.functions.totals import sum_if
 from tillhouse.operators.ordering import running_totals
-from tillhouse.sources.schemas import columns_of_type
 
-VALUE_KEY = ("column_name", "text", "number")
+SIZES = ("size_now", "size_before")
 
 # Amounts have two decimals, so a block holds at most 100,000 distinct ones.
 _BLOCK_WIDTH = 1000.0
 
 
-def value_counts(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Count the values of all the columns in one pass."""
-    numeric = columns_of_type(rows.schema, NumericType)
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    values = one_row_each(
-        {
-            "column_name": F.lit(name),
-            "text": no_text if name in numeric else F.col(name).cast("string"),
-            "number": F.col(name).cast("double") if name in numeric else no_number,
-        }
-        for name in columns
-    )
-    return rows.select(*group, values).groupBy(*group, *VALUE_KEY).agg(F.count("*").alias("n"))
-
-
-def cumulate(counts: DataFrame, group: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Give the counts of numbers their `running_totals` and `next_number`; others get nulls."""
-    is_number = F.isnotnull("number")
-    walked = running_totals(
-        counts.where(is_number), [*group, "column_name"], "number", measures, _BLOCK_WIDTH, ["number"]
-    )
-    return union_all([walked, counts.where(~is_number)])
-
-
-def is_null_value() -> Column:
-    return F.isnull("text") & F.isnull("number")
+def value_counts(
+    rows: DataFrame, group: Sequence[str], columns: Sequence[str], value_type: str = "string"
+) -> DataFrame:
+    """Count the values of all the columns, cast to one type, in one pass."""
+    alike = rows.withColumns({name: F.col(name).cast(value_type) for name in columns})
+    cells = alike.unpivot(list(group), list(columns), "column_name", "value")
+    return cells.groupBy(*group, "column_name", "value").agg(F.count("*").alias("n"))
+
+
+def pair_counts(counts: DataFrame, comparison: Sequence[str], is_now: Column) -> DataFrame:
+    """Pair counts that already name their comparison and its `SIZES`."""
+    values = counts.groupBy(*comparison, *SIZES, "column_name", "value")
+    return values.agg(sum_if(is_now, "n").alias("now"), sum_if(~is_now, "n").alias("before"))
+
+
+def cumulate(paired: DataFrame, comparison: Sequence[str]) -> DataFrame:
+    """Turn paired counts of numbers into the two distribution functions.
+
+    Adds `next_value`, and the `running_totals` over non-null values of `now`, `before` and `mass`,
+    which is the sum of the present values.
+    """
+    value = F.col("value")
+    measures = {side: F.when(value.isNotNull(), F.col(side)) for side in ("now", "before")}
+    measures["mass"] = value * F.col("now")
+    group = [*comparison, "column_name"]
+    return running_totals(paired, group, "value", _BLOCK_WIDTH, measures, look_ahead=["value"])

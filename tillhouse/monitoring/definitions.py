@@ -23,11 +23,17 @@ FACT_MAIN_TEXTS = tuple(
     "item_id item_name item_category store_name customer_id payment_brand".split()
 )
 
-# Every column is profiled, but only those whose drift matters day to day are counted.
+# Columns with nearly as many values as a window has rows.
+FACT_IDENTIFIERS = tuple(
+    """
+    order_id order_timestamp item_id item_name customer_id customer_first_name customer_last_name
+    product_title
+    """.split()
+)
+
+# Every column is profiled, but drift is followed only where it matters from day to day.
 FACT_ESSENTIALS = Coverage(
-    profile=FACT_COLUMNS,
-    drift=FACT_NUMBERS + FACT_CATEGORIES,
-    sketched=tuple(name for name in FACT_COLUMNS if name not in FACT_NUMBERS + FACT_CATEGORIES),
+    profile=FACT_COLUMNS, drift=FACT_NUMBERS + FACT_CATEGORIES, sketched=FACT_IDENTIFIERS
 )
 
 # Ids and times never recur in another window, so the shares of their values would say nothing.

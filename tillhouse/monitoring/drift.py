@@ -1,28 +1,21 @@
-"""Distances and significance tests between two distributions of the same column.
+"""Distances and tests between two distributions of a column, as aggregates over paired counts.
 
-The functions take paired value counts: a row for each value seen on either side, with its counts
-`now` and `before`. `pair` names the columns that identify a comparison; it must include `size_now`
-and `size_before`, the numbers of rows on the two sides. Deltas are now minus before.
+Deltas are now minus before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.statistics import chi_square_p_value, ks_p_value, ratio
 from tillhouse.functions.totals import sum_if
-from tillhouse.monitoring.counts import cumulate, is_null_value
-
-SIZES = ("size_now", "size_before")
 
 # The population stability index takes smaller shares to be this large, or it would be infinite.
 PSI_LEAST_SHARE = 1e-6
 
 
-def categorical_drift(paired: DataFrame, pair: Sequence[str]) -> DataFrame:
+def of_categories() -> dict[str, Column]:
     """Compare the shares of values; null is a value like any other."""
     p, q = ratio(F.col("now"), F.col("size_now")), ratio(F.col("before"), F.col("size_before"))
 
@@ -32,61 +25,66 @@ def categorical_drift(paired: DataFrame, pair: Sequence[str]) -> DataFrame:
     def floored(share: Column) -> Column:
         return F.when(share < PSI_LEAST_SHARE, PSI_LEAST_SHARE).otherwise(share)
 
-    # Pearson's statistic, simplified for a table with two rows.
     both_sizes = F.col("size_now").cast("double") * F.col("size_before")
     occurrences = F.col("now") + F.col("before")
-    compared = paired.groupBy(*pair, "column_name").agg(
-        *_presence_deltas(),
-        (F.sum(F.abs(p - q)) / 2).alias("tv_distance"),
-        (F.sum(entropy_term(p) + entropy_term(q)) / 2).alias("js_divergence"),
-        F.sum((floored(p) - floored(q)) * F.log(floored(p) / floored(q))).alias("psi"),
-        F.sum(F.try_divide(both_sizes * (p - q) * (p - q), occurrences)).alias("chi_square"),
-        (F.count_if(occurrences > 0) - 1).alias("freedom"),
-    )
-    p_value = chi_square_p_value(F.col("chi_square"), F.col("freedom"))
-    return compared.withColumn("chi_square_p_value", p_value).drop("freedom", *SIZES)
-
-
-def numeric_drift(paired: DataFrame, pair: Sequence[str]) -> DataFrame:
-    """Compare the means and the exact distribution functions of the non-null values."""
-    number = F.col("number")
+    return {
+        **_deltas(),
+        "tv_distance": F.sum(F.abs(p - q)) / 2,
+        "l_infinity_distance": F.max(F.abs(p - q)),
+        "js_divergence": F.sum(entropy_term(p) + entropy_term(q)) / 2,
+        "psi": F.sum((floored(p) - floored(q)) * F.log(floored(p) / floored(q))),
+        # Pearson's statistic, simplified for a table with two rows.
+        "chi_square": F.sum(F.try_divide(both_sizes * (p - q) * (p - q), occurrences)),
+        "degrees_of_freedom": F.greatest(F.count_if(occurrences > 0) - 1, F.lit(0)),
+    }
+
+
+def category_tests() -> dict[str, Column]:
+    """Significance, from the results of `of_categories`."""
+    p_value = chi_square_p_value(F.col("chi_square"), F.col("degrees_of_freedom"))
+    return {"chi_square_p_value": p_value}
+
+
+def of_numbers() -> dict[str, Column]:
+    """For cumulated counts: compare the means and the exact distributions of non-null values."""
+    value, gap = F.col("value"), share_gap()
 
     def mean(side: str) -> Column:
-        return ratio(F.sum(number * F.col(side)), F.max(f"{side}_total"))
-
-    gap = share_gap()
-    compared = (
-        cumulate(paired, pair, ["now", "before"])
-        .groupBy(*pair, "column_name")
-        .agg(
-            *_presence_deltas(),
-            (mean("now") - mean("before")).alias("mean_delta"),
-            F.max(gap).alias("ks"),
-            F.sum(gap * (F.coalesce("next_number", number) - number)).alias("wasserstein"),
-            F.max("now_total").alias("now"),
-            F.max("before_total").alias("before"),
-        )
-    )
-    p_value = ks_p_value(F.col("ks"), F.col("now"), F.col("before"))
-    return compared.withColumn("ks_p_value", p_value).drop("now", "before", *SIZES)
-
-
-def presence_drift(paired: DataFrame, pair: Sequence[str]) -> DataFrame:
-    """Compare only how many rows and nulls there are; the counts of the null value suffice."""
-    return paired.groupBy(*pair, "column_name").agg(*_presence_deltas()).drop(*SIZES)
+        return ratio(F.sum(value * F.col(side)), F.max(f"{side}_total"))
+
+    return {
+        **_deltas(),
+        "zero_rate_delta": _rate_delta(value == 0),
+        "mean_delta": mean("now") - mean("before"),
+        "ks": F.max(gap),
+        "wasserstein": F.sum(gap * (F.coalesce("next_value", value) - value)),
+        "values_now": F.max("now_total"),
+        "values_before": F.max("before_total"),
+    }
+
+
+def number_tests() -> dict[str, Column]:
+    """Significance, from the results of `of_numbers`."""
+    return {"ks_p_value": ks_p_value(F.col("ks"), F.col("values_now"), F.col("values_before"))}
 
 
 def share_gap() -> Column:
-    """For cumulated paired counts, how far apart the two distribution functions are at a number."""
+    """For cumulated counts, how far apart the two distribution functions are at a value."""
     now, before = (ratio(F.col(f"{s}_so_far"), F.col(f"{s}_total")) for s in ("now", "before"))
     return F.abs(now - before)
 
 
-def _presence_deltas() -> list[Column]:
-    def null_rate(side: str) -> Column:
-        return ratio(sum_if(is_null_value(), side), F.col(f"size_{side}"))
+def _deltas() -> dict[str, Column]:
+    def distinct(side: str) -> Column:
+        return F.count_if(F.isnotnull("value") & (F.col(side) > 0))
+
+    return {
+        "count_delta": F.sum("now") - F.sum("before"),
+        "distinct_count_delta": distinct("now") - distinct("before"),
+        "null_rate_delta": _rate_delta(F.isnull("value")),
+    }
+
 
-    return [
-        (F.col("size_now") - F.col("size_before")).alias("count_delta"),
-        (null_rate("now") - null_rate("before")).alias("null_rate_delta"),
-    ]
+def _rate_delta(condition: Column) -> Column:
+    now, before = (ratio(sum_if(condition, side), F.sum(side)) for side in ("now", "before"))
+    return now - before

@@ -1,7 +1,6 @@
-"""Column profiles, exactly from value counts or cheaply from sketches.
+"""Exact column profiles, as aggregates over the `now` side of paired value counts.
 
-All metrics but `row_count` and `null_count` ignore nulls. Those that do not apply to a column's
-type are null.
+All metrics but `row_count` and `null_count` ignore nulls.
 """
 
 from __future__ import annotations
@@ -10,128 +9,62 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from tillhouse.functions.statistics import ratio
-from tillhouse.functions.totals import sum_if, sums
-from tillhouse.monitoring.counts import cumulate, is_null_value
-from tillhouse.operators.joins import union_all
+from tillhouse.functions.totals import sum_if
 from tillhouse.operators.keyed import top_per_key
-from tillhouse.sources.schemas import columns_of_type
 
 QUARTILES = (25, 50, 75)
 
-_SKETCH_TYPE = """struct<
-    column_name string, filled bigint, sketch binary,
-    empty_count bigint, total_length bigint, max_length int,
-    earliest timestamp_ntz, latest timestamp_ntz>"""
-
-
-def number_profile(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Profile numeric columns. A quartile is the least value with that share at or below it."""
-    n, number = F.col("n"), F.col("number")
-    ranked = cumulate(counts.withColumn("mass", n * number), group, ["n", "mass"])
-    values = F.col("n_total")
-    mean = F.col("mass_total") / values
-    variance = F.try_divide(F.sum(n * (number - mean) ** 2), F.max(values) - 1)
-    return ranked.groupBy(*group, "column_name").agg(
-        *_tallies(),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
-        F.max(mean).alias("mean"),
-        F.sqrt(variance).alias("stddev"),
-        *(
-            F.min(F.when(F.col("n_so_far") * 100 >= values * percent, number)).alias(f"p{percent}")
+
+def of_numbers() -> dict[str, Column]:
+    """For cumulated counts. A quartile is the least value with that share at or below it."""
+    value, values = _present_value(), F.col("now_total")
+    mean = F.try_divide("mass_total", values)
+    squares = F.sum(F.col("now") * (value - mean) * (value - mean))
+    return {
+        **_tallies(),
+        "zero_count": sum_if(value == 0, "now"),
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+        "mean": F.max(mean),
+        "stddev": F.sqrt(F.try_divide(squares, F.max(values) - 1)),
+        **{
+            f"p{percent}": F.min(F.when(F.col("now_so_far") * 100 >= values * percent, value))
             for percent in QUARTILES
-        ),
-        sum_if(number == 0, n).alias("zero_count"),
-    )
-
-
-def text_profile(
-    counts: DataFrame, group: Sequence[str], schema: StructType, top_values: int = 0
-) -> DataFrame:
-    """Profile the other columns of a table with this schema.
-
-    With `top_values`, `frequent_items` lists that many of the most frequent values, in order.
-    """
-    key = [*group, "column_name"]
-    is_string = F.col("column_name").isin(columns_of_type(schema, StringType))
-    n, length = F.col("n"), F.when(is_string, F.length("text"))
-    metrics = [
-        *_tallies(),
-        F.when(is_string, sum_if(length == 0, n)).alias("empty_count"),
-        ratio(F.sum(n * length), sum_if(length.isNotNull(), n)).alias("mean_length"),
-        F.max(length).alias("max_length"),
-    ]
-    if top_values:
-        top = top_per_key(counts.where(F.isnotnull("text")), key, [-n, F.col("text")], top_values)
-        item = F.struct(F.col("text").alias("value"), n.alias("value_count"))
-        # The few winners ride along as further rows, which the other metrics do not count.
-        counts = union_all([counts, top.select(*key, F.struct(-n, item.alias("item")).alias("top"))])
-        metrics.append(F.sort_array(F.collect_list("top"))["item"].alias("frequent_items"))
-    return counts.groupBy(*key).agg(*metrics)
-
-
-def distinct_sketch(name: str, precision: int) -> Column:
-    """A HyperLogLog sketch of a column; its standard error is about 2 ** (-`precision` / 2)."""
-    # Hashing first admits every type, and the empty text, which the sketch would skip.
-    return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), precision)
-
-
-def sketch_columns(
-    rows: DataFrame, group: Sequence[str], columns: Sequence[str], precision: int = 12
-) -> DataFrame:
-    """A summary of fixed size per group and column, from one pass that shuffles no values."""
-    strings = columns_of_type(rows.schema, StringType)
-    times = columns_of_type(rows.schema, TimestampNTZType)
-    nothing = F.lit(None)
-
-    def summary(name: str) -> Column:
-        length = F.length(name)
-        of_text = (F.count_if(length == 0), F.sum(length), F.max(length))
-        return F.struct(
-            F.lit(name),
-            F.count(name),
-            distinct_sketch(name, precision),
-            *(of_text if name in strings else (nothing,) * 3),
-            *((F.min(name), F.max(name)) if name in times else (nothing,) * 2),
-        ).cast(_SKETCH_TYPE)
-
-    wide = rows.groupBy(*group).agg(
-        F.count("*").alias("row_count"), F.array(*map(summary, columns)).alias("summaries")
-    )
-    return wide.select(*group, "row_count", F.inline("summaries"))
-
-
-def sketch_profile(sketches: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Merge the rows of `sketch_columns`. Only `distinct_count` is an estimate."""
-    return sketches.groupBy(*group, "column_name").agg(
-        *sums("row_count"),
-        (F.sum("row_count") - F.sum("filled")).alias("null_count"),
-        *sums("empty_count"),
-        ratio(F.sum("total_length"), F.sum("filled")).alias("mean_length"),
-        F.max("max_length").alias("max_length"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_count"),
-        F.min("earliest").alias("earliest"),
-        F.max("latest").alias("latest"),
-    )
-
-
-def null_counts(sketches: DataFrame) -> DataFrame:
-    """The one value count that the rows of `sketch_columns` know: that of null."""
-    return sketches.withColumns(
-        {
-            "text": F.lit(None).cast("string"),
-            "number": F.lit(None).cast("double"),
-            "n": F.col("row_count") - F.col("filled"),
-        }
-    )
-
-
-def _tallies() -> list[Column]:
-    return [
-        F.sum("n").alias("row_count"),
-        sum_if(is_null_value(), "n").alias("null_count"),
-        F.count_if(~is_null_value()).alias("distinct_count"),
-    ]
+        },
+    }
+
+
+def of_texts(strings: Sequence[str]) -> dict[str, Column]:
+    """For values counted as text. Only the columns in `strings` really are, and get lengths."""
+    is_string = F.col("column_name").isin(list(strings))
+    length = F.when(is_string, F.length(_present_value()))
+    return {
+        **_tallies(),
+        "empty_count": F.when(is_string, sum_if(length == 0, "now")),
+        "min_length": F.min(length),
+        "max_length": F.max(length),
+        "mean_length": ratio(F.sum(F.col("now") * length), sum_if(length >= 0, "now")),
+    }
+
+
+def frequent_items(paired: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Per key, a list of the `count` most frequent non-null values, ties in code point order."""
+    present = paired.where(F.isnotnull("value") & (F.col("now") > 0))
+    top = top_per_key(present, key, [F.desc("now"), F.col("value")], count)
+    item = F.struct("value", F.col("now").alias("value_count"))
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("now"), item.alias("item"))))
+    return top.groupBy(*key).agg(in_order["item"].alias("frequent_items"))
+
+
+def _present_value() -> Column:
+    return F.when(F.col("now") > 0, F.col("value"))
+
+
+def _tallies() -> dict[str, Column]:
+    return {
+        "row_count": F.sum("now"),
+        "null_count": sum_if(F.isnull("value"), "now"),
+        "distinct_count": F.count(_present_value()),
+    }

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from tillhouse.concurrency import run_together
 from tillhouse.functions.statistics import ratio
 from tillhouse.functions.totals import sum_if
-from tillhouse.monitoring import drift, profile
-from tillhouse.monitoring.counts import VALUE_KEY, cumulate, is_null_value, value_counts
+from tillhouse.monitoring.counts import SIZES, cumulate, pair_counts, value_counts
+from tillhouse.monitoring.drift import share_gap
+from tillhouse.monitoring.measures import measure_numbers, measure_texts
 from tillhouse.operators.joins import left_join, union_all
 from tillhouse.sources.schemas import columns_of_type
 from tillhouse.sources.scratch import materialise
@@ -33,47 +34,44 @@ class SnapshotMonitor:
 
     def refresh(self, rows: DataFrame) -> None:
         """Measure the rows; first finish the refresh before, if that was interrupted."""
-        self._derive_metrics(rows.schema)
+        self._write_missing_metrics(rows.schema)
         no_group = self.spark.range(1).drop("id")
         counts = union_all([value_counts(rows, [], rows.columns), _zeros(no_group, rows.columns)])
         self._counts.append(counts, note={"rows": rows.count()})
-        self._derive_metrics(rows.schema)
+        self._write_missing_metrics(rows.schema)
 
     def latest_profile(self) -> DataFrame:
         return self.profile_metrics.appended(self.profile_metrics.last_version()).drop(VERSION)
 
-    def _derive_metrics(self, schema: StructType) -> None:
-        version = self._counts.last_version()
-        due = [(self.profile_metrics, self._profile), (self.drift_metrics, self._drift)][:version]
-        missing = [(table, derive) for table, derive in due if not table.has_version(version)]
-        run_together(
-            self.spark,
-            (partial(table.append, derive(version, schema), version) for table, derive in missing),
+    def _write_missing_metrics(self, schema: StructType) -> None:
+        refresh = self._counts.last_version()
+        missing = {}
+        if refresh > 0 and not self.profile_metrics.has_version(refresh):
+            missing["profile"] = self.profile_metrics
+        if refresh > 1 and not self.drift_metrics.has_version(refresh):
+            missing["drift"] = self.drift_metrics
+        if not missing:
+            return
+
+        metrics = self._measure(refresh, schema)
+        if len(missing) > 1:
+            metrics = materialise(metrics, "snapshot-metrics")
+        appends = (
+            partial(table.append, metrics.select("column_name", f"{kind}.*"), refresh)
+            for kind, table in missing.items()
         )
+        run_together(self.spark, appends)
 
-    def _profile(self, version: int, schema: StructType) -> DataFrame:
-        numbers, texts = _by_type(self._counts.appended(version).drop(VERSION), schema)
-        return union_all(
-            [
-                profile.number_profile(numbers, []),
-                profile.text_profile(texts, [], schema, self.top_values),
-            ]
-        )
-
-    def _drift(self, version: int, schema: StructType) -> DataFrame:
-        sides = {"now": version, "before": version - 1}
+    def _measure(self, refresh: int, schema: StructType) -> DataFrame:
         sizes = {
-            f"size_{side}": F.lit(self._counts.note(refresh)["rows"]).cast("long")
-            for side, refresh in sides.items()
+            name: F.lit(self._counts.note(refresh - age).get("rows")).cast("long")
+            for age, name in enumerate(SIZES)
         }
-        paired = (
-            self._counts.appended(version - 1)
-            .groupBy(*VALUE_KEY)
-            .agg(*(sum_if(F.col(VERSION) == sides[side], "n").alias(side) for side in sides))
-        )
-        numbers, texts = _by_type(paired.withColumns(sizes), schema)
+        counts = self._counts.appended(refresh - 1, refresh).withColumns(sizes)
+        numbers, texts = _by_type(pair_counts(counts, [], F.col(VERSION) == refresh), schema)
+        strings = columns_of_type(schema, StringType)
         return union_all(
-            [drift.numeric_drift(numbers, drift.SIZES), drift.categorical_drift(texts, drift.SIZES)]
+            [measure_numbers(numbers, []), measure_texts(texts, [], strings, self.top_values)]
         )
 
 
@@ -90,9 +88,9 @@ def drift_by_load(rows: DataFrame, loads: DataFrame) -> DataFrame:
 
     # Each value's count after and before every load that brought some of it.
     one_column = states.where(F.col("column_name") == columns[0])
-    steps = one_column.select("load_no", "step", "last_step", *drift.SIZES)
-    history = Window.partitionBy(*VALUE_KEY).orderBy("step")
-    grown = left_join(added, {"load_no": steps}, "many_to_one").withColumns(
+    steps = one_column.select("load_no", "step", "last_step", *SIZES)
+    history = Window.partitionBy("column_name", "value").orderBy("step")
+    grown = left_join(added.where("n > 0"), {"load_no": steps}, "many_to_one").withColumns(
         {
             "now": F.sum("n").over(history),
             "before": F.sum("n").over(history) - F.col("n"),
@@ -101,11 +99,13 @@ def drift_by_load(rows: DataFrame, loads: DataFrame) -> DataFrame:
     )
     numbers, texts = _by_type(grown, rows.schema)
     distances = union_all([_largest_gaps(numbers), _gained_shares(texts)])
-    comparable = F.col("size_before") > 0
+    # Null is a category, but not a number.
+    only_nulls = _is_numeric(rows.schema) & (F.col("values_before") == 0)
+    comparable = (F.col("size_before") > 0) & ~only_nulls
     return (
         states.where(F.col("step") > 1)
         .join(distances, ["step", "column_name"], "left")
-        .withColumn("distance", F.when(comparable, F.col("distance")))
+        .withColumn("distance", F.when(comparable, F.zeroifnull("distance")))
         .select("load_no", "column_name", "count_delta", "null_rate_delta", "distance")
     )
 
@@ -113,18 +113,19 @@ def drift_by_load(rows: DataFrame, loads: DataFrame) -> DataFrame:
 def _states_after_loads(added: DataFrame) -> DataFrame:
     """Per load and column, the load's position (`step`) and the table's rows and nulls."""
     loads = added.groupBy("load_no", "column_name").agg(
-        F.sum("n").alias("count_delta"), sum_if(is_null_value(), "n").alias("nulls")
+        F.sum("n").alias("count_delta"), sum_if(F.isnull("value"), "n").alias("nulls")
     )
     so_far = Window.partitionBy("column_name").orderBy("load_no")
     size, nulls = F.sum("count_delta").over(so_far), F.sum("nulls").over(so_far)
-    size_before = size - F.col("count_delta")
+    size_before, nulls_before = size - F.col("count_delta"), nulls - F.col("nulls")
     return loads.withColumns(
         {
             "step": F.row_number().over(so_far),
             "last_step": F.count("*").over(Window.partitionBy("column_name")).cast("int"),
             "size_now": size,
             "size_before": size_before,
-            "null_rate_delta": ratio(nulls, size) - ratio(nulls - F.col("nulls"), size_before),
+            "values_before": size_before - nulls_before,
+            "null_rate_delta": ratio(nulls, size) - ratio(nulls_before, size_before),
         }
     )
 
@@ -137,15 +138,13 @@ def _gained_shares(grown: DataFrame) -> DataFrame:
 
 def _largest_gaps(grown: DataFrame) -> DataFrame:
     """A distribution function needs every number so far, so each is carried to later steps."""
-    carried = grown.where(F.isnotnull("number")).select(
-        *VALUE_KEY,
-        "now",
-        "before",
+    carried = grown.where(F.isnotnull("value")).select(
+        *("column_name", "value", "now", "before"),
         F.posexplode(F.sequence("step", "holds_until")).alias("age", "step"),
     )
     before = F.when(F.col("age") == 0, F.col("before")).otherwise(F.col("now"))
-    ranked = cumulate(carried.withColumn("before", before), ["step"], ["now", "before"])
-    return ranked.groupBy("step", "column_name").agg(F.max(drift.share_gap()).alias("distance"))
+    ranked = cumulate(carried.withColumn("before", before), ["step"])
+    return ranked.groupBy("step", "column_name").agg(F.max(share_gap()).alias("distance"))
 
 
 def _zeros(groups: DataFrame, columns: list[str]) -> DataFrame:
@@ -153,7 +152,12 @@ def _zeros(groups: DataFrame, columns: list[str]) -> DataFrame:
     return groups.select("*", F.explode(F.lit(columns)).alias("column_name"), F.lit(0).alias("n"))
 
 
+def _is_numeric(schema: StructType) -> Column:
+    return F.col("column_name").isin(columns_of_type(schema, NumericType))
+
+
 def _by_type(counts: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """The counts of the numeric columns, and those of the others."""
-    is_numeric = F.col("column_name").isin(columns_of_type(schema, NumericType))
-    return counts.where(is_numeric), counts.where(~is_numeric)
+    """The counts of the numeric columns, their values numbers again, and those of the others."""
+    numbers = counts.where(_is_numeric(schema))
+    numbers = numbers.withColumn("value", F.col("value").try_cast("double"))
+    return numbers, counts.where(~_is_numeric(schema))

@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from tillhouse.concurrency import run_together
-from tillhouse.functions.totals import sum_if, sums
-from tillhouse.monitoring import classification, drift, profile
-from tillhouse.monitoring.counts import VALUE_KEY, value_counts
-from tillhouse.monitoring.windows import Windows, days_covered
+from tillhouse.monitoring import classification, measures
+from tillhouse.monitoring.counts import pair_counts, value_counts
+from tillhouse.monitoring.sketches import sketch_columns
+from tillhouse.monitoring.windows import Windows
 from tillhouse.operators.joins import left_join, union_all
 from tillhouse.operators.keyed import upsert_table
 from tillhouse.sources.schemas import columns_of_type
 from tillhouse.sources.scratch import materialise
-from tillhouse.sources.tables import AppendTable, DatasetGroup, MergedTable
+from tillhouse.sources.tables import VERSION, AppendTable, DatasetGroup
 
 # The column_name of the profile rows that hold a model's confusion counts and quality.
 WHOLE_TABLE = ":table"
 
+_CELL = ("cell_id", "cell_day")
+_SUMMARISERS = {
+    "numbers": partial(value_counts, value_type="double"),
+    "texts": value_counts,
+    "sketches": sketch_columns,
+}
+
 
 @dataclass(frozen=True)
 class Coverage:
@@ -72,113 +77,85 @@ class WindowMonitor:
         if not self._summaries.has_version(version):
             self._summaries.commit(self._summarise(new_rows), version)
 
-        def catch_up(table: MergedTable, metrics_since: Callable[[int], DataFrame]) -> None:
-            if not table.has_version(version):
-                table.merge(metrics_since(table.first_missing_version()), version)
-
-        steps = []
+        outputs = []
         if self.cover.profile or self.cover.classifier:
-            steps.append(partial(catch_up, self.profile_metrics, self._profile_since))
+            outputs.append((self.profile_metrics, self._profile_rows))
         if self.cover.drift:
-            steps.append(partial(catch_up, self.drift_metrics, self._drift_since))
-        run_together(self.spark, steps)
-
-    def _by_summary(self, columns: Sequence[str]) -> dict[str, list[str]]:
-        """Sort columns by the summary that describes them: sketches, numbers or texts."""
+            outputs.append((self.drift_metrics, self._drift_rows))
+        behind = [(table, rows_of) for table, rows_of in outputs if not table.has_version(version)]
+        if not behind:
+            return
+
+        metrics = self._measure(since=min(table.first_missing_version() for table, _ in behind))
+        if len(behind) > 1:
+            metrics = materialise(metrics, "window-metrics")
+        merges = (partial(table.merge, rows_of(metrics), version) for table, rows_of in behind)
+        run_together(self.spark, merges)
+
+    def _columns_by_summary(self) -> dict[str, list[str]]:
         numeric = set(columns_of_type(self.schema, NumericType)) - set(self.cover.categorical)
         found = {}
-        for name in dict.fromkeys(columns):
+        for name in dict.fromkeys(self.cover.profile + self.cover.drift):
             counted_as = "numbers" if name in numeric else "texts"
-            found.setdefault("sketches" if name in self.cover.sketched else counted_as, []).append(name)
+            kind = "sketches" if name in self.cover.sketched else counted_as
+            found.setdefault(kind, []).append(name)
         return found
 
     def _summarise(self, new_rows: DataFrame) -> dict[str, DataFrame]:
-        cell, cover = self.windows.cell_key, self.cover
-        rows = self.windows.with_cells(new_rows)
-        outcomes = classification.confusion_counts(*cover.classifier) if cover.classifier else []
-        summaries = {"sizes": rows.groupBy(*cell).agg(F.count("*").alias("row_count"), *outcomes)}
-
-        rows = rows.withColumns({name: F.col(name).cast("string") for name in cover.categorical})
-        for name, columns in self._by_summary(cover.profile + cover.drift).items():
-            summarise = profile.sketch_columns if name == "sketches" else value_counts
+        rows, classifier = self.windows.with_cells(new_rows), self.cover.classifier
+        outcomes = classification.confusion_counts(*classifier) if classifier else []
+        cells = rows.groupBy(*_CELL, *self.windows.cell_key)
+        summaries = {"sizes": cells.agg(F.count("*").alias("row_count"), *outcomes)}
+        for kind, columns in self._columns_by_summary().items():
             # Sorted by day, so that reading a few days back skips the pages of all others.
-            dated = summarise(rows, cell, columns).withColumn("day", F.to_date("cell_start"))
-            summaries[name] = dated.sortWithinPartitions("day")
+            summary = _SUMMARISERS[kind](rows, _CELL, columns)
+            summaries[kind] = summary.sortWithinPartitions("cell_day")
         return summaries
 
-    def _sizes(self, since: int) -> DataFrame:
-        """The row and confusion counts of each window, over the refreshes from `since` on."""
-        cells = self._summaries.history("sizes", since)
-        measures = [name for name in cells.columns if name not in self.windows.cell_key]
-        return self.windows.spread_cells(cells).groupBy(*self.windows.key).agg(*sums(*measures))
-
-    def _stored(self, name: str, columns: Sequence[str], days: list[date] | None) -> DataFrame:
-        """One kind of summary, for each window of each cell on the given days or on all."""
-        cells = self._summaries.history(name).where(F.col("column_name").isin(columns))
-        if days is not None:
-            cells = cells.where(F.col("day").isin(days))
-        return self.windows.spread_cells(cells.drop("day"))
-
-    def _profile_since(self, since: int) -> DataFrame:
-        key, cover = self.windows.key, self.cover
-        touched = self._sizes(since)
-        days = days_covered(touched, "window_start") if since else None
-
-        parts = []
-        for name, columns in self._by_summary(cover.profile).items():
-            stored = self._stored(name, columns, days)
-            if name == "sketches":
-                parts.append(profile.sketch_profile(stored, key))
-                continue
-            counts = stored.groupBy(*key, *VALUE_KEY).agg(*sums("n"))
-            if name == "numbers":
-                parts.append(profile.number_profile(counts, key))
-            else:
-                parts.append(profile.text_profile(counts, key, self.schema, cover.top_values))
-        if cover.classifier:
-            quality = classification.with_quality(self._sizes(0))
-            parts.append(quality.withColumn("column_name", F.lit(WHOLE_TABLE)))
-
-        metrics = union_all(parts)
-        if since:
-            metrics = metrics.join(touched, ["granularity", "window_start"], "left_semi")
-        return metrics
-
-    def _drift_since(self, since: int) -> DataFrame:
-        pairs = self.windows.consecutive(self._sizes(0))
-        pair = pairs.columns
-        # A window takes part in two comparisons: in its own, and in that of its successor.
-        either_start = F.explode(F.array("window_start", "prev_window_start"))
-        sides = pairs.withColumn("side_start", either_start)
-        sides = sides.withColumn("window", self._window_id("side_start"))
+    def _measure(self, since: int) -> DataFrame:
+        """The metrics of every window that the summaries from version `since` on bear on."""
+        totals = classification.COUNTS if self.cover.classifier else ()
+        sizes = self._summaries.history("sizes")
+        routes = materialise(self.windows.routes(sizes, F.col(VERSION) >= since, totals), "routes")
+        wanted = F.lit(True)
         if since:
-            touched = self._sizes(since).select(self._window_id("window_start").alias("window"))
-            affected = sides.join(touched, "window", "left_semi").select(F.struct(*pair).alias("id"))
-            sides = sides.withColumn("id", F.struct(*pair)).join(affected, "id", "left_semi")
-        sides = materialise(sides.drop("id"), "window-pairs")
-        days = days_covered(sides, "side_start") if since else None
-
-        compare = {
-            "numbers": drift.numeric_drift,
-            "texts": drift.categorical_drift,
-            "sketches": drift.presence_drift,
-        }
-        is_now = F.col("side_start") == F.col("window_start")
-        parts = []
-        for name, columns in self._by_summary(self.cover.drift).items():
-            stored = self._stored(name, columns, days)
-            counts = profile.null_counts(stored) if name == "sketches" else stored
-            counts = counts.select(self._window_id("window_start").alias("window"), *VALUE_KEY, "n")
-            paired = (
-                left_join(counts, {"window": sides}, "many_to_one")
-                .where(F.isnotnull("side_start"))
-                .groupBy(*pair, *VALUE_KEY)
-                .agg(sum_if(is_now, "n").alias("now"), sum_if(~is_now, "n").alias("before"))
-            )
-            parts.append(compare[name](paired, pair))
-        return union_all(parts)
-
-    def _window_id(self, start: str) -> Column:
-        """The key of a window as one value, which joins even where the slice's value is null."""
-        parts = (F.col(start if name == "window_start" else name) for name in self.windows.key)
-        return F.struct(*(part.alias(name) for part, name in zip(parts, self.windows.key)))
+            days = [day for (day,) in routes.select("cell_day").distinct().collect()]
+            wanted = F.col("cell_day").isin(days)
+
+        windows = routes.select("window_id", "about").distinct().select("window_id", "about.*")
+        parts = [
+            self._measure_summaries(kind, self._summaries.history(kind).where(wanted), routes)
+            for kind in self._columns_by_summary()
+        ]
+        if self.cover.classifier:
+            quality = classification.with_quality(windows.select("window_id", *totals))
+            profile = F.struct(*quality.columns[1:]).alias("profile")
+            name = F.lit(WHOLE_TABLE).alias("column_name")
+            parts.append(quality.select("window_id", name, profile))
+        return union_all(parts).join(windows.drop(*totals), "window_id")
+
+    def _measure_summaries(self, kind: str, summaries: DataFrame, routes: DataFrame) -> DataFrame:
+        if kind != "sketches":
+            # A value has one row per cell, so none is hot. With all of them in one task, the
+            # many copies that the routes make are added up there and never shuffled.
+            summaries = summaries.repartition("column_name", "value")
+        is_now, window = F.col("is_now"), ["window_id"]
+        routed = left_join(summaries, {"cell_id": routes.drop("cell_day", "about")}, "many_to_one")
+        routed = routed.where(is_now | (~is_now & F.col("column_name").isin(*self.cover.drift)))
+
+        if kind == "sketches":
+            return measures.measure_sketches(routed, window, is_now)
+        paired = pair_counts(routed, window, is_now)
+        if kind == "numbers":
+            return measures.measure_numbers(paired, window)
+        strings = columns_of_type(self.schema, StringType)
+        return measures.measure_texts(paired, window, strings, self.cover.top_values)
+
+    def _profile_rows(self, metrics: DataFrame) -> DataFrame:
+        profiled = metrics.where(F.col("column_name").isin(*self.cover.profile, WHOLE_TABLE))
+        return profiled.select(*self.windows.key, "column_name", "profile.*")
+
+    def _drift_rows(self, metrics: DataFrame) -> DataFrame:
+        compared = F.col("column_name").isin(*self.cover.drift) & F.isnotnull("prev_window_start")
+        key = [*self.windows.key, "column_name", "prev_window_start"]
+        return metrics.where(compared).select(*key, "drift.*")

@@ -1,15 +1,21 @@
-"""How a monitor cuts a table into time windows and slices."""
+"""How a monitor cuts a table into time windows and slices.
+
+A row belongs to several windows: its hour and its day, each as a whole and in every slicing. To
+handle it only once, it is summarised in its *cell*, the finest combination of all these. *Routes*
+then say which windows, and which of their comparisons, each cell's summaries count towards.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.rows import one_row_each
-from tillhouse.functions.times import DAY, HOUR, MONTH, WEEK, window_start
+from tillhouse.functions.rows import one_row_each, row_hash
+from tillhouse.functions.times import DAY, HOUR, window_start
+from tillhouse.functions.totals import sums
 
 
 @dataclass(frozen=True)
@@ -17,9 +23,6 @@ class Windows:
     """Tumbling windows of a time column, each taken whole and by each of the `slices` in turn.
 
     Columns in `by`, such as a model's id, split every window and slice.
-
-    Rows are first summarised per cell, the finest combination of all these. Only the summaries are
-    then copied to the several windows and slices that a cell belongs to.
     """
 
     time_column: str
@@ -34,39 +37,69 @@ class Windows:
 
     @property
     def cell_key(self) -> list[str]:
+        """The columns that name one cell."""
         return ["cell_start", *(f"cell_{name}" for name in self.slices), *self.by]
 
     def with_cells(self, rows: DataFrame) -> DataFrame:
-        """The rows that have a time, with the columns of `cell_key`."""
+        """The rows that have a time, with `cell_key`, its hash as `cell_id`, and `cell_day`.
+
+        Grouping and shuffling by a hash is several times faster than by the texts it stands for.
+        """
         finest = HOUR if HOUR in self.granularities else DAY
         cell = {f"cell_{name}": F.col(name).cast("string") for name in self.slices}
         cell["cell_start"] = window_start(F.col(self.time_column), finest)
-        return rows.where(F.isnotnull(self.time_column)).withColumns(cell)
+        cell["cell_day"] = F.col(self.time_column).cast("date")
+        timed = rows.where(F.isnotnull(self.time_column))
+        return timed.withColumns(cell).withColumn("cell_id", row_hash(self.cell_key))
+
+    def routes(self, cells: DataFrame, is_new: Column, totals: Sequence[str] = ()) -> DataFrame:
+        """Connect cells to the windows whose metrics new rows have changed.
+
+        `cells` has the columns of `with_cells`, a `row_count` and the `totals`, in any number of
+        rows per cell; `is_new` tells the new ones. A window's metrics change with its own rows and
+        with those of the latest earlier window of its slice, to which it is compared.
+
+        Gives a row for each such window and each cell of either of the two: `cell_id`, `cell_day`,
+        whether the cell `is_now`, and the window's `window_id`, `size_now` and `size_before`. The
+        struct `about` holds its `key`, its `totals` and its `prev_window_start`.
+        """
+        members = self._in_each_window(cells).withColumn("window_id", row_hash(self.key))
+        windows = members.groupBy(*self.key, "window_id").agg(
+            F.sum("row_count").alias("size_now"), F.bool_or(is_new).alias("changed"), *sums(*totals)
+        )
+
+        series = Window.partitionBy(*(name for name in self.key if name != "window_start"))
 
-    def spread_cells(self, cells: DataFrame) -> DataFrame:
-        """Each row once per window and slice that its cell is in, with `key` for `cell_key`."""
+        def previous(name: str) -> Column:
+            return F.lag(name).over(series.orderBy("window_start"))
+
+        compared = windows.withColumns(
+            {
+                "prev_window_start": previous("window_start"),
+                "prev_window_id": previous("window_id"),
+                "size_before": previous("size_now"),
+                "due": F.col("changed") | previous("changed"),
+            }
+        )
+        sides = compared.where("due").select(
+            *("window_id", "size_now", "size_before"),
+            F.struct(*self.key, "prev_window_start", *totals).alias("about"),
+            one_row_each(
+                {"source": F.col(source), "is_now": F.lit(source == "window_id")}
+                for source in ("window_id", "prev_window_id")
+            ),
+        )
+        sources = members.select(F.col("window_id").alias("source"), "cell_id", "cell_day")
+        return sources.distinct().join(sides, "source").drop("source")
+
+    def _in_each_window(self, cells: DataFrame) -> DataFrame:
         slices = {"all": F.lit(None).cast("string")}
         slices.update({name: F.col(f"cell_{name}") for name in self.slices})
         each_slice = one_row_each(
             {"slice_key": F.lit(name), "slice_value": value} for name, value in slices.items()
         )
-        rest = [name for name in cells.columns if name not in self.cell_key]
         windowed = cells.select("*", each_window(F.col("cell_start"), self.granularities))
-        return windowed.select("*", each_slice).select(*self.key, *rest)
-
-    def consecutive(self, sizes: DataFrame) -> DataFrame:
-        """Pair each window with the latest earlier one of its slice; a first window has no pair.
-
-        From `key` and `row_count` to `key`, `prev_window_start`, `size_now` and `size_before`.
-        """
-        series = [name for name in self.key if name != "window_start"]
-        in_time = Window.partitionBy(*series).orderBy("window_start")
-        return sizes.select(
-            *self.key,
-            F.lag("window_start").over(in_time).alias("prev_window_start"),
-            F.col("row_count").alias("size_now"),
-            F.lag("row_count").over(in_time).alias("size_before"),
-        ).where(F.isnotnull("prev_window_start"))
+        return windowed.select("*", each_slice)
 
 
 def each_window(time: Column, granularities: tuple[str, ...] = (HOUR, DAY)) -> Column:
@@ -75,15 +108,3 @@ def each_window(time: Column, granularities: tuple[str, ...] = (HOUR, DAY)) -> C
         {"granularity": F.lit(name), "window_start": window_start(time, name)}
         for name in granularities
     )
-
-
-def days_covered(windows: DataFrame, start_column: str) -> list[date]:
-    """The calendar days that the windows overlap, for a filter that Parquet can skip data by."""
-    first, granularity = F.to_date(start_column), F.col("granularity")
-    last = (
-        F.when(granularity == MONTH, F.last_day(first))
-        .when(granularity == WEEK, F.date_add(first, 6))
-        .otherwise(first)
-    )
-    days = windows.select(F.explode(F.sequence(first, last))).distinct()
-    return [day for (day,) in days.collect()]

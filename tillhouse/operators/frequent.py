@@ -1,28 +1,38 @@
-"""Heavy hitters without shuffling every distinct value."""
+"""Heavy hitters from one pass that shuffles only sketches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.rows import one_row_each
+from tillhouse.functions.rows import one_row_each, shard
 
 
 def heavy_hitters(rows: DataFrame, share: float) -> DataFrame:
-    """The non-null values that fill at least `share` of a column; all columns must be text.
+    """The non-null values that fill about `share` of a column or more, as text.
 
-    A Misra-Gries summary names at most 2 / `share` candidates per column and cannot miss a heavy
-    hitter. A second pass counts only those, so the reported counts are exact.
+    Gives `column_name`, `value`, `estimated_count` and the exact `total_rows`. An estimate is off
+    by less than a quarter of `share` times the rows. So every value with `share` is reported,
+    none with under half of it is, and a column has at most 2 / `share` rows.
     """
-    total = rows.count()
-    candidates = rows.stat.freqItems(rows.columns, share / 2).first()
-    sightings = one_row_each(
-        {"column_name": F.lit(name), "value": F.when(F.col(name).isin(values), F.col(name))}
-        for name, values in zip(rows.columns, candidates)
-    )
-    counts = rows.select(sightings).where(F.isnotnull("value")).groupBy("column_name", "value")
+    listed = math.ceil(10 / share)
+
+    def most_frequent(name: str) -> Column:
+        value = F.col(name).cast("string")
+        return F.call_function("approx_top_k", value, F.lit(listed), F.lit(4 * listed)).alias(name)
+
+    shards = rows.withColumn("_shard", shard()).groupBy("_shard")
+    sketches = shards.agg(F.count("*").alias("_rows"), *map(most_frequent, rows.columns))
+    lists = one_row_each({"column_name": F.lit(name), "top": F.col(name)} for name in rows.columns)
+    total = F.sum("_rows").over(Window.partitionBy("column_name"))
     return (
-        counts.agg(F.count("*").alias("estimated_count"))
-        .where(F.col("estimated_count") / total >= share)
-        .withColumn("total_rows", F.lit(total).cast("long"))
+        sketches.select("_rows", lists)
+        .withColumn("total_rows", total)
+        .select("column_name", "total_rows", F.inline("top").alias("value", "count"))
+        .where(F.isnotnull("value"))
+        .groupBy("column_name", "value")
+        .agg(F.sum("count").alias("estimated_count"), F.max("total_rows").alias("total_rows"))
+        .where(F.col("estimated_count") >= 0.75 * share * F.col("total_rows"))
     )

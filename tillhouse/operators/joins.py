@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from typing import Any, Literal
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frequent import heavy_hitters
+
 Cardinality = Literal["many_to_one", "one_to_many", "many_to_many"]
 
-# Any further key holds under 2% of the rows; adaptive execution splits those where needed.
-_MOST_SALTED_KEYS = 50
+# For each hot value of a key, written as text, the number of tasks that should share its rows.
+Salts = Mapping[str, int]
+
+# This bounds the salted values of a key at 200. Adaptive execution splits lesser skew.
+_LEAST_SALTED_SHARE = 0.01
 
 
 def left_join(
@@ -21,18 +26,26 @@ def left_join(
 ) -> DataFrame:
     """Left-join each dimension on the column that it is listed under.
 
-    The result is that of plain left joins. A dimension under the session's broadcast threshold is
-    left for Spark to broadcast. For a larger one, the key column of each "many" side is counted
-    first, and keys that would overload a task are salted.
+    The result is that of plain left joins; only the way there depends on the sizes:
+
+    - A dimension under the session's broadcast threshold is left for Spark to broadcast.
+    - If the keys of `rows` are under it, as in an incremental update, a large dimension is cut
+      down to those keys while it is read, so that the rest of it is never shuffled.
+    - In a shuffled join, keys that would overload a task on a "many" side are salted.
     """
+    large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    left_salts = hot_keys(rows, [] if cardinality == "one_to_many" else large)
     joined = rows
     for key, dimension in dimensions.items():
-        if fits_broadcast(dimension):
+        if key not in large:
             joined = joined.join(dimension, key, "left")
-        else:
-            left_ways = {} if cardinality == "one_to_many" else hot_keys(rows, key)
-            right_ways = {} if cardinality == "many_to_one" else hot_keys(dimension, key)
-            joined = _salted_left_join(joined, dimension, key, left_ways, right_ways)
+            continue
+        if fits_broadcast(wanted := rows.select(key)):
+            dimension = dimension.join(wanted, key, "left_semi")
+        right_salts = hot_keys(dimension, [] if cardinality == "many_to_one" else [key])
+        joined = _salted_left_join(
+            joined, dimension, key, left_salts.get(key, {}), right_salts.get(key, {})
+        )
     return joined
 
 
@@ -42,18 +55,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
-    """The keys that would fill over half a shuffle partition, each with the tasks it deserves."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.where(F.col(key).isNotNull()).rollup(key).count()
-    largest = counts.orderBy(F.desc("count")).limit(_MOST_SALTED_KEYS + 1).collect()
-    # The grand total of the rollup is the largest count of all.
-    fair_share = max(1.0, largest[0]["count"] / partitions / 2) if largest else 1.0
-    return {
-        value: math.ceil(count / fair_share)
-        for value, count in largest
-        if value is not None and count > fair_share
-    }
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, Salts]:
+    """Per key column, the values that would fill about half a shuffle partition or more."""
+    found = {key: {} for key in keys}
+    if keys:
+        half_partition = 0.5 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hitters = heavy_hitters(rows.select(*keys), max(half_partition, _LEAST_SALTED_SHARE))
+        for key, value, count, total in hitters.collect():
+            found[key][value] = math.ceil(count / total / half_partition)
+    return found
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -62,32 +72,32 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def _salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, left_ways: Mapping, right_ways: Mapping
+    left: DataFrame, right: DataFrame, key: str, left_salts: Salts, right_salts: Salts
 ) -> DataFrame:
-    """Deal a hot key's rows out over salts, and copy their partners to each of those salts."""
+    """Spread a hot key's rows over several salts, and copy their partners to each of those."""
     # Unlike a random number, the input partition is the same when a lost task is run again, and
     # unlike a hash of the row it also separates identical rows.
     origin = F.spark_partition_id()
-    left_salts, right_salts = _ways(key, left_ways), _ways(key, right_ways)
+    left_ways, right_ways = _salt_count(key, left_salts), _salt_count(key, right_salts)
 
     # Null keys have no partners, so they can go anywhere.
-    left_salt = F.when(F.isnull(key), origin).otherwise(origin % left_salts)
+    left_salt = F.when(F.isnull(key), origin).otherwise(origin % left_ways)
     left = left.withColumn("_left_salt", left_salt)
-    right = right.where(F.isnotnull(key)).withColumn("_left_salt", _each_below(left_salts))
-    if not right_ways:
+    right = right.where(F.isnotnull(key)).withColumn("_left_salt", _each_below(left_ways))
+    if not right_salts:
         return left.join(right, [key, "_left_salt"], "left").drop("_left_salt")
 
-    left = left.withColumn("_right_salt", _each_below(right_salts))
-    right = right.withColumns({"_right_salt": origin % right_salts, "_matched": F.lit(True)})
+    left = left.withColumn("_right_salt", _each_below(right_ways))
+    right = right.withColumns({"_right_salt": origin % right_ways, "_matched": F.lit(True)})
     joined = left.join(right, [key, "_left_salt", "_right_salt"], "left")
-    # A copy that met an empty salt is not an unmatched row: its key has partners in another.
-    kept = joined.where(F.col("_matched") | (right_salts == 1))
+    # A key that is hot on the right has partners, even if one of its salts received none.
+    kept = joined.where(F.col("_matched") | (right_ways == 1))
     return kept.drop("_left_salt", "_right_salt", "_matched")
 
 
-def _ways(key: str, ways: Mapping[Any, int]) -> Column:
-    chosen = (F.when(F.col(key) == F.lit(value), count) for value, count in ways.items())
-    return F.coalesce(*chosen, F.lit(1))
+def _salt_count(key: str, salts: Salts) -> Column:
+    text = F.col(key).cast("string")
+    return F.coalesce(*(F.when(text == value, count) for value, count in salts.items()), F.lit(1))
 
 
 def _each_below(bound: Column) -> Column:

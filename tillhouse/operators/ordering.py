@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.totals import sums
-from tillhouse.operators.joins import union_all
 from tillhouse.sources.scratch import materialise
 
 # monotonically_increasing_id puts the partition above this bit and the position in it below.
 _POSITION_BITS = 33
+_BLOCK_OF_NULL = -(2**63)
 
 
 class Numbered(NamedTuple):
@@ -32,7 +32,7 @@ def dense_index(rows: DataFrame, order: Sequence[str]) -> Numbered:
     so order by all columns if the same row must always get the same number.
     """
     # With its origin in the range key, even a value that fills a third of the table is split.
-    ranged = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = rows.withColumn("_origin", F.monotonically_increasing_id())
     ranged = ranged.repartitionByRange(*order, "_origin").sortWithinPartitions(*order)
     placed = ranged.select(F.monotonically_increasing_id().alias("_place"), *rows.columns)
     # Range bounds are sampled anew by each job, so the places have to be stored.
@@ -41,7 +41,8 @@ def dense_index(rows: DataFrame, order: Sequence[str]) -> Numbered:
     partition = F.shiftright("_place", _POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
-    index = F.lit(starts)[partition] + F.col("_place") % (1 << _POSITION_BITS)
+    start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[partition]
+    index = start + F.col("_place") % (1 << _POSITION_BITS)
     return Numbered(placed.select(index.alias("idx"), *rows.columns), starts[-1])
 
 
@@ -49,44 +50,46 @@ def running_totals(
     rows: DataFrame,
     group: Sequence[str],
     order: str,
-    measures: Sequence[str],
     block_width: float,
+    measures: Mapping[str, Column],
     look_ahead: Sequence[str] = (),
 ) -> DataFrame:
     """Walk through each group by a numeric column that is unique in it, a null coming first.
 
     Adds `<measure>_so_far`, which includes the row, and `<measure>_total`; and for each of the
-    `look_ahead` columns, which must not be null, its value in the following row as `next_<name>`.
+    `look_ahead` columns its value in the following row as `next_<name>`. The group's columns must
+    not be null, and `look_ahead` columns only in its first row. Null measures count as 0.
 
-    Groups are cut into blocks of `block_width` along the order. A task sees either one block or
+    Groups are cut into blocks of `block_width` along the order. A task sees either whole blocks or
     one summary row for each block of a group, so no group is too large.
     """
-    blocked = rows.withColumn("_block", F.floor(F.col(order) / block_width))
-    summaries = blocked.groupBy(*group, "_block").agg(
-        *sums(*measures), *(F.min_by(name, order).alias(f"_first_{name}") for name in look_ahead)
+    block = [*group, "_block"]
+    number = F.coalesce(F.floor(F.col(order) / block_width), F.lit(_BLOCK_OF_NULL))
+    # The summaries, the walk and their join all use this one shuffle.
+    blocked = rows.withColumn("_block", number).repartition(*block)
+
+    amounts = {name: F.zeroifnull(measure) for name, measure in measures.items()}
+    across = Window.partitionBy(*group).orderBy("_block")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    every = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    other_blocks = blocked.groupBy(*block).agg(
+        *(F.sum(F.sum(amounts[name])).over(earlier).alias(f"_{name}_earlier") for name in amounts),
+        *(F.sum(F.sum(amounts[name])).over(every).alias(f"{name}_total") for name in amounts),
+        *(F.lead(F.min_by(name, order)).over(across).alias(f"_{name}_next") for name in look_ahead),
     )
 
-    # Each block gets a header row that brings in what it needs to know about the others.
-    blocks = Window.partitionBy(*group).orderBy("_block")
-    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    every = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    headers = summaries.select(
-        *group,
-        "_block",
-        F.lit(True).alias("_header"),
-        *(F.sum(name).over(earlier).alias(name) for name in measures),
-        *(F.sum(name).over(every).alias(f"{name}_total") for name in measures),
-        *(F.lead(f"_first_{name}").over(blocks).alias(f"next_{name}") for name in look_ahead),
+    within = Window.partitionBy(*block).orderBy(order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    walked = blocked.select(
+        "*",
+        *(F.sum(amounts[name]).over(so_far).alias(f"{name}_so_far") for name in amounts),
+        *(F.lead(name).over(within).alias(f"next_{name}") for name in look_ahead),
     )
 
-    block = Window.partitionBy(*group, "_block").orderBy(F.asc_nulls_last("_header"), order)
-    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walked = {}
-    for name in measures:
-        walked[f"{name}_so_far"] = F.sum(name).over(so_far)
-        walked[f"{name}_total"] = F.first(f"{name}_total").over(so_far)
+    results = []
+    for name in amounts:
+        whole_way = F.col(f"{name}_so_far") + F.zeroifnull(f"_{name}_earlier")
+        results += [whole_way.alias(f"{name}_so_far"), f"{name}_total"]
     for name in look_ahead:
-        in_next_block = F.first(f"next_{name}").over(so_far)
-        walked[f"next_{name}"] = F.coalesce(F.lead(name).over(block), in_next_block)
-    together = union_all([blocked, headers]).withColumns(walked)
-    return together.where(F.isnull("_header")).drop("_block", "_header")
+        results.append(F.coalesce(f"next_{name}", f"_{name}_next").alias(f"next_{name}"))
+    return walked.join(other_blocks, block).select(*rows.columns, *results)

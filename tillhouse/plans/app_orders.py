@@ -98,12 +98,16 @@ def surviving_orders(last: DataFrame) -> DataFrame:
 
 def order_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every order with the period in which it held; a delete only ends one."""
-    events = as_changes(orders).unionByName(changes.distinct())
-    events = events.withColumn("versions", (F.col("change_op") != DELETE).cast("long"))
-    walked = running_totals(
-        events, ["order_id"], "change_id", ["versions"], _LOG_POSITIONS_PER_BLOCK, ["committed_at"]
+    is_version = F.col("change_op") != DELETE
+    events = running_totals(
+        as_changes(orders).unionByName(changes.distinct()),
+        group=["order_id"],
+        order="change_id",
+        block_width=_LOG_POSITIONS_PER_BLOCK,
+        measures={"versions": is_version.cast("long")},
+        look_ahead=["committed_at"],
     )
-    return walked.where(F.col("versions") == 1).select(
+    return events.where(is_version).select(
         *APP_ORDERS.names,
         F.col("versions_so_far").cast("int").alias("version_no"),
         F.col("committed_at").alias("valid_from"),

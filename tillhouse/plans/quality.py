@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import CLEAN
 from tillhouse.functions.times import HOUR, window_start
+from tillhouse.operators.grouping import totals_where_known
 
 LINE_COLUMNS_USED = ("order_id", "order_ts", "item_name", "text_issue_type", "had_text_issue")
 
@@ -32,9 +33,9 @@ def issues_by_type(lines: DataFrame) -> DataFrame:
 
 
 def issues_by_hour(lines: DataFrame) -> DataFrame:
-    hour = window_start(F.col("order_ts"), HOUR).alias("hour_start")
-    hours = _faulty(lines).groupBy(hour, "text_issue_type").agg(F.count("*").alias("lines"))
-    return hours.where(F.isnotnull("hour_start")).orderBy("hour_start")
+    hour, count = window_start(F.col("order_ts"), HOUR), F.count("*").alias("lines")
+    hours = totals_where_known(_faulty(lines), "hour_start", hour, ["text_issue_type"], [count])
+    return hours.orderBy("hour_start")
 
 
 def issue_examples(lines: DataFrame, count: int = 50) -> DataFrame:

@@ -14,6 +14,7 @@ from tillhouse.functions.statistics import ratio
 from tillhouse.functions.text import top_category
 from tillhouse.functions.times import HOUR, window_start
 from tillhouse.functions.totals import money_sum, sums
+from tillhouse.operators.grouping import totals_where_known
 
 MART_LABELS = ("store_name", "sales_channel", "payment_method")
 FACT_COLUMNS_USED = ("order_timestamp", "item_category", "quantity", "order_amount", *MART_LABELS)
@@ -38,19 +39,19 @@ def sales_kpi(sales: DataFrame) -> DataFrame:
 
 
 def sales_by_hour(sales: DataFrame) -> DataFrame:
-    hours = sales.groupBy(_hour_start()).agg(_revenue())
-    return hours.where(F.isnotnull("hour_start")).orderBy("hour_start")
+    return totals_where_known(sales, "hour_start", _hour(), [], [_revenue()]).orderBy("hour_start")
 
 
 def top_stores(sales: DataFrame, count: int = 12) -> DataFrame:
-    stores = sales.where(F.isnotnull("store_name")).groupBy("store_name").agg(_revenue())
+    stores = totals_where_known(sales, "store_name", F.col("store_name"), [], [_revenue()])
     return stores.orderBy(F.desc("revenue"), "store_name").limit(count)
 
 
 def top_categories(sales: DataFrame, count: int = 10) -> DataFrame:
     path = F.col("item_category")
-    categories = sales.where(path != "").groupBy(top_category(path).alias("category"))
-    return categories.agg(_revenue()).orderBy(F.desc("revenue"), "category").limit(count)
+    category = F.when(path != "", top_category(path))
+    categories = totals_where_known(sales, "category", category, [], [_revenue()])
+    return categories.orderBy(F.desc("revenue"), "category").limit(count)
 
 
 def orders_by_channel(sales: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def dashboard(facts: DataFrame) -> dict[str, DataFrame]:
 
 def detailed_mart(sales: DataFrame) -> DataFrame:
     """Totals per hour, store, channel and payment method, nulls included."""
-    return sales.groupBy(_hour_start(), *MART_LABELS).agg(*totals())
+    return sales.groupBy(_hour().alias("hour_start"), *MART_LABELS).agg(*totals())
 
 
 def roll_up(mart: DataFrame) -> DataFrame:
@@ -96,5 +97,5 @@ def _revenue() -> Column:
     return money_sum("revenue").alias("revenue")
 
 
-def _hour_start() -> Column:
-    return window_start(F.col("order_timestamp"), HOUR).alias("hour_start")
+def _hour() -> Column:
+    return window_start(F.col("order_timestamp"), HOUR)

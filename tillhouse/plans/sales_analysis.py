@@ -10,6 +10,7 @@ from tillhouse.functions.text import CATEGORY_SEPARATOR
 from tillhouse.functions.totals import MONEY, money_sum, sum_if
 from tillhouse.operators.expectations import survives
 from tillhouse.operators.joins import left_join, union_all
+from tillhouse.operators.grouping import totals_where_known
 from tillhouse.plans.sales import measured, totals
 from tillhouse.plans.silver import ORDER_RULES, is_return
 from tillhouse.sources.scratch import materialise
@@ -20,16 +21,17 @@ AMOUNT_PERCENTILES = (25, 50, 75, 95, 99)
 def net_sales_by_store_day(lines: DataFrame) -> DataFrame:
     """Daily revenue after discounts and refunds, and its change since the store last traded."""
     amount, discount, returned = F.col("order_amount"), F.zeroifnull("order_discount"), is_return()
-    days = lines.groupBy("store_name", _order_date()).agg(
+    figures = [
         sum_if(~returned, amount).cast(MONEY).alias("gross"),
         sum_if(~returned, discount).cast(MONEY).alias("discounts"),
         sum_if(returned, amount - discount).cast(MONEY).alias("refunds"),
         money_sum(F.when(returned, discount - amount).otherwise(amount - discount)).alias("net"),
         F.avg(returned.cast("double")).alias("return_rate"),
-    )
+    ]
+    days = totals_where_known(lines, "order_date", _order_date(), ["store_name"], figures)
     earlier = F.lag("net").over(Window.partitionBy("store_name").orderBy("order_date"))
-    change = (F.col("net") - earlier).cast(MONEY)
-    return days.where(F.isnotnull("order_date")).withColumn("net_change", change)
+    change = (F.col("net") - earlier).cast(MONEY).alias("net_change")
+    return days.select("store_name", *days.drop("store_name").columns, change)
 
 
 def category_tree_sales(lines: DataFrame) -> DataFrame:

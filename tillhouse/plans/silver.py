@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import parsing, text
 from tillhouse.functions.parsing import AMOUNT, PRICE
-from tillhouse.functions.rows import named
+from tillhouse.functions.rows import named, outlined
 from tillhouse.functions.times import time_literal
 from tillhouse.operators.expectations import Rule, survives
 from tillhouse.sources import schemas
@@ -84,7 +84,7 @@ def quarantined_products(raw: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def type_orders(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return raw.select(*_order_columns(), *keep)
+    return text.with_clean_name(raw, "s_item_name", "item_name").select(*_order_columns(), *keep)
 
 
 def clean_orders(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -101,7 +101,7 @@ def _customer_columns() -> tuple[Column, ...]:
     derived = {
         "customer_id": F.col("internal_customer_id"),
         "email": F.lower("email"),
-        "registration_date": parsing.iso_time(F.col("registration_date")),
+        "registration_date": outlined(parsing.iso_time(F.col("registration_date"))),
         "gender": parsing.gender_code(F.col("gender")),
         "member_points": parsing.safe_int(F.col("member_points")),
         **_repaired("first_name", "last_name", "city", "state"),
@@ -127,23 +127,23 @@ def _order_columns() -> tuple[Column, ...]:
     derived = {
         "order_id": F.col("order_ref"),
         "email": F.lower("email"),
-        "order_ts": parsing.till_time(F.col("order_time")),
+        "order_ts": outlined(parsing.till_time(F.col("order_time"))),
         "item": F.col("item"),
-        "item_name": text.clean_name(name),
+        "item_name": F.col("item_name"),
         "quantity": parsing.safe_int(F.col("quantity")),
-        "unit_price": parsing.safe_decimal(F.col("price"), PRICE),
+        "unit_price": outlined(parsing.safe_decimal(F.col("price"), PRICE)),
         "order_amount": parsing.safe_decimal(F.col("f_order_amount"), AMOUNT),
-        "order_discount": parsing.safe_decimal(F.col("f_order_discount"), AMOUNT),
+        "order_discount": outlined(parsing.safe_decimal(F.col("f_order_discount"), AMOUNT)),
         **_repaired("store_name", "item_category", prefix="s_"),
         **_repaired("item_size", "item_color", "item_fit", "item_style", prefix="s_"),
-        "text_issue_type": text.issue_type(name),
-        "had_text_issue": text.has_text_issue(name, F.col("s_item_category")),
+        "text_issue_type": outlined(text.issue_type(name)),
+        "had_text_issue": outlined(text.has_text_issue(name, F.col("s_item_category"))),
     }
     return _in_layout(schemas.ORDERS_SILVER.names, derived, prefix="s_")
 
 
 def _repaired(*names: str, prefix: str = "") -> dict[str, Column]:
-    return {name: text.repair_mojibake(F.col(prefix + name)) for name in names}
+    return {name: outlined(text.repair_mojibake(F.col(prefix + name))) for name in names}
 
 
 def _in_layout(

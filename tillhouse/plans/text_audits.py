@@ -47,8 +47,7 @@ def judge_cleaning(rows: DataFrame, faulty: str, original: str) -> DataFrame:
         "cleaned_length": F.length(cleaned),
         "restored": cleaned == text.normalise_whitespace(F.col(original)),
     }
-    rows = rows.withColumn("_cleaned", text.clean_name(F.col(faulty)))
-    return rows.withColumns(verdict).drop("_cleaned")
+    return text.with_clean_name(rows, faulty, "_cleaned").withColumns(verdict).drop("_cleaned")
 
 
 def residual_text_issues(lines: DataFrame, products: DataFrame) -> DataFrame:

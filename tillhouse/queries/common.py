@@ -21,8 +21,8 @@ def raw_tables(spark: SparkSession, data_dir: str, spread: bool = False) -> dict
     return {name: read_input(spark, data_dir, f"raw_{name}", spread) for name in RAW_TABLES}
 
 
-def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.clean_orders(read_input(spark, data_dir, "raw_orders", spread=True))
+def clean_lines(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return silver.clean_orders(read_input(spark, data_dir, "raw_orders", spread))
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,9 @@ def clean_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.fact_orders(*clean_tables(spark, data_dir))
+    """The facts, computed on all cores so that they can be stored."""
+    dimensions = clean_customers(spark, data_dir), clean_products(spark, data_dir)
+    return facts.fact_orders(clean_lines(spark, data_dir, spread=True), *dimensions)
 
 
 def stored(rows: DataFrame, name: str) -> AppendTable:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
-from tillhouse.monitoring import profile
+from tillhouse.monitoring.sketches import sketch_profile
 from tillhouse.operators.frequent import heavy_hitters
 from tillhouse.operators.reshape import long_form
 from tillhouse.plans import audits, quality, silver
@@ -45,8 +45,9 @@ def issue_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number on the quality dashboard, as a refresh from the stored tables leaves it."""
+    lines = clean_lines(spark, data_dir, spread=True)
     sources = {
-        "orders_silver": clean_lines(spark, data_dir).select(*quality.LINE_COLUMNS_USED),
+        "orders_silver": lines.select(*quality.LINE_COLUMNS_USED),
         "products_quarantine": _quarantine(spark, data_dir),
     }
     tables = run_together(spark, (partial(stored, rows, name) for name, rows in sources.items()))
@@ -99,13 +100,13 @@ def order_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_orders_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empties, lengths and approximate distinct values of each raw order column."""
-    texts = read_input(spark, data_dir, "raw_orders", spread=True).drop("load_no")
-    sketches = profile.sketch_columns(texts, [], texts.columns, precision=14)
-    return profile.sketch_profile(sketches, []).drop("earliest", "latest")
+    texts = read_input(spark, data_dir, "raw_orders").drop("load_no")
+    shown = "column_name row_count null_count empty_count mean_length max_length distinct_count"
+    return sketch_profile(texts).select(shown.split())
 
 
 def frequent_keys_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The buyers, items and stores that each hold at least `share` of the raw lines."""
+    """The buyers, items and stores that each hold about `share` of the raw lines or more."""
     raw = read_input(spark, data_dir, "raw_orders")
     return heavy_hitters(raw.select(F.lower("email").alias("email"), "item", "s_store_name"), share)
 

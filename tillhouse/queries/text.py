@@ -50,7 +50,7 @@ def mojibake_repair_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_name_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw item name and what the whole cleaning chain makes of it."""
-    return _item_names(spark, data_dir).withColumn("item_name", text.clean_name(F.col("raw_name")))
+    return text.with_clean_name(_item_names(spark, data_dir), "raw_name", "item_name")
 
 
 def text_issue_classify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,35 @@
-"""Folders on whatever file system Spark is set up for."""
+"""Folders on whatever Hadoop file system Spark is set up for."""
 
 from __future__ import annotations
 
 import json
+import threading
+import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from itertools import count
 
 from pyspark.sql import SparkSession
 
 
+class AlreadyRunning(RuntimeError):
+    """Another run holds the lock that a job needs."""
+
+
 class Folder:
-    """The few file operations that jobs need besides reading and writing DataFrames."""
+    """The few file operations that jobs need besides reading and writing DataFrames.
+
+    Nothing here deletes a file or folder that the same call did not create.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._path_class(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._location.getFileSystem(self._settings)
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
@@ -28,6 +39,13 @@ class Folder:
         status = self._files.getFileStatus(self._at(name))
         return status.getLen() if status.isFile() else None
 
+    def row_groups(self, name: str) -> int:
+        """The row groups of a Parquet file, which is how many tasks can share in reading it."""
+        input_file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(input_file.fromPath(self._at(name), self._settings))) as file:
+            return file.getRowGroups().size()
+
     def numbers(self, key: str) -> list[int]:
         """The N of every child named `<key>=N`, ascending."""
         found = self._files.globStatus(self._at(f"{key}=*")) or []
@@ -35,51 +53,68 @@ class Folder:
 
     def write_json(self, name: str, content: dict) -> None:
         """Write a small new file; fails if it exists."""
-        output = self._files.create(self._at(name), False)
-        try:
+        with closing(self._files.create(self._at(name), False)) as output:
             output.write(json.dumps(content).encode())
-        finally:
-            output.close()
 
     def read_json(self, name: str) -> dict:
-        source = self._files.open(self._at(name))
-        try:
+        with closing(self._files.open(self._at(name))) as source:
             return json.loads(bytes(source.readAllBytes()))
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a child folder under a new name, give that name, and remove the folder afterwards."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._at(name))
+        try:
+            yield name
         finally:
-            source.close()
+            self._files.delete(self._at(name), True)
 
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
         """Give a hidden path to fill, and rename it to `name` once that has succeeded.
 
-        Readers therefore see all of the content or none. If filling fails, the hidden folder is
-        removed again; if `name` has appeared meanwhile, it is left alone and this fails.
+        Readers therefore see all of the content or none. If `name` has appeared meanwhile, it is
+        left alone and this fails.
         """
-        hidden = f"_writing-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._at(hidden))
-        try:
+        with self.temporary("_writing") as hidden:
             yield f"{self.path}/{hidden}"
             if self.has(name):
                 raise FileExistsError(f"{self.path}/{name} was written by another run")
             renamed = self._files.rename(self._at(hidden), self._at(name))
-        except BaseException:
-            self._files.delete(self._at(hidden), True)
-            raise
-        # Losing a race makes the rename fail or, on some file systems, move into the target.
-        if not renamed or self.has(f"{name}/{hidden}"):
-            raise OSError(f"could not publish {self.path}/{name}")
+            # Losing a race makes the rename fail or, on some file systems, move into the target.
+            if not renamed or self.has(f"{name}/{hidden}"):
+                raise OSError(f"could not publish {self.path}/{name}")
 
     @contextmanager
-    def lock(self, name: str) -> Iterator[None]:
-        """Hold the lock file `name`, or fail at once if another run holds it."""
-        if not self._files.createNewFile(self._at(name)):
-            raise RuntimeError(
-                f"another run holds {self.path}/{name}; if that run has died, delete the file"
-            )
+    def lock(self, name: str, expiry_seconds: float = 300) -> Iterator[None]:
+        """Hold a lock, or raise `AlreadyRunning` at once if a live run holds it.
+
+        The holder keeps touching its lock file. A file that has not been touched for
+        `expiry_seconds` was left by a killed run; it stays, and the next number is used instead.
+        """
+        for number in count():
+            file = self._at(f"_locks/{name}-{number}")
+            if self._files.createNewFile(file):
+                break
+            touched = self._files.getFileStatus(file).getModificationTime() / 1000
+            if time.time() - touched < expiry_seconds:
+                raise AlreadyRunning(f"another run holds {file.toString()}")
+
+        released = threading.Event()
+
+        def keep_alive() -> None:
+            while not released.wait(expiry_seconds / 5):
+                self._files.setTimes(file, int(time.time() * 1000), -1)
+
+        heartbeat = threading.Thread(target=keep_alive, daemon=True)
+        heartbeat.start()
         try:
             yield
         finally:
-            self._files.delete(self._at(name), False)
+            released.set()
+            heartbeat.join()
+            self._files.delete(file, False)
 
     def _at(self, name: str):
         return self._path_class(self._location, name)

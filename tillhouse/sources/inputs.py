@@ -25,16 +25,15 @@ INPUT_SCHEMAS = {
 _NO_FILE_IS_TOO_OLD = "36500d"
 
 _LEAST_BYTES_PER_TASK = 512 * 1024
-_LARGEST_FILE_TO_SPREAD = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class ParquetInput:
     """A Parquet file, or a folder of them, that can be read whole or as a stream.
 
-    One small file tends to be one row group, which a single task reads however many cores there
-    are. `spread` deals the rows of such a file out to all cores, which pays off before costly work
-    on each row. It does nothing to folders and large files, which split by themselves.
+    A row group is read by one task, however many cores there are. With `spread`, the rows of a
+    single file with too few row groups are repartitioned first, which pays off before costly work
+    on every row. Folders and files with enough row groups split by themselves and are left alone.
     """
 
     spark: SparkSession
@@ -46,20 +45,23 @@ class ParquetInput:
     def read(self) -> DataFrame:
         """All rows, in the declared schema or else in that of the files."""
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return self._dealt_out(reader.parquet(f"{self.folder}/{self.name}"))
+        return self._spread(reader.parquet(f"{self.folder}/{self.name}"))
 
     def stream(self) -> DataFrame:
         """The rows of each file once, in the update that first finds it."""
         # A stream insists on a folder unless its path is a pattern; this one matches a file too.
         pattern = f"{self.folder}/{{{self.name}}}"
-        return self._dealt_out(stream_files(self.spark, pattern, self.schema or self.read().schema))
+        return self._spread(stream_files(self.spark, pattern, self.schema or self.read().schema))
 
-    def _dealt_out(self, rows: DataFrame) -> DataFrame:
-        size = Folder(self.spark, self.folder).file_size(self.name) if self.spread else None
-        if size is None or size > _LARGEST_FILE_TO_SPREAD:
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        if not self.spread:
             return rows
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
-        return rows.repartition(tasks) if tasks > 1 else rows
+        folder = Folder(self.spark, self.folder)
+        worthwhile = (folder.file_size(self.name) or 0) // _LEAST_BYTES_PER_TASK
+        tasks = min(self.spark.sparkContext.defaultParallelism, worthwhile)
+        if tasks > 2 and tasks > 2 * folder.row_groups(self.name):
+            return rows.repartition(tasks)
+        return rows
 
 
 def stream_files(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:

@@ -4,24 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.folders import Folder
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path under the shared folder that `spark.checkpoint.dir` names.
+# A session setting, so that it also reaches the sessions that streaming queries run in.
+_DISPOSABLE_FOLDER = "tillhouse.scratch.folder"
 
-    A local session without that setting gets a temporary folder. On a cluster such a folder
-    would exist on one machine only, so there the setting is required.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path under the shared folder that `spark.checkpoint.dir` names."""
+    parts = (_shared_folder(spark), spark.conf.get(_DISPOSABLE_FOLDER, None))
+    return "/".join([*filter(None, parts), f"{label}-{uuid.uuid4().hex}"])
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
@@ -33,3 +30,29 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def disposable_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch paths handed out within into one new folder, and remove that at the end.
+
+    DataFrames that were built within must not be used afterwards.
+    """
+    with Folder(spark, _shared_folder(spark)).temporary("tillhouse") as name:
+        spark.conf.set(_DISPOSABLE_FOLDER, name)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_DISPOSABLE_FOLDER)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """Only a local session may do without the setting: a temporary folder is on one machine."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+        shared = context.getCheckpointDir()
+    return shared.rstrip("/")

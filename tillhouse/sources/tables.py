@@ -81,6 +81,10 @@ class Commits:
             raise FileNotFoundError(f"nothing has been written to {self.path} yet")
         return versions[-1]
 
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(with_columns(schema, **{VERSION: LongType()}))
+        return (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
+
 
 class Table(Commits):
     """Commits that hold rows of one schema. Without a declared schema, the files' is used."""
@@ -121,10 +125,7 @@ class Table(Commits):
 
     def _read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of these commits with their version. Later commits do not affect the result."""
-        reader = self.spark.read.schema(with_columns(self.schema, **{VERSION: LongType()}))
-        if versions:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self.version_path, versions))
+        return self._scan(self.schema, [self.version_path(version) for version in versions])
 
 
 class AppendTable(Table):
@@ -225,16 +226,16 @@ class DatasetGroup(Commits):
     def read(self, version: int | None = None) -> dict[str, DataFrame]:
         """The datasets of one commit, by default the newest."""
         version = self._newest() if version is None else version
-        return {name: self._read(name, [version]) for name in self.note(version)["schemas"]}
+        names = self.note(version)["schemas"]
+        return {name: self._read(name, [version]).drop(VERSION) for name in names}
 
-    def history(self, name: str, first: int = 0) -> DataFrame:
-        """The rows of one dataset in all commits from `first` on."""
-        return self._read(name, [version for version in self.versions() if version >= first])
+    def history(self, name: str) -> DataFrame:
+        """The rows of one dataset in all commits, each with its `commit_version`."""
+        return self._read(name, self.versions())
 
     def _read(self, name: str, versions: Sequence[int]) -> DataFrame:
-        schema = StructType.fromJson(self.note(max(versions, default=None))["schemas"][name])
-        paths = (f"{self.version_path(version)}/{name}" for version in versions)
-        return self.spark.read.schema(schema).parquet(*paths)
+        schema = StructType.fromJson(self.note(versions[-1])["schemas"][name])
+        return self._scan(schema, [f"{self.version_path(version)}/{name}" for version in versions])
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

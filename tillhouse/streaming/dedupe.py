@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType
 from tillhouse.functions.rows import FINGERPRINT_TYPE, fingerprint
 from tillhouse.plans.silver import clean_orders
 from tillhouse.sources.schemas import ORDERS_SILVER, with_columns
+from tillhouse.sources.scratch import materialise
 from tillhouse.sources.tables import AppendTable
 from tillhouse.streaming.flows import Source, run_flow
 
@@ -25,17 +26,17 @@ class DistinctLines:
         self.table = AppendTable(spark, path, stored)
 
     def update(self, raw_orders: Source) -> None:
-        run_flow(raw_orders.stream(), self.table, self._commit)
+        run_flow(clean_orders(raw_orders.stream()), self.table, self._commit)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*ORDERS_SILVER.names)
 
-    def _commit(self, raw: DataFrame, version: int) -> None:
-        lines, day = clean_orders(raw), F.to_date("order_ts")
-        marks = {"day": day, "fingerprint": fingerprint(ORDERS_SILVER.names)}
+    def _commit(self, lines: DataFrame, version: int) -> None:
+        marks = {"day": F.to_date("order_ts"), "fingerprint": fingerprint(ORDERS_SILVER.names)}
         fresh = lines.distinct().withColumns(marks)
         if self.table.versions():
-            days = [found for (found,) in lines.select(day).distinct().collect() if found]
+            fresh = materialise(fresh, "new-lines")
+            days = [day for (day,) in fresh.select("day").distinct().collect() if day]
             seen = self.table.read().where(F.col("day").isin(days) | F.isnull("day"))
             fresh = fresh.join(seen.select("fingerprint"), "fingerprint", "left_anti")
         # Sorted by day, so that reading a few days back skips the pages of all others.

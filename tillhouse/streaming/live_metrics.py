@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import DAY, HOUR
+from tillhouse.functions.times import HOUR, window_start
 from tillhouse.monitoring.classification import confusion_counts, with_quality
 from tillhouse.monitoring.windows import each_window
 from tillhouse.operators.keyed import upsert_table
+from tillhouse.operators.grouping import totals_where_known
 from tillhouse.plans.sales import measured, totals
 from tillhouse.plans.silver import clean_orders
 from tillhouse.streaming.flows import Source, start_flow
@@ -50,9 +51,9 @@ def live_hourly_sales(spark: SparkSession, path: str) -> LiveTable:
     key = ["hour_start", "sales_channel"]
 
     def aggregate(raw: DataFrame) -> DataFrame:
-        lines = _in_windows(measured(clean_orders(raw)), (HOUR,))
-        hours = lines.withColumnRenamed("window_start", "hour_start").groupBy(*key)
-        return hours.agg(*totals(), F.count_if("had_text_issue").alias("issue_lines"))
+        lines, hour = measured(clean_orders(raw)), window_start(F.col("order_ts"), HOUR)
+        figures = [*totals(), F.count_if("had_text_issue").alias("issue_lines")]
+        return totals_where_known(lines, "hour_start", hour, ["sales_channel"], figures)
 
     return LiveTable(spark, path, key, aggregate)
 
@@ -62,12 +63,8 @@ def live_model_quality(spark: SparkSession, path: str) -> LiveTable:
     key = ["granularity", "window_start", "model_id"]
 
     def aggregate(log: DataFrame) -> DataFrame:
-        windows = _in_windows(log, (HOUR, DAY)).groupBy(*key)
+        timed = log.where(F.isnotnull("order_ts"))
+        windows = timed.select("*", each_window(F.col("order_ts"))).groupBy(*key)
         return with_quality(windows.agg(*confusion_counts("prediction_label", "label")))
 
     return LiveTable(spark, path, key, aggregate)
-
-
-def _in_windows(rows: DataFrame, granularities: tuple[str, ...]) -> DataFrame:
-    windowed = rows.select("*", each_window(F.col("order_ts"), granularities))
-    return windowed.where(F.isnotnull("window_start"))
