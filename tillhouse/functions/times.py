@@ -44,3 +44,8 @@ def as_utc(moment: datetime) -> datetime:
 def time_literal(moment: datetime) -> Column:
     """A constant timestamp without zone."""
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
+
+
+def utc_now() -> Column:
+    """The start of the query, or of a stream's batch, as a timestamp without zone."""
+    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())

@@ -13,7 +13,7 @@ from tillhouse.concurrency import run_together
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import synthesis
 from tillhouse.plans.synthesis import Run
-from tillhouse.sources.tables import AppendTable
+from tillhouse.sources.tables import AppendTable, conform
 
 RAW_TABLES = ("orders", "customers", "products")
 
@@ -39,6 +39,15 @@ class Bronze:
         steps = (partial(self.tables[name].create_if_absent, sources[name]) for name in RAW_TABLES)
         return dict(zip(RAW_TABLES, run_together(self.spark, steps)))
 
+    def append(self, batches: Mapping[str, DataFrame]) -> None:
+        """Append delivered rows to the tables they are listed under, matching columns by name."""
+
+        def append_to(table: AppendTable, rows: DataFrame) -> None:
+            table.append(conform(rows, table.schema) if table.versions() else rows)
+
+        steps = (partial(append_to, self.tables[name], rows) for name, rows in batches.items())
+        run_together(self.spark, steps)
+
     def append_generated(self, run: Run, sizes: BatchSizes = BatchSizes()) -> None:
         """Append generated lines, then customers, then products, all as one new load.
 
@@ -54,8 +63,8 @@ class Bronze:
         customers, products, next_load = run_together(
             self.spark,
             [
-                partial(synthesis.draw_pool, present["customers"]),
-                partial(synthesis.draw_pool, present["products"]),
+                partial(synthesis.customer_pool, present["customers"]),
+                partial(synthesis.product_pool, present["products"]),
                 partial(_next_load, present),
             ],
         )

@@ -6,29 +6,35 @@ import uuid
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import run_together
 from tillhouse.jobs.bronze import BatchSizes, Bronze
+from tillhouse.jobs.intake import OrderIntake
 from tillhouse.jobs.monitors import Monitors
 from tillhouse.plans import quality, sales
 from tillhouse.plans.synthesis import Run
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import Commits, DatasetGroup
+from tillhouse.streaming.flows import Source
 from tillhouse.streaming.medallion import Medallion
+from tillhouse.streaming.replica import OrderReplica
 
 
 class Lakehouse:
-    """Raw tables, the silver and gold tables made from them, dashboards and monitors.
+    """Raw tables, the silver and gold tables made from them, dashboards, monitors and app orders.
 
-    Jobs that change tables hold a lock, so a second one fails at once instead of interfering.
+    Jobs hold a lock on what they change, so a second one fails at once instead of interfering.
+    For `batch_size` see `Medallion`.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, batch_size: str | None = None):
+        self.spark, self.root, self.batch_size = spark, root, batch_size
         self.bronze = Bronze(spark, f"{root}/bronze")
         self.sales_dashboard = DatasetGroup(spark, f"{root}/dashboards/sales")
         self.quality_dashboard = DatasetGroup(spark, f"{root}/dashboards/quality")
+        self.intake = OrderIntake(spark, f"{root}/intake")
+        self.replica = OrderReplica(spark, f"{root}/app_orders_replica")
         self._full_refreshes = Commits(spark, f"{root}/full_refreshes")
         self._folder = Folder(spark, root)
 
@@ -40,27 +46,27 @@ class Lakehouse:
     @property
     def monitors(self) -> Monitors:
         """They are stored beside the tables they watch, so a full refresh starts them anew."""
-        return Monitors(self.spark, f"{self.medallion.path}/monitors")
+        return self._monitors_of(self.medallion)
 
     def run_scheduled(self, run: Run, sizes: BatchSizes = BatchSizes()) -> None:
         """Generate a batch, update the tables and refresh the dashboards; a failure ends it."""
-        with self._folder.lock("_tables.lock"):
+        with self._folder.lock("tables"):
             self.bronze.append_generated(run, sizes)
             self.medallion.update(run.time)
             self.refresh_dashboards()
 
     def generate(self, run: Run, sizes: BatchSizes = BatchSizes()) -> None:
         """Append a generated batch to the raw tables."""
-        with self._folder.lock("_tables.lock"):
+        with self._folder.lock("tables"):
             self.bronze.append_generated(run, sizes)
 
-    def update(self, run_time: datetime, full_refresh: bool = False) -> None:
+    def update(self, run_time: datetime | None = None, full_refresh: bool = False) -> None:
         """Bring the silver and gold tables up to date with the raw ones.
 
         A full refresh builds all of them anew, with new progress, in a new folder. Readers see the
         old tables until that has succeeded. The old folder is then unused, and left to retention.
         """
-        with self._folder.lock("_tables.lock"):
+        with self._folder.lock("tables"):
             if not full_refresh:
                 self.medallion.update(run_time)
                 return
@@ -68,30 +74,77 @@ class Lakehouse:
             with self._full_refreshes.committing(note={"folder": folder}):
                 self._medallion_in(folder).update(run_time)
 
+    def update_continuously(self, every: str) -> None:
+        """Keep the silver and gold tables current until one of their streams stops or fails."""
+        with self._folder.lock("tables"):
+            self.medallion.update()
+            self.spark.streams.resetTerminated()
+            queries = self.medallion.start(every)
+            try:
+                self.spark.streams.awaitAnyTermination()
+            finally:
+                for query in queries:
+                    query.stop()
+
     def backfill_facts(self) -> None:
         """Complete the facts whose customer or product arrived after the line."""
-        with self._folder.lock("_tables.lock"):
+        with self._folder.lock("tables"):
             tables = self.medallion
             customers, products = tables.customers_silver.read(), tables.products_silver.read()
             tables.fact_orders.backfill(customers, products)
 
     def refresh_dashboards(self) -> None:
         """Replace the datasets of both dashboards, from one state of the tables."""
-        tables = self.medallion.read_all()
-        sales_data = sales.dashboard(tables["fact_orders"])
-        quality_data = quality.dashboard(tables["orders_silver"], tables["products_quarantine"])
-        run_together(
-            self.spark,
-            [
+        with self._folder.lock("dashboards"):
+            tables = self.medallion.read_all()
+            sales_data = sales.dashboard(tables["fact_orders"])
+            quality_data = quality.dashboard(tables["orders_silver"], tables["products_quarantine"])
+            commits = [
                 partial(self.sales_dashboard.commit, sales_data),
                 partial(self.quality_dashboard.commit, quality_data),
-            ],
-        )
+            ]
+            run_together(self.spark, commits)
 
     def refresh_monitors(self) -> None:
         """Catch the monitors up with the tables. This may run while the tables are updated."""
-        with self._folder.lock("_monitors.lock"):
-            self.monitors.refresh(self.medallion)
+        with self._folder.lock("monitors"):
+            tables = self.medallion
+            self._monitors_of(tables).refresh(tables)
+
+    def submit_orders(self, requests: DataFrame) -> None:
+        """Store orders that were entered in the app; see `OrderIntake.submit`."""
+        with self._folder.lock("intake"):
+            self.intake.submit(requests)
+
+    def replicate_orders(self, starting_copy: DataFrame, log: Source) -> None:
+        """Catch the replica of an order table that is kept elsewhere up with its change log."""
+        with self._folder.lock("replica"):
+            self.replica.load_once(starting_copy)
+            self.replica.update(log)
+
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table, dashboard dataset and metric table that exists, by name."""
+        medallion = self.medallion
+        found = {name: raw.read() for name, raw in self.bronze.tables.items() if raw.versions()}
+        found |= medallion.read_all()
+        found["expectation_metrics"] = medallion.rule_counts()
+        found |= self._monitors_of(medallion).read_all()
+        for dashboard in (self.sales_dashboard, self.quality_dashboard):
+            if dashboard.versions():
+                found |= dashboard.read()
+        found["app_orders"] = self.intake.orders.read()
+        found["rejected_requests"] = self.intake.rejected.read()
+        if self.replica.entries.versions():
+            found["app_orders_replica"] = self.replica.read()
+        return found
+
+    def register_views(self) -> None:
+        """Make `read_all` available to `spark.sql`, as it is now."""
+        for name, rows in self.read_all().items():
+            rows.createOrReplaceTempView(name)
 
     def _medallion_in(self, folder: str) -> Medallion:
-        return Medallion(self.spark, f"{self.root}/{folder}", self.bronze.tables)
+        return Medallion(self.spark, f"{self.root}/{folder}", self.bronze.tables, self.batch_size)
+
+    def _monitors_of(self, tables: Medallion) -> Monitors:
+        return Monitors(self.spark, f"{tables.path}/monitors")

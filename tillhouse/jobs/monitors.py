@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,21 +48,26 @@ class Monitors:
             ],
         )
 
-    def all_metrics(self) -> DataFrame:
-        """The rows of all metric tables, told apart by `table_name` and `metric_table`.
+    def read_all(self) -> dict[str, DataFrame]:
+        """The metric tables that exist, as `<table>_profile_metrics` and `<table>_drift_metrics`."""
+        return {f"{name}_{kind}_metrics": rows for name, kind, rows in self._metric_tables()}
 
-        Rows about the products have a `refresh_no` where the others have a window.
-        """
-        tables = {}
-        for name, monitor in {"fact_orders": self.facts, "return_predictions": self.predictions}.items():
-            tables[name, "profile"] = monitor.profile_metrics.read()
-            tables[name, "drift"] = monitor.drift_metrics.read()
-        snapshots = {"profile": self.products.profile_metrics, "drift": self.products.drift_metrics}
-        for kind, table in snapshots.items():
-            if table.versions():
-                refreshes = table.appended().withColumnRenamed(VERSION, "refresh_no")
-                tables["products_silver", kind] = refreshes
+    def all_metrics(self) -> DataFrame:
+        """The rows of all metric tables, told apart by `table_name` and `metric_table`."""
         return union_all(
             rows.select(F.lit(name).alias("table_name"), F.lit(kind).alias("metric_table"), "*")
-            for (name, kind), rows in tables.items()
+            for name, kind, rows in self._metric_tables()
         )
+
+    def _metric_tables(self) -> Iterator[tuple[str, str, DataFrame]]:
+        """Rows about the products have a `refresh_no` where the others have a window."""
+        windowed = {"fact_orders": self.facts, "return_predictions": self.predictions}
+        for name, monitor in {**windowed, "products_silver": self.products}.items():
+            tables = {"profile": monitor.profile_metrics, "drift": monitor.drift_metrics}
+            for kind, table in tables.items():
+                if not table.versions():
+                    continue
+                if name in windowed:
+                    yield name, kind, table.read()
+                else:
+                    yield name, kind, table.appended().withColumnRenamed(VERSION, "refresh_no")

@@ -16,6 +16,7 @@ from tillhouse.monitoring.sketches import sketch_columns
 from tillhouse.monitoring.windows import Windows
 from tillhouse.operators.joins import left_join, union_all
 from tillhouse.operators.keyed import upsert_table
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.schemas import columns_of_type
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.tables import VERSION, AppendTable, DatasetGroup
@@ -138,7 +139,7 @@ class WindowMonitor:
         if kind != "sketches":
             # A value has one row per cell, so none is hot. With all of them in one task, the
             # many copies that the routes make are added up there and never shuffled.
-            summaries = summaries.repartition("column_name", "value")
+            summaries = summaries.repartition(shuffle_partitions(self.spark), "column_name", "value")
         is_now, window = F.col("is_now"), ["window_id"]
         routed = left_join(summaries, {"cell_id": routes.drop("cell_day", "about")}, "many_to_one")
         routed = routed.where(is_now | (~is_now & F.col("column_name").isin(*self.cover.drift)))

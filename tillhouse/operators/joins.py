@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frequent import heavy_hitters
+from tillhouse.session import shuffle_partitions
 
 Cardinality = Literal["many_to_one", "one_to_many", "many_to_many"]
 
@@ -59,7 +60,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, Salts]:
     """Per key column, the values that would fill about half a shuffle partition or more."""
     found = {key: {} for key in keys}
     if keys:
-        half_partition = 0.5 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        half_partition = 0.5 / shuffle_partitions(rows.sparkSession)
         hitters = heavy_hitters(rows.select(*keys), max(half_partition, _LEAST_SALTED_SHARE))
         for key, value, count, total in hitters.collect():
             found[key][value] = math.ceil(count / total / half_partition)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import safe_int
 from tillhouse.functions.rows import fingerprint, one_row_each
 from tillhouse.functions.totals import MONEY, money_sum
 from tillhouse.operators.expectations import survives
@@ -109,7 +110,7 @@ def duplicate_order_lines(raw: DataFrame) -> DataFrame:
 
     Only a fingerprint of each wide row is shuffled.
     """
-    content = fingerprint(name for name in raw.columns if name != "load_no")
+    content = fingerprint([name for name in raw.columns if name != "load_no"])
     ids = (
         raw.where(F.isnotnull("order_ref"))
         .select("order_ref", "load_no", content.alias("content"))
@@ -117,8 +118,7 @@ def duplicate_order_lines(raw: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("content").alias("versions"),
-            F.min("load_no").alias("first_load"),
-            F.max("load_no").alias("last_load"),
+            *_first_and_last_load(),
         )
     )
     kind = F.when(F.col("versions") == 1, "redelivery").otherwise("conflict")
@@ -139,6 +139,47 @@ def order_amount_audit(lines: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("problem"))
 
 
+def ticket_totals_audit(raw: DataFrame) -> DataFrame:
+    """Tickets whose valid lines do not add up to the units that the till declared for them.
+
+    Only the newest version of each line counts, so that redeliveries and corrections raise no
+    alarm. Missing units point to lines that were rejected or have not arrived.
+    """
+    lines = silver.clean_orders(raw, ["s_order_id", "i_order_total_items", "load_no", "updatedate"])
+    declared = safe_int(F.col("i_order_total_items")).alias("declared")
+    version = F.struct("load_no", "updatedate", "quantity", declared)
+    units, declared_units = F.col("units"), F.col("declared_units")
+    problem = F.when(units < declared_units, "units_missing").otherwise("units_extra")
+    return (
+        lines.where(F.col("s_order_id") != "")
+        .groupBy(F.col("s_order_id").alias("ticket_id"), "order_id")
+        .agg(F.max(version).alias("newest"))
+        .groupBy("ticket_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("newest.quantity").alias("units"),
+            F.max("newest.declared").alias("declared_units"),
+        )
+        .where(units != declared_units)
+        .withColumn("problem", problem)
+    )
+
+
+def rescued_fields(raw: DataFrame) -> DataFrame:
+    """The stray fields that ingestion kept as JSON, with the lines and loads that hold each.
+
+    A field that appears and stays means that the source has changed its layout. Text that is not
+    a JSON object is counted under a null field.
+    """
+    fields = F.explode_outer(F.array_distinct(F.json_object_keys("_rescued_data")))
+    return (
+        raw.where(F.isnotnull("_rescued_data"))
+        .select(fields.alias("field"), "load_no")
+        .groupBy("field")
+        .agg(F.count("*").alias("lines"), *_first_and_last_load())
+    )
+
+
 def row_counts(**states: Mapping[str, DataFrame]) -> DataFrame:
     """A row per `table_name` and a column per keyword, with the table's rows in that state.
 
@@ -153,6 +194,10 @@ def row_counts(**states: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _first_and_last_load() -> list[Column]:
+    return [F.min("load_no").alias("first_load"), F.max("load_no").alias("last_load")]
+
+
 def _sales_per_key(lines: DataFrame) -> DataFrame:
     """Lines and revenue per buyer and per item, from one pass."""
     keys = one_row_each(

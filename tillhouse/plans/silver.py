@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import parsing, text
 from tillhouse.functions.parsing import AMOUNT, PRICE
 from tillhouse.functions.rows import named, outlined
-from tillhouse.functions.times import time_literal
+from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.operators.expectations import Rule, survives
 from tillhouse.sources import schemas
 
@@ -71,12 +71,12 @@ def clean_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return type_products(admitted_products(raw), keep).where(survives(PRODUCT_RULES))
 
 
-def quarantined_products(raw: DataFrame, run_time: datetime) -> DataFrame:
+def quarantined_products(raw: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """The products to set aside, readable enough for a person to correct them."""
     derived = {
         **_repaired("title", "category"),
         "price_raw": F.col("price"),
-        "quarantined_at": time_literal(run_time),
+        "quarantined_at": time_literal(run_time) if run_time else utc_now(),
         "quarantine_reason": quarantine_reason(),
     }
     listed = raw.select(*_in_layout(schemas.PRODUCTS_QUARANTINE.names, derived))

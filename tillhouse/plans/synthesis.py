@@ -6,6 +6,7 @@ from, so a batch comes out the same on any cluster and after any number of retri
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.draws import Dice
 from tillhouse.functions.faults import Fault, inject_fault
 from tillhouse.functions.parsing import AMOUNT, format_till_time
-from tillhouse.functions.rows import named
+from tillhouse.functions.rows import named, outlined
 from tillhouse.functions.times import as_utc
 from tillhouse.operators.ordering import Numbered, dense_index
 from tillhouse.plans.silver import RETURN, SALE
@@ -35,6 +36,13 @@ MINUTES_PER_RUN = 15
 FIRST_STORE_ID = 1000
 FIRST_CUSTOMER_ROW = 1_000_000
 
+# What a generated line takes from the customer and the product that it draws.
+BUYER_COLUMNS = ("email",)
+ITEM_COLUMNS = ("item", "title", "category", "c_size", "c_color", "c_fit", "c_style")
+
+_LEAST_ROWS_PER_TASK = 10_000
+_MOST_ROWS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class Chain:
@@ -66,10 +74,14 @@ class Run:
         return Dice(f"{self.seed}/{self.stamp}/{table}", F.col("id"))
 
 
-def draw_pool(raw: DataFrame) -> Numbered:
-    """Number a raw dimension by its content, so that a position always means the same row."""
-    rows = raw.drop("load_no")
-    return dense_index(rows, rows.columns)
+def customer_pool(raw: DataFrame) -> Numbered:
+    """Raw customers, numbered for drawing. For `order_lines`, `BUYER_COLUMNS` are enough."""
+    return _pool(raw, BUYER_COLUMNS)
+
+
+def product_pool(raw: DataFrame) -> Numbered:
+    """Raw products, numbered for drawing. For `order_lines`, `ITEM_COLUMNS` are enough."""
+    return _pool(raw, ITEM_COLUMNS)
 
 
 def clone_customers(customers: Numbered, count: int, run: Run) -> DataFrame:
@@ -99,11 +111,22 @@ def order_lines(customers: Numbered, products: Numbered, count: int, run: Run) -
     lines = lines.withColumns(_sale(dice, run))
     fields = _raw_fields(run)
     layout = (name for name in RAW_ORDERS.names if name != "load_no")
-    return lines.select(*named({name: fields.get(name, F.lit(None)).cast("string") for name in layout}))
+    texts = {name: fields.get(name, F.lit(None)).cast("string") for name in layout}
+    return lines.select(*named(texts))
+
+
+def _pool(raw: DataFrame, leading: Sequence[str]) -> Numbered:
+    """Number rows by content, so that a position means the same with or without later columns."""
+    rows = raw.drop("load_no")
+    return dense_index(rows, [*leading, *(name for name in rows.columns if name not in leading)])
 
 
 def _numbers(count: int, *pools: Numbered) -> DataFrame:
-    return pools[0].rows.sparkSession.range(count if all(pool.size for pool in pools) else 0)
+    """The `id` of each row to make; none if there is nothing to draw from."""
+    spark = pools[0].rows.sparkSession
+    count = count if all(pool.size for pool in pools) else 0
+    busy_cores = min(spark.sparkContext.defaultParallelism, count // _LEAST_ROWS_PER_TASK)
+    return spark.range(count, numPartitions=max(busy_cores, count // _MOST_ROWS_PER_TASK + 1))
 
 
 def _draw(rows: DataFrame, pool: Numbered, dice: Dice, purpose: str) -> DataFrame:
@@ -168,7 +191,7 @@ def _raw_fields(run: Run) -> dict[str, Column]:
         "order_time": F.col("sold_at"),
         "email": F.col("email"),
         "item": F.col("item"),
-        "s_item_name": inject_fault(F.col("title"), F.col("fault")),
+        "s_item_name": outlined(inject_fault(F.col("title"), F.col("fault"))),
         "s_item_category": F.col("category"),
         "f_order_amount": amount,
         "s_order_status": F.col("status"),

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
+from tillhouse.functions.times import DAY
 from tillhouse.jobs.monitors import Monitors
 from tillhouse.monitoring import definitions
+from tillhouse.monitoring.alerts import drift_alerts
 from tillhouse.monitoring.definitions import FACT_WINDOWS
 from tillhouse.monitoring.snapshot_monitor import SnapshotMonitor, drift_by_load
 from tillhouse.monitoring.window_monitor import Coverage, WindowMonitor
+from tillhouse.monitoring.windows import Windows
 from tillhouse.plans import silver
 from tillhouse.plans.predictions import return_predictions
 from tillhouse.queries.common import clean_lines, clean_products, fact_rows, stored
@@ -55,6 +59,14 @@ def fact_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select(*key, (F.col("position") + 1).alias("value_rank"), "item.*")
 
 
+def fact_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day-to-day changes in fact columns that are both large and statistically significant."""
+    cover = Coverage(drift=definitions.FACT_NUMBERS + definitions.FACT_CATEGORIES)
+    monitor = _fact_monitor(spark, data_dir, cover, replace(FACT_WINDOWS, granularities=(DAY,)))
+    alerts = drift_alerts(monitor.drift_metrics.read())
+    return alerts.select(*_COMPARISON, "test", "distance", "p_value", "mean_delta")
+
+
 def products_snapshot_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact profile of every column of the clean products."""
     monitor = SnapshotMonitor(spark, scratch_path(spark, "products_monitor"))
@@ -97,10 +109,13 @@ def monitor_full_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.all_metrics()
 
 
-def _fact_monitor(spark: SparkSession, data_dir: str, cover: Coverage) -> WindowMonitor:
-    used = (FACT_WINDOWS.time_column, *FACT_WINDOWS.slices, *cover.profile, *cover.drift)
+def _fact_monitor(
+    spark: SparkSession, data_dir: str, cover: Coverage, windows: Windows = FACT_WINDOWS
+) -> WindowMonitor:
+    """Store the fact columns that the monitor reads, and refresh it from them."""
+    used = (windows.time_column, *windows.slices, *cover.profile, *cover.drift)
     facts = stored(fact_rows(spark, data_dir).select(*dict.fromkeys(used)), "fact_orders")
     path = scratch_path(spark, "fact_monitor")
-    monitor = WindowMonitor(spark, path, facts.schema, FACT_WINDOWS, cover)
+    monitor = WindowMonitor(spark, path, facts.schema, windows, cover)
     monitor.refresh(facts)
     return monitor

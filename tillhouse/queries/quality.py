@@ -98,9 +98,19 @@ def order_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.order_amount_audit(clean_lines(spark, data_dir))
 
 
+def ticket_totals_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets whose valid lines do not add up to the units that the till declared."""
+    return audits.ticket_totals_audit(read_input(spark, data_dir, "raw_orders"))
+
+
+def rescued_fields_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray fields that arrive with raw lines, as a sign that the source's layout changed."""
+    return audits.rescued_fields(read_input(spark, data_dir, "raw_orders"))
+
+
 def raw_orders_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empties, lengths and approximate distinct values of each raw order column."""
-    texts = read_input(spark, data_dir, "raw_orders").drop("load_no")
+    texts = read_input(spark, data_dir, "raw_orders", spread=True).drop("load_no")
     shown = "column_name row_count null_count empty_count mean_length max_length distinct_count"
     return sketch_profile(texts).select(shown.split())
 

@@ -1,14 +1,17 @@
-"""Land the raw tables in three waves, to give the incremental jobs something to work on."""
+"""Replay the recorded loads in the order they came, to see what incremental updates make of them.
+
+Every raw row carries the number of the load that brought it. A replay appends the loads to a new
+lakehouse in `WAVES` and updates it after each, so late lines and late dimensions are late again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import run_together
 from tillhouse.functions.rows import one_row_each
 from tillhouse.jobs.bronze import RAW_TABLES
 from tillhouse.jobs.lakehouse import Lakehouse
@@ -22,11 +25,11 @@ from tillhouse.streaming.medallion import CHECKED, SILVER
 WAVES = ("load_no <= 2", "load_no BETWEEN 3 AND 5", "load_no > 5")
 
 
-def medallion_update(spark: SparkSession, sf_dir: str) -> DataFrame:
+def medallion_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows added to each table by an update after each wave, and by one with nothing new."""
     lakehouse = _new_lakehouse(spark)
     states = {}
-    for wave in _landing(lakehouse, sf_dir):
+    for wave in _landing(lakehouse, data_dir):
         lakehouse.update(RUN_TIME)
         states[f"after_{wave}"] = lakehouse.medallion.read_all()
     lakehouse.update(RUN_TIME)
@@ -34,17 +37,17 @@ def medallion_update(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     totals = [F.lit(0), *map(F.col, states)]
     updates = one_row_each(
-        {"update_no": F.lit(no), "rows_added": totals[no] - totals[no - 1], "total_rows": totals[no]}
-        for no in range(1, len(totals))
+        {"update_no": F.lit(number), "rows_added": after - before, "total_rows": after}
+        for number, (before, after) in enumerate(pairwise(totals), start=1)
     )
     report = row_counts(**states).select("table_name", updates)
     return report.select("update_no", "table_name", "rows_added", "total_rows")
 
 
-def medallion_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
+def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table sizes when the second update stops after silver, and after a new run resumes."""
     lakehouse = _new_lakehouse(spark)
-    waves = _landing(lakehouse, sf_dir)
+    waves = _landing(lakehouse, data_dir)
     next(waves)
     lakehouse.update(RUN_TIME)
     next(waves)
@@ -57,10 +60,10 @@ def medallion_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return row_counts(rows_at_stop=at_stop, rows_final=resumed.medallion.read_all())
 
 
-def medallion_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table sizes and unmatched facts around a full refresh that follows three updates."""
     lakehouse = _new_lakehouse(spark)
-    for _ in _landing(lakehouse, sf_dir):
+    for _ in _landing(lakehouse, data_dir):
         lakehouse.update(RUN_TIME)
     before = lakehouse.medallion.read_all()
     lakehouse.update(RUN_TIME, full_refresh=True)
@@ -76,17 +79,17 @@ def medallion_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sizes.join(gaps, "table_name", "left")
 
 
-def fact_orders_late_dimensions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fact_orders_late_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts whose lines met only the customers and products of their own and earlier waves."""
-    facts = _facts_by_wave(spark, sf_dir).medallion.fact_orders.read_with_origin()
+    facts = _facts_by_wave(spark, data_dir).medallion.fact_orders.read_with_origin()
     return facts.select(
         "update_no order_id item_id order_amount customer_id member_points product_title".split()
     )
 
 
-def fact_orders_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fact_orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those facts after a backfill."""
-    lakehouse = _facts_by_wave(spark, sf_dir)
+    lakehouse = _facts_by_wave(spark, data_dir)
     lakehouse.backfill_facts()
     return lakehouse.medallion.fact_orders.read_with_origin().select(
         *"update_no order_id order_amount customer_id product_title".split(),
@@ -94,21 +97,21 @@ def fact_orders_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def append_change_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+def append_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed of the clean order lines, with one version per wave."""
     lakehouse = _new_lakehouse(spark)
-    for _ in _landing(lakehouse, sf_dir, ["orders"]):
+    for _ in _landing(lakehouse, data_dir, ["orders"]):
         lakehouse.medallion.update(RUN_TIME, only=["orders_silver"])
     return lakehouse.medallion.orders_silver.change_feed(first=1).select(
         "commit_version change_type order_id order_ts item quantity order_amount".split()
     )
 
 
-def monitor_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+def monitor_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact window metrics that were refreshed after each wave."""
     lakehouse = _new_lakehouse(spark)
     monitor = BuyerMonitor(spark, scratch_path(spark, "buyer_monitor"))
-    for _ in _landing(lakehouse, sf_dir, ["orders"]):
+    for _ in _landing(lakehouse, data_dir, ["orders"]):
         lakehouse.medallion.update(RUN_TIME, only=["orders_silver"])
         monitor.refresh(lakehouse.medallion.orders_silver)
     return monitor.metrics.read()
@@ -118,17 +121,18 @@ def _new_lakehouse(spark: SparkSession) -> Lakehouse:
     return Lakehouse(spark, scratch_path(spark, "lakehouse"))
 
 
-def _landing(lakehouse: Lakehouse, sf_dir: str, names: Sequence[str] = RAW_TABLES) -> Iterator[int]:
+def _landing(
+    lakehouse: Lakehouse, data_dir: str, names: Sequence[str] = RAW_TABLES
+) -> Iterator[int]:
     """Append the next wave to the raw tables each time one is asked for."""
-    sources, tables = raw_tables(lakehouse.spark, sf_dir, spread=True), lakehouse.bronze.tables
+    sources = raw_tables(lakehouse.spark, data_dir, spread=True)
     for number, wave in enumerate(WAVES, start=1):
-        appends = (partial(tables[name].append, sources[name].where(wave)) for name in names)
-        run_together(lakehouse.spark, appends)
+        lakehouse.bronze.append({name: sources[name].where(wave) for name in names})
         yield number
 
 
-def _facts_by_wave(spark: SparkSession, sf_dir: str) -> Lakehouse:
+def _facts_by_wave(spark: SparkSession, data_dir: str) -> Lakehouse:
     lakehouse = _new_lakehouse(spark)
-    for _ in _landing(lakehouse, sf_dir):
+    for _ in _landing(lakehouse, data_dir):
         lakehouse.medallion.update(RUN_TIME, only=[*CHECKED, "fact_orders"])
     return lakehouse

@@ -1,0 +1,23 @@
+WITH lines AS (
+    SELECT source.s_order_id AS ticket_id, quantity, declared
+    FROM (
+        SELECT *, if(
+            regexp_full_match(source.i_order_total_items, '\s*[+-]?\d+\s*'),
+            try_cast(source.i_order_total_items AS INTEGER),
+            NULL
+        ) AS declared
+        FROM valid_orders
+    )
+    WHERE ticket_id <> ''
+    QUALIFY row_number() OVER (
+        PARTITION BY ticket_id, order_id
+        ORDER BY source.load_no DESC, source.updatedate DESC NULLS LAST, quantity DESC,
+            declared DESC NULLS LAST
+    ) = 1
+)
+SELECT
+    ticket_id, count(*) AS lines, sum(quantity)::BIGINT AS units, max(declared) AS declared_units,
+    if(units < declared_units, 'units_missing', 'units_extra') AS problem
+FROM lines
+GROUP BY ticket_id
+HAVING units <> declared_units

@@ -19,6 +19,8 @@ SELECT
     (SELECT repaired FROM repairs WHERE raw = t.s_item_style) AS item_style,
     n.issue AS text_issue_type,
     n.flagged OR regexp_matches(s_item_category, '[ÃÂ]|â[€‚]') AS had_text_issue,
-    struct_pack(load_no, updatedate, t.quantity, f_order_amount) AS source
+    struct_pack(
+        load_no, updatedate, t.quantity, f_order_amount, s_order_id, i_order_total_items
+    ) AS source
 FROM raw_orders t
 JOIN name_readings n ON n.raw IS NOT DISTINCT FROM t.s_item_name

@@ -19,6 +19,14 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On a local disk, the default manager starts several processes for each file of a stream's progress.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,7 +35,17 @@ def build_session(
 
     Without `master`, the one given to spark-submit is used.
     """
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    local = LOCAL_SETTINGS if master and is_local(master) else {}
+    builder = SparkSession.builder.appName("tillhouse")
+    builder = builder.config(map={**SETTINGS, **local, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether a master URL runs everything in one process."""
+    return master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,7 @@ from tillhouse.plans.silver import clean_orders
 from tillhouse.sources.schemas import ORDERS_SILVER, with_columns
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.tables import AppendTable
-from tillhouse.streaming.flows import Source, run_flow
+from tillhouse.streaming.flows import Flow, Source
 
 
 class DistinctLines:
@@ -26,7 +26,7 @@ class DistinctLines:
         self.table = AppendTable(spark, path, stored)
 
     def update(self, raw_orders: Source) -> None:
-        run_flow(clean_orders(raw_orders.stream()), self.table, self._commit)
+        Flow(clean_orders(raw_orders.stream()), self.table, self._commit).run()
 
     def read(self) -> DataFrame:
         return self.table.read().select(*ORDERS_SILVER.names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -14,38 +15,36 @@ from tillhouse.sources.tables import Table
 class Source(Protocol):
     """Delivered files or a stored table."""
 
-    def stream(self) -> DataFrame: ...
+    def stream(self, batch_size: str | None = None) -> DataFrame: ...
 
 
-def start_flow(
-    stream: DataFrame,
-    table: Table,
-    commit: Callable[[DataFrame, int], None],
-    every: str | None = None,
-) -> StreamingQuery:
-    """Pass each micro-batch to `commit`, together with the version of `table` it must write.
-
-    The query stops once it has taken in what has arrived. Given an interval such as '1 minute', it
-    keeps looking for more instead.
+@dataclass(frozen=True)
+class Flow:
+    """Passes each micro-batch of `stream` to `commit`, with the version of `table` it must write.
 
     After a crash Spark offers the unfinished batch again, with the same rows and number. If the
     table has that version by then, the batch was written and is passed over.
     """
 
-    def commit_once(batch: DataFrame, batch_id: int) -> None:
+    stream: DataFrame
+    table: Table
+    commit: Callable[[DataFrame, int], None]
+
+    def run(self) -> None:
+        """Take in what has arrived since the last run, and wait for it."""
+        self.start().awaitTermination()
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start taking in what has arrived; given an interval such as '1 minute', never stop."""
+        # An aggregation passes on the groups that changed; any other query, its new rows.
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._commit_once)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return writer.trigger(**trigger).start(checkpointLocation=self.table.progress_path)
+
+    def _commit_once(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if table.has_version(version):
+        if self.table.has_version(version):
             # A stateful query only saves its state if the batch is read.
             batch.write.format("noop").mode("append").save()
         else:
-            commit(batch, version)
-
-    # An aggregation passes on the groups that changed; any other query, its new rows.
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit_once)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", table.progress_path).start()
-
-
-def run_flow(stream: DataFrame, table: Table, commit: Callable[[DataFrame, int], None]) -> None:
-    """Take in what has arrived since the last run, and wait for it."""
-    start_flow(stream, table, commit).awaitTermination()
+            self.commit(batch, version)

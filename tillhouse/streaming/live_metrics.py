@@ -19,7 +19,7 @@ from tillhouse.operators.keyed import upsert_table
 from tillhouse.operators.grouping import totals_where_known
 from tillhouse.plans.sales import measured, totals
 from tillhouse.plans.silver import clean_orders
-from tillhouse.streaming.flows import Source, start_flow
+from tillhouse.streaming.flows import Flow, Source
 
 
 class LiveTable:
@@ -37,7 +37,7 @@ class LiveTable:
 
     def start(self, source: Source, every: str | None = None) -> StreamingQuery:
         """Take in new rows once or, given an interval, until the query is stopped."""
-        return start_flow(self._aggregate(source.stream()), self.table, self.table.merge, every)
+        return Flow(self._aggregate(source.stream()), self.table, self.table.merge).start(every)
 
     def update(self, source: Source) -> None:
         self.start(source).awaitTermination()

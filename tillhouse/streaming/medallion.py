@@ -9,12 +9,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillhouse.concurrency import run_together
 from tillhouse.operators.expectations import Rule, append_checked, rule_counts
@@ -24,7 +26,7 @@ from tillhouse.plans.predictions import return_predictions
 from tillhouse.sources import schemas
 from tillhouse.sources.tables import AppendTable
 from tillhouse.streaming.fact_table import FactTable
-from tillhouse.streaming.flows import Source, run_flow
+from tillhouse.streaming.flows import Flow, Source
 
 CHECKED = ("customers_silver", "products_silver", "orders_silver")
 SILVER = (*CHECKED, "products_quarantine")
@@ -33,12 +35,22 @@ ALL_TABLES = SILVER + GOLD
 
 
 class Medallion:
-    """The tables under `path`. `raw` maps orders, customers and products to their sources."""
-
-    def __init__(self, spark: SparkSession, path: str, raw: Mapping[str, Source]):
-        self.spark, self.path, self.raw = spark, path, raw
-
-        def table(name: str, schema) -> AppendTable:
+    """The tables under `path`. `raw` maps orders, customers and products to their sources.
+
+    An update makes one commit per table. With a `batch_size` such as '2t', a larger backlog is
+    taken in several, so that a failure costs only the last of them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        raw: Mapping[str, Source],
+        batch_size: str | None = None,
+    ):
+        self.spark, self.path, self.raw, self.batch_size = spark, path, raw, batch_size
+
+        def table(name: str, schema: StructType) -> AppendTable:
             return AppendTable(spark, f"{path}/{name}", schema)
 
         self.customers_silver = table("customers_silver", schemas.CUSTOMERS_SILVER)
@@ -49,24 +61,28 @@ class Medallion:
         self.return_predictions = table("return_predictions", schemas.INFERENCE_LOG)
         self.tables: dict[str, AppendTable] = {name: getattr(self, name) for name in ALL_TABLES}
 
-    def update(self, run_time: datetime, only: Collection[str] = ALL_TABLES) -> None:
+    def update(self, run_time: datetime | None = None, only: Collection[str] = ALL_TABLES) -> None:
         """Append to each table what follows from the input it has not seen yet.
 
         The silver tables are updated side by side, and then the gold ones. A run that stopped at
         any point is completed by the next. `run_time` is recorded on quarantined products.
         """
-        flows = {
-            "customers_silver": self._update_customers,
-            "products_silver": self._update_products,
-            "products_quarantine": partial(self._update_quarantine, run_time),
-            "orders_silver": self._update_orders,
-            "fact_orders": self._update_facts,
-            "return_predictions": self._update_predictions,
-        }
-        if unknown := set(only) - set(flows):
+        if unknown := set(only) - set(ALL_TABLES):
             raise ValueError(f"no such tables: {', '.join(sorted(unknown))}")
+        flows = self._flows(run_time)
+
+        def run(name: str) -> None:
+            flows[name]().run()
+
         for layer in (SILVER, GOLD):
-            run_together(self.spark, (flows[name] for name in layer if name in only))
+            run_together(self.spark, (partial(run, name) for name in layer if name in only))
+
+    def start(self, every: str) -> list[StreamingQuery]:
+        """Keep all tables current at an interval such as '1 minute', until the queries are stopped.
+
+        The streams do not wait for each other, so more facts are left for a backfill.
+        """
+        return [flow().start(every) for flow in self._flows(run_time=None).values()]
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every table as it is now; later updates do not change the results."""
@@ -79,33 +95,46 @@ class Medallion:
             for name in CHECKED
         )
 
-    def _update_customers(self) -> None:
-        typed = silver.type_customers(self.raw["customers"].stream())
-        _run_checked(typed, self.customers_silver, silver.CUSTOMER_RULES)
+    def _flows(self, run_time: datetime | None) -> dict[str, Callable[[], Flow]]:
+        return {
+            "customers_silver": self._customers,
+            "products_silver": self._products,
+            "products_quarantine": partial(self._quarantine, run_time),
+            "orders_silver": self._orders,
+            "fact_orders": self._facts,
+            "return_predictions": self._predictions,
+        }
 
-    def _update_products(self) -> None:
-        typed = silver.type_products(silver.admitted_products(self.raw["products"].stream()))
-        _run_checked(typed, self.products_silver, silver.PRODUCT_RULES)
+    def _customers(self) -> Flow:
+        typed = silver.type_customers(self._raw_stream("customers"))
+        return _checked(typed, self.customers_silver, silver.CUSTOMER_RULES)
 
-    def _update_quarantine(self, run_time: datetime) -> None:
-        set_aside = silver.quarantined_products(self.raw["products"].stream(), run_time)
-        run_flow(set_aside, self.products_quarantine, self.products_quarantine.append)
+    def _products(self) -> Flow:
+        typed = silver.type_products(silver.admitted_products(self._raw_stream("products")))
+        return _checked(typed, self.products_silver, silver.PRODUCT_RULES)
 
-    def _update_orders(self) -> None:
-        typed = silver.type_orders(self.raw["orders"].stream())
-        _run_checked(typed, self.orders_silver, silver.ORDER_RULES)
+    def _quarantine(self, run_time: datetime | None) -> Flow:
+        set_aside = silver.quarantined_products(self._raw_stream("products"), run_time)
+        return Flow(set_aside, self.products_quarantine, self.products_quarantine.append)
 
-    def _update_facts(self) -> None:
+    def _orders(self) -> Flow:
+        typed = silver.type_orders(self._raw_stream("orders"))
+        return _checked(typed, self.orders_silver, silver.ORDER_RULES)
+
+    def _facts(self) -> Flow:
         def commit(lines: DataFrame, version: int) -> None:
             customers, products = self.customers_silver.read(), self.products_silver.read()
             self.fact_orders.append_lines(lines, customers, products, version)
 
-        run_flow(self.orders_silver.stream(), self.fact_orders, commit)
+        return Flow(self.orders_silver.stream(self.batch_size), self.fact_orders, commit)
+
+    def _predictions(self) -> Flow:
+        scored = return_predictions(self.orders_silver.stream(self.batch_size))
+        return Flow(scored, self.return_predictions, self.return_predictions.append)
 
-    def _update_predictions(self) -> None:
-        scored = return_predictions(self.orders_silver.stream())
-        run_flow(scored, self.return_predictions, self.return_predictions.append)
+    def _raw_stream(self, name: str) -> DataFrame:
+        return self.raw[name].stream(self.batch_size)
 
 
-def _run_checked(typed: DataFrame, table: AppendTable, rules: Sequence[Rule]) -> None:
-    run_flow(typed, table, lambda rows, version: append_checked(table, rows, rules, version))
+def _checked(typed: DataFrame, table: AppendTable, rules: Sequence[Rule]) -> Flow:
+    return Flow(typed, table, lambda rows, version: append_checked(table, rows, rules, version))

@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.totals import money_sum, sums
+from tillhouse.functions.totals import money_sum
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.app_orders import as_changes, last_changes, surviving_orders
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.tables import MergedTable, SnapshotTable
-from tillhouse.streaming.flows import Source, run_flow
+from tillhouse.streaming.flows import Flow, Source
 
 
 class OrderReplica:
@@ -27,7 +27,7 @@ class OrderReplica:
         self.entries.create_if_absent(as_changes(orders))
 
     def update(self, log: Source) -> None:
-        run_flow(log.stream(), self.entries, self.apply)
+        Flow(log.stream(), self.entries, self.apply).run()
 
     def apply(self, changes: DataFrame, version: int) -> None:
         self.entries.merge(last_changes(changes), version)
@@ -53,7 +53,7 @@ class StoreTotals:
         self.totals.create_if_absent(_added_up(start))
 
     def update(self, log: Source) -> None:
-        run_flow(log.stream(), self.replica.entries, self._apply)
+        Flow(log.stream(), self.replica.entries, self._apply).run()
 
     def read(self) -> DataFrame:
         """Each store that had orders at the start or has some now, with both totals."""
@@ -80,10 +80,9 @@ def _entered(orders: DataFrame, state: str, sign: int = 1) -> DataFrame:
 
 
 def _added_up(entries: list[DataFrame]) -> DataFrame:
-    totals = (
-        total
-        for state in ("before", "after")
-        for total in (*sums(f"orders_{state}"), money_sum(f"revenue_{state}").alias(f"revenue_{state}"))
-    )
+    totals = []
+    for state in ("before", "after"):
+        orders, revenue = f"orders_{state}", f"revenue_{state}"
+        totals += [F.sum(orders).alias(orders), money_sum(revenue).alias(revenue)]
     stores = union_all(entries).groupBy("store_name").agg(*totals).fillna(0)
     return stores.where((F.col("orders_before") > 0) | (F.col("orders_after") > 0))
