@@ -50,7 +50,7 @@ def generate(spark: SparkSession, options: Options) -> None:
 
 def update(spark: SparkSession, options: Options) -> None:
     """Bring the silver and gold tables up to date."""
-    lakehouse = Lakehouse(spark, options.root, options.batch_size)
+    lakehouse = Lakehouse(spark, options.root, options.batch_bytes)
     if options.every:
         lakehouse.update_continuously(options.every)
     else:
@@ -127,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     command("run", run_scheduled, root, batch)
     command("generate", generate, root, batch)
     updating = command("update", update, root)
-    updating.add_argument("--batch-size", help="the most input per commit, such as 2t")
+    updating.add_argument("--batch-bytes", type=int, help="the most input per commit")
     mode = updating.add_mutually_exclusive_group()
     mode.add_argument("--full-refresh", action="store_true", help="rebuild from all raw rows")
     mode.add_argument("--every", help="keep running, at an interval such as '1 minute'")

@@ -12,7 +12,7 @@ _ERFC_SCALE = 0.3275911
 _ERFC_COEFFICIENTS = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
 
 # Beyond this the normal approximation of chi-square is within 3e-5 and needs no series.
-_LARGEST_SERIES_FREEDOM = 200
+_LARGEST_SERIES_FREEDOM = 400
 # Beyond this the series would overflow, and its result is 0 in any case.
 _LARGEST_SERIES_STATISTIC = 1400
 # Where the Kolmogorov distribution changes from one fast series to the other.

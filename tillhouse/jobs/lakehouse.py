@@ -25,11 +25,11 @@ class Lakehouse:
     """Raw tables, the silver and gold tables made from them, dashboards, monitors and app orders.
 
     Jobs hold a lock on what they change, so a second one fails at once instead of interfering.
-    For `batch_size` see `Medallion`.
+    For `batch_bytes` see `Medallion`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, batch_size: str | None = None):
-        self.spark, self.root, self.batch_size = spark, root, batch_size
+    def __init__(self, spark: SparkSession, root: str, batch_bytes: int | None = None):
+        self.spark, self.root, self.batch_bytes = spark, root, batch_bytes
         self.bronze = Bronze(spark, f"{root}/bronze")
         self.sales_dashboard = DatasetGroup(spark, f"{root}/dashboards/sales")
         self.quality_dashboard = DatasetGroup(spark, f"{root}/dashboards/quality")
@@ -144,7 +144,7 @@ class Lakehouse:
             rows.createOrReplaceTempView(name)
 
     def _medallion_in(self, folder: str) -> Medallion:
-        return Medallion(self.spark, f"{self.root}/{folder}", self.bronze.tables, self.batch_size)
+        return Medallion(self.spark, f"{self.root}/{folder}", self.bronze.tables, self.batch_bytes)
 
     def _monitors_of(self, tables: Medallion) -> Monitors:
         return Monitors(self.spark, f"{tables.path}/monitors")

@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are aggregated per hour and slice; the default of 128 groups would sort instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Every update runs the same generated code. These let it be compiled once, not per stream.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site per column triples the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

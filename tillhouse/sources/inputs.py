@@ -47,12 +47,12 @@ class ParquetInput:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return self._spread(reader.parquet(f"{self.folder}/{self.name}"))
 
-    def stream(self, batch_size: str | None = None) -> DataFrame:
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
         """The rows of each file once, in the update that first finds it."""
         # A stream insists on a folder unless its path is a pattern; this one matches a file too.
         pattern = f"{self.folder}/{{{self.name}}}"
         schema = self.schema or self.read().schema
-        return self._spread(stream_files(self.spark, pattern, schema, batch_size))
+        return self._spread(stream_files(self.spark, pattern, schema, batch_bytes))
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         if not self.spread:
@@ -66,15 +66,15 @@ class ParquetInput:
 
 
 def stream_files(
-    spark: SparkSession, pattern: str, schema: StructType, batch_size: str | None = None
+    spark: SparkSession, pattern: str, schema: StructType, batch_bytes: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that match, however late they arrive.
 
-    `batch_size`, such as '2t', limits the files of one micro-batch; the others follow in the next.
+    `batch_bytes` limits the files of one micro-batch; the others follow in the next.
     """
     reader = spark.readStream.schema(schema).option("maxFileAge", _NO_FILE_IS_TOO_OLD)
-    if batch_size:
-        reader = reader.option("maxBytesPerTrigger", batch_size)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(pattern)
 
 

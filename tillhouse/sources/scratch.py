@@ -40,11 +40,12 @@ def disposable_scratch(spark: SparkSession) -> Iterator[None]:
     DataFrames that were built within must not be used afterwards.
     """
     with Folder(spark, _shared_folder(spark)).temporary("tillhouse") as name:
+        outer = spark.conf.get(_DISPOSABLE_FOLDER, "")
         spark.conf.set(_DISPOSABLE_FOLDER, name)
         try:
             yield
         finally:
-            spark.conf.unset(_DISPOSABLE_FOLDER)
+            spark.conf.set(_DISPOSABLE_FOLDER, outer)
 
 
 def _shared_folder(spark: SparkSession) -> str:

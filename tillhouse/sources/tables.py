@@ -152,9 +152,9 @@ class AppendTable(Table):
         rows = self.appended(first, last)
         return rows.select(VERSION, F.lit("insert").alias("change_type"), *self.schema.names)
 
-    def stream(self, batch_size: str | None = None) -> DataFrame:
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
         """Committed rows as a stream."""
-        return stream_files(self.spark, f"{self.path}/{VERSION}=*", self.schema, batch_size)
+        return stream_files(self.spark, f"{self.path}/{VERSION}=*", self.schema, batch_bytes)
 
 
 class SnapshotTable(Table):

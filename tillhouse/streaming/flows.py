@@ -15,7 +15,7 @@ from tillhouse.sources.tables import Table
 class Source(Protocol):
     """Delivered files or a stored table."""
 
-    def stream(self, batch_size: str | None = None) -> DataFrame: ...
+    def stream(self, batch_bytes: int | None = None) -> DataFrame: ...
 
 
 @dataclass(frozen=True)

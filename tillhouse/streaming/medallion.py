@@ -37,8 +37,8 @@ ALL_TABLES = SILVER + GOLD
 class Medallion:
     """The tables under `path`. `raw` maps orders, customers and products to their sources.
 
-    An update makes one commit per table. With a `batch_size` such as '2t', a larger backlog is
-    taken in several, so that a failure costs only the last of them.
+    An update makes one commit per table. A backlog of more than `batch_bytes` is taken in several,
+    so that a failure costs only the last of them.
     """
 
     def __init__(
@@ -46,9 +46,9 @@ class Medallion:
         spark: SparkSession,
         path: str,
         raw: Mapping[str, Source],
-        batch_size: str | None = None,
+        batch_bytes: int | None = None,
     ):
-        self.spark, self.path, self.raw, self.batch_size = spark, path, raw, batch_size
+        self.spark, self.path, self.raw, self.batch_bytes = spark, path, raw, batch_bytes
 
         def table(name: str, schema: StructType) -> AppendTable:
             return AppendTable(spark, f"{path}/{name}", schema)
@@ -126,14 +126,14 @@ class Medallion:
             customers, products = self.customers_silver.read(), self.products_silver.read()
             self.fact_orders.append_lines(lines, customers, products, version)
 
-        return Flow(self.orders_silver.stream(self.batch_size), self.fact_orders, commit)
+        return Flow(self.orders_silver.stream(self.batch_bytes), self.fact_orders, commit)
 
     def _predictions(self) -> Flow:
-        scored = return_predictions(self.orders_silver.stream(self.batch_size))
+        scored = return_predictions(self.orders_silver.stream(self.batch_bytes))
         return Flow(scored, self.return_predictions, self.return_predictions.append)
 
     def _raw_stream(self, name: str) -> DataFrame:
-        return self.raw[name].stream(self.batch_size)
+        return self.raw[name].stream(self.batch_bytes)
 
 
 def _checked(typed: DataFrame, table: AppendTable, rules: Sequence[Rule]) -> Flow:
