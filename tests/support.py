@@ -26,7 +26,7 @@ NOON = datetime(2026, 1, 12, 12)
 
 
 def raw_line(**changes) -> dict:
-    """A valid raw order line. Like all people and addresses in these tests, its buyer is made up."""
+    """A valid raw order line. Like all people in these tests, its buyer is made up."""
     return {
         "order_ref": "L1",
         "email": "ana@shop.example",

@@ -88,8 +88,9 @@ def test_iso_times(spark, any_mode):
         "2025-12-31T20:00:00-06:00 ": datetime(2026, 1, 1, 2),
         "2025-01-01T00:00:00+05:30": datetime(2024, 12, 31, 18, 30),
     }
-    unreadable = ["5/1/2025", "2025-02-30", "2025-13", "12:30", "today", "2025-01-01 24:00", "20250"]
-    assert_reads(spark, parsing.iso_time, readable, unreadable)
+    misshapen = ["5/1/2025", "12:30", "today", "20250"]
+    impossible = ["2025-02-30", "2025-13", "2025-01-01 24:00"]
+    assert_reads(spark, parsing.iso_time, readable, misshapen + impossible)
 
 
 def test_gender_spellings(spark):

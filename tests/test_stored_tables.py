@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, tuples
-from tillhouse.operators.keyed import upsert_table
 from tillhouse.sources.folders import AlreadyRunning, Folder
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import disposable_scratch, materialise, scratch_path
 from tillhouse.sources.tables import AppendTable, DatasetGroup
 
@@ -72,7 +72,7 @@ def test_append_by_name_refuses_columns_it_would_lose(spark, path, columns):
 
 
 def test_upserts_survive_compaction(spark, path):
-    table = upsert_table(spark, path, ["key"])
+    table = KeyedTable(spark, path, ["key"])
     table.compact_every = 2
     wanted = {}
     for step, key in enumerate(["a", None, "a", "b", None]):

@@ -25,7 +25,8 @@ def sources(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def pools(sources):
-    return synthesis.customer_pool(sources["customers"]), synthesis.product_pool(sources["products"])
+    customers, products = sources["customers"], sources["products"]
+    return synthesis.customer_pool(customers), synthesis.product_pool(products)
 
 
 @pytest.fixture(scope="module")
@@ -61,8 +62,8 @@ def test_draws_follow_their_distributions(lines, sources):
     assert_distributed(column("quantity"), units)
     minutes = Counter(format_till_time(NOON - timedelta(minutes=ago)) for ago in range(15))
     assert_distributed(column("order_time"), minutes)
-    assert_distributed(column("email"), Counter(row.email for row in sources["customers"].collect()))
-    assert_distributed(column("item"), Counter(row.item for row in sources["products"].collect()))
+    for table, name in (("customers", "email"), ("products", "item")):
+        assert_distributed(column(name), Counter(row[name] for row in sources[table].collect()))
 
 
 def test_dependent_columns_agree(lines):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.totals import sums
 from tillhouse.plans.silver import clean_customers, clean_orders
-from tillhouse.sources.tables import VERSION, MergedTable
+from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.sources.tables import VERSION
 
 
 class CurrentRecords:
@@ -27,11 +28,11 @@ class CurrentRecords:
         key: str,
         precedence: Sequence[str],
     ):
-        self.table = MergedTable(spark, path, self._newest)
+        self.table = KeyedTable(spark, path, [key], self._newest)
         self._clean, self._key, self._precedence = clean, key, precedence
 
     def merge_loads(self, raw: DataFrame) -> list[int]:
-        """Upsert those whole loads of a raw table that are not merged yet; returns their numbers."""
+        """Upsert the whole loads of a raw table that are not merged yet; returns their numbers."""
         merged = self.table.note().get("loads", [])
         unmerged = raw.where(~F.col("load_no").isin(merged))
         loads = sorted(load for (load,) in unmerged.select("load_no").distinct().collect())
@@ -46,7 +47,8 @@ class CurrentRecords:
 
     def _newest(self, records: DataFrame) -> DataFrame:
         taken = {self._key, *self._precedence, "records", "first_load", VERSION}
-        record = F.struct(*self._precedence, *(name for name in records.columns if name not in taken))
+        tie_breaks = (name for name in records.columns if name not in taken)
+        record = F.struct(*self._precedence, *tie_breaks)
         keys = records.groupBy(self._key).agg(
             F.max(record).alias("newest"), *sums("records"), F.min("first_load").alias("first_load")
         )

@@ -49,7 +49,7 @@ class Monitors:
         )
 
     def read_all(self) -> dict[str, DataFrame]:
-        """The metric tables that exist, as `<table>_profile_metrics` and `<table>_drift_metrics`."""
+        """The existing metric tables, as `<table>_profile_metrics` and `<table>_drift_metrics`."""
         return {f"{name}_{kind}_metrics": rows for name, kind, rows in self._metric_tables()}
 
     def all_metrics(self) -> DataFrame:

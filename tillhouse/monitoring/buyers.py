@@ -11,15 +11,15 @@ from tillhouse.functions.times import DAY, HOUR, window_start
 from tillhouse.functions.totals import money_sum, sums
 from tillhouse.monitoring.sketches import distinct_sketch
 from tillhouse.monitoring.windows import each_window
-from tillhouse.operators.keyed import upsert_table
 from tillhouse.operators.grouping import totals_where_known
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.tables import VERSION, AppendTable
 
 WINDOW_KEY = ["granularity", "window_start"]
 
 
 def hourly_buyer_sketches(lines: DataFrame, precision: int = 14) -> DataFrame:
-    """Per hour, the lines with a buyer and a sketch of those buyers of at most 8 KB."""
+    """Per hour, the lines with a buyer and a sketch of those buyers of at most 16 KB."""
     hour = window_start(F.col("order_ts"), HOUR)
     summary = [F.count("*").alias("lines"), distinct_sketch("email", precision).alias("sketch")]
     return totals_where_known(lines.where(F.isnotnull("email")), "hour_start", hour, [], summary)
@@ -44,7 +44,7 @@ class BuyerMonitor:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.metrics = upsert_table(spark, f"{path}/window_metrics", WINDOW_KEY)
+        self.metrics = KeyedTable(spark, f"{path}/window_metrics", WINDOW_KEY)
         self._visits = AppendTable(spark, f"{path}/visits")
 
     def refresh(self, lines: AppendTable) -> None:

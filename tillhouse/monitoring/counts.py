@@ -21,13 +21,20 @@ SIZES = ("size_now", "size_before")
 _BLOCK_WIDTH = 1000.0
 
 
-def value_counts(
+def column_values(
     rows: DataFrame, group: Sequence[str], columns: Sequence[str], value_type: str = "string"
 ) -> DataFrame:
-    """Count the values of all the columns, cast to one type, in one pass."""
+    """A row with `column_name` and `value` for each row and column, all cast to one type."""
     alike = rows.withColumns({name: F.col(name).cast(value_type) for name in columns})
-    cells = alike.unpivot(list(group), list(columns), "column_name", "value")
-    return cells.groupBy(*group, "column_name", "value").agg(F.count("*").alias("n"))
+    return alike.unpivot(list(group), list(columns), "column_name", "value")
+
+
+def value_counts(
+    rows: DataFrame, group: Sequence[str], columns: Sequence[str], value_type: str = "string"
+) -> DataFrame:
+    """Count the `column_values` of all the columns in one pass."""
+    values = column_values(rows, group, columns, value_type)
+    return values.groupBy(*group, "column_name", "value").agg(F.count("*").alias("n"))
 
 
 def pair_counts(counts: DataFrame, comparison: Sequence[str], is_now: Column) -> DataFrame:

@@ -21,7 +21,7 @@ LOG_LOSS_MARGIN = 1e-4
 
 
 def score_histogram(log: DataFrame) -> DataFrame:
-    """Per model and score, the rows with a known label (`scored`) and the `positives` among them."""
+    """Per model and score, the rows with a known label (`scored`) and their `positives`."""
     judged = log.where(F.col("label").isin(0, 1) & F.isnotnull("prediction_score"))
     return judged.groupBy("model_id", "prediction_score").agg(
         F.count("*").alias("scored"), F.sum("label").alias("positives")
@@ -56,7 +56,8 @@ def ranking_quality(log: DataFrame) -> DataFrame:
 def threshold_sweep(log: DataFrame) -> DataFrame:
     """Quality if scores strictly above 0%, 1%, ... 100% were called positive; best F1 marked."""
     # A score counts at its highest threshold and, through a running sum, at all lower ones.
-    highest = F.greatest(F.least(F.ceil(F.col("prediction_score") * 100) - 1, F.lit(100)), F.lit(-1))
+    exceeded = F.ceil(F.col("prediction_score") * 100) - 1
+    highest = F.greatest(F.least(exceeded, F.lit(100)), F.lit(-1))
     steps = (
         score_histogram(log)
         .groupBy("model_id", highest.cast("int").alias("threshold_pct"))

@@ -6,53 +6,49 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampNTZType
+from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
 from tillhouse.functions.rows import named, shard
 from tillhouse.functions.statistics import ratio
+from tillhouse.monitoring.counts import column_values
 from tillhouse.sources.schemas import columns_of_type
 
-# The summary of one column. As SQL, a wide table takes one call into the JVM and not thousands.
-_SUMMARY = """struct('{name}' AS column_name, struct(
-    count(*) AS row_count,
-    count(*) - count({hash}) AS null_count,
-    hll_sketch_agg({hash}, {precision}) AS sketch,
-    {empty_count} AS empty_count,
-    sum({length}) AS total_length, min({length}) AS min_length, max({length}) AS max_length,
-    min({time}) AS earliest, max({time}) AS latest
-) AS summary)"""
-
 
 def distinct_sketch(name: str, precision: int) -> Column:
     """A HyperLogLog sketch of a column; its standard error is about 2 ** (-`precision` / 2)."""
-    return F.hll_sketch_agg(F.expr(_hash_of(name)), precision)
+    return F.hll_sketch_agg(_hash_of(name), precision)
 
 
 def sketch_columns(
     rows: DataFrame, group: Sequence[str], columns: Sequence[str], precision: int = 12
 ) -> DataFrame:
     """A `summary` per group and `column_name`, from one pass that shuffles no values."""
-    strings = columns_of_type(rows.schema, StringType)
-    times = columns_of_type(rows.schema, TimestampNTZType)
-    inputs, summaries = [], []
-    for position, name in enumerate(columns):
-        hashed, length = f"_hash_{position}", f"_length_{position}"
-        inputs.append(f"{_hash_of(name)} AS {hashed}")
-        if name in strings:
-            inputs.append(f"length(`{name}`) AS {length}")
-        summaries.append(
-            _SUMMARY.format(
-                name=name,
-                hash=hashed,
-                precision=precision,
-                empty_count=f"count_if({length} = 0)" if name in strings else "bigint(NULL)",
-                length=length if name in strings else "int(NULL)",
-                time=f"`{name}`" if name in times else "CAST(NULL AS timestamp_ntz)",
-            )
-        )
-    wide = rows.selectExpr("*", *inputs).groupBy(*group)
-    wide = wide.agg(F.expr(f"array({', '.join(summaries)})").alias("summaries"))
-    return wide.select(*group, F.inline("summaries"))
+
+    def is_of(kind: type[DataType]) -> Column:
+        return F.col("column_name").isin(columns_of_type(rows.schema, kind))
+
+    facets = column_values(rows, group, columns).select(
+        *group,
+        "column_name",
+        _hash_of("value").alias("hash"),
+        F.length("value").alias("length"),
+        F.when(is_of(TimestampNTZType), F.col("value").try_cast("timestamp_ntz")).alias("time"),
+    )
+    of_strings = {
+        "empty_count": F.count_if(F.col("length") == 0),
+        "total_length": F.sum("length"),
+        "min_length": F.min("length"),
+        "max_length": F.max("length"),
+    }
+    summary = {
+        "row_count": F.count("*"),
+        "null_count": F.count("*") - F.count("hash"),
+        "sketch": F.hll_sketch_agg("hash", precision),
+        **{name: F.when(is_of(StringType), metric) for name, metric in of_strings.items()},
+        "earliest": F.min("time"),
+        "latest": F.max("time"),
+    }
+    return facets.groupBy(*group, "column_name").agg(F.struct(*named(summary)).alias("summary"))
 
 
 def merged_profile(summary: Column) -> dict[str, Column]:
@@ -83,6 +79,6 @@ def sketch_profile(rows: DataFrame, precision: int = 14) -> DataFrame:
     return profiles.fillna(0, ["row_count", "null_count"])
 
 
-def _hash_of(name: str) -> str:
+def _hash_of(name: str) -> Column:
     """Hashing first admits every type, and the empty text, which a sketch would skip."""
-    return f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))"
+    return F.when(F.isnotnull(name), F.xxhash64(name))

@@ -15,8 +15,8 @@ from tillhouse.monitoring.counts import pair_counts, value_counts
 from tillhouse.monitoring.sketches import sketch_columns
 from tillhouse.monitoring.windows import Windows
 from tillhouse.operators.joins import left_join, union_all
-from tillhouse.operators.keyed import upsert_table
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.schemas import columns_of_type
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.tables import VERSION, AppendTable, DatasetGroup
@@ -64,8 +64,8 @@ class WindowMonitor:
     ):
         self.spark, self.schema, self.windows, self.cover = spark, schema, windows, cover
         key = [*windows.key, "column_name"]
-        self.profile_metrics = upsert_table(spark, f"{path}/profile_metrics", key)
-        self.drift_metrics = upsert_table(spark, f"{path}/drift_metrics", key)
+        self.profile_metrics = KeyedTable(spark, f"{path}/profile_metrics", key)
+        self.drift_metrics = KeyedTable(spark, f"{path}/drift_metrics", key)
         self._summaries = DatasetGroup(spark, f"{path}/summaries")
 
     def refresh(self, table: AppendTable) -> None:
@@ -139,7 +139,8 @@ class WindowMonitor:
         if kind != "sketches":
             # A value has one row per cell, so none is hot. With all of them in one task, the
             # many copies that the routes make are added up there and never shuffled.
-            summaries = summaries.repartition(shuffle_partitions(self.spark), "column_name", "value")
+            tasks = shuffle_partitions(self.spark)
+            summaries = summaries.repartition(tasks, "column_name", "value")
         is_now, window = F.col("is_now"), ["window_id"]
         routed = left_join(summaries, {"cell_id": routes.drop("cell_day", "about")}, "many_to_one")
         routed = routed.where(is_now | (~is_now & F.col("column_name").isin(*self.cover.drift)))

@@ -46,5 +46,6 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("target"))
         for end in ("a", "b")
     ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+    either_end = F.explode(F.array("a", "b"))
+    offers = edges.select(either_end.alias("node"), F.least(*ranked).alias("best"))
     return offers.groupBy("node").agg(F.min("best")["target"].alias("target"))

@@ -23,7 +23,10 @@ _LEAST_SALTED_SHARE = 0.01
 
 
 def left_join(
-    rows: DataFrame, dimensions: Mapping[str, DataFrame], cardinality: Cardinality
+    rows: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    cardinality: Cardinality,
+    salt_from: Sequence[str] | None = None,
 ) -> DataFrame:
     """Left-join each dimension on the column that it is listed under.
 
@@ -33,10 +36,12 @@ def left_join(
     - If the keys of `rows` are under it, as in an incremental update, a large dimension is cut
       down to those keys while it is read, so that the rest of it is never shuffled.
     - In a shuffled join, keys that would overload a task on a "many" side are salted.
+
+    A row's salt comes from all its columns. Name a few in `salt_from` to let others be pruned.
     """
     large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
     left_salts = hot_keys(rows, [] if cardinality == "one_to_many" else large)
-    joined = rows
+    joined = rows.withColumn("_lot", _lot(salt_from or rows.columns)) if large else rows
     for key, dimension in dimensions.items():
         if key not in large:
             joined = joined.join(dimension, key, "left")
@@ -47,7 +52,7 @@ def left_join(
         joined = _salted_left_join(
             joined, dimension, key, left_salts.get(key, {}), right_salts.get(key, {})
         )
-    return joined
+    return joined.drop("_lot")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -72,24 +77,30 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
+def _lot(columns: Sequence[str]) -> Column:
+    """A number to salt a row by. Unlike a random one, it is the same when a lost task is rerun.
+
+    The input partition is part of it, so that even identical rows are separated.
+    """
+    return F.xxhash64(F.spark_partition_id(), *columns)
+
+
 def _salted_left_join(
     left: DataFrame, right: DataFrame, key: str, left_salts: Salts, right_salts: Salts
 ) -> DataFrame:
     """Spread a hot key's rows over several salts, and copy their partners to each of those."""
-    # Unlike a random number, the input partition is the same when a lost task is run again, and
-    # unlike a hash of the row it also separates identical rows.
-    origin = F.spark_partition_id()
     left_ways, right_ways = _salt_count(key, left_salts), _salt_count(key, right_salts)
 
     # Null keys have no partners, so they can go anywhere.
-    left_salt = F.when(F.isnull(key), origin).otherwise(origin % left_ways)
+    left_salt = F.when(F.isnull(key), F.col("_lot")).otherwise(F.pmod("_lot", left_ways))
     left = left.withColumn("_left_salt", left_salt)
     right = right.where(F.isnotnull(key)).withColumn("_left_salt", _each_below(left_ways))
     if not right_salts:
         return left.join(right, [key, "_left_salt"], "left").drop("_left_salt")
 
     left = left.withColumn("_right_salt", _each_below(right_ways))
-    right = right.withColumns({"_right_salt": origin % right_ways, "_matched": F.lit(True)})
+    right_salt = F.pmod(_lot(right.columns), right_ways)
+    right = right.withColumns({"_right_salt": right_salt, "_matched": F.lit(True)})
     joined = left.join(right, [key, "_left_salt", "_right_salt"], "left")
     # A key that is hot on the right has partners, even if one of its salts received none.
     kept = joined.where(F.col("_matched") | (right_ways == 1))

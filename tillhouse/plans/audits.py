@@ -31,7 +31,7 @@ def rejected_order_lines(raw: DataFrame) -> DataFrame:
 
 
 def layer_reconciliation(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Where the raw rows of each load end up. Reading it fails if a row is lost or counted twice."""
+    """Where each load's raw rows end up. Reading it fails if a row is lost or counted twice."""
     never = F.lit(False)
     products = products.withColumn("set_aside", silver.quarantine_reason().isNotNull())
     tables = {

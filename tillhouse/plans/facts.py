@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import left_join
+from tillhouse.operators.joins import fits_broadcast, left_join
 from tillhouse.operators.keyed import top_per_key
 from tillhouse.sources.schemas import FACT_ORDERS
+from tillhouse.sources.scratch import materialise
 
 # What the fact table calls the columns of each silver table.
 LINE_NAMES = {"order_ts": "order_timestamp", "item": "item_id"}
@@ -21,6 +22,9 @@ PRODUCT_NAMES = {
     name: f"product_{name}" for name in ("title", "category", "brand", "msrp", "size", "color")
 }
 
+# These tell lines apart for salting, and cleaning has to read them in any case.
+_LINE_MARKS = ("order_id", "quantity", "order_amount")
+
 
 def fact_orders(
     lines: DataFrame, customers: DataFrame, products: DataFrame, keep: Sequence[str] = ()
@@ -34,7 +38,8 @@ def fact_orders(
         "email": _attributes(customers, {"email": "email", **CUSTOMER_NAMES}),
         "item_id": _attributes(products, {"item": "item_id", **PRODUCT_NAMES}),
     }
-    joined = left_join(lines.withColumnsRenamed(LINE_NAMES), dimensions, "many_to_many")
+    lines = lines.withColumnsRenamed(LINE_NAMES)
+    joined = left_join(lines, dimensions, "many_to_many", _LINE_MARKS)
     return joined.select(*FACT_ORDERS.names, *keep)
 
 
@@ -48,8 +53,13 @@ def weighted_lines(lines: DataFrame, customers: DataFrame, products: DataFrame)
         "email": repeated_keys(customers, "email").toDF("email", "customers"),
         "item": repeated_keys(products, "item").toDF("item", "products"),
     }
+    # Spark takes these for as large as the dimensions. Stored, they are often seen to be small.
+    repeats = {
+        key: counts if fits_broadcast(counts) else materialise(counts, "repeated-keys")
+        for key, counts in repeats.items()
+    }
     copies = F.coalesce("customers", F.lit(1)) * F.coalesce("products", F.lit(1))
-    weighted = left_join(lines, repeats, "many_to_one").withColumn("copies", copies)
+    weighted = left_join(lines, repeats, "many_to_one", _LINE_MARKS).withColumn("copies", copies)
     return weighted.drop("customers", "products").withColumnsRenamed(LINE_NAMES)
 
 
@@ -75,7 +85,7 @@ def one_fact_per_line(lines: DataFrame, customers: DataFrame, products: DataFram
         "email": newest(customers, customer_names),
         "item_id": newest(products, product_names),
     }
-    joined = left_join(lines.withColumnsRenamed(LINE_NAMES), dimensions, "many_to_one")
+    joined = left_join(lines.withColumnsRenamed(LINE_NAMES), dimensions, "many_to_one", _LINE_MARKS)
     return joined.select(*FACT_ORDERS.names, "product_price")
 
 
@@ -106,7 +116,8 @@ def fill_missing_sides(facts: DataFrame, customers: DataFrame, products: DataFra
         "customer_filled": F.col("customer_filled") | F.isnotnull("new_customer_id"),
         "product_filled": F.col("product_filled") | F.isnotnull("new_product_title"),
     }
-    return left_join(wanting, dimensions, "many_to_many").withColumns(filled).select(*facts.columns)
+    matched = left_join(wanting, dimensions, "many_to_many", _LINE_MARKS)
+    return matched.withColumns(filled).select(*facts.columns)
 
 
 def _attributes(dimension: DataFrame, names: dict[str, str], prefix: str = "") -> DataFrame:

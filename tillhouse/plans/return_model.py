@@ -1,4 +1,4 @@
-"""A classifier that predicts returns: naive Bayes over a line's category and channel.
+"""A classifier that predicts returns: naive Bayes over a line's category, channel and discount.
 
 It is learned from counts, so training is one pass with a tiny shuffle, and the same lines always
 give the same model. The model is an ordinary table of weights that add up to the log-odds.
@@ -20,6 +20,9 @@ from tillhouse.plans.silver import is_return
 from tillhouse.sources.scratch import materialise
 
 MODEL_ID = "modelo_devolucion_v2"
+LINE_COLUMNS_USED = tuple(
+    "order_id order_ts order_status item_category sales_channel order_discount".split()
+)
 
 # Every value is credited with as many average lines as hold this many returns, so that a rare one
 # stays near the overall rate.
@@ -38,6 +41,7 @@ def features() -> dict[str, Column]:
     return {
         "category": F.coalesce(top_category(F.col("item_category")), F.lit("")),
         "channel": F.coalesce("sales_channel", F.lit("")),
+        "pricing": F.when(F.col("order_discount") > 0, "discounted").otherwise("full"),
     }
 
 

@@ -9,8 +9,8 @@ from tillhouse.functions.statistics import ratio
 from tillhouse.functions.text import CATEGORY_SEPARATOR
 from tillhouse.functions.totals import MONEY, money_sum, sum_if
 from tillhouse.operators.expectations import survives
-from tillhouse.operators.joins import left_join, union_all
 from tillhouse.operators.grouping import totals_where_known
+from tillhouse.operators.joins import left_join, union_all
 from tillhouse.plans.sales import measured, totals
 from tillhouse.plans.silver import ORDER_RULES, is_return
 from tillhouse.sources.scratch import materialise
@@ -73,8 +73,9 @@ def member_sales_summary(lines: DataFrame, customers: DataFrame, products: DataF
         F.sum(F.when(priced, F.col("msrp"))).alias("msrp"),
     )
     copies, amount = F.coalesce("listings", F.lit(1)), F.col("order_amount")
+    sold = lines.select("email", "item", "quantity", "order_amount")
     per_buyer = (
-        left_join(lines, {"item": listings}, "many_to_one")
+        left_join(sold, {"item": listings}, "many_to_one")
         .groupBy("email")
         .agg(
             F.sum(copies).alias("lines"),

@@ -58,5 +58,7 @@ def app_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every order with its period of validity."""
     changes = read_input(spark, data_dir, "app_order_changes")
     history = app_orders.order_history(read_input(spark, data_dir, "app_orders"), changes)
-    shown = "order_id version_no store_name order_amount order_status valid_from valid_to is_current"
-    return stored(history, "order_history").read().select(shown.split())
+    values = ("store_name", "order_amount", "order_status")
+    period = ("valid_from", "valid_to", "is_current")
+    versions = stored(history, "order_history").read()
+    return versions.select("order_id", "version_no", *values, *period)

@@ -11,6 +11,7 @@ from tillhouse.jobs.training import train_and_score
 from tillhouse.monitoring import scores
 from tillhouse.monitoring.definitions import INFERENCE_ESSENTIALS, INFERENCE_WINDOWS
 from tillhouse.monitoring.window_monitor import WHOLE_TABLE, Coverage, WindowMonitor
+from tillhouse.plans import return_model
 from tillhouse.plans.predictions import return_predictions
 from tillhouse.queries.common import clean_lines, stored
 from tillhouse.sources.inputs import open_input, read_input
@@ -78,8 +79,9 @@ def return_model_train(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 1, 5)
 ) -> DataFrame:
     """Return probabilities for the lines from `cutoff` on, by a model of the earlier ones."""
+    lines = clean_lines(spark, data_dir).select(*return_model.LINE_COLUMNS_USED)
     path = scratch_path(spark, "return_model")
-    return train_and_score(clean_lines(spark, data_dir), cutoff, path)
+    return train_and_score(stored(lines, "orders_silver").read(), cutoff, path)
 
 
 def _inference_monitor(spark: SparkSession, cover: Coverage) -> WindowMonitor:

@@ -56,7 +56,8 @@ def quality_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     datasets = dashboard.read()
     datasets["issue_examples"] = datasets["issue_examples"].agg(F.count("*").alias("rows"))
-    return long_form(datasets).select("dataset", "hour_start", "text_issue_type", "measure", "value")
+    numbers = long_form(datasets)
+    return numbers.select("dataset", "hour_start", "text_issue_type", "measure", "value")
 
 
 def rejected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

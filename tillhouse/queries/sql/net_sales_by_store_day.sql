@@ -17,5 +17,6 @@ WITH lines AS (
     GROUP BY store_name, order_date
 )
 SELECT *,
-    (net - lag(net) OVER (PARTITION BY store_name ORDER BY order_date))::DECIMAL(24, 2) AS net_change
+    (net - lag(net) OVER (PARTITION BY store_name ORDER BY order_date))::DECIMAL(24, 2)
+        AS net_change
 FROM days

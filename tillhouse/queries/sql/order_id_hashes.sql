@@ -7,8 +7,10 @@ WITH bytes AS (
     FROM (SELECT DISTINCT order_id FROM orders_silver)
 ), blocks AS (
     SELECT order_id, len(b) AS size,
-        [b[i] + (b[i + 1] << 8) + (b[i + 2] << 16) + (b[i + 3] << 24) FOR i IN range(1, size - 2, 4)]
-        || [if(x > 127, x + 4294967040, x) FOR x IN b[size - size % 4 + 1:]] AS words
+        [
+            b[i] + (b[i + 1] << 8) + (b[i + 2] << 16) + (b[i + 3] << 24)
+            FOR i IN range(1, size - 2, 4)
+        ] || [if(x > 127, x + 4294967040, x) FOR x IN b[size - size % 4 + 1:]] AS words
     FROM bytes
 ), mixed AS (
     -- Multiplying by 2^32 + 1 writes a word twice in a row, so that a shift rotates it.

@@ -5,5 +5,6 @@ FROM valid_orders
 WINDOW same_id AS (PARTITION BY order_id)
 QUALIFY row_number() OVER (
     same_id
-    ORDER BY source.load_no DESC, source.updatedate DESC NULLS LAST, quantity DESC, order_amount DESC
+    ORDER BY source.load_no DESC, source.updatedate DESC NULLS LAST,
+        quantity DESC, order_amount DESC
 ) = 1

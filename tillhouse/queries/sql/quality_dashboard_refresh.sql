@@ -9,5 +9,7 @@ UNION ALL SELECT 'quarantine_count', NULL, NULL, 'quarantined', quarantined FROM
 UNION ALL SELECT 'issues_by_type', NULL, text_issue_type, 'lines', lines FROM issues_by_type
 UNION ALL SELECT 'issues_by_hour', hour_start, text_issue_type, 'lines', lines FROM issues_by_hour
 UNION ALL
-SELECT 'issue_examples', NULL, NULL, 'rows', least(50, count(*) FILTER (text_issue_type <> 'limpio'))
+SELECT
+    'issue_examples', NULL, NULL, 'rows',
+    least(50, count(*) FILTER (text_issue_type <> 'limpio'))
 FROM orders_silver

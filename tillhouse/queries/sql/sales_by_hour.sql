@@ -1,4 +1,6 @@
-SELECT date_trunc('hour', order_timestamp) AS hour_start, sum(order_amount)::DECIMAL(24, 2) AS revenue
+SELECT
+    date_trunc('hour', order_timestamp) AS hour_start,
+    sum(order_amount)::DECIMAL(24, 2) AS revenue
 FROM fact_orders
 GROUP BY hour_start
 HAVING hour_start IS NOT NULL

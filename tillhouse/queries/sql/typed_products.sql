@@ -15,7 +15,8 @@ SELECT
     load_no,
     CASE
         WHEN coalesce(t.title, '') = '' THEN 'titulo_vacio'
-        WHEN (SELECT as_price FROM number_readings WHERE raw = t.price) IS NULL THEN 'precio_invalido'
+        WHEN (SELECT as_price FROM number_readings WHERE raw = t.price) IS NULL
+            THEN 'precio_invalido'
         ELSE if(item IS NULL, 'dropped', 'kept')
     END AS fate
 FROM raw_products t

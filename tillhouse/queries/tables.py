@@ -7,7 +7,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
 from tillhouse.functions.totals import sums
@@ -75,8 +74,8 @@ def scheduled_run(
 
     lakehouse.run_scheduled(Run(run_time, seed), BatchSizes(orders=before["orders"].count()))
     after = lakehouse.bronze.read_all() | lakehouse.medallion.read_all()
-    added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")
-    return row_counts(rows_before=before, rows_after=after).select("table_name", "rows_before", added)
+    sizes = row_counts(rows_before=before, rows_after=after)
+    return sizes.selectExpr("table_name", "rows_before", "rows_after - rows_before AS rows_added")
 
 
 def fact_orders_one_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,7 @@ def fact_orders_one_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest record of each customer id, after merging all loads."""
     table = current_customers(spark, scratch_path(spark, "customers_current"))
-    table.merge_loads(read_input(spark, data_dir, "raw_customers"))
+    table.merge_loads(read_input(spark, data_dir, "raw_customers", spread=True))
     return table.read().select("customer_id email member_points load_no records first_load".split())
 
 

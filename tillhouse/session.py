@@ -22,7 +22,7 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# On a local disk, the default manager starts several processes for each file of a stream's progress.
+# On a local disk, the default manager starts processes for each file of a stream's progress.
 LOCAL_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"

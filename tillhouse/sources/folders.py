@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import threading
 import time
 import uuid
@@ -48,8 +49,11 @@ class Folder:
 
     def numbers(self, key: str) -> list[int]:
         """The N of every child named `<key>=N`, ascending."""
-        found = self._files.globStatus(self._at(f"{key}=*")) or []
-        return sorted(int(child.getPath().getName().partition("=")[2]) for child in found)
+        found = self._files.globStatus(self._at(f"{key}=*"))
+        # As one text, because asking the JVM for each of many thousand names takes seconds.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{key}=(\d+)[,}}]", listing)))
 
     def write_json(self, name: str, content: dict) -> None:
         """Write a small new file; fails if it exists."""
@@ -62,7 +66,7 @@ class Folder:
 
     @contextmanager
     def temporary(self, prefix: str) -> Iterator[str]:
-        """Make a child folder under a new name, give that name, and remove the folder afterwards."""
+        """Make a child folder with a new name, give that name, and remove it afterwards."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._files.mkdirs(self._at(name))
         try:

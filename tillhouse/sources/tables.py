@@ -167,51 +167,6 @@ class SnapshotTable(Table):
         return self._read([self._newest()]).drop(VERSION)
 
 
-class MergedTable(Table):
-    """A table with keys, merged into without being rewritten each time.
-
-    A merge stores only the incoming rows. Reading applies `combine`, which reduces the rows of
-    several commits (each with its `commit_version`) to the present ones. Every `compact_every`
-    merges that result is stored instead, and earlier commits are no longer read.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        combine: Callable[[DataFrame], DataFrame],
-        compact_every: int = 16,
-    ):
-        super().__init__(spark, path)
-        self.combine = combine
-        self.compact_every = compact_every
-
-    def merge(self, rows: DataFrame, version: int | None = None, note: dict | None = None) -> None:
-        """Merge rows that are already reduced among themselves."""
-        version = self.last_version() + 1 if version is None else version
-        live = self._live_versions()
-        if len(live) >= self.compact_every:
-            incoming = rows.withColumn(VERSION, F.lit(version).cast("long"))
-            rows = self.combine(self._read(live).unionByName(incoming)).select(*rows.columns)
-            note = {**(note or {}), "compacted": True}
-        self._write(rows, version, note)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The present rows; with `only`, just those whose key is among its rows."""
-        live = self._live_versions()
-        rows = self._read(live)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        return (self.combine(rows) if len(live) > 1 else rows).select(*self.schema.names)
-
-    def _live_versions(self) -> list[int]:
-        versions = self.versions()
-        for position in reversed(range(1, len(versions))):
-            if self.note(versions[position]).get("compacted"):
-                return versions[position:]
-        return versions
-
-
 class DatasetGroup(Commits):
     """Named results that belong together: a commit holds all of them or does not exist."""
 

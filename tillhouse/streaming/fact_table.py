@@ -49,8 +49,8 @@ class FactTable(AppendTable):
     def backfill(self, customers: DataFrame, products: DataFrame) -> None:
         """Give incomplete facts the customers and products that have arrived since."""
         version = self.last_version()
-        waiting = self.read_with_origin().where(~F.col("complete") & (F.col("update_no") <= version))
-        filled = facts.fill_missing_sides(waiting, customers, products)
+        covered = self.read_with_origin().where(F.col("update_no") <= version)
+        filled = facts.fill_missing_sides(covered.where(~F.col("complete")), customers, products)
         filled = filled.withColumn("complete", facts.is_complete())
         self._backfills.append(filled, note={"covers": version})
 

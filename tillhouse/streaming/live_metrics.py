@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.times import HOUR, window_start
 from tillhouse.monitoring.classification import confusion_counts, with_quality
 from tillhouse.monitoring.windows import each_window
-from tillhouse.operators.keyed import upsert_table
 from tillhouse.operators.grouping import totals_where_known
 from tillhouse.plans.sales import measured, totals
 from tillhouse.plans.silver import clean_orders
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.streaming.flows import Flow, Source
 
 
@@ -32,7 +32,7 @@ class LiveTable:
         key: Sequence[str],
         aggregate: Callable[[DataFrame], DataFrame],
     ):
-        self.table = upsert_table(spark, path, key)
+        self.table = KeyedTable(spark, path, key)
         self._aggregate = aggregate
 
     def start(self, source: Source, every: str | None = None) -> StreamingQuery:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.totals import money_sum
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.app_orders import as_changes, last_changes, surviving_orders
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialise
-from tillhouse.sources.tables import MergedTable, SnapshotTable
+from tillhouse.sources.tables import SnapshotTable
 from tillhouse.streaming.flows import Flow, Source
 
 
@@ -20,7 +21,7 @@ class OrderReplica:
     """A copy of the app's table. An update writes only the orders that changed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.entries = MergedTable(spark, path, last_changes)
+        self.entries = KeyedTable(spark, path, ["order_id"], last_changes)
 
     def load_once(self, orders: DataFrame) -> None:
         """Store the state that the log starts from, unless that has been done."""
