@@ -99,7 +99,7 @@ def test_a_failed_step_stops_the_scheduled_run_and_repeating_it_completes_it(lak
     with crashing(lakehouse.bronze.tables["customers"], "append_by_name"):
         lakehouse.run_scheduled(run, SMALL_BATCH)
     assert not lakehouse.medallion.orders_silver.versions()
-    assert not lakehouse.sales_dashboard.versions()
+    assert not lakehouse.sales_dashboard.datasets.versions()
 
     lakehouse.run_scheduled(run, SMALL_BATCH)
     stored = lakehouse.read_all()

@@ -18,7 +18,9 @@ from tillhouse.sources.tables import AppendTable
 LAYOUT = "time timestamp_ntz, id string, channel string, colour string, amount int"
 MONDAY = datetime(2026, 1, 5)
 MEASURED = ("id", "colour", "amount")
-EVERYTHING = Coverage(profile=MEASURED, drift=MEASURED, sketched=("id",), top_values=2)
+EVERYTHING = Coverage(
+    profile=MEASURED, drift=MEASURED, sketched=("id",), frequent=("colour",), top_values=2
+)
 
 
 def sales(spark, hours: list[int], seed: int = 0):

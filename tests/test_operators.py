@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, plan_of, tuples
 from tillhouse.functions.rows import fingerprint
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import hot_keys, left_join
+from tillhouse.operators.joins import hot_keys, left_join, without_known_keys
 from tillhouse.operators.keyed import table_changes
 from tillhouse.operators.ordering import dense_index, running_totals
 
@@ -50,9 +50,11 @@ def test_salted_join_keeps_hot_rows_without_partner_once(spark, without_broadcas
     assert tuples(joined) == tuples(left.join(right, "key", "left"))
 
 
-def test_salting_spreads_a_key_that_holds_a_third_of_the_rows(spark, many_partitions):
+@pytest.mark.parametrize("shape", ["one input partition", "identical rows"])
+def test_salting_spreads_a_key_that_holds_a_third_of_the_rows(spark, many_partitions, shape):
     rows = skewed(spark, 30_000, "a", keys=997)
     dimension = rows.select("key", F.lit(1).alias("b")).distinct()
+    rows = rows.coalesce(1) if shape == "one input partition" else rows.drop("a")
     assert largest_task_share(rows.repartition("key")) > 1 / 3
     assert largest_task_share(left_join(rows, {"key": dimension}, "many_to_one")) < 0.2
 
@@ -73,6 +75,13 @@ def test_large_dimension_is_cut_down_to_the_keys_of_a_small_batch(spark, setting
     assert tuples(joined) == [(None, None), (-1, None), (7, 14), (7, 14)]
 
 
+def test_a_small_batch_is_checked_against_only_its_own_keys(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    new = without_known_keys(frame(spark, "id bigint", [(7,), (-1,)]), spark.range(50_000), "id")
+    assert "LeftSemi, BuildRight" in plan_of(new, "simple")
+    assert tuples(new) == [(-1,)]
+
+
 def test_dense_index_is_gapless_and_splits_a_hot_value(spark, many_partitions):
     rows = skewed(spark, 9000, "a", keys=500).select("key")
     numbered = dense_index(rows, ["key"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
@@ -28,6 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:30} {_summary(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = build_session()
     with disposable_scratch(spark):
         options.run(spark, options)

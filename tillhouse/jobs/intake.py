@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillhouse.concurrency import run_together
+from tillhouse.operators.joins import without_known_keys
 from tillhouse.plans.app_orders import new_orders, rejection
 from tillhouse.sources.schemas import APP_ORDER_REQUESTS, APP_ORDERS, with_columns
 from tillhouse.sources.tables import AppendTable, conform
@@ -29,11 +30,8 @@ class OrderIntake:
         Columns that the requests lack are null. Submitting the same requests again adds nothing.
         """
         requests = conform(requests, APP_ORDER_REQUESTS)
-        refused = (
-            requests.withColumn("reason", rejection())
-            .where(F.isnotnull("reason"))
-            .join(self.rejected.read(), "request_id", "left_anti")
-        )
+        refused = requests.withColumn("reason", rejection()).where(F.isnotnull("reason"))
+        refused = without_known_keys(refused, self.rejected.read(), "request_id")
         run_together(
             self.spark,
             [

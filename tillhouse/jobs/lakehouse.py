@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import run_together
 from tillhouse.jobs.bronze import BatchSizes, Bronze
+from tillhouse.jobs.dashboards import QualityDashboard, SalesDashboard
 from tillhouse.jobs.intake import OrderIntake
 from tillhouse.jobs.monitors import Monitors
-from tillhouse.plans import quality, sales
 from tillhouse.plans.synthesis import Run
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import Commits, DatasetGroup
+from tillhouse.sources.tables import Commits
 from tillhouse.streaming.flows import Source
 from tillhouse.streaming.medallion import Medallion
 from tillhouse.streaming.replica import OrderReplica
@@ -31,8 +31,8 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str, batch_bytes: int | None = None):
         self.spark, self.root, self.batch_bytes = spark, root, batch_bytes
         self.bronze = Bronze(spark, f"{root}/bronze")
-        self.sales_dashboard = DatasetGroup(spark, f"{root}/dashboards/sales")
-        self.quality_dashboard = DatasetGroup(spark, f"{root}/dashboards/quality")
+        self.sales_dashboard = SalesDashboard(spark, f"{root}/dashboards/sales")
+        self.quality_dashboard = QualityDashboard(spark, f"{root}/dashboards/quality")
         self.intake = OrderIntake(spark, f"{root}/intake")
         self.replica = OrderReplica(spark, f"{root}/app_orders_replica")
         self._full_refreshes = Commits(spark, f"{root}/full_refreshes")
@@ -94,16 +94,15 @@ class Lakehouse:
             tables.fact_orders.backfill(customers, products)
 
     def refresh_dashboards(self) -> None:
-        """Replace the datasets of both dashboards, from one state of the tables."""
+        """Catch both dashboards up with the tables. This may run while those are updated."""
         with self._folder.lock("dashboards"):
-            tables = self.medallion.read_all()
-            sales_data = sales.dashboard(tables["fact_orders"])
-            quality_data = quality.dashboard(tables["orders_silver"], tables["products_quarantine"])
-            commits = [
-                partial(self.sales_dashboard.commit, sales_data),
-                partial(self.quality_dashboard.commit, quality_data),
+            tables = self.medallion
+            lines, quarantine = tables.orders_silver, tables.products_quarantine
+            refreshes = [
+                partial(self.sales_dashboard.refresh, tables.fact_orders),
+                partial(self.quality_dashboard.refresh, lines, quarantine),
             ]
-            run_together(self.spark, commits)
+            run_together(self.spark, refreshes)
 
     def refresh_monitors(self) -> None:
         """Catch the monitors up with the tables. This may run while the tables are updated."""
@@ -130,8 +129,8 @@ class Lakehouse:
         found["expectation_metrics"] = medallion.rule_counts()
         found |= self._monitors_of(medallion).read_all()
         for dashboard in (self.sales_dashboard, self.quality_dashboard):
-            if dashboard.versions():
-                found |= dashboard.read()
+            if dashboard.datasets.versions():
+                found |= dashboard.datasets.read()
         found["app_orders"] = self.intake.orders.read()
         found["rejected_requests"] = self.intake.rejected.read()
         if self.replica.entries.versions():

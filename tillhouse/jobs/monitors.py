@@ -29,7 +29,7 @@ class Monitors:
             definitions.FACT_WINDOWS,
             definitions.FACT_IN_FULL,
         )
-        self.products = SnapshotMonitor(spark, f"{path}/products_silver", definitions.TOP_VALUES)
+        self.products = SnapshotMonitor(spark, f"{path}/products_silver", top_values=10)
         self.predictions = WindowMonitor(
             spark,
             f"{path}/return_predictions",

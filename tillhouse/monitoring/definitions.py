@@ -6,8 +6,6 @@ from tillhouse.monitoring.window_monitor import Coverage
 from tillhouse.monitoring.windows import Windows
 from tillhouse.sources.schemas import FACT_ORDERS
 
-TOP_VALUES = 10
-
 FACT_WINDOWS = Windows("order_timestamp", slices=("sales_channel", "payment_method"))
 FACT_COLUMNS = tuple(FACT_ORDERS.names)
 FACT_NUMBERS = tuple(
@@ -41,19 +39,20 @@ FACT_IN_FULL = Coverage(
     profile=FACT_COLUMNS,
     drift=FACT_COLUMNS,
     sketched=("order_id", "order_timestamp"),
-    top_values=TOP_VALUES,
+    frequent=FACT_COLUMNS,
 )
 
 INFERENCE_WINDOWS = Windows("order_ts", by=("model_id",))
 CLASSES = ("prediction_label", "label")
+INFERENCE_COLUMNS = ("order_id", "order_ts", "prediction_score", *CLASSES)
 
 INFERENCE_ESSENTIALS = Coverage(drift=CLASSES, categorical=CLASSES, classifier=CLASSES)
 
 INFERENCE_IN_FULL = Coverage(
-    profile=("order_id", "order_ts", "prediction_score", *CLASSES),
-    drift=("order_id", "order_ts", "prediction_score", *CLASSES),
+    profile=INFERENCE_COLUMNS,
+    drift=INFERENCE_COLUMNS,
     sketched=("order_id", "order_ts"),
     categorical=CLASSES,
-    top_values=TOP_VALUES,
+    frequent=CLASSES,
     classifier=CLASSES,
 )

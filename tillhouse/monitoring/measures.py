@@ -46,19 +46,19 @@ def measure_numbers(paired: DataFrame, comparison: Sequence[str]) -> DataFrame:
 
 
 def measure_texts(
-    paired: DataFrame, comparison: Sequence[str], strings: Sequence[str], top_values: int = 0
+    paired: DataFrame, comparison: Sequence[str], strings: Sequence[str]
 ) -> DataFrame:
-    """From paired counts whose values are text; `strings` names the columns that really are.
+    """From paired counts whose values are text; `strings` names the columns that really are."""
+    return _text_metrics(tuple(strings)).of(paired, comparison)
 
-    With `top_values`, the profile lists that many `frequent_items`.
-    """
-    metrics = _text_metrics(tuple(strings)).of(paired, comparison)
-    if not top_values:
-        return metrics
+
+def with_frequent_items(
+    metrics: DataFrame, paired: DataFrame, comparison: Sequence[str], count: int
+) -> DataFrame:
+    """Add `frequent_items` to the profiles, also for columns of `paired` that have no metrics."""
     key = [*comparison, "column_name"]
-    listed = metrics.join(profile.frequent_items(paired, key, top_values), key, "left")
-    extended = F.col("profile").withField("frequent_items", F.col("frequent_items"))
-    return listed.select(*key, extended.alias("profile"), "drift")
+    listed = metrics.join(profile.frequent_items(paired, key, count), key, "full")
+    return listed.select(*key, F.struct("profile.*", "frequent_items").alias("profile"), "drift")
 
 
 def measure_sketches(sketches: DataFrame, comparison: Sequence[str], is_now: Column) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tillhouse.functions.statistics import ratio
-from tillhouse.functions.totals import sums
+from tillhouse.functions.totals import sum_if, sums
 from tillhouse.monitoring.classification import with_quality
-from tillhouse.operators.joins import union_all
 from tillhouse.sources.schemas import with_columns
 
 # Log loss takes a score to be at least this far from 0 and 1, or one mistake would be infinite.
@@ -22,10 +21,7 @@ LOG_LOSS_MARGIN = 1e-4
 
 def score_histogram(log: DataFrame) -> DataFrame:
     """Per model and score, the rows with a known label (`scored`) and their `positives`."""
-    judged = log.where(F.col("label").isin(0, 1) & F.isnotnull("prediction_score"))
-    return judged.groupBy("model_id", "prediction_score").agg(
-        F.count("*").alias("scored"), F.sum("label").alias("positives")
-    )
+    return _judged(log).groupBy("model_id", "prediction_score").agg(*_label_counts())
 
 
 def ranking_quality(log: DataFrame) -> DataFrame:
@@ -55,33 +51,24 @@ def ranking_quality(log: DataFrame) -> DataFrame:
 
 def threshold_sweep(log: DataFrame) -> DataFrame:
     """Quality if scores strictly above 0%, 1%, ... 100% were called positive; best F1 marked."""
-    # A score counts at its highest threshold and, through a running sum, at all lower ones.
-    exceeded = F.ceil(F.col("prediction_score") * 100) - 1
-    highest = F.greatest(F.least(exceeded, F.lit(100)), F.lit(-1))
-    steps = (
-        score_histogram(log)
-        .groupBy("model_id", highest.cast("int").alias("threshold_pct"))
-        .agg(F.sum("positives").alias("positives"), F.sum(_negatives()).alias("negatives"))
-    )
-
-    downwards = Window.partitionBy("model_id").orderBy(F.desc("threshold_pct"))
-    whole = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    every = F.explode(F.sequence(F.lit(0), F.lit(100))).alias("threshold_pct")
-    grid = steps.select("model_id").distinct().select("model_id", every, F.lit(True).alias("asked"))
-
-    def called(name: str) -> Column:
-        return F.zeroifnull(F.sum(name).over(downwards))
-
-    counts = union_all([steps, grid]).withColumns(
-        {
-            "tp": called("positives"),
-            "fp": called("negatives"),
-            "fn": F.sum("positives").over(whole) - called("positives"),
-            "tn": F.sum("negatives").over(whole) - called("negatives"),
-        }
+    # Scores that exceed the same thresholds are one step, so a model has at most 102 of those.
+    exceeded = F.greatest(F.least(F.ceil(F.col("prediction_score") * 100), F.lit(101)), F.lit(0))
+    called = F.col("threshold_pct") < F.col("exceeded")
+    counts = (
+        _judged(log)
+        .groupBy("model_id", exceeded.alias("exceeded"))
+        .agg(*_label_counts())
+        .withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
+        .groupBy("model_id", "threshold_pct")
+        .agg(
+            sum_if(called, "positives").alias("tp"),
+            sum_if(called, _negatives()).alias("fp"),
+            sum_if(~called, "positives").alias("fn"),
+            sum_if(~called, _negatives()).alias("tn"),
+        )
     )
     by_f1 = Window.partitionBy("model_id").orderBy(F.desc_nulls_last("f1"), "threshold_pct")
-    return with_quality(counts.where("asked")).select(
+    return with_quality(counts).select(
         *"model_id threshold_pct tp fp fn precision recall f1".split(),
         (F.row_number().over(by_f1) == 1).alias("is_best"),
     )
@@ -110,5 +97,13 @@ def calibration_map(log: DataFrame) -> DataFrame:
     return histogram.groupBy("model_id").applyInArrow(pool_adjacent_violators, schema)
 
 
+def _judged(log: DataFrame) -> DataFrame:
+    return log.where(F.col("label").isin(0, 1) & F.isnotnull("prediction_score"))
+
+
+def _label_counts() -> list[Column]:
+    return [F.count("*").alias("scored"), F.sum("label").alias("positives")]
+
+
 def _negatives() -> Column:
     return F.col("scored") - F.col("positives")

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StringType, TimestampNTZType
 from tillhouse.functions.rows import named, shard
 from tillhouse.functions.statistics import ratio
 from tillhouse.monitoring.counts import column_values
+from tillhouse.operators.joins import union_all
 from tillhouse.sources.schemas import columns_of_type
 
 
@@ -71,8 +72,8 @@ def sketch_profile(rows: DataFrame, precision: int = 14) -> DataFrame:
     """The `merged_profile` of each column of a table, also of an empty one."""
     columns = rows.columns
     shards = sketch_columns(rows.withColumn("_shard", shard()), ["_shard"], columns, precision)
-    names = F.explode(F.lit(columns)).alias("column_name")
-    listed = shards.unionByName(rows.sparkSession.range(1).select(names), allowMissingColumns=True)
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    listed = union_all([shards, one_row.select(F.explode(F.lit(columns)).alias("column_name"))])
     profiles = listed.groupBy("column_name").agg(*named(merged_profile(F.col("summary"))))
     is_string = F.col("column_name").isin(columns_of_type(rows.schema, StringType))
     profiles = profiles.withColumn("empty_count", F.when(is_string, F.zeroifnull("empty_count")))

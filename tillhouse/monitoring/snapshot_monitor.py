@@ -13,7 +13,7 @@ from tillhouse.functions.statistics import ratio
 from tillhouse.functions.totals import sum_if
 from tillhouse.monitoring.counts import SIZES, cumulate, pair_counts, value_counts
 from tillhouse.monitoring.drift import share_gap
-from tillhouse.monitoring.measures import measure_numbers, measure_texts
+from tillhouse.monitoring.measures import measure_numbers, measure_texts, with_frequent_items
 from tillhouse.operators.joins import left_join, union_all
 from tillhouse.sources.schemas import columns_of_type
 from tillhouse.sources.scratch import materialise
@@ -35,7 +35,7 @@ class SnapshotMonitor:
     def refresh(self, rows: DataFrame) -> None:
         """Measure the rows; first finish the refresh before, if that was interrupted."""
         self._write_missing_metrics(rows.schema)
-        no_group = self.spark.range(1).drop("id")
+        no_group = self.spark.range(1, numPartitions=1).drop("id")
         counts = union_all([value_counts(rows, [], rows.columns), _zeros(no_group, rows.columns)])
         self._counts.append(counts, note={"rows": rows.count()})
         self._write_missing_metrics(rows.schema)
@@ -69,10 +69,10 @@ class SnapshotMonitor:
         }
         counts = self._counts.appended(refresh - 1, refresh).withColumns(sizes)
         numbers, texts = _by_type(pair_counts(counts, [], F.col(VERSION) == refresh), schema)
-        strings = columns_of_type(schema, StringType)
-        return union_all(
-            [measure_numbers(numbers, []), measure_texts(texts, [], strings, self.top_values)]
-        )
+        of_texts = measure_texts(texts, [], columns_of_type(schema, StringType))
+        if self.top_values:
+            of_texts = with_frequent_items(of_texts, texts, [], self.top_values)
+        return union_all([measure_numbers(numbers, []), of_texts])
 
 
 def drift_by_load(rows: DataFrame, loads: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
@@ -39,17 +39,24 @@ class Coverage:
     The columns in `profile` and in `drift` get rows in those metric tables. Their values are
     counted exactly, unless they are `sketched`: that suits identifiers and other text with few
     repeats, at the price of an estimated distinct count and of drift in the null rate only.
-    `categorical` numbers, such as class labels, are treated as text. `top_values` is how many
-    frequent values a profile lists, and `classifier` names a prediction and a label column.
+    `categorical` numbers, such as class labels, are treated as text. The profile table lists the
+    `top_values` most frequent values of the counted texts in `frequent`. `classifier` names a
+    prediction and a label column to judge.
     """
 
     profile: tuple[str, ...] = ()
     drift: tuple[str, ...] = ()
     sketched: tuple[str, ...] = ()
     categorical: tuple[str, ...] = ()
-    top_values: int = 0
+    frequent: tuple[str, ...] = ()
+    top_values: int = 10
     classifier: tuple[str, str] | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns whose values are summarised, each once."""
+        return list(dict.fromkeys(self.profile + self.drift + self.frequent))
+
 
 class WindowMonitor:
     """Keeps the tables `profile_metrics` and `drift_metrics` current with a table of `schema`.
@@ -70,8 +77,9 @@ class WindowMonitor:
 
     def refresh(self, table: AppendTable) -> None:
         """Catch up with the table."""
-        version = table.last_version()
-        self.absorb(table.appended(self._summaries.first_missing_version(), version), version)
+        if table.versions():
+            version = table.last_version()
+            self.absorb(table.appended(self._summaries.first_missing_version(), version), version)
 
     def absorb(self, new_rows: DataFrame, version: int = 0) -> None:
         """Take in the rows that bring the table to a version. Steps already done are skipped."""
@@ -79,7 +87,7 @@ class WindowMonitor:
             self._summaries.commit(self._summarise(new_rows), version)
 
         outputs = []
-        if self.cover.profile or self.cover.classifier:
+        if self.cover.profile or self.cover.frequent or self.cover.classifier:
             outputs.append((self.profile_metrics, self._profile_rows))
         if self.cover.drift:
             outputs.append((self.drift_metrics, self._drift_rows))
@@ -96,7 +104,7 @@ class WindowMonitor:
     def _columns_by_summary(self) -> dict[str, list[str]]:
         numeric = set(columns_of_type(self.schema, NumericType)) - set(self.cover.categorical)
         found = {}
-        for name in dict.fromkeys(self.cover.profile + self.cover.drift):
+        for name in self.cover.columns:
             counted_as = "numbers" if name in numeric else "texts"
             kind = "sketches" if name in self.cover.sketched else counted_as
             found.setdefault(kind, []).append(name)
@@ -123,7 +131,7 @@ class WindowMonitor:
             days = [day for (day,) in routes.select("cell_day").distinct().collect()]
             wanted = F.col("cell_day").isin(days)
 
-        windows = routes.select("window_id", "about").distinct().select("window_id", "about.*")
+        windows = routes.select("window_id", "size_now", "about.*").distinct()
         parts = [
             self._measure_summaries(kind, self._summaries.history(kind).where(wanted), routes)
             for kind in self._columns_by_summary()
@@ -141,23 +149,32 @@ class WindowMonitor:
             # many copies that the routes make are added up there and never shuffled.
             tasks = shuffle_partitions(self.spark)
             summaries = summaries.repartition(tasks, "column_name", "value")
-        is_now, window = F.col("is_now"), ["window_id"]
+        cover, is_now, window = self.cover, F.col("is_now"), ["window_id"]
         routed = left_join(summaries, {"cell_id": routes.drop("cell_day", "about")}, "many_to_one")
-        routed = routed.where(is_now | (~is_now & F.col("column_name").isin(*self.cover.drift)))
+        routed = routed.where(is_now | (~is_now & _is_one_of(cover.drift)))
 
         if kind == "sketches":
             return measures.measure_sketches(routed, window, is_now)
         paired = pair_counts(routed, window, is_now)
         if kind == "numbers":
             return measures.measure_numbers(paired, window)
-        strings = columns_of_type(self.schema, StringType)
-        return measures.measure_texts(paired, window, strings, self.cover.top_values)
+        measured = paired.where(_is_one_of(cover.profile + cover.drift))
+        metrics = measures.measure_texts(measured, window, columns_of_type(self.schema, StringType))
+        if not cover.frequent:
+            return metrics
+        ranked = paired.where(_is_one_of(cover.frequent))
+        return measures.with_frequent_items(metrics, ranked, window, cover.top_values)
 
     def _profile_rows(self, metrics: DataFrame) -> DataFrame:
-        profiled = metrics.where(F.col("column_name").isin(*self.cover.profile, WHOLE_TABLE))
-        return profiled.select(*self.windows.key, "column_name", "profile.*")
+        listed = metrics.where(_is_one_of((*self.cover.profile, *self.cover.frequent, WHOLE_TABLE)))
+        profiles = listed.select(*self.windows.key, "column_name", "profile.*", "size_now")
+        return profiles.withColumn("row_count", F.col("size_now")).drop("size_now")
 
     def _drift_rows(self, metrics: DataFrame) -> DataFrame:
-        compared = F.col("column_name").isin(*self.cover.drift) & F.isnotnull("prev_window_start")
+        compared = _is_one_of(self.cover.drift) & F.isnotnull("prev_window_start")
         key = [*self.windows.key, "column_name", "prev_window_start"]
         return metrics.where(compared).select(*key, "drift.*")
+
+
+def _is_one_of(columns: tuple[str, ...]) -> Column:
+    return F.col("column_name").isin(*columns)

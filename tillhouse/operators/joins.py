@@ -41,18 +41,25 @@ def left_join(
     """
     large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
     left_salts = hot_keys(rows, [] if cardinality == "one_to_many" else large)
-    joined = rows.withColumn("_lot", _lot(salt_from or rows.columns)) if large else rows
+    joined = rows.withColumn("_scatter", _scatter(salt_from or rows.columns)) if large else rows
     for key, dimension in dimensions.items():
         if key not in large:
             joined = joined.join(dimension, key, "left")
             continue
-        if fits_broadcast(wanted := rows.select(key)):
-            dimension = dimension.join(wanted, key, "left_semi")
+        dimension = _cut_to_keys(dimension, rows, key)
         right_salts = hot_keys(dimension, [] if cardinality == "many_to_one" else [key])
         joined = _salted_left_join(
             joined, dimension, key, left_salts.get(key, {}), right_salts.get(key, {})
         )
-    return joined.drop("_lot")
+    return joined.drop("_scatter")
+
+
+def without_known_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows, unique by key, whose key `known` lacks. A small batch does not shuffle `known`."""
+    known = known.select(key)
+    if not fits_broadcast(known):
+        known = _cut_to_keys(known, rows, key)
+    return rows.join(known, key, "left_anti")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -77,7 +84,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
-def _lot(columns: Sequence[str]) -> Column:
+def _cut_to_keys(large: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    wanted = rows.select(key)
+    return large.join(wanted, key, "left_semi") if fits_broadcast(wanted) else large
+
+
+def _scatter(columns: Sequence[str]) -> Column:
     """A number to salt a row by. Unlike a random one, it is the same when a lost task is rerun.
 
     The input partition is part of it, so that even identical rows are separated.
@@ -92,14 +104,14 @@ def _salted_left_join(
     left_ways, right_ways = _salt_count(key, left_salts), _salt_count(key, right_salts)
 
     # Null keys have no partners, so they can go anywhere.
-    left_salt = F.when(F.isnull(key), F.col("_lot")).otherwise(F.pmod("_lot", left_ways))
+    left_salt = F.when(F.isnull(key), F.col("_scatter")).otherwise(F.pmod("_scatter", left_ways))
     left = left.withColumn("_left_salt", left_salt)
     right = right.where(F.isnotnull(key)).withColumn("_left_salt", _each_below(left_ways))
     if not right_salts:
         return left.join(right, [key, "_left_salt"], "left").drop("_left_salt")
 
     left = left.withColumn("_right_salt", _each_below(right_ways))
-    right_salt = F.pmod(_lot(right.columns), right_ways)
+    right_salt = F.pmod(_scatter(right.columns), right_ways)
     right = right.withColumns({"_right_salt": right_salt, "_matched": F.lit(True)})
     joined = left.join(right, [key, "_left_salt", "_right_salt"], "left")
     # A key that is hot on the right has partners, even if one of its salts received none.

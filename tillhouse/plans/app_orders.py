@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import AMOUNT, PRICE
-from tillhouse.operators.joins import left_join, union_all
+from tillhouse.operators.joins import left_join, union_all, without_known_keys
 from tillhouse.operators.keyed import top_per_key
 from tillhouse.operators.ordering import running_totals
 from tillhouse.sources.schemas import APP_ORDERS
@@ -37,7 +37,7 @@ def new_orders(requests: DataFrame, stored: DataFrame) -> DataFrame:
     first = top_per_key(requests.where(rejection().isNull()), ["order_id"], [F.col("request_id")])
     typed = {name: F.col(name).cast(stored_type) for name, stored_type in _STORED_TYPES.items()}
     return (
-        first.join(stored.select("order_id"), "order_id", "left_anti")
+        without_known_keys(first, stored, "order_id")
         .withColumns({**typed, "order_ts": F.col("received_at")})
         .select(*APP_ORDERS.names)
     )

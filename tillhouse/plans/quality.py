@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import CLEAN
 from tillhouse.functions.times import HOUR, window_start
+from tillhouse.functions.totals import sums
 from tillhouse.operators.grouping import totals_where_known
 
+EXAMPLES = 50
 LINE_COLUMNS_USED = ("order_id", "order_ts", "item_name", "text_issue_type", "had_text_issue")
 
 
-def quality_kpi(lines: DataFrame) -> DataFrame:
-    """How many lines had faulty text; a null flag counts as no fault."""
-    counts = lines.agg(
-        F.count("*").alias("total_lines"),
-        F.sum(F.col("had_text_issue").eqNullSafe(True).cast("int")).alias("issue_lines"),
-    )
+def counted(lines: DataFrame) -> DataFrame:
+    """Add the measures that the reports sum: `lines` and `issue_lines`. A null flag is no issue."""
+    flagged = F.col("had_text_issue").eqNullSafe(True)
+    return lines.withColumns({"lines": F.lit(1), "issue_lines": flagged.cast("int")})
+
+
+def quality_kpi(issues: DataFrame) -> DataFrame:
+    """How many of the `counted` lines had faulty text."""
+    counts = issues.agg(F.zeroifnull(F.sum("lines")).alias("total_lines"), *sums("issue_lines"))
     # In decimals, so that a percentage that ends in exactly 5 rounds up.
     percent = F.try_divide(F.col("issue_lines").cast("decimal(16,0)") * 100, "total_lines")
     return counts.select(F.round(percent, 1).cast("double").alias("issue_pct"), "*")
@@ -27,33 +32,55 @@ def quarantine_count(quarantine: DataFrame) -> DataFrame:
     return quarantine.agg(F.count("*").alias("quarantined"))
 
 
-def issues_by_type(lines: DataFrame) -> DataFrame:
-    types = lines.groupBy("text_issue_type").agg(F.count("*").alias("lines"))
-    return types.orderBy(F.desc("lines"))
+def issues_by_type(issues: DataFrame) -> DataFrame:
+    """The `counted` lines per kind of fault, clean ones included."""
+    return issues.groupBy("text_issue_type").agg(*sums("lines")).orderBy(F.desc("lines"))
 
 
-def issues_by_hour(lines: DataFrame) -> DataFrame:
-    hour, count = window_start(F.col("order_ts"), HOUR), F.count("*").alias("lines")
-    hours = totals_where_known(_faulty(lines), "hour_start", hour, ["text_issue_type"], [count])
+def issues_by_hour(issues: DataFrame) -> DataFrame:
+    """The faulty ones of the `counted` lines per hour and kind."""
+    faulty = _faulty(issues)
+    hours = totals_where_known(faulty, "hour_start", _hour(), ["text_issue_type"], sums("lines"))
     return hours.orderBy("hour_start")
 
 
-def issue_examples(lines: DataFrame, count: int = 50) -> DataFrame:
-    """Some corrected names. They are chosen by a hash, so a refresh shows the same varied ones."""
+def example_lines(lines: DataFrame, count: int = EXAMPLES) -> DataFrame:
+    """Some faulty lines. They are chosen by a hash, so a refresh shows the same varied ones."""
     shuffled = _faulty(lines).orderBy(F.xxhash64("order_id"), "text_issue_type", "item_name")
-    return shuffled.limit(count).select("text_issue_type", "item_name")
+    return shuffled.limit(count).select("order_id", "text_issue_type", "item_name")
+
+
+def issue_examples(lines: DataFrame, count: int = EXAMPLES) -> DataFrame:
+    """The fault and the corrected name of each of the `example_lines`."""
+    return example_lines(lines, count).drop("order_id")
+
 
+def issue_counts(lines: DataFrame) -> DataFrame:
+    """The `counted` lines, totalled per hour and kind of fault."""
+    return merge_issue_counts(counted(lines).withColumn("order_ts", _hour()))
 
-def dashboard(lines: DataFrame, quarantine: DataFrame) -> dict[str, DataFrame]:
-    """The five datasets."""
+
+def merge_issue_counts(parts: DataFrame) -> DataFrame:
+    """Add up the `issue_counts` of several batches of lines."""
+    return parts.groupBy("order_ts", "text_issue_type").agg(*sums("lines", "issue_lines"))
+
+
+def dashboard(
+    counts: DataFrame, examples: DataFrame, quarantine: DataFrame
+) -> dict[str, DataFrame]:
+    """The five datasets, from `issue_counts`, `example_lines` and the quarantined products."""
     return {
-        "quality_kpi": quality_kpi(lines),
+        "quality_kpi": quality_kpi(counts),
         "quarantine_count": quarantine_count(quarantine),
-        "issues_by_type": issues_by_type(lines),
-        "issues_by_hour": issues_by_hour(lines),
-        "issue_examples": issue_examples(lines),
+        "issues_by_type": issues_by_type(counts),
+        "issues_by_hour": issues_by_hour(counts),
+        "issue_examples": issue_examples(examples),
     }
 
 
+def _hour() -> Column:
+    return window_start(F.col("order_ts"), HOUR)
+
+
 def _faulty(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("text_issue_type") != CLEAN)

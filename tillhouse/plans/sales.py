@@ -17,7 +17,8 @@ from tillhouse.functions.totals import money_sum, sums
 from tillhouse.operators.grouping import totals_where_known
 
 MART_LABELS = ("store_name", "sales_channel", "payment_method")
-FACT_COLUMNS_USED = ("order_timestamp", "item_category", "quantity", "order_amount", *MART_LABELS)
+DASHBOARD_LABELS = ("order_timestamp", "item_category", *MART_LABELS)
+FACT_COLUMNS_USED = (*DASHBOARD_LABELS, "quantity", "order_amount")
 
 
 def measured(rows: DataFrame, weight: str | None = None) -> DataFrame:
@@ -63,16 +64,29 @@ def orders_by_payment(sales: DataFrame) -> DataFrame:
     return methods.agg(*sums("lines")).orderBy(F.desc("lines"))
 
 
-def dashboard(facts: DataFrame) -> dict[str, DataFrame]:
-    """The six datasets. Each reads only one or two columns of the fact table."""
-    sales = measured(facts)
+def totals_by_label(facts: DataFrame) -> DataFrame:
+    """Totals by each of `DASHBOARD_LABELS` in turn, from one pass; `by_<label>` says by which."""
+    hourly = measured(facts).withColumn("order_timestamp", _hour())
+    which = ((F.grouping(label) == 0).alias(f"by_{label}") for label in DASHBOARD_LABELS)
+    groups = hourly.groupingSets([[label] for label in DASHBOARD_LABELS], *DASHBOARD_LABELS)
+    return groups.agg(*which, *totals())
+
+
+def merge_label_totals(parts: DataFrame) -> DataFrame:
+    """Add up the `totals_by_label` of several batches of facts."""
+    which = (f"by_{label}" for label in DASHBOARD_LABELS)
+    return parts.groupBy(*DASHBOARD_LABELS, *which).agg(*totals())
+
+
+def dashboard(summary: DataFrame) -> dict[str, DataFrame]:
+    """The six datasets, from `totals_by_label`."""
     return {
-        "sales_kpi": sales_kpi(sales),
-        "sales_by_hour": sales_by_hour(sales),
-        "top_stores": top_stores(sales),
-        "top_categories": top_categories(sales),
-        "orders_by_channel": orders_by_channel(sales),
-        "orders_by_payment": orders_by_payment(sales),
+        "sales_kpi": sales_kpi(summary.where("by_sales_channel")),
+        "sales_by_hour": sales_by_hour(summary.where("by_order_timestamp")),
+        "top_stores": top_stores(summary.where("by_store_name")),
+        "top_categories": top_categories(summary.where("by_item_category")),
+        "orders_by_channel": orders_by_channel(summary.where("by_sales_channel")),
+        "orders_by_payment": orders_by_payment(summary.where("by_payment_method")),
     }
 
 

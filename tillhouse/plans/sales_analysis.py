@@ -110,7 +110,7 @@ def app_and_store_sales(lines: DataFrame, app_orders: DataFrame) -> DataFrame:
     return days.withColumn("day_share", ratio(F.col("revenue"), whole_day))
 
 
-def amount_quantiles(lines: DataFrame, accuracy: int = 2000) -> DataFrame:
+def amount_quantiles(lines: DataFrame, accuracy: int = 1000) -> DataFrame:
     """`AMOUNT_PERCENTILES` of each store's line amounts, off in rank by at most 1 / `accuracy`."""
     shares = [percent / 100 for percent in AMOUNT_PERCENTILES]
     stores = lines.groupBy("store_name").agg(

@@ -14,7 +14,11 @@ from tillhouse.streaming.replica import OrderReplica, StoreTotals
 
 
 def intake_insert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order table after all requests were submitted; for each id the first one wins."""
+    """The order table after all requests were submitted; for each id the first one wins.
+
+    Stored orders never change. Requests without an id, or with an amount too large to store, are
+    set aside in a table of their own.
+    """
     intake = OrderIntake(spark, scratch_path(spark, "intake"))
     intake.orders.create_if_absent(read_input(spark, data_dir, "app_orders"))
     intake.submit(read_input(spark, data_dir, "app_order_requests"))
@@ -22,7 +26,11 @@ def intake_insert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intake_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per upload, how many requests are inserted, ignored or rejected."""
+    """Per upload, how many requests are inserted, ignored or rejected.
+
+    Each request has one outcome: `null_key`, `out_of_range`, `already_stored`, `repeated` or
+    `inserted`.
+    """
     requests = read_input(spark, data_dir, "app_order_requests")
     return app_orders.request_outcomes(requests, read_input(spark, data_dir, "app_orders"))
 
@@ -33,7 +41,11 @@ def intake_recent_orders(spark: SparkSession, data_dir: str, count: int = 50) ->
 
 
 def intake_replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's replica of the order table, after the change log was streamed into it."""
+    """The lake's replica of the order table, after the change log was streamed into it.
+
+    For each order the entry with the highest log position counts, so entries may come twice or out
+    of order.
+    """
     replica = OrderReplica(spark, scratch_path(spark, "order_replica"))
     replica.load_once(read_input(spark, data_dir, "app_orders"))
     replica.update(open_input(spark, data_dir, "app_order_changes"))
@@ -41,7 +53,10 @@ def intake_replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_sales_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's orders and revenue before and after the change log, kept by adjustments."""
+    """Each store's orders and revenue before and after the change log, kept by adjustments.
+
+    An update or delete takes back the order's old values, also from another store.
+    """
     totals = StoreTotals(spark, scratch_path(spark, "store_totals"))
     totals.load_once(read_input(spark, data_dir, "app_orders"))
     totals.update(open_input(spark, data_dir, "app_order_changes"))
@@ -49,13 +64,19 @@ def store_sales_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, deletes and updates between the earlier order table and the present one."""
+    """The inserts, deletes and updates between the earlier order table and the present one.
+
+    An update gives two rows, with the old and the new values. Unchanged orders give none.
+    """
     before, after = (read_input(spark, data_dir, t) for t in ("app_orders_prev", "app_orders"))
     return keyed.table_changes(before, after, ["order_id"])
 
 
 def app_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every order with its period of validity."""
+    """Every version of every order with its period of validity.
+
+    This tells what an order looked like at any time. A delete ends a version without starting one.
+    """
     changes = read_input(spark, data_dir, "app_order_changes")
     history = app_orders.order_history(read_input(spark, data_dir, "app_orders"), changes)
     values = ("store_name", "order_amount", "order_status")

@@ -23,7 +23,10 @@ _WINDOW = ("granularity", "window_start", "model_id")
 
 
 def return_inference_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts, accuracy, precision, recall and F1 of the return predictions over time."""
+    """Confusion counts, accuracy, precision, recall and F1 of the return predictions over time.
+
+    One row per hour or day and model. The same refresh writes the drift of labels and predictions.
+    """
     predictions = stored(return_predictions(clean_lines(spark, data_dir)), "return_predictions")
     monitor = _inference_monitor(spark, INFERENCE_ESSENTIALS)
     monitor.refresh(predictions)
@@ -32,7 +35,11 @@ def return_inference_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inference_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each logged model's scores, classes and true labels move from window to window."""
+    """How each logged model's scores, classes and true labels move from window to window.
+
+    Scores can drift long before labels arrive to show that quality has. Deltas are of means, and
+    `score_ks` compares the whole score distributions.
+    """
     cover = Coverage(drift=("label", "prediction_label", "prediction_score"))
     monitor = _inference_monitor(spark, cover)
     monitor.absorb(read_input(spark, data_dir, "scoring_log"))
@@ -53,24 +60,36 @@ def inference_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_inference_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged model's confusion counts and quality over time, as a stream keeps them."""
+    """Each logged model's confusion counts and quality over time, as a stream keeps them.
+
+    Rows without a known label or class are `unjudged`. A late row updates its own hour and day.
+    """
     live = live_model_quality(spark, scratch_path(spark, "model_quality"))
     live.update(open_input(spark, data_dir, "scoring_log"))
     return live.read()
 
 
 def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each logged model's scores rank and fit the true labels."""
+    """How well each logged model's scores rank and fit the true labels.
+
+    The exact area under the ROC curve, the Brier score and the log loss; none needs a threshold.
+    """
     return scores.ranking_quality(read_input(spark, data_dir, "scoring_log"))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged model's precision, recall and F1 at every threshold, with the best marked."""
+    """Each logged model's precision, recall and F1 at every threshold, with the best marked.
+
+    Thresholds run from 0 to 100 percent. The best has the greatest F1, and is the lowest of ties.
+    """
     return scores.threshold_sweep(read_input(spark, data_dir, "scoring_log"))
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each logged model, a stored rising map from its scores to observed return rates."""
+    """For each logged model, a stored rising map from its scores to observed return rates.
+
+    The map is the isotonic regression of the labels, so calibrated scores can be read as chances.
+    """
     learned = scores.calibration_map(read_input(spark, data_dir, "scoring_log"))
     return stored(learned, "calibration_maps").read()
 
@@ -78,7 +97,11 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_model_train(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 1, 5)
 ) -> DataFrame:
-    """Return probabilities for the lines from `cutoff` on, by a model of the earlier ones."""
+    """Return probabilities for the lines from `cutoff` on, by a model of the earlier ones.
+
+    The model is stored, and the scores come from the stored copy, in the layout of an inference
+    log.
+    """
     lines = clean_lines(spark, data_dir).select(*return_model.LINE_COLUMNS_USED)
     path = scratch_path(spark, "return_model")
     return train_and_score(stored(lines, "orders_silver").read(), cutoff, path)

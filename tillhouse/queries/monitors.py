@@ -31,28 +31,43 @@ _COMPARISON = [*FACT_WINDOWS.key, "column_name", "prev_window_start"]
 
 
 def fact_orders_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every fact column per hour and day, overall and by channel and payment."""
+    """A profile of every fact column per hour and day, overall and by channel and payment.
+
+    One row per window, slice and column. All is exact but the distinct counts of ids and names. The
+    same refresh writes the drift table.
+    """
     monitor = _fact_monitor(spark, data_dir, definitions.FACT_ESSENTIALS)
     return monitor.profile_metrics.read().select(*FACT_WINDOWS.key, *_PROFILE)
 
 
 def fact_drift_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the shares in the categorical fact columns move from one window to the next."""
+    """How the shares in the categorical fact columns move from one window to the next.
+
+    Each window is compared with the latest earlier one of its slice that has rows, by total
+    variation, Jensen-Shannon divergence, population stability index and chi-square.
+    """
     monitor = _fact_monitor(spark, data_dir, Coverage(drift=definitions.FACT_CATEGORIES))
     metrics = ("tv_distance", "js_divergence", "psi", "chi_square")
     return monitor.drift_metrics.read().select(*_COMPARISON, *metrics)
 
 
 def fact_drift_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the distributions of the numeric fact columns move from one window to the next."""
+    """How the distributions of the numeric fact columns move from one window to the next.
+
+    Each window is compared with the latest earlier one of its slice that has rows. The
+    Kolmogorov-Smirnov and Wasserstein distances are exact, without binning.
+    """
     monitor = _fact_monitor(spark, data_dir, Coverage(drift=definitions.FACT_NUMBERS))
     metrics = ("count_delta", "null_rate_delta", "mean_delta", "ks", "wasserstein")
     return monitor.drift_metrics.read().select(*_COMPARISON, *metrics)
 
 
 def fact_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent values of the main fact texts in each window and slice."""
-    cover = Coverage(profile=definitions.FACT_MAIN_TEXTS, top_values=definitions.TOP_VALUES)
+    """The ten most frequent values of the main fact texts in each window and slice.
+
+    Counts are exact, nulls are left out, and ties go to the first value in code point order.
+    """
+    cover = Coverage(frequent=definitions.FACT_MAIN_TEXTS)
     key = [*FACT_WINDOWS.key, "column_name"]
     profiles = _fact_monitor(spark, data_dir, cover).profile_metrics.read()
     items = profiles.select(*key, F.posexplode("frequent_items").alias("position", "item"))
@@ -60,7 +75,10 @@ def fact_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day-to-day changes in fact columns that are both large and statistically significant."""
+    """The day-to-day changes in fact columns that are both large and statistically significant.
+
+    One row per day, slice and column whose distance is at least 0.05 and p-value below 0.0001.
+    """
     cover = Coverage(drift=definitions.FACT_NUMBERS + definitions.FACT_CATEGORIES)
     monitor = _fact_monitor(spark, data_dir, cover, replace(FACT_WINDOWS, granularities=(DAY,)))
     alerts = drift_alerts(monitor.drift_metrics.read())
@@ -68,14 +86,21 @@ def fact_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def products_snapshot_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An exact profile of every column of the clean products."""
+    """An exact profile of every column of the clean products.
+
+    The refresh is added to the profile table beside earlier ones, and compared with the last.
+    """
     monitor = SnapshotMonitor(spark, scratch_path(spark, "products_monitor"))
     monitor.refresh(stored(clean_products(spark, data_dir), "products_silver").read())
     return monitor.latest_profile().select(*_PROFILE)
 
 
 def products_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each load moved each column of the clean products."""
+    """How far each load moved each column of the clean products.
+
+    One row per column and load after the first. `distance` is Kolmogorov-Smirnov for prices and
+    total variation for text.
+    """
     raw = read_input(spark, data_dir, "raw_products")
     drift = drift_by_load(silver.clean_products(raw, keep=["load_no"]), raw.select("load_no"))
     return stored(drift, "products_drift_metrics").read()
@@ -113,7 +138,7 @@ def _fact_monitor(
     spark: SparkSession, data_dir: str, cover: Coverage, windows: Windows = FACT_WINDOWS
 ) -> WindowMonitor:
     """Store the fact columns that the monitor reads, and refresh it from them."""
-    used = (windows.time_column, *windows.slices, *cover.profile, *cover.drift)
+    used = (windows.time_column, *windows.slices, *cover.columns)
     facts = stored(fact_rows(spark, data_dir).select(*dict.fromkeys(used)), "fact_orders")
     path = scratch_path(spark, "fact_monitor")
     monitor = WindowMonitor(spark, path, facts.schema, windows, cover)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
+from tillhouse.jobs.dashboards import QualityDashboard
 from tillhouse.monitoring.sketches import sketch_profile
 from tillhouse.operators.frequent import heavy_hitters
 from tillhouse.operators.reshape import long_form
@@ -15,12 +16,11 @@ from tillhouse.plans import audits, quality, silver
 from tillhouse.queries.common import RUN_TIME, clean_lines, clean_tables, raw_tables, stored
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.tables import DatasetGroup
 
 
 def quality_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share and number of valid lines whose raw text had a fault."""
-    return quality.quality_kpi(clean_lines(spark, data_dir))
+    return quality.quality_kpi(quality.counted(clean_lines(spark, data_dir)))
 
 
 def quarantine_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +30,15 @@ def quarantine_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issues_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines per kind of fault in their raw item name."""
-    return quality.issues_by_type(clean_lines(spark, data_dir))
+    return quality.issues_by_type(quality.counted(clean_lines(spark, data_dir)))
 
 
 def issues_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Faulty item names per hour and kind."""
-    return quality.issues_by_hour(clean_lines(spark, data_dir))
+    """Faulty item names per hour and kind.
+
+    A rise in one kind shows when a source began to damage text.
+    """
+    return quality.issues_by_hour(quality.counted(clean_lines(spark, data_dir)))
 
 
 def issue_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,24 +47,30 @@ def issue_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every number on the quality dashboard, as a refresh from the stored tables leaves it."""
+    """Every number on the quality dashboard, as a refresh from the stored tables leaves it.
+
+    One row per dataset, hour, kind of fault and measure. The examples appear as their row count.
+    """
     lines = clean_lines(spark, data_dir, spread=True)
     sources = {
         "orders_silver": lines.select(*quality.LINE_COLUMNS_USED),
         "products_quarantine": _quarantine(spark, data_dir),
     }
     tables = run_together(spark, (partial(stored, rows, name) for name, rows in sources.items()))
-    dashboard = DatasetGroup(spark, scratch_path(spark, "quality_dashboard"))
-    dashboard.commit(quality.dashboard(*(table.read() for table in tables)))
+    dashboard = QualityDashboard(spark, scratch_path(spark, "quality_dashboard"))
+    dashboard.refresh(*tables)
 
-    datasets = dashboard.read()
+    datasets = dashboard.datasets.read()
     datasets["issue_examples"] = datasets["issue_examples"].agg(F.count("*").alias("rows"))
     numbers = long_form(datasets)
     return numbers.select("dataset", "hour_start", "text_issue_type", "measure", "value")
 
 
 def rejected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that the quality rules drop, with their raw values and each rule they break."""
+    """The lines that the quality rules drop, with their raw values and each rule they break.
+
+    The stored table keeps all raw columns, so that the lines can be corrected and resent.
+    """
     rejected = audits.rejected_order_lines(read_input(spark, data_dir, "raw_orders"))
     return (
         stored(rejected, "rejected_order_lines")
@@ -74,50 +83,82 @@ def rejected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows of each table and load, accounted for as kept, quarantined or dropped."""
+    """The raw rows of each table and load, accounted for as kept, quarantined or dropped.
+
+    Dropped rows are in no table, so this is where their loss shows. Reading the result fails if the
+    three counts do not add up to the raw rows.
+    """
     return audits.layer_reconciliation(**raw_tables(spark, data_dir))
 
 
 def join_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated emails and product codes, and the facts and revenue that each one adds."""
+    """Repeated emails and product codes, and the facts and revenue that each one adds.
+
+    This explains why the fact table shows more revenue than the lines. Each dimension is judged
+    alone.
+    """
     return audits.join_fanout(*clean_tables(spark, data_dir))
 
 
 def unmatched_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buyers and items on valid lines that find no customer or product, and why."""
+    """The buyers and items on valid lines that find no customer or product, and why.
+
+    The reason is 'null_key', 'rejected' if cleaning removed every row with the key, or 'unknown'.
+    The lines and revenue of each key tell which to fix first.
+    """
     raw = raw_tables(spark, data_dir)
     return audits.unmatched_keys(clean_lines(spark, data_dir), raw["customers"], raw["products"])
 
 
 def duplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw line ids that occur more than once, as redeliveries or as conflicting versions."""
+    """Raw line ids that occur more than once, as redeliveries or as conflicting versions.
+
+    `versions` counts the rows that differ in any raw column but the load; a redelivery has one.
+    """
     return audits.duplicate_order_lines(read_input(spark, data_dir, "raw_orders"))
 
 
 def order_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid lines whose amount, price and discount contradict each other."""
+    """Valid lines whose amount, price and discount contradict each other.
+
+    Each gets the first problem that fits: 'no_price', 'amount_mismatch' or 'bad_discount'.
+    """
     return audits.order_amount_audit(clean_lines(spark, data_dir))
 
 
 def ticket_totals_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets whose valid lines do not add up to the units that the till declared."""
+    """Tickets whose valid lines do not add up to the units that the till declared.
+
+    Only the newest version of a line counts. Missing units point to rejected or lost lines.
+    """
     return audits.ticket_totals_audit(read_input(spark, data_dir, "raw_orders"))
 
 
 def rescued_fields_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stray fields that arrive with raw lines, as a sign that the source's layout changed."""
+    """The stray fields that arrive with raw lines, as a sign that the source's layout changed.
+
+    One row per field, with its lines and the first and last load that had it.
+    """
     return audits.rescued_fields(read_input(spark, data_dir, "raw_orders"))
 
 
 def raw_orders_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, empties, lengths and approximate distinct values of each raw order column."""
+    """Nulls, empties, lengths and approximate distinct values of each raw order column.
+
+    A first look at a delivery, from one pass. Only `distinct_count` is an estimate, with a standard
+    error under 1%.
+    """
     texts = read_input(spark, data_dir, "raw_orders", spread=True).drop("load_no")
     shown = "column_name row_count null_count empty_count mean_length max_length distinct_count"
     return sketch_profile(texts).select(shown.split())
 
 
 def frequent_keys_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The buyers, items and stores that each hold about `share` of the raw lines or more."""
+    """The buyers, items and stores that each hold about `share` of the raw lines or more.
+
+    These are the keys that skew joins. No value with that share is missed, and none with under half
+    of it is listed.
+    """
     raw = read_input(spark, data_dir, "raw_orders")
     return heavy_hitters(raw.select(F.lower("email").alias("email"), "item", "s_store_name"), share)
 

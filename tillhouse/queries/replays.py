@@ -26,7 +26,10 @@ WAVES = ("load_no <= 2", "load_no BETWEEN 3 AND 5", "load_no > 5")
 
 
 def medallion_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows added to each table by an update after each wave, and by one with nothing new."""
+    """Rows added to each table by an update after each wave, and by one with nothing new.
+
+    One row per update and table. The fourth update must add nothing.
+    """
     lakehouse = _new_lakehouse(spark)
     states = {}
     for wave in _landing(lakehouse, data_dir):
@@ -45,7 +48,10 @@ def medallion_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table sizes when the second update stops after silver, and after a new run resumes."""
+    """Table sizes when the second update stops after silver, and after a new run resumes.
+
+    The new run has only the stored progress to go by, and must neither lose nor repeat a row.
+    """
     lakehouse = _new_lakehouse(spark)
     waves = _landing(lakehouse, data_dir)
     next(waves)
@@ -61,7 +67,11 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table sizes and unmatched facts around a full refresh that follows three updates."""
+    """Table sizes and unmatched facts around a full refresh that follows three updates.
+
+    Only the facts can change, as their early lines now meet late customers and products. An
+    ordinary update follows, and must add nothing.
+    """
     lakehouse = _new_lakehouse(spark)
     for _ in _landing(lakehouse, data_dir):
         lakehouse.update(RUN_TIME)
@@ -80,7 +90,10 @@ def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_orders_late_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts whose lines met only the customers and products of their own and earlier waves."""
+    """Facts whose lines met only the customers and products of their own and earlier waves.
+
+    `update_no` is the update that stored a fact. Later arrivals never change it.
+    """
     facts = _facts_by_wave(spark, data_dir).medallion.fact_orders.read_with_origin()
     return facts.select(
         "update_no order_id item_id order_amount customer_id member_points product_title".split()
@@ -88,7 +101,11 @@ def fact_orders_late_dimensions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def fact_orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those facts after a backfill."""
+    """The facts of a replay after late customers and products were filled in.
+
+    The two flags tell which sides the backfill filled. Sides that were filled before stay as they
+    are, even if more rows with their key have come since.
+    """
     lakehouse = _facts_by_wave(spark, data_dir)
     lakehouse.backfill_facts()
     return lakehouse.medallion.fact_orders.read_with_origin().select(
@@ -98,7 +115,10 @@ def fact_orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change feed of the clean order lines, with one version per wave."""
+    """The change feed of the clean order lines, with one version per wave.
+
+    A consumer can read it for any range of versions, and so catch up from where it stopped.
+    """
     lakehouse = _new_lakehouse(spark)
     for _ in _landing(lakehouse, data_dir, ["orders"]):
         lakehouse.medallion.update(RUN_TIME, only=["orders_silver"])
@@ -108,7 +128,11 @@ def append_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact window metrics that were refreshed after each wave."""
+    """Exact window metrics that were refreshed after each wave.
+
+    One row per hour and day. `late_rows` counts the lines that came after the window's first
+    refresh, which tells how far early figures can be trusted.
+    """
     lakehouse = _new_lakehouse(spark)
     monitor = BuyerMonitor(spark, scratch_path(spark, "buyer_monitor"))
     for _ in _landing(lakehouse, data_dir, ["orders"]):

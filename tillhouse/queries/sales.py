@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import minute_text
+from tillhouse.jobs.dashboards import SalesDashboard
 from tillhouse.monitoring import buyers
 from tillhouse.operators.reshape import long_form
 from tillhouse.plans import sales, sales_analysis
@@ -13,12 +14,14 @@ from tillhouse.plans.facts import weighted_lines
 from tillhouse.queries.common import clean_lines, clean_tables, fact_rows, stored
 from tillhouse.sources.inputs import open_input, read_input
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.tables import DatasetGroup
 from tillhouse.streaming.live_metrics import live_hourly_sales
 
 
 def sales_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of facts, their revenue and units, and the average ticket."""
+    """The number of facts, their revenue and units, and the average ticket.
+
+    One row. As on the whole dashboard, returns count like sales and discounts are not subtracted.
+    """
     figures = sales.sales_kpi(_sales(spark, data_dir))
     return figures.select("lines", "revenue", "units", "avg_ticket")
 
@@ -29,12 +32,18 @@ def sales_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve stores with the highest revenue."""
+    """The twelve stores with the highest revenue.
+
+    Facts without a store are left out, and ties go to the first name in code point order.
+    """
     return sales.top_stores(_sales(spark, data_dir))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten top-level categories with the highest revenue."""
+    """The ten top-level categories with the highest revenue.
+
+    A line counts under the first level of its own category path, if it has one.
+    """
     return sales.top_categories(_sales(spark, data_dir))
 
 
@@ -49,54 +58,86 @@ def orders_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every number on the sales dashboard, as a refresh from the stored facts leaves it."""
+    """Every number on the sales dashboard, as a refresh from the stored facts leaves it.
+
+    One row per dataset, label and measure, which suits comparing one refresh with another.
+    """
     facts = stored(fact_rows(spark, data_dir).select(*sales.FACT_COLUMNS_USED), "fact_orders")
-    dashboard = DatasetGroup(spark, scratch_path(spark, "sales_dashboard"))
-    dashboard.commit(sales.dashboard(facts.read()))
+    dashboard = SalesDashboard(spark, scratch_path(spark, "sales_dashboard"))
+    dashboard.refresh(facts)
     label = F.coalesce(minute_text(F.col("hour_start")), "category", *sales.MART_LABELS)
-    return long_form(dashboard.read()).select("dataset", label.alias("label"), "measure", "value")
+    numbers = long_form(dashboard.datasets.read())
+    return numbers.select("dataset", label.alias("label"), "measure", "value")
 
 
 def sales_mart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals by day, store, channel and payment method, all from one stored hourly mart."""
+    """Totals by day, store, channel and payment method, all from one stored hourly mart.
+
+    Null is a label of its own, so every dimension adds up to the 'all' row.
+    """
     mart = stored(sales.detailed_mart(_sales(spark, data_dir)), "sales_mart")
     return sales.roll_up(mart.read())
 
 
 def net_sales_by_store_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's daily revenue net of discounts and returns, and its change."""
+    """Each store's daily revenue net of discounts and returns, and its change.
+
+    A return is refunded at its amount less its discount. `net_change` compares with the store's
+    previous day that had lines.
+    """
     return sales_analysis.net_sales_by_store_day(clean_lines(spark, data_dir))
 
 
 def category_tree_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales at every level of the category hierarchy, with each node's share of its parent."""
+    """Sales at every level of the category hierarchy, with each node's share of its parent.
+
+    One row per path, such as 'Hogar' and 'Hogar > Velas'. A line counts in every node above it.
+    """
     return sales_analysis.category_tree_sales(clean_lines(spark, data_dir))
 
 
 def member_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, buyers and price realisation by loyalty tier and state."""
+    """Revenue, buyers and price realisation by loyalty tier and state.
+
+    Price realisation is what was charged over what the suggested prices would have brought. Facts
+    without a customer count under a null tier and state.
+    """
     return sales_analysis.member_sales_summary(*clean_tables(spark, data_dir))
 
 
 def app_and_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily sales through the tills and through the order-entry app, side by side."""
+    """Daily sales through the tills and through the order-entry app, side by side.
+
+    One row per day, origin and channel, with its share of the day's revenue. App orders have to
+    meet the same rules as till lines.
+    """
     app_orders = read_input(spark, data_dir, "app_orders")
     return sales_analysis.app_and_store_sales(clean_lines(spark, data_dir), app_orders)
 
 
 def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quartiles and tail quantiles of each store's line amounts."""
+    """Approximate quartiles and tail quantiles of each store's line amounts.
+
+    Each is an amount that occurs in the store, and is off by at most 0.1% of its lines in rank.
+    """
     return sales_analysis.amount_quantiles(clean_lines(spark, data_dir))
 
 
 def distinct_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct buyers per hour, per day and overall, from stored hourly sketches."""
+    """Approximate distinct buyers per hour, per day and overall, from stored hourly sketches.
+
+    Sketches merge, so a buyer who comes in several hours counts once in the day. The standard error
+    is under 1%.
+    """
     hours = stored(buyers.hourly_buyer_sketches(clean_lines(spark, data_dir)), "buyer_sketches")
     return buyers.buyers_from_sketches(hours.read())
 
 
 def stream_sales_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly sales and text faults per channel, as a stream of raw lines keeps them."""
+    """Hourly sales and text faults per channel, as a stream of raw lines keeps them.
+
+    A late line updates its own hour however old it is, and a restart counts no line twice.
+    """
     live = live_hourly_sales(spark, scratch_path(spark, "hourly_sales"))
     live.update(open_input(spark, data_dir, "raw_orders", spread=True))
     return live.read()

@@ -25,40 +25,66 @@ from tillhouse.streaming.medallion import CHECKED, Medallion
 
 
 def customers_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with an id: typed, with repaired names and places and a lower-case email."""
+    """Customers with an id: typed, with repaired names and places and a lower-case email.
+
+    One row per raw customer, repeats included. An email without '@' stays but is counted as a
+    warning, and a date or point balance that cannot be read is null.
+    """
     return _streamed(spark, data_dir, ["customers_silver"]).customers_silver.read()
 
 
 def products_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products with a code, a title and a readable price, typed and with repaired text."""
+    """Products with a code, a title and a readable price, typed and with repaired text.
+
+    One row per listing, so a product that was listed again has several. Zero and negative prices
+    pass. What has no title or readable price is in `products_quarantine`.
+    """
     return _streamed(spark, data_dir, ["products_silver"]).products_silver.read()
 
 
 def products_quarantine(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Products set aside for an empty title or an unreadable price, with the reason."""
+    """Products set aside for an empty title or an unreadable price, with the reason.
+
+    They keep their price as it was written, so that a person can correct and resend them.
+    """
     return _streamed(spark, data_dir, ["products_quarantine"], run_time).products_quarantine.read()
 
 
 def orders_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid order lines: typed, with repaired text and a label for the fault that was found."""
+    """Valid order lines: typed, with repaired text and a label for the fault that was found.
+
+    One row per raw line with an id, a quantity above 0 and an amount of at least 0. Repeats stay,
+    and so does a line whose time cannot be read, with a null `order_ts`.
+    """
     return _streamed(spark, data_dir, ["orders_silver"]).orders_silver.read()
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid line with the attributes of its customer and its product."""
+    """Every valid line with the attributes of its customer and its product.
+
+    Customers match by email and products by code. A side without a match is null, and a key that a
+    dimension repeats multiplies the line.
+    """
     return _streamed(spark, data_dir, [*CHECKED, "fact_orders"]).fact_orders.read()
 
 
 def return_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stand-in model's return score and class, and the true label, for every valid line."""
+    """The stand-in model's return score and class, and the true label, for every valid line.
+
+    This gives the inference monitor a log with known, repeatable quality to watch.
+    """
     tables = _streamed(spark, data_dir, ["orders_silver", "return_predictions"])
     return tables.return_predictions.read()
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows met and broke each quality rule while the silver tables were written."""
+    """How many rows met and broke each quality rule while the silver tables were written.
+
+    One row per table and rule. Each rule sees every row before any is dropped, so a row can break
+    several. A 'drop' rule removes the rows that break it; a 'warn' rule only counts them.
+    """
     counts = _streamed(spark, data_dir, CHECKED).rule_counts()
     return counts.groupBy("dataset", "rule", "action").agg(*sums("passed", "failed"))
 
@@ -66,7 +92,10 @@ def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_run(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, seed: int = 0
 ) -> DataFrame:
-    """How each table of an up-to-date lakehouse grows in a run that doubles its order lines."""
+    """How each table of an up-to-date lakehouse grows in a run that doubles its order lines.
+
+    The run generates a raw batch, updates silver and gold, and refreshes both dashboards.
+    """
     lakehouse = Lakehouse(spark, scratch_path(spark, "lakehouse"))
     lakehouse.bronze.set_up(raw_tables(spark, data_dir, spread=True))
     lakehouse.update(run_time)
@@ -79,7 +108,10 @@ def scheduled_run(
 
 
 def fact_orders_one_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts that never multiply a line: each takes only the newest customer and product."""
+    """Facts that never multiply a line: each takes only the newest customer and product.
+
+    Revenue therefore equals that of the valid lines. Fails if the stored row count does not.
+    """
     lines, raw = clean_lines(spark, data_dir), raw_tables(spark, data_dir)
     rows = facts.one_fact_per_line(
         lines,
@@ -97,28 +129,42 @@ def fact_orders_one_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest record of each customer id, after merging all loads."""
+    """The newest record of each customer id, after merging all loads.
+
+    The latest load wins, then the greatest email, then the most points. `records` counts all of the
+    id's rows, and `first_load` is when the first one came.
+    """
     table = current_customers(spark, scratch_path(spark, "customers_current"))
     table.merge_loads(read_input(spark, data_dir, "raw_customers", spread=True))
     return table.read().select("customer_id email member_points load_no records first_load".split())
 
 
 def orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest valid version of each line id, after merging resent and corrected lines."""
+    """The newest valid version of each line id, after merging resent and corrected lines.
+
+    The latest load wins, then the latest change date, the larger quantity and the larger amount.
+    `records` counts all valid rows of the id.
+    """
     table = current_orders(spark, scratch_path(spark, "orders_current"))
     table.merge_loads(read_input(spark, data_dir, "raw_orders", spread=True))
     return table.read().select("order_id load_no updatedate quantity order_amount records".split())
 
 
 def stream_order_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid order lines without redeliveries, however late those came."""
+    """Valid order lines without redeliveries, however late those came.
+
+    A redelivery equals an earlier line in every clean column. Corrections differ, and stay.
+    """
     lines = DistinctLines(spark, scratch_path(spark, "distinct_lines"))
     lines.update(open_input(spark, data_dir, "raw_orders", spread=True))
     return lines.read()
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ids grouped into persons through chains of shared email addresses."""
+    """Customer ids grouped into persons through chains of shared email addresses.
+
+    One row per id, with its cluster's smallest id and its numbers of ids and addresses.
+    """
     clusters = identity_clusters(clean_customers(spark, data_dir))
     return clusters.select("customer_id", "cluster_id", "cluster_size", "cluster_emails")
 

@@ -30,7 +30,11 @@ _NUMBER_TYPES = {
 
 
 def mojibake_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer and product text, whether it looks garbled, and what repair makes of it."""
+    """Each customer and product text, whether it looks garbled, and what repair makes of it.
+
+    Garbled text is UTF-8 that was read as Windows-1252. Text that does not read back as valid UTF-8
+    is left as it is.
+    """
     texts = union_all(
         distinct_texts(read_input(spark, data_dir, table), columns)
         for table, columns in _REPAIRED_COLUMNS.items()
@@ -41,7 +45,10 @@ def mojibake_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mojibake_repair_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item name repaired until nothing changes, for text that was garbled several times."""
+    """Each item name repaired until nothing changes, for text that was garbled several times.
+
+    `layers` counts the repairs that changed it. The silver tables undo only one.
+    """
     name = F.col("raw_name")
     names = _item_names(spark, data_dir).where(name.isNotNull())
     peeled = names.select("*", F.inline(F.array(text.repair_all_layers(name))))
@@ -49,12 +56,18 @@ def mojibake_repair_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_name_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw item name and what the whole cleaning chain makes of it."""
+    """Each raw item name and what the whole cleaning chain makes of it.
+
+    Entities are decoded, garbling is undone, U+FFFD is deleted and white space is made regular.
+    """
     return text.with_clean_name(_item_names(spark, data_dir), "raw_name", "item_name")
 
 
 def text_issue_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair of raw item name and category, with its fault label and fault flag."""
+    """Each pair of raw item name and category, with its fault label and fault flag.
+
+    The two can disagree: the flag overlooks a single space at either end, but sees the category.
+    """
     raw = read_input(spark, data_dir, "raw_orders")
     name, category = F.col("raw_name"), F.col("raw_category")
     return distinct_values(raw, raw_name="s_item_name", raw_category="s_item_category").withColumns(
@@ -66,7 +79,11 @@ def text_issue_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def safe_number_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text in a numeric raw column and the number it is read as."""
+    """Each text in a numeric raw column and the number it is read as.
+
+    Currency signs, thousands separators and numbers too large for their type give null. Decimals
+    are rounded half away from zero.
+    """
     raw = F.col("raw_text")
 
     def readings(table: str, types: dict[str, str]) -> DataFrame:
@@ -88,32 +105,48 @@ def safe_number_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each till time as written and as read."""
+    """Each till time as written and as read.
+
+    Only the exact form 'Jan 5 2026  2:07PM' is readable, in any letter case; all else is null.
+    """
     times = distinct_values(read_input(spark, data_dir, "raw_orders"), raw_text="order_time")
     return times.withColumn("order_ts", parsing.till_time(F.col("raw_text")))
 
 
 def registration_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer registration date as written and as read."""
+    """Each customer registration date as written and as read.
+
+    An ISO date may stop at any precision, and an offset is converted to UTC; all else is null.
+    """
     customers = read_input(spark, data_dir, "raw_customers")
     dates = distinct_values(customers, raw_text="registration_date")
     return dates.withColumn("parsed", parsing.iso_time(F.col("raw_text")))
 
 
 def text_fault_injection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product title under each of the six faults that the generator can put into a name."""
+    """Every product title under each of the six faults that the generator can put into a name.
+
+    As the clean title is known, these names serve to exercise and measure the cleaning.
+    """
     titles = read_input(spark, data_dir, "raw_products").select("item", "title")
     return text_audits.with_each_fault(titles, "title")
 
 
 def residual_text_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The faults left in item names after cleaning, and how often a name matches the catalogue."""
+    """The faults left in item names after cleaning, and how often a name matches the catalogue.
+
+    One row per label before and after cleaning. Anything but 'limpio' after it is a gap in the
+    chain.
+    """
     lines, products = clean_lines(spark, data_dir), clean_products(spark, data_dir)
     return text_audits.residual_text_issues(lines, products)
 
 
 def lost_character_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely spelling of each word in item names that has lost a character."""
+    """The likely spelling of each word in item names that has lost a character.
+
+    The suggestion is the most frequent intact word that fits; `candidates` tells how sure it is.
+    """
     raw = read_input(spark, data_dir, "raw_orders")
     return text_audits.restore_lost_characters(raw, "s_item_name")
 

@@ -8,9 +8,11 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,16 @@ _NOTE = "_note/note.json"
 
 Note = dict | Callable[[], dict] | None
 
+_log = logging.getLogger(__name__)
+
+
+class TableState(NamedTuple):
+    """The rows of a table at a version. States with equal `history` differ only by appends."""
+
+    rows: DataFrame
+    version: int
+    history: str
+
 
 class Commits:
     """A sequence of folders, each published whole. Version 0 is kept for a starting copy."""
@@ -64,6 +76,7 @@ class Commits:
             if note:
                 content = note() if callable(note) else note
                 Folder(self.spark, path).write_json(_NOTE, {**content, VERSION: version})
+        _log.info("committed %s", self.version_path(version))
 
     def note(self, version: int | None = None) -> dict:
         """The note of a commit, by default the last; empty if there is none."""
@@ -142,6 +155,10 @@ class AppendTable(Table):
         """The table now, or as it was at a version."""
         return self.appended(last=as_of).drop(VERSION)
 
+    def state(self) -> TableState:
+        version = self.last_version()
+        return TableState(self.read(as_of=version), version, history=self.path)
+
     def appended(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of a range of versions, ends included, each with its `commit_version`."""
         wanted = [v for v in self.versions() if first <= v and (last is None or v <= last)]

@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType
 
 from tillhouse.plans import facts
 from tillhouse.sources.schemas import FACT_ORDERS, with_columns
-from tillhouse.sources.tables import VERSION, AppendTable
+from tillhouse.sources.tables import VERSION, AppendTable, TableState
 
 # Besides the facts: what a backfill matches on, where each row came from, and its partition.
 STORED_FACTS = with_columns(
@@ -48,11 +48,10 @@ class FactTable(AppendTable):
 
     def backfill(self, customers: DataFrame, products: DataFrame) -> None:
         """Give incomplete facts the customers and products that have arrived since."""
-        version = self.last_version()
-        covered = self.read_with_origin().where(F.col("update_no") <= version)
-        filled = facts.fill_missing_sides(covered.where(~F.col("complete")), customers, products)
+        now = self.state()
+        filled = facts.fill_missing_sides(now.rows.where(~F.col("complete")), customers, products)
         filled = filled.withColumn("complete", facts.is_complete())
-        self._backfills.append(filled, note={"covers": version})
+        self._backfills.append(filled, note={"covers": now.version})
 
     def read(self, as_of: int | None = None) -> DataFrame:
         rows = self.read_with_origin() if as_of is None else super().read(as_of)
@@ -60,12 +59,17 @@ class FactTable(AppendTable):
 
     def read_with_origin(self) -> DataFrame:
         """The present facts in all columns of `STORED_FACTS`."""
-        last_backfill = self._backfills.last_version()
-        if not last_backfill:
-            return super().read()
-        covered = self._backfills.note(last_backfill)["covers"]
-        complete, version = F.col("complete"), F.col(VERSION)
-        arrived = self.appended().where(complete | (version > covered))
-        repaired = self._backfills.appended(last=last_backfill)
-        repaired = repaired.where(complete | (version == last_backfill))
-        return arrived.unionByName(repaired).drop(VERSION)
+        return self.state().rows
+
+    def state(self) -> TableState:
+        # In this order, so that a backfill never covers more than the version.
+        last_backfill, last_version = self._backfills.last_version(), self.last_version()
+        rows = self.appended(last=last_version)
+        if last_backfill:
+            complete, version = F.col("complete"), F.col(VERSION)
+            covered = self._backfills.note(last_backfill)["covers"]
+            arrived = rows.where(complete | (version > covered))
+            repaired = self._backfills.appended(last=last_backfill)
+            rows = arrived.unionByName(repaired.where(complete | (version == last_backfill)))
+        history = f"{self.path} after {last_backfill} backfills"
+        return TableState(rows.drop(VERSION), last_version, history)
