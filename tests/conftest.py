@@ -22,7 +22,8 @@ def spark():
         # Jobs this small are over before the optimising compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and a second attempt for a failed task.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     with disposable_scratch(session):
         yield session

@@ -34,12 +34,14 @@ FACT_ESSENTIALS = Coverage(
     profile=FACT_COLUMNS, drift=FACT_NUMBERS + FACT_CATEGORIES, sketched=FACT_IDENTIFIERS
 )
 
-# Ids and times never recur in another window, so the shares of their values would say nothing.
+# Identifiers hardly recur in the next window, so comparing their shares would say nothing.
 FACT_IN_FULL = Coverage(
     profile=FACT_COLUMNS,
     drift=FACT_COLUMNS,
-    sketched=("order_id", "order_timestamp"),
-    frequent=FACT_COLUMNS,
+    sketched=FACT_IDENTIFIERS,
+    frequent=tuple(
+        name for name in FACT_COLUMNS if name in FACT_MAIN_TEXTS or name not in FACT_IDENTIFIERS
+    ),
 )
 
 INFERENCE_WINDOWS = Windows("order_ts", by=("model_id",))

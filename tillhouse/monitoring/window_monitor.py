@@ -36,12 +36,12 @@ _SUMMARISERS = {
 class Coverage:
     """What a monitor reports on.
 
-    The columns in `profile` and in `drift` get rows in those metric tables. Their values are
-    counted exactly, unless they are `sketched`: that suits identifiers and other text with few
-    repeats, at the price of an estimated distinct count and of drift in the null rate only.
-    `categorical` numbers, such as class labels, are treated as text. The profile table lists the
-    `top_values` most frequent values of the counted texts in `frequent`. `classifier` names a
-    prediction and a label column to judge.
+    - `profile` and `drift`: the columns that get rows in those metric tables.
+    - `sketched`: those of them whose values are not counted exactly. That suits identifiers, at
+      the price of an estimated distinct count and of drift in the null rate only.
+    - `categorical`: numbers, such as class labels, that are treated as text.
+    - `frequent`: texts whose `top_values` most frequent values the profile table lists.
+    - `classifier`: a prediction and a label column, whose agreement the profile table reports.
     """
 
     profile: tuple[str, ...] = ()
@@ -102,13 +102,16 @@ class WindowMonitor:
         run_together(self.spark, merges)
 
     def _columns_by_summary(self) -> dict[str, list[str]]:
-        numeric = set(columns_of_type(self.schema, NumericType)) - set(self.cover.categorical)
-        found = {}
-        for name in self.cover.columns:
-            counted_as = "numbers" if name in numeric else "texts"
-            kind = "sketches" if name in self.cover.sketched else counted_as
-            found.setdefault(kind, []).append(name)
-        return found
+        cover = self.cover
+        numeric = set(columns_of_type(self.schema, NumericType)) - set(cover.categorical)
+        only_sketched = set(cover.sketched) - set(cover.frequent)
+        counted = [name for name in cover.columns if name not in only_sketched]
+        kinds = {
+            "numbers": [name for name in counted if name in numeric],
+            "texts": [name for name in counted if name not in numeric],
+            "sketches": list(cover.sketched),
+        }
+        return {kind: columns for kind, columns in kinds.items() if columns}
 
     def _summarise(self, new_rows: DataFrame) -> dict[str, DataFrame]:
         rows, classifier = self.windows.with_cells(new_rows), self.cover.classifier
@@ -126,44 +129,50 @@ class WindowMonitor:
         totals = classification.COUNTS if self.cover.classifier else ()
         sizes = self._summaries.history("sizes")
         routes = materialise(self.windows.routes(sizes, F.col(VERSION) >= since, totals), "routes")
+        windows = routes.select("window_id", "size_now", "about.*").distinct()
+        routed = self._routed_summaries(routes, all_days=since == 0)
+
+        cover, is_now, window, parts = self.cover, F.col("is_now"), ["window_id"], []
+        if cover.classifier:
+            quality = classification.with_quality(windows.select(*window, *totals))
+            profile = F.struct(*quality.drop(*window).columns).alias("profile")
+            parts.append(quality.select(*window, F.lit(WHOLE_TABLE).alias("column_name"), profile))
+        if "sketches" in routed:
+            parts.append(measures.measure_sketches(routed["sketches"], window, is_now))
+        if "numbers" in routed:
+            numbers = pair_counts(routed["numbers"], window, is_now)
+            parts.append(measures.measure_numbers(numbers, window))
+        if "texts" in routed:
+            texts = pair_counts(routed["texts"], window, is_now)
+            exact = _is_one_of(cover.profile + cover.drift) & ~_is_one_of(cover.sketched)
+            strings = columns_of_type(self.schema, StringType)
+            parts.append(measures.measure_texts(texts.where(exact), window, strings))
+
+        metrics = union_all(parts)
+        if cover.frequent:
+            present = routed["texts"].where(is_now & _is_one_of(cover.frequent))
+            ranked = pair_counts(present, window, is_now)
+            metrics = measures.with_frequent_items(metrics, ranked, window, cover.top_values)
+        return metrics.join(windows.drop(*totals), "window_id")
+
+    def _routed_summaries(self, routes: DataFrame, all_days: bool) -> dict[str, DataFrame]:
+        """Each kind of stored summary, with a copy of a row for each route that needs it."""
         wanted = F.lit(True)
-        if since:
+        if not all_days:
             days = [day for (day,) in routes.select("cell_day").distinct().collect()]
             wanted = F.col("cell_day").isin(days)
-
-        windows = routes.select("window_id", "size_now", "about.*").distinct()
-        parts = [
-            self._measure_summaries(kind, self._summaries.history(kind).where(wanted), routes)
-            for kind in self._columns_by_summary()
-        ]
-        if self.cover.classifier:
-            quality = classification.with_quality(windows.select("window_id", *totals))
-            profile = F.struct(*quality.columns[1:]).alias("profile")
-            name = F.lit(WHOLE_TABLE).alias("column_name")
-            parts.append(quality.select("window_id", name, profile))
-        return union_all(parts).join(windows.drop(*totals), "window_id")
-
-    def _measure_summaries(self, kind: str, summaries: DataFrame, routes: DataFrame) -> DataFrame:
-        if kind != "sketches":
-            # A value has one row per cell, so none is hot. With all of them in one task, the
-            # many copies that the routes make are added up there and never shuffled.
-            tasks = shuffle_partitions(self.spark)
-            summaries = summaries.repartition(tasks, "column_name", "value")
-        cover, is_now, window = self.cover, F.col("is_now"), ["window_id"]
-        routed = left_join(summaries, {"cell_id": routes.drop("cell_day", "about")}, "many_to_one")
-        routed = routed.where(is_now | (~is_now & _is_one_of(cover.drift)))
-
-        if kind == "sketches":
-            return measures.measure_sketches(routed, window, is_now)
-        paired = pair_counts(routed, window, is_now)
-        if kind == "numbers":
-            return measures.measure_numbers(paired, window)
-        measured = paired.where(_is_one_of(cover.profile + cover.drift))
-        metrics = measures.measure_texts(measured, window, columns_of_type(self.schema, StringType))
-        if not cover.frequent:
-            return metrics
-        ranked = paired.where(_is_one_of(cover.frequent))
-        return measures.with_frequent_items(metrics, ranked, window, cover.top_values)
+        routes, is_now = routes.drop("cell_day", "about"), F.col("is_now")
+
+        routed = {}
+        for kind in self._columns_by_summary():
+            stored = self._summaries.history(kind).where(wanted)
+            if kind != "sketches":
+                # A value has one row per cell, so none is hot. With all of them in one task, the
+                # many copies that the routes make are added up there and never shuffled.
+                stored = stored.repartition(shuffle_partitions(self.spark), "column_name", "value")
+            copies = left_join(stored, {"cell_id": routes}, "many_to_one")
+            routed[kind] = copies.where(is_now | (~is_now & _is_one_of(self.cover.drift)))
+        return routed
 
     def _profile_rows(self, metrics: DataFrame) -> DataFrame:
         listed = metrics.where(_is_one_of((*self.cover.profile, *self.cover.frequent, WHOLE_TABLE)))

@@ -7,11 +7,14 @@ lakehouse in `WAVES` and updates it after each, so late lines and late dimension
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_together
 from tillhouse.functions.rows import one_row_each
 from tillhouse.jobs.bronze import RAW_TABLES
 from tillhouse.jobs.lakehouse import Lakehouse
@@ -148,11 +151,22 @@ def _new_lakehouse(spark: SparkSession) -> Lakehouse:
 def _landing(
     lakehouse: Lakehouse, data_dir: str, names: Sequence[str] = RAW_TABLES
 ) -> Iterator[int]:
-    """Append the next wave to the raw tables each time one is asked for."""
-    sources = raw_tables(lakehouse.spark, data_dir, spread=True)
-    for number, wave in enumerate(WAVES, start=1):
-        lakehouse.bronze.append({name: sources[name].where(wave) for name in names})
-        yield number
+    """Land the next wave in the raw tables each time one is asked for, and give its number.
+
+    All waves are written side by side at the start, as commits that stay hidden until they land.
+    """
+    sources, tables = raw_tables(lakehouse.spark, data_dir, spread=True), lakehouse.bronze.tables
+    with ExitStack() as unfinished:
+        waves, writes = [unfinished.enter_context(ExitStack()) for _ in WAVES], []
+        for number, (wave, loads) in enumerate(zip(waves, WAVES), start=1):
+            for name in names:
+                path = wave.enter_context(tables[name].committing(number))
+                writer = sources[name].where(loads).write.mode("append")
+                writes.append(partial(writer.parquet, path))
+        run_together(lakehouse.spark, writes)
+        for number, wave in enumerate(waves, start=1):
+            wave.close()
+            yield number
 
 
 def _facts_by_wave(spark: SparkSession, data_dir: str) -> Lakehouse:

@@ -12,7 +12,7 @@ SETTINGS = {
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are aggregated per hour and slice; the default of 128 groups would sort instead.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Every update runs the same generated code. These let it be compiled once, not per stream.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
