@@ -4,6 +4,12 @@ from tests.support import assert_same_rows, expected, tuples
 from tillhouse.cli import main
 
 
+@pytest.fixture(autouse=True)
+def restored_time_zone(setting):
+    """The command line switches the session to UTC; other tests should not inherit that."""
+    setting("spark.sql.session.timeZone", "UTC")
+
+
 def test_jobs_build_a_lakehouse_that_sql_can_read(spark, data_dir, tmp_path):
     root, data = ["--root", str(tmp_path / "lake")], ["--data-dir", data_dir]
     main(["setup", *root, *data])

@@ -1,6 +1,7 @@
 """Updates, restarts and repairs of a small lakehouse."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -14,7 +15,7 @@ from tillhouse.queries import tables
 from tillhouse.sources import schemas
 from tillhouse.sources.folders import AlreadyRunning, Folder
 from tillhouse.streaming.fact_table import FactTable
-from tillhouse.streaming.medallion import CHECKED, Medallion
+from tillhouse.streaming.medallion import ALL_TABLES, CHECKED, Medallion
 
 SMALL_BATCH = BatchSizes(orders=30, customers=3, products=2)
 UP_TO_FACTS = [*CHECKED, "fact_orders"]
@@ -118,20 +119,28 @@ def test_only_one_run_at_a_time(spark, path):
         Lakehouse(spark, path).run_scheduled(Run(NOON), SMALL_BATCH)
 
 
-def test_continuous_streams_take_in_later_lines(lakehouse):
-    medallion = lakehouse.medallion
-    medallion.update(only=CHECKED)
-    queries = medallion.start(every="200 milliseconds")
-    try:
-        deliver(lakehouse, orders=[raw_line(order_ref="L2")])
+def test_continuous_updates_take_in_later_lines_until_a_stream_stops(spark, lakehouse):
+    def wait_until(condition) -> None:
         deadline = time.monotonic() + 120
-        while medallion.fact_orders.read().count() < 2 and time.monotonic() < deadline:
+        while not condition():
+            assert time.monotonic() < deadline and not running.done()
             time.sleep(0.3)
-    finally:
-        for query in queries:
-            query.stop()
-    facts = tuples(medallion.fact_orders.read(), "order_id", "customer_id")
-    assert facts == [("L1", "C1"), ("L2", "C1")]
+
+    facts = lakehouse.medallion.fact_orders
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(lakehouse.update_continuously, "200 milliseconds")
+        try:
+            wait_until(lambda: len(spark.streams.active) == len(ALL_TABLES))
+            deliver(lakehouse, orders=[raw_line(order_ref="L2")])
+            wait_until(lambda: facts.read().count() == 2)
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+    running.result()
+    assert not spark.streams.active
+    assert tuples(facts.read(), "order_id", "customer_id") == [("L1", "C1"), ("L2", "C1")]
 
 
 def test_scheduled_run_grows_every_table_by_the_batch(spark, data_dir):

@@ -83,9 +83,10 @@ def repair_all_layers(text: Column) -> Column:
 
 def decode_entities(text: Column) -> Column:
     """Decode `HTML_ENTITIES`, one pass each, so '&amp;eacute;' gives 'é'."""
+    decoded = text
     for entity, character in HTML_ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+        decoded = F.replace(decoded, F.lit(entity), F.lit(character))
+    return F.when(text.contains("&"), decoded).otherwise(text)
 
 
 def drop_replacement_characters(text: Column) -> Column:

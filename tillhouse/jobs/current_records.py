@@ -16,8 +16,9 @@ from tillhouse.sources.tables import VERSION
 class CurrentRecords:
     """Per `key` the clean record that is greatest by `precedence`, nulls being least.
 
-    `records` counts all of a key's records, and `first_load` is when the first one came. The
-    remaining columns break ties, so loads can be merged in any order and grouping.
+    `records` counts all of a key's records, and `first_load` is when the first one came. `details`
+    names the further columns to store, by default all. They break the remaining ties, so loads can
+    be merged in any order and grouping.
     """
 
     def __init__(
@@ -27,9 +28,11 @@ class CurrentRecords:
         clean: Callable[[DataFrame], DataFrame],
         key: str,
         precedence: Sequence[str],
+        details: Sequence[str] | None = None,
     ):
         self.table = KeyedTable(spark, path, [key], self._newest)
-        self._clean, self._key, self._precedence = clean, key, precedence
+        self._clean, self._key = clean, key
+        self._precedence, self._details = precedence, details
 
     def merge_loads(self, raw: DataFrame) -> list[int]:
         """Upsert the whole loads of a raw table that are not merged yet; returns their numbers."""
@@ -47,25 +50,31 @@ class CurrentRecords:
 
     def _newest(self, records: DataFrame) -> DataFrame:
         taken = {self._key, *self._precedence, "records", "first_load", VERSION}
-        tie_breaks = (name for name in records.columns if name not in taken)
-        record = F.struct(*self._precedence, *tie_breaks)
+        details = records.columns if self._details is None else self._details
+        record = F.struct(*self._precedence, *(name for name in details if name not in taken))
         keys = records.groupBy(self._key).agg(
             F.max(record).alias("newest"), *sums("records"), F.min("first_load").alias("first_load")
         )
         return keys.select(self._key, "newest.*", "records", "first_load")
 
 
-def current_customers(spark: SparkSession, path: str) -> CurrentRecords:
+def current_customers(
+    spark: SparkSession, path: str, details: Sequence[str] | None = None
+) -> CurrentRecords:
+    """One row per customer id, from its latest load."""
     return CurrentRecords(
         spark,
         path,
         clean=lambda raw: clean_customers(raw, keep=["load_no"]),
         key="customer_id",
         precedence=["load_no", "email", "member_points"],
+        details=details,
     )
 
 
-def current_orders(spark: SparkSession, path: str) -> CurrentRecords:
+def current_orders(
+    spark: SparkSession, path: str, details: Sequence[str] | None = None
+) -> CurrentRecords:
     """Only valid lines take part, so a broken correction never replaces a good line."""
     return CurrentRecords(
         spark,
@@ -73,4 +82,5 @@ def current_orders(spark: SparkSession, path: str) -> CurrentRecords:
         clean=lambda raw: clean_orders(raw, keep=["load_no", "updatedate"]),
         key="order_id",
         precedence=["load_no", "updatedate", "quantity", "order_amount"],
+        details=details,
     )

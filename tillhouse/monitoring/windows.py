@@ -44,6 +44,7 @@ class Windows:
         """The rows that have a time, with `cell_key`, its hash as `cell_id`, and `cell_day`.
 
         Grouping and shuffling by a hash is several times faster than by the texts it stands for.
+        Among a million cells, two share their 64 bits with a chance of 1 in 37 million.
         """
         finest = HOUR if HOUR in self.granularities else DAY
         cell = {f"cell_{name}": F.col(name).cast("string") for name in self.slices}

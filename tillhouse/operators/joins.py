@@ -33,8 +33,8 @@ def left_join(
     The result is that of plain left joins; only the way there depends on the sizes:
 
     - A dimension under the session's broadcast threshold is left for Spark to broadcast.
-    - If the keys of `rows` are under it, as in an incremental update, a large dimension is cut
-      down to those keys while it is read, so that the rest of it is never shuffled.
+    - If `rows` are under it instead, as in a small incremental update, a large dimension is cut
+      down to their keys while it is read, so that the rest of it is never shuffled.
     - In a shuffled join, keys that would overload a task on a "many" side are salted.
 
     A row's salt comes from all its columns. Name a few in `salt_from` to let others be pruned.
@@ -85,8 +85,10 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def _cut_to_keys(large: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    wanted = rows.select(key)
-    return large.join(wanted, key, "left_semi") if fits_broadcast(wanted) else large
+    # The size of the whole rows is checked, because Spark's guess for one column is far too low.
+    if not fits_broadcast(rows):
+        return large
+    return large.join(rows.select(key).distinct(), key, "left_semi")
 
 
 def _scatter(columns: Sequence[str]) -> Column:

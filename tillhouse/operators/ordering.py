@@ -30,6 +30,8 @@ def dense_index(rows: DataFrame, order: Sequence[str]) -> Numbered:
     The rows are range-partitioned and numbered within each partition. Only the size of each
     partition is collected, to find where it starts. Ties take consecutive numbers in any order,
     so order by all columns if the same row must always get the same number.
+
+    `rows` must come in the same order when a lost task is run again, as rows read from files do.
     """
     # With its origin in the range key, even a value that fills a third of the table is split.
     ranged = rows.withColumn("_origin", F.monotonically_increasing_id())

@@ -20,7 +20,7 @@ RECENT_COLUMNS = (
 ).split()
 
 _STORED_TYPES = {"unit_price": PRICE, "order_amount": AMOUNT}
-_LOG_POSITIONS_PER_BLOCK = 1 << 18
+_LOG_POSITIONS_PER_BLOCK = 1 << 14
 
 
 def rejection() -> Column:

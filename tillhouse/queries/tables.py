@@ -134,8 +134,8 @@ def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest load wins, then the greatest email, then the most points. `records` counts all of the
     id's rows, and `first_load` is when the first one came.
     """
-    table = current_customers(spark, scratch_path(spark, "customers_current"))
-    table.merge_loads(read_input(spark, data_dir, "raw_customers", spread=True))
+    table = current_customers(spark, scratch_path(spark, "customers_current"), details=())
+    table.merge_loads(read_input(spark, data_dir, "raw_customers"))
     return table.read().select("customer_id email member_points load_no records first_load".split())
 
 
@@ -145,8 +145,8 @@ def orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest load wins, then the latest change date, the larger quantity and the larger amount.
     `records` counts all valid rows of the id.
     """
-    table = current_orders(spark, scratch_path(spark, "orders_current"))
-    table.merge_loads(read_input(spark, data_dir, "raw_orders", spread=True))
+    table = current_orders(spark, scratch_path(spark, "orders_current"), details=())
+    table.merge_loads(read_input(spark, data_dir, "raw_orders"))
     return table.read().select("order_id load_no updatedate quantity order_amount records".split())
 
 

@@ -56,9 +56,9 @@ class KeyedTable(Table):
         return self._combined(self._read(live[:1]), self._read(live[1:]))
 
     def _combined(self, base: DataFrame, later: DataFrame) -> DataFrame:
-        """While the later keys can be broadcast, the rest of the base is never shuffled."""
+        """While the later rows can be broadcast, the rest of the base is never shuffled."""
         columns = self.schema.names
-        if not fits_broadcast(later.select(*self.key)):
+        if not fits_broadcast(later):
             return self.combine(base.unionByName(later)).select(*columns)
         touched = self.combine(self._by_keys(base, later, "left_semi").unionByName(later))
         untouched = self._by_keys(base, later, "left_anti")
