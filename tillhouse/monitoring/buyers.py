@@ -12,6 +12,7 @@ from tillhouse.functions.totals import money_sum, sums
 from tillhouse.monitoring.sketches import distinct_sketch
 from tillhouse.monitoring.windows import each_window
 from tillhouse.operators.grouping import totals_where_known
+from tillhouse.operators.joins import on_days_of
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.tables import VERSION, AppendTable
 
@@ -58,9 +59,7 @@ class BuyerMonitor:
         since = self.metrics.first_missing_version()
         visits = self._visits.appended()
         if since:
-            recent = self._visits.appended(since)
-            days = [day for (day,) in recent.select("day").distinct().collect()]
-            visits = visits.where(F.col("day").isin(days))
+            visits = visits.where(on_days_of(self._visits.appended(since), "day"))
         metrics = _window_metrics(visits.select("*", each_window(F.col("hour_start"))))
         self.metrics.merge(metrics.where(F.col("last_refresh") >= since), version)
 

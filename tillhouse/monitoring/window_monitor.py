@@ -14,7 +14,7 @@ from tillhouse.monitoring import classification, measures
 from tillhouse.monitoring.counts import pair_counts, value_counts
 from tillhouse.monitoring.sketches import sketch_columns
 from tillhouse.monitoring.windows import Windows
-from tillhouse.operators.joins import left_join, union_all
+from tillhouse.operators.joins import left_join, on_days_of, union_all
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.schemas import columns_of_type
@@ -157,10 +157,7 @@ class WindowMonitor:
 
     def _routed_summaries(self, routes: DataFrame, all_days: bool) -> dict[str, DataFrame]:
         """Each kind of stored summary, with a copy of a row for each route that needs it."""
-        wanted = F.lit(True)
-        if not all_days:
-            days = [day for (day,) in routes.select("cell_day").distinct().collect()]
-            wanted = F.col("cell_day").isin(days)
+        wanted = F.lit(True) if all_days else on_days_of(routes, "cell_day")
         routes, is_now = routes.drop("cell_day", "about"), F.col("is_now")
 
         routed = {}

@@ -62,6 +62,17 @@ def without_known_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame
     return rows.join(known, key, "left_anti")
 
 
+def on_days_of(rows: DataFrame, day: str) -> Column:
+    """A semi-join on the date column `day`, null included, as a filter that Parquet can skip by.
+
+    The calendar bounds what is collected. Days travel as numbers, because a Python date literal
+    passes through Java's old calendar, which moves some ancient placeholder dates.
+    """
+    numbers = {number for (number,) in rows.select(F.unix_date(day)).distinct().collect()}
+    dates = [F.date_from_unix_date(F.lit(number)) for number in sorted(numbers - {None})]
+    return F.col(day).isin(dates) | (F.isnull(day) & F.lit(None in numbers))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tillhouse.functions.rows import FINGERPRINT_TYPE, fingerprint
-from tillhouse.operators.joins import without_known_keys
+from tillhouse.operators.joins import on_days_of, without_known_keys
 from tillhouse.plans.silver import clean_orders
 from tillhouse.sources.schemas import ORDERS_SILVER, with_columns
 from tillhouse.sources.scratch import materialise
@@ -37,8 +37,7 @@ class DistinctLines:
         fresh = lines.distinct().withColumns(marks)
         if self.table.versions():
             fresh = materialise(fresh, "new-lines")
-            days = [day for (day,) in fresh.select("day").distinct().collect() if day]
-            seen = self.table.read().where(F.col("day").isin(days) | F.isnull("day"))
+            seen = self.table.read().where(on_days_of(fresh, "day"))
             fresh = without_known_keys(fresh, seen, "fingerprint")
         # Sorted by day, so that reading a few days back skips the pages of all others.
         self.table.append(fresh.sortWithinPartitions("day"), version)
