@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, tuples
 from tillhouse.functions.rows import fingerprint
+from tillhouse.functions.times import day_number
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import hot_keys, left_join, on_days_of, without_known_keys
 from tillhouse.operators.keyed import table_changes
@@ -84,11 +85,14 @@ def test_a_small_batch_is_checked_against_only_its_own_keys(spark, setting):
 
 
 def test_day_filter_reaches_the_scan_and_finds_ancient_dates(spark, path):
+    def dated(dates: list):
+        return frame(spark, "time date", zip(dates)).withColumn("day", day_number(F.col("time")))
+
     wanted = [None, date(1, 1, 1), date(1582, 10, 10), date(2026, 1, 5)]
-    frame(spark, "day date", zip([*wanted, date(1582, 10, 20)])).write.parquet(path)
-    found = spark.read.parquet(path).where(on_days_of(frame(spark, "day date", zip(wanted)), "day"))
+    dated([*wanted, date(1582, 10, 20)]).write.parquet(path)
+    found = spark.read.parquet(path).where(on_days_of(dated(wanted), "day"))
     assert "PushedFilters: [Or(In(day" in plan_of(found)
-    assert tuples(found) == list(zip(wanted))
+    assert tuples(found, "time") == list(zip(wanted))
 
 
 def test_dense_index_is_gapless_and_splits_a_hot_value(spark, many_partitions):

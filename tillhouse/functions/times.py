@@ -31,6 +31,14 @@ def window_start(time: Column, granularity: str) -> Column:
     return day.cast("timestamp_ntz")
 
 
+def day_number(time: Column) -> Column:
+    """The days since 1970, to filter stored rows by.
+
+    A filter on a date would pass through Java's old calendar, which moves some ancient days.
+    """
+    return F.unix_date(time.cast("date"))
+
+
 def minute_text(time: Column) -> Column:
     """Write a time like '2026-01-05 14:00'."""
     return F.substring(time.cast("string"), 1, 16)

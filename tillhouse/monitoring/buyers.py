@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.rows import one_row_each
 from tillhouse.functions.statistics import ratio
-from tillhouse.functions.times import DAY, HOUR, window_start
+from tillhouse.functions.times import DAY, HOUR, day_number, window_start
 from tillhouse.functions.totals import money_sum, sums
 from tillhouse.monitoring.sketches import distinct_sketch
 from tillhouse.monitoring.windows import each_window
@@ -77,7 +77,7 @@ def _visits(lines: DataFrame) -> DataFrame:
         )
     )
     # Sorted by day, so that reading a few days back skips the pages of all others.
-    return visits.withColumn("day", F.to_date("hour_start")).sortWithinPartitions("day")
+    return visits.withColumn("day", day_number(F.col("hour_start"))).sortWithinPartitions("day")
 
 
 def _window_metrics(visits: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rows import one_row_each, row_hash
-from tillhouse.functions.times import DAY, HOUR, window_start
+from tillhouse.functions.times import DAY, HOUR, day_number, window_start
 from tillhouse.functions.totals import sums
 
 
@@ -49,7 +49,7 @@ class Windows:
         finest = HOUR if HOUR in self.granularities else DAY
         cell = {f"cell_{name}": F.col(name).cast("string") for name in self.slices}
         cell["cell_start"] = window_start(F.col(self.time_column), finest)
-        cell["cell_day"] = F.col(self.time_column).cast("date")
+        cell["cell_day"] = day_number(F.col(self.time_column))
         timed = rows.where(F.isnotnull(self.time_column))
         return timed.withColumns(cell).withColumn("cell_id", row_hash(self.cell_key))
 

@@ -63,14 +63,12 @@ def without_known_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame
 
 
 def on_days_of(rows: DataFrame, day: str) -> Column:
-    """A semi-join on the date column `day`, null included, as a filter that Parquet can skip by.
+    """A semi-join on a column of day numbers, null included, as a filter that Parquet can skip by.
 
-    The calendar bounds what is collected. Days travel as numbers, because a Python date literal
-    passes through Java's old calendar, which moves some ancient placeholder dates.
+    The calendar bounds what is collected.
     """
-    numbers = {number for (number,) in rows.select(F.unix_date(day)).distinct().collect()}
-    dates = [F.date_from_unix_date(F.lit(number)) for number in sorted(numbers - {None})]
-    return F.col(day).isin(dates) | (F.isnull(day) & F.lit(None in numbers))
+    days = {number for (number,) in rows.select(day).distinct().collect()}
+    return F.col(day).isin(sorted(days - {None})) | (F.isnull(day) & F.lit(None in days))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import IntegerType
 
 from tillhouse.functions.rows import FINGERPRINT_TYPE, fingerprint
+from tillhouse.functions.times import day_number
 from tillhouse.operators.joins import on_days_of, without_known_keys
 from tillhouse.plans.silver import clean_orders
 from tillhouse.sources.schemas import ORDERS_SILVER, with_columns
@@ -23,7 +24,7 @@ class DistinctLines:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        stored = with_columns(ORDERS_SILVER, day=DateType(), fingerprint=FINGERPRINT_TYPE)
+        stored = with_columns(ORDERS_SILVER, day=IntegerType(), fingerprint=FINGERPRINT_TYPE)
         self.table = AppendTable(spark, path, stored)
 
     def update(self, raw_orders: Source) -> None:
@@ -33,7 +34,7 @@ class DistinctLines:
         return self.table.read().select(*ORDERS_SILVER.names)
 
     def _commit(self, lines: DataFrame, version: int) -> None:
-        marks = {"day": F.to_date("order_ts"), "fingerprint": fingerprint(ORDERS_SILVER.names)}
+        marks = {"day": day_number(F.col("order_ts")), "fingerprint": fingerprint(lines.columns)}
         fresh = lines.distinct().withColumns(marks)
         if self.table.versions():
             fresh = materialise(fresh, "new-lines")
