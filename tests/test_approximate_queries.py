@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, expected, frame, keyed, tuples
@@ -19,8 +20,13 @@ def assert_estimates(actual, wanted, key, column, tolerance):
         assert abs(row[column] - true) <= (max(2, tolerance * true) if true else 0), name
 
 
-def test_raw_profile_is_exact_but_for_distinct_counts(spark, samples):
-    folder = str(samples / "sf0.01")
+@pytest.fixture(params=["odd rows", "many rows"])
+def folder(request, data_dir, samples) -> str:
+    """Sketches are exact for few values, so they are also tried on the largest sample."""
+    return data_dir if request.param == "odd rows" else str(samples / "sf0.1")
+
+
+def test_raw_profile_is_exact_but_for_distinct_counts(spark, folder):
     actual = quality.raw_orders_profile_approx(spark, folder).toArrow()
     wanted = expected("raw_orders_profile_exact", folder)
     assert_estimates(actual, wanted, ["column_name"], "distinct_count", 0.05)
@@ -32,9 +38,9 @@ def test_profile_of_an_empty_table_still_lists_its_columns(spark):
     assert counts == [("name", 0, 0, 0)]
 
 
-def test_distinct_buyers_merge_across_hours(spark, data_dir):
-    actual = sales.distinct_buyers_approx(spark, data_dir).toArrow()
-    wanted = expected("distinct_buyers_exact", data_dir)
+def test_distinct_buyers_merge_across_hours(spark, folder):
+    actual = sales.distinct_buyers_approx(spark, folder).toArrow()
+    wanted = expected("distinct_buyers_exact", folder)
     assert_estimates(actual, wanted, ["granularity", "window_start"], "buyers", 0.05)
 
 
@@ -49,12 +55,12 @@ def test_fact_profile_is_exact_but_for_distinct_identifiers(spark, data_dir):
             assert row["distinct_count"] == exact[name]["distinct_count"]
 
 
-def test_amount_quantiles_are_amounts_of_about_the_right_rank(spark, data_dir):
+def test_amount_quantiles_are_amounts_of_about_the_right_rank(spark, folder):
     amounts = defaultdict(list)
-    for line in expected("orders_silver", data_dir).to_pylist():
+    for line in expected("orders_silver", folder).to_pylist():
         amounts[line["store_name"]].append(line["order_amount"])
 
-    quantiles = tuples(sales.amount_quantiles_approx(spark, data_dir))
+    quantiles = tuples(sales.amount_quantiles_approx(spark, folder))
     assert Counter(store for store, *_ in quantiles) == dict.fromkeys(amounts, 5)
     for store, percent, lines, amount in quantiles:
         assert lines == len(amounts[store])
@@ -62,8 +68,7 @@ def test_amount_quantiles_are_amounts_of_about_the_right_rank(spark, data_dir):
         assert min(abs(rank - lines * percent / 100) for rank in ranks) <= 0.005 * lines + 1
 
 
-def test_frequent_keys_miss_no_heavy_hitter(spark, samples):
-    folder = str(samples / "sf0.1")
+def test_frequent_keys_miss_no_heavy_hitter(spark, folder):
     found = keyed(quality.frequent_keys_approx(spark, folder).toArrow(), "column_name", "value")
     exact = keyed(expected("key_counts_exact", folder), "column_name", "value")
     assert found.keys() <= exact.keys()

@@ -131,7 +131,7 @@ def test_continuous_updates_take_in_later_lines_until_a_stream_stops(spark, lake
         running = pool.submit(lakehouse.update_continuously, "200 milliseconds")
         try:
             wait_until(lambda: len(spark.streams.active) == len(ALL_TABLES))
-            deliver(lakehouse, orders=[raw_line(order_ref="L2")])
+            lakehouse.generate(Run(NOON), BatchSizes(orders=1, customers=0, products=0))
             wait_until(lambda: facts.read().count() == 2)
             for query in spark.streams.active:
                 query.processAllAvailable()
@@ -140,7 +140,8 @@ def test_continuous_updates_take_in_later_lines_until_a_stream_stops(spark, lake
                 query.stop()
     running.result()
     assert not spark.streams.active
-    assert tuples(facts.read(), "order_id", "customer_id") == [("L1", "C1"), ("L2", "C1")]
+    found = tuples(facts.read(), "order_id", "customer_id")
+    assert found == [("L1", "C1"), ("SYN-20260112120000-000000000", "C1")]
 
 
 def test_scheduled_run_grows_every_table_by_the_batch(spark, data_dir):

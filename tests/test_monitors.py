@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_same_rows, crashing, frame, tuples
+from tests.support import assert_same_rows, crashing, expected, frame, tuples
 from tillhouse.functions.times import DAY, HOUR, WEEK
 from tillhouse.monitoring.alerts import drift_alerts
 from tillhouse.monitoring.snapshot_monitor import SnapshotMonitor
@@ -121,8 +121,33 @@ def test_snapshot_refreshes_are_kept_and_compared(spark, path):
     ]
 
 
-def test_full_metric_tables_cover_every_column_of_all_three_monitors(spark, data_dir):
-    metrics = monitors.monitor_full_metric_tables(spark, data_dir)
+@pytest.fixture(scope="module")
+def metrics(spark, data_dir):
+    return monitors.monitor_full_metric_tables(spark, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("table", "kind", "statement"),
+    [
+        ("fact_orders", "drift", "fact_drift_numeric"),
+        ("fact_orders", "drift", "fact_drift_categorical"),
+        ("fact_orders", "profile", "fact_frequent_items"),
+        ("products_silver", "profile", "products_snapshot_monitor"),
+        ("return_predictions", "profile", "return_inference_monitor"),
+    ],
+)
+def test_full_metric_tables_agree_with_sql(metrics, data_dir, table, kind, statement):
+    wanted = expected(statement, data_dir)
+    columns = set(wanted.to_pydict().get("column_name", [":table"]))
+    rows = metrics.where(f"table_name = '{table}' AND metric_table = '{kind}'")
+    rows = rows.where(F.col("column_name").isin(columns) & ~F.col("refresh_no").eqNullSafe(1))
+    if statement == "fact_frequent_items":
+        items = rows.select("*", F.posexplode("frequent_items").alias("position", "item"))
+        rows = items.selectExpr("*", "position + 1 AS value_rank", "item.*")
+    assert_same_rows(rows.select(wanted.column_names).toArrow(), wanted)
+
+
+def test_full_metric_tables_cover_every_column_of_all_three_monitors(metrics):
     watched = {
         "fact_orders": schemas.FACT_ORDERS.names,
         "products_silver": schemas.PRODUCTS_SILVER.names,

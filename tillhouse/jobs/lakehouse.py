@@ -51,13 +51,13 @@ class Lakehouse:
     def run_scheduled(self, run: Run, sizes: BatchSizes = BatchSizes()) -> None:
         """Generate a batch, update the tables and refresh the dashboards; a failure ends it."""
         with self._folder.lock("tables"):
-            self.bronze.append_generated(run, sizes)
+            self.generate(run, sizes)
             self.medallion.update(run.time)
             self.refresh_dashboards()
 
     def generate(self, run: Run, sizes: BatchSizes = BatchSizes()) -> None:
-        """Append a generated batch to the raw tables."""
-        with self._folder.lock("tables"):
+        """Append a generated batch to the raw tables. This may run during an update."""
+        with self._folder.lock("raw"):
             self.bronze.append_generated(run, sizes)
 
     def update(self, run_time: datetime | None = None, full_refresh: bool = False) -> None:
@@ -87,8 +87,11 @@ class Lakehouse:
                     query.stop()
 
     def backfill_facts(self) -> None:
-        """Complete the facts whose customer or product arrived after the line."""
-        with self._folder.lock("tables"):
+        """Complete the facts whose customer or product arrived after the line.
+
+        This may run during an update; facts appended meanwhile are left to the next backfill.
+        """
+        with self._folder.lock("backfill"):
             tables = self.medallion
             customers, products = tables.customers_silver.read(), tables.products_silver.read()
             tables.fact_orders.backfill(customers, products)

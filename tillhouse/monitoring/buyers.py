@@ -40,8 +40,9 @@ def buyers_from_sketches(hours: DataFrame) -> DataFrame:
 class BuyerMonitor:
     """Keeps exact buyers, amounts and lateness per hour and day current with clean order lines.
 
-    A refresh totals the new lines per hour and buyer, and recomputes only the windows they touch.
-    Refreshes are numbered by the version of the lines that they caught up with.
+    A refresh stores the new lines' totals per hour and buyer. It reads such totals back for only
+    the days they fall on, and rewrites only the windows they touch. Refreshes are numbered by the
+    version of the lines that they caught up with.
     """
 
     def __init__(self, spark: SparkSession, path: str):

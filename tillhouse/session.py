@@ -36,7 +36,7 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Results do not depend on `SETTINGS`, only speed does.
 
-    Without `master`, the one given to spark-submit is used.
+    `settings` override those. Without `master`, the one given to spark-submit is used.
     """
     local = LOCAL_SETTINGS if master and is_local(master) else {}
     builder = SparkSession.builder.appName("tillhouse")
