@@ -82,6 +82,15 @@ def test_upserts_survive_compaction(spark, path):
     assert all("commit_version=5" in file for file in table.read().inputFiles())
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, path):
+    table = KeyedTable(spark, path, ["id"], compact_every=2)
+    for step, ids in enumerate([range(100), [1, 2], [2, 100]]):
+        table.merge(frame(spark, "id int, step int", [(number, step) for number in ids]))
+    assert table.read().count() == 101
+    assert tuples(table.read().where("step > 0")) == [(1, 1), (2, 2), (100, 2)]
+    assert spark.read.parquet(table.version_path(3)).count() == 3
+
+
 def test_datasets_are_replaced_together_or_not_at_all(spark, path):
     group = DatasetGroup(spark, path)
     group.commit({"a": spark.range(1), "b": spark.range(1)})

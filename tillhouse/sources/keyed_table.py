@@ -12,13 +12,15 @@ from tillhouse.operators.joins import fits_broadcast
 from tillhouse.operators.keyed import top_per_key
 from tillhouse.sources.tables import VERSION, Table
 
+_SHARE_THAT_REWRITES_BASE = 0.25
+
 
 class KeyedTable(Table):
     """A merge stores only the incoming rows, and reading combines them with the earlier ones.
 
     `combine` reduces rows, each with its `commit_version`, to one per key; by default the last
-    merged wins. Every `compact_every` merges the whole result is stored instead, and earlier
-    commits are no longer read.
+    merged wins. So that a read never needs more than `compact_every` commits, a merge now and then
+    takes in the recent ones, and also the base once those have grown to a good part of its size.
     """
 
     def __init__(
@@ -39,11 +41,13 @@ class KeyedTable(Table):
         version = self.last_version() + 1 if version is None else version
         live = self._live_versions()
         if len(live) >= self.compact_every:
-            incoming = rows.withColumn(VERSION, F.lit(version).cast("long"))
-            later = self._read(live[1:]).unionByName(incoming)
-            rows = self._combined(self._read(live[:1]), later)
-            note = {**(note or {}), "compacted": True}
-        self._write(rows, version, note)
+            base, recent = self._read(live[:1]), self._read(live[1:])
+            later = recent.unionByName(rows.withColumn(VERSION, F.lit(version).cast("long")))
+            if live[1:] and recent.count() < _SHARE_THAT_REWRITES_BASE * base.count():
+                rows, live = self.combine(later).select(*self.schema.names), live[:1]
+            else:
+                rows, live = self._combined(base, later), []
+        self._write(rows, version, {**(note or {}), "builds_on": live})
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The present rows; with `only`, just those whose key is among its rows."""
@@ -70,8 +74,6 @@ class KeyedTable(Table):
         return rows.join(keys, same_key, how)
 
     def _live_versions(self) -> list[int]:
-        versions = self.versions()
-        for position in reversed(range(1, len(versions))):
-            if self.note(versions[position]).get("compacted"):
-                return versions[position:]
-        return versions
+        """The commits that make up the present rows, the base first."""
+        newest = self.versions()[-1:]
+        return self.note(*newest).get("builds_on", []) + newest
