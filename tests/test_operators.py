@@ -58,12 +58,12 @@ def test_salting_spreads_a_key_that_holds_a_third_of_the_rows(spark, many_partit
     dimension = rows.select("key", F.lit(1).alias("b")).distinct()
     rows = rows.coalesce(1) if shape == "one input partition" else rows.drop("a")
     assert largest_task_share(rows.repartition("key")) > 1 / 3
-    assert largest_task_share(left_join(rows, {"key": dimension}, "many_to_one")) < 0.2
+    assert largest_task_share(left_join(rows, {"key": dimension}, "many_to_one")) < 0.15
 
 
 def test_only_hot_values_are_salted(spark, many_partitions):
     assert hot_keys(skewed(spark, 30_000, "a", keys=997), ["key", "a"]) == {
-        "key": {"hot": 11},
+        "key": {"hot": 43},
         "a": {},
     }
 

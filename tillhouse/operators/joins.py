@@ -15,11 +15,13 @@ from tillhouse.session import shuffle_partitions
 
 Cardinality = Literal["many_to_one", "one_to_many", "many_to_many"]
 
-# For each hot value of a key, written as text, the number of tasks that should share its rows.
+# For each hot value of a key, written as text, the number of salts to spread its rows over.
 Salts = Mapping[str, int]
 
 # This bounds the salted values of a key at 200. Adaptive execution splits lesser skew.
 _LEAST_SALTED_SHARE = 0.01
+# Salts are hashed to partitions, so it takes several to each for collisions to even out.
+_SALTS_PER_PARTITION = 8
 
 
 def left_join(
@@ -81,10 +83,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, Salts]:
     """Per key column, the values that would fill about half a shuffle partition or more."""
     found = {key: {} for key in keys}
     if keys:
-        half_partition = 0.5 / shuffle_partitions(rows.sparkSession)
-        hitters = heavy_hitters(rows.select(*keys), max(half_partition, _LEAST_SALTED_SHARE))
+        partitions = shuffle_partitions(rows.sparkSession)
+        hitters = heavy_hitters(rows.select(*keys), max(0.5 / partitions, _LEAST_SALTED_SHARE))
         for key, value, count, total in hitters.collect():
-            found[key][value] = math.ceil(count / total / half_partition)
+            salts = math.ceil(count / total * partitions * _SALTS_PER_PARTITION)
+            found[key][value] = min(salts, count)
     return found
 
 
