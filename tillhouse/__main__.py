@@ -1,3 +1,5 @@
+"""Starts the command line, for `python -m tillhouse` and for spark-submit."""
+
 from tillhouse.cli import main
 
 if __name__ == "__main__":

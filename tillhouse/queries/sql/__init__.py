@@ -1,4 +1,8 @@
-"""What the queries compute, restated in DuckDB SQL so that an independent engine can check them."""
+"""What the queries compute, restated in DuckDB SQL so that an independent engine can check them.
+
+There is a folder for each query module. Files ending in `_exact` give the true values that an
+approximate query estimates, and `shared` holds the intermediate results that files build on.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +13,17 @@ from pathlib import Path
 FOLDER = Path(__file__).parent
 
 
+def sql_files(folders: Sequence[Path] = (FOLDER,)) -> dict[str, Path]:
+    """The files under the folders by name. Where several folders have a name, the last counts."""
+    return {file.stem: file for folder in folders for file in folder.rglob("*.sql")}
+
+
 def statement(name: str, folders: Sequence[Path] = (FOLDER,)) -> str:
     """The file `<name>.sql` as one statement over the input tables.
 
-    A file may select from other files by name; those become common table expressions. Where
-    several folders have a file of one name, the last counts.
+    A file may select from other files by name; those become common table expressions.
     """
-    files = {file.stem: file for folder in folders for file in folder.glob("*.sql")}
+    files = sql_files(folders)
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:

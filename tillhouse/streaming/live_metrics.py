@@ -2,6 +2,8 @@
 
 The running totals are Spark's streaming state, one small row per window. There is no watermark, so
 a row updates its own window however late it is. Each batch upserts only the windows it changed.
+
+The state keeps the number of shuffle partitions of its first run, and a few are enough for it.
 """
 
 from __future__ import annotations
