@@ -76,7 +76,12 @@ def on_days_of(rows: DataFrame, day: str) -> Column:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size, which for stored rows is that of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, Salts]:
