@@ -28,6 +28,11 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """`text_of` with U+FFFD for bytes that are not UTF-8, which Spark allows and Python does not."""
+    return F.make_valid_utf8(text_of(column))
+
+
 def words_of(text: Column, word: str = WORD) -> Column:
     """All matches of the pattern for a word, in order."""
     return F.regexp_extract_all(text, F.lit(word), 0)

@@ -8,10 +8,15 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.jaccard_join import similarity_classes
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.mixing import Mix, Source, mix_sources
 from tillhouse.llm.quality import judge_documents
+from tillhouse.llm.repeats import remove_repeats
+from tillhouse.llm.token_files import read_token_files, write_token_files
+from tillhouse.llm.tokenising import DocumentTokenizer, tokenizer_file
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.scratch import scratch_path
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +52,33 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links at a Jaccard similarity of 0.8 on five-word shingles."""
+    return similarity_classes(_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeated strings of 400 bytes are cut out."""
+    cut = remove_repeats(_documents(spark, data_dir), min_bytes=400, whole_characters=False)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("remaining")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and summarise each from what is read back."""
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    tokenizer = DocumentTokenizer.load(vocabulary, end_id=2, wordwise=True)
+    path = scratch_path(spark, "token-files")
+    write_token_files(read_input(spark, data_dir, "documents"), path, tokenizer)
+    documents = read_token_files(spark, path)
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document."""
     return training_mix(_documents(spark, data_dir)).usage()
