@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.frames import deliver
 
+T = TypeVar("T")
 Batches = Iterator[pa.RecordBatch]
 # Equally long Arrow arrays, NumPy arrays or lists, one for each column of a schema.
 Columns = Sequence
@@ -56,6 +58,18 @@ def map_rows(
     return deliver(mapped, *results.names)
 
 
+def once_per_task(build: Callable[[], T]) -> Callable[[], T]:
+    """Put off building something that is costly, or cannot be shipped, until a task asks for it."""
+    built = []
+
+    def get() -> T:
+        if not built:
+            built.append(build())
+        return built[0]
+
+    return get
+
+
 def slices(batches: Batches, sized_by: str, size: int = SLICE_BYTES) -> Batches:
     """Cut batches so that a column of texts or lists exceeds `size` by one row at most."""
     for batch in batches:

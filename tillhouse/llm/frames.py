@@ -59,6 +59,13 @@ def deliver(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col("carried")[name].alias(name) for name in kept), *results)
 
 
+def bounded_sample(rows: DataFrame, most: int, *key: str) -> DataFrame:
+    """All rows if there are `most` or fewer, and else about that many, chosen by a hash of the key."""
+    draw = F.pmod(F.xxhash64(*key), F.lit(1 << 53)) / (1 << 53)
+    # The filter leaves little for the limit to do, so that no task merges the top of all others.
+    return rows.where(draw < most / max(rows.count(), 1)).orderBy(draw).limit(most)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Parameters as a table inside the plan, which needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)

@@ -8,9 +8,12 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.extraction import extract_articles
 from tillhouse.llm.jaccard_join import similarity_classes
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.mixing import Mix, Source, mix_sources
+from tillhouse.llm.neighbours import nearest_neighbours
+from tillhouse.llm.pieces import encode_pieces
 from tillhouse.llm.quality import judge_documents
 from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.token_files import read_token_files, write_token_files
@@ -18,6 +21,9 @@ from tillhouse.llm.tokenising import DocumentTokenizer, tokenizer_file
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import scratch_path
 
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names a license, and the labels of those names and of its notices."""
@@ -71,14 +77,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and summarise each from what is read back."""
-    vocabulary = tokenizer_file("word_bpe_49k.json")
-    tokenizer = DocumentTokenizer.load(vocabulary, end_id=2, wordwise=True)
+    tokenizer = DocumentTokenizer.load(tokenizer_file(WORD_TOKENIZER), end_id=2, wordwise=True)
     path = scratch_path(spark, "token-files")
     write_token_files(read_input(spark, data_dir, "documents"), path, tokenizer)
     documents = read_token_files(spark, path)
     return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings by cosine for each one whose id is divisible by 50."""
+    vectors = read_input(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), count=5)
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text again."""
+    return encode_pieces(_documents(spark, data_dir), tokenizer_file(PIECE_MODEL))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    articles = extract_articles(read_input(spark, data_dir, "pages", spread=True))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document."""
     return training_mix(_documents(spark, data_dir)).usage()
