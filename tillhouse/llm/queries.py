@@ -18,6 +18,7 @@ from tillhouse.llm.quality import judge_documents
 from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.tokenising import DocumentTokenizer, tokenizer_file
+from tillhouse.llm.toxicity import score_toxicity, train_toxicity
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import scratch_path
 
@@ -25,6 +26,17 @@ PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never sees the labels of a held-out third."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = _documents(spark, data_dir)
+    model = train_toxicity(docs, read_input(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names a license, and the labels of those names and of its notices."""
     starts = F.col("phrase_starts")
