@@ -1,6 +1,6 @@
 """Lexicons of words and stems: finding their terms in texts, and mining terms from labelled texts.
 
-A term is a lower-case word, or the beginning of one followed by `*`.
+A term is a lower-case word, or a stem followed by `*`, which stands for one or more letters.
 """
 
 from __future__ import annotations
@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import Batches, Columns, expand, group_bounds, map_batches, slices
 from tillhouse.llm.words import Words, lower_case_words
 
-_STEM_LETTERS = (4, 5, 6, 7)
+_STEM_LETTERS = range(3, 9)
 # Rates count these words more than a text has, so that one word cannot dominate a short text.
 _PADDING_WORDS = 100
 # A text counts for this much evidence at most, however often it uses a term.
 _MOST_EVIDENCE = 2.0
 # The log-likelihood ratio below which a term may well be chance, among the many that are tried.
-_LEAST_SIGNIFICANCE = 4.0
+_LEAST_SIGNIFICANCE = 3.0
+_LEAST_TEXTS = 3
+# "tra*" is no stem if this share of its use is "trash".
+_EXPLAINED = 0.85
 
 
 class Hits(NamedTuple):
@@ -57,7 +60,7 @@ def mine_terms(examples: DataFrame, most: int, precision: float = 0.8) -> list[s
     """The terms that most surely go with label 1, from `text` and a `label` between 0 and 1.
 
     A term needs `precision` of its use in texts of that label. Terms are ranked by how unlikely that
-    is by chance, and one that a better stem already covers is left out.
+    is by chance.
     """
     base_rate = examples.agg(F.avg("label")).first()[0]
     if not base_rate or base_rate >= precision:
@@ -68,13 +71,26 @@ def mine_terms(examples: DataFrame, most: int, precision: float = 0.8) -> list[s
     share = F.least(F.col("toxic_use") / F.col("use"), F.lit(1 - 1e-9))
     surprise = share * F.log(share / base_rate) + (1 - share) * F.log((1 - share) / (1 - base_rate))
     significance = F.round(F.col("use") * surprise, 6)
-    wanted = (F.col("texts") > 1) & (share >= precision) & (significance >= _LEAST_SIGNIFICANCE)
+    proven = (F.col("texts") >= _LEAST_TEXTS) & (significance >= _LEAST_SIGNIFICANCE)
+    ranked = totals.where(proven & (share >= precision)).orderBy(significance.desc(), "term")
+    return _without_overlaps({row.term: row.toxic_use for row in ranked.take(most)})
 
-    terms: dict[str, None] = {}
-    for row in totals.where(wanted).orderBy(significance.desc(), F.length("term"), "term").take(most):
-        if not any(f"{row.term[:letters]}*" in terms for letters in _STEM_LETTERS):
-            terms[row.term] = None
-    return list(terms)
+
+def _without_overlaps(use: dict[str, float]) -> list[str]:
+    """Drop stems that owe their use to one longer term, and then terms under a better stem."""
+
+    def stems_over(term: str) -> list[str]:
+        stems = (f"{term[:letters]}*" for letters in range(len(term.rstrip("*"))))
+        return [stem for stem in stems if stem in use]
+
+    too_wide = {
+        stem for term in use for stem in stems_over(term) if use[term] >= _EXPLAINED * use[stem]
+    }
+    chosen: dict[str, None] = {}
+    for term in use:
+        if term not in too_wide and chosen.keys().isdisjoint(stems_over(term)):
+            chosen[term] = None
+    return list(chosen)
 
 
 def _in_word(data: np.ndarray) -> np.ndarray:
@@ -90,7 +106,7 @@ def _forms(words: Words) -> Iterator[pa.Array]:
     yield words.distinct
     lengths = pc.utf8_length(words.distinct)
     for letters in _STEM_LETTERS:
-        star = pc.if_else(pc.greater_equal(lengths, letters), "*", pa.scalar(None, pa.string()))
+        star = pc.if_else(pc.greater(lengths, letters), "*", pa.scalar(None, pa.string()))
         yield pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.distinct, 0, letters), star, "")
 
 

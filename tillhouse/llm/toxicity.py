@@ -30,7 +30,7 @@ from tillhouse.sources.scratch import materialise
 # The counts of the patterns of votes are collected, and there can be two to the power of this many.
 MAX_VOTERS = 20
 
-_MINED_VOTERS = 8
+_MINED_VOTERS = 5
 _DESCENT_STEPS = 1500
 # How strongly the weight that all terms share, and each term's own, are pulled towards zero.
 _SHARED_PENALTY, _OWN_PENALTY = 0.01, 0.2

@@ -12,29 +12,31 @@ from tillhouse.llm.lexicons import find_terms, rate_per_hit, split_words
 
 # Common abusive words of English, by kind. Other languages are mined from labelled texts.
 LEXICONS = {
-    "dullness": "idiot* moron* imbecil* cretin* stupid* dumb dumbass dimwit halfwit".split(),
-    "contempt": "loser* pathetic worthless clown* coward* freak jerk".split(),
-    "disgust": "disgusting scum* trash filth* vermin vile repulsive".split(),
-    "profanity": "fuck* shit shitty bullshit bitch* bastard* asshole assholes".split(),
+    "dullness": "idiot idiot* moron moron* stupid stupid* imbecile cretin dumb dumbass".split(),
+    "contempt": "loser losers pathetic worthless clown clowns coward cowards freak jerk".split(),
+    "disgust": "disgusting scum scumbag trash filth filthy vermin repulsive".split(),
+    "profanity": "fuck fuck* shit shitty bullshit bitch bitch* bastard bastards asshol*".split(),
 }
 
 # RE2 patterns for ways of being abusive that a word list misses.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)? (?:such |so |just )?(?:an? )?(?:idiot|moron|loser|stupid|ugly|disgrace)",
+    "name_calling": r"(?i)\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:idiot|stupid|ugly|disgrace)",
     "threat": r"(?i)\b(?:i(?:'ll| will)|gonna) (?:kill|hurt|destroy) you\b|\bkill yourself\b",
     "dismissal": r"(?i)\b(?:shut up|go to hell|drop dead|nobody likes you|i hate you)\b",
-    "masked_profanity": r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|[i1]d[1!][o0]t|a\$\$)",
+    "masked_profanity": r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|[i1]d[1!][o0]t)",
 }
 
-# A lexicon votes from this many hits per hundred words on, so a stray word in a book does not.
+# Voters on all lexicons together: the hits, and the hits per hundred words, that each needs.
+_INTENSITIES = {"repeated": (2, 0.2), "sustained": (2, 0.5), "dense": (1, 0.9)}
+# A single lexicon votes from this rate on, so that a stray word in a book does not.
 _LEAST_RATE = 0.1
 
 
 class Voters:
-    """A voter for each lexicon and each pattern."""
+    """A voter for each lexicon and each pattern, and a few on how much abuse there is in all."""
 
     def __init__(self, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str]):
-        self.names = [*lexicons, *patterns]
+        self.names = [*lexicons, *patterns, *_INTENSITIES]
         self.terms = [term for lexicon in lexicons.values() for term in lexicon]
         self._sizes = [len(lexicon) for lexicon in lexicons.values()]
         self._patterns = list(patterns.values())
@@ -47,4 +49,6 @@ class Voters:
         voter = np.repeat(np.arange(len(self._sizes)), self._sizes)[hits.term]
         np.add.at(rates, (hits.text, voter), rate_per_hit(words)[hits.text])
         matches = (pc.match_substring_regex(texts, pattern) for pattern in self._patterns)
-        return np.column_stack([rates >= _LEAST_RATE, *map(np.array, matches)]).astype(np.int64)
+        count, rate = np.bincount(hits.text, minlength=len(texts)), rates.sum(axis=1)
+        intense = [(count >= some) & (rate >= often) for some, often in _INTENSITIES.values()]
+        return np.column_stack([rates >= _LEAST_RATE, *map(np.array, matches), *intense]).astype(int)
