@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +15,12 @@ from tillhouse.sources.folders import Folder
 
 # A session setting, so that it also reaches the sessions that streaming queries run in.
 _DISPOSABLE_FOLDER = "tillhouse.scratch.folder"
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that `spark.checkpoint.dir` names."""
-    parts = (_shared_folder(spark), spark.conf.get(_DISPOSABLE_FOLDER, None))
-    return "/".join([*filter(None, parts), f"{label}-{uuid.uuid4().hex}"])
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
@@ -48,6 +49,23 @@ def disposable_scratch(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_DISPOSABLE_FOLDER, outer)
 
 
+@contextmanager
+def step_scratch(spark: SparkSession) -> Iterator[None]:
+    """Like `disposable_scratch`, but for this thread only, so that other jobs can run meanwhile."""
+    outer = Folder(spark, _scratch_folder(spark))
+    with outer.temporary("step") as name:
+        earlier = _step_folder.set(f"{outer.path}/{name}")
+        try:
+            yield
+        finally:
+            _step_folder.reset(earlier)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    parts = (_shared_folder(spark), spark.conf.get(_DISPOSABLE_FOLDER, None))
+    return _step_folder.get() or "/".join(filter(None, parts))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """Only a local session may do without the setting: a temporary folder is on one machine."""
     context = spark.sparkContext
