@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.rows import named
-from tillhouse.sources.scratch import disposable_scratch, scratch_path
+from tillhouse.sources.scratch import scratch_path, step_scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -85,7 +85,7 @@ def stored_result(spark: SparkSession, label: str, build: Callable[[], DataFrame
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[None]:
     """Within, a shuffle is freed when its job ends. Scratch tables are freed at the end."""
-    with disposable_scratch(spark), _settings(spark, _LEAN_ON_DISK):
+    with step_scratch(spark), _settings(spark, _LEAN_ON_DISK):
         yield
 
 
