@@ -45,9 +45,13 @@ def test_the_last_change_per_order_is_picked_before_the_shuffle(spark, data_dir)
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(last, "simple"))
 
 
-@pytest.mark.parametrize("contenders", [40, 0.5])
-def test_hash_load_is_exact_even_if_its_shortcut_misses(spark, monkeypatch, contenders):
-    monkeypatch.setattr(hash_load, "_CONTENDERS_PER_PREFIX", contenders)
+def test_hash_load_hashes_every_line_in_one_pass_without_sorting(spark, data_dir):
+    plan = plan_of(hash_load.hash_load(read_input(spark, data_dir, "raw_orders"), "01", "A"))
+    assert len(re.findall(r"\(\d+\) Scan", plan)) == len(re.findall(r"sha2\(", plan)) == 1
+    assert re.findall(r"\(\d+\) (\w*Aggregate)", plan) == 2 * ["ObjectHashAggregate"]
+
+
+def test_hash_load_is_exact(spark):
     ids = ["", "ñ", "ñ", *map(str, range(20))]
     by_prefix = {}
     for message in (f"{order_ref}-{k}-07-B" for order_ref in ids for k in range(1200)):
