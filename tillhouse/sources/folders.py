@@ -9,10 +9,11 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from itertools import count
 
 from pyspark.sql import SparkSession
 
+_SECONDS_BETWEEN_TRIES = 0.5
+
 
 class AlreadyRunning(RuntimeError):
     """Another run holds the lock that a job needs."""
@@ -53,7 +54,7 @@ class Folder:
         # As one text, because asking the JVM for each of many thousand names takes seconds.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(map(int, re.findall(rf"/{key}=(\d+)[,}}]", listing)))
+        return sorted(map(int, re.findall(rf"/{key}=(-?\d+)[,}}]", listing)))
 
     def write_json(self, name: str, content: dict) -> None:
         """Write a small new file; fails if it exists."""
@@ -91,19 +92,22 @@ class Folder:
                 raise OSError(f"could not publish {self.path}/{name}")
 
     @contextmanager
-    def lock(self, name: str, expiry_seconds: float = 300) -> Iterator[None]:
-        """Hold a lock, or raise `AlreadyRunning` at once if a live run holds it.
+    def lock(self, name: str, expiry_seconds: float = 300, wait: bool = False) -> Iterator[None]:
+        """Hold a lock. If a live run holds it, `wait` for that or raise `AlreadyRunning` at once.
 
         The holder keeps touching its lock file. A file that has not been touched for
         `expiry_seconds` was left by a killed run; it stays, and the next number is used instead.
         """
-        for number in count():
-            file = self._at(f"_locks/{name}-{number}")
-            if self._files.createNewFile(file):
-                break
-            touched = self._files.getFileStatus(file).getModificationTime() / 1000
-            if time.time() - touched < expiry_seconds:
-                raise AlreadyRunning(f"another run holds {file.toString()}")
+        number = 0
+        while not self._files.createNewFile(file := self._at(f"_locks/{name}-{number}")):
+            # The holder may have let go just now.
+            for held in self._files.globStatus(file) or ():
+                if time.time() - held.getModificationTime() / 1000 >= expiry_seconds:
+                    number += 1
+                elif wait:
+                    time.sleep(_SECONDS_BETWEEN_TRIES)
+                else:
+                    raise AlreadyRunning(f"another run holds {file.toString()}")
 
         released = threading.Event()
 

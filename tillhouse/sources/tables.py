@@ -3,7 +3,7 @@
 A commit is written under a hidden name and renamed when whole, so readers never see part of one,
 and a job that is run again can tell from the number that its work is done. Nothing is ever
 overwritten or deleted. The table types differ only in which commits make up the present rows.
-A table has one writer at a time.
+Jobs that may write to one table at the same time take turns through `writing`.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ _log = logging.getLogger(__name__)
 
 
 class TableState(NamedTuple):
-    """The rows of a table at a version. States with equal `history` differ only by appends."""
+    """The rows of a table at a version. The change feed links states with equal `history`."""
 
     rows: DataFrame
     version: int
@@ -46,6 +46,7 @@ class Commits:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._origin: dict = {}
 
     def versions(self) -> list[int]:
         return self._folder.numbers(VERSION)
@@ -63,6 +64,16 @@ class Commits:
     def version_path(self, version: int) -> str:
         return f"{self.path}/{VERSION}={version}"
 
+    @contextmanager
+    def writing(self, **origin) -> Iterator[None]:
+        """Wait to be the only writer. The keywords go into the note of each commit made within."""
+        with self._folder.lock("writer", wait=True):
+            self._origin = origin
+            try:
+                yield
+            finally:
+                self._origin = {}
+
     @contextmanager
     def committing(self, version: int | None = None, note: Note = None) -> Iterator[str]:
         """Give a path to fill, which becomes `version` (by default the next) afterwards.
@@ -73,8 +84,7 @@ class Commits:
         version = self.last_version() + 1 if version is None else version
         with self._folder.publishing(f"{VERSION}={version}") as path:
             yield path
-            if note:
-                content = note() if callable(note) else note
+            if content := (note() if callable(note) else note or {}) | self._origin:
                 Folder(self.spark, path).write_json(_NOTE, {**content, VERSION: version})
         _log.info("committed %s", self.version_path(version))
 
@@ -83,9 +93,17 @@ class Commits:
         name = f"{VERSION}={self.last_version() if version is None else version}/{_NOTE}"
         return self._folder.read_json(name) if self._folder.has(name) else {}
 
+    def latest_note_with(self, key: str) -> dict:
+        """The note of the last commit whose note has the key; empty if there is none."""
+        return next((note for note in map(self.note, reversed(self.versions())) if key in note), {})
+
+    def has_commit_noted(self, key: str, value: object, after: int) -> bool:
+        """Whether a commit after a version has this value in its note."""
+        return any(self.note(v).get(key) == value for v in self.versions() if v > after)
+
     def notes(self, schema: str) -> DataFrame:
-        """The notes of all commits as rows; every commit must have one."""
-        paths = [f"{self.version_path(version)}/{_NOTE}" for version in self.versions()]
+        """The notes of all commits as rows; if there are commits, at least one must have a note."""
+        paths = [f"{self.path}/{VERSION}=*/{_NOTE}"] if self.versions() else []
         return self.spark.read.schema(f"{VERSION} bigint, {schema}").json(paths)
 
     def _newest(self) -> int:
@@ -161,7 +179,10 @@ class AppendTable(Table):
 
     def appended(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of a range of versions, ends included, each with its `commit_version`."""
-        wanted = [v for v in self.versions() if first <= v and (last is None or v <= last)]
+        versions = self.versions()
+        wanted = [v for v in versions if first <= v and (last is None or v <= last)]
+        if len(wanted) > 1 and wanted[0] == versions[0]:
+            return self._scan(self.schema, [self.path]).where(F.col(VERSION) <= wanted[-1])
         return self._read(wanted)
 
     def change_feed(self, first: int = 0, last: int | None = None) -> DataFrame:
@@ -198,16 +219,11 @@ class DatasetGroup(Commits):
     def read(self, version: int | None = None) -> dict[str, DataFrame]:
         """The datasets of one commit, by default the newest."""
         version = self._newest() if version is None else version
-        names = self.note(version)["schemas"]
-        return {name: self._read(name, [version]).drop(VERSION) for name in names}
-
-    def history(self, name: str) -> DataFrame:
-        """The rows of one dataset in all commits, each with its `commit_version`."""
-        return self._read(name, self.versions())
-
-    def _read(self, name: str, versions: Sequence[int]) -> DataFrame:
-        schema = StructType.fromJson(self.note(versions[-1])["schemas"][name])
-        return self._scan(schema, [f"{self.version_path(version)}/{name}" for version in versions])
+        path, reader = self.version_path(version), self.spark.read
+        return {
+            name: reader.schema(StructType.fromJson(schema)).parquet(f"{path}/{name}")
+            for name, schema in self.note(version)["schemas"].items()
+        }
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

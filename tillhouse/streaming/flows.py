@@ -9,6 +9,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.scratch import step_scratch
 from tillhouse.sources.tables import Table
 
 
@@ -22,8 +24,9 @@ class Source(Protocol):
 class Flow:
     """Passes each micro-batch of `stream` to `commit`, with the version of `table` it must write.
 
-    After a crash Spark offers the unfinished batch again, with the same rows and number. If the
-    table has that version by then, the batch was written and is passed over.
+    After a crash Spark offers the unfinished batch again, with the same rows and number. Each commit
+    notes its stream and batch, so one that was written is passed over, whatever other jobs have
+    committed to the table since. Scratch space that a batch uses is freed after it.
     """
 
     stream: DataFrame
@@ -42,9 +45,14 @@ class Flow:
         return writer.trigger(**trigger).start(checkpointLocation=self.table.progress_path)
 
     def _commit_once(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if self.table.has_version(version):
-            # A stateful query only saves its state if the batch is read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.commit(batch, version)
+        table = self.table
+        stream = Folder(table.spark, table.progress_path).read_json("metadata")["id"]
+        with table.writing(stream=stream, batch=batch_id), step_scratch(table.spark):
+            last = table.latest_note_with("stream")
+            if last.get("stream", stream) != stream:
+                raise RuntimeError(f"{table.path} was fed by a stream whose progress is gone")
+            if last.get("batch", -1) >= batch_id:
+                # A stateful query only saves its state if the batch is read.
+                batch.write.format("noop").mode("append").save()
+            else:
+                self.commit(batch, table.last_version() + 1)
