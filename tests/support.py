@@ -53,6 +53,11 @@ def raw_product(**changes) -> dict:
     return {"item": "SOAP", "title": "Jabón", "price": "5", "load_no": 0} | changes
 
 
+def correction(correction_id: int, item: str | None, hour: int = 0, **fields) -> dict:
+    sent = {"correction_id": correction_id, "corrected_at": datetime(2026, 1, 13, hour)}
+    return {"item": item} | sent | fields
+
+
 def app_order(order_id: str | None, **changes) -> dict:
     usual = {"order_ts": NOON, "store_name": "CENTRO", "quantity": 1, "order_amount": Decimal(10)}
     return {"order_id": order_id} | usual | changes
@@ -117,6 +122,14 @@ def crashing(owner: object, method: str, when: str = "before") -> Iterator[None]
         yield
 
 
+def ruin(folder: str | Path) -> None:
+    """Overwrite the Parquet files under a folder with made-up bytes, so that reading one fails."""
+    files = list(Path(folder).rglob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -1,11 +1,12 @@
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_same_rows, crashing, expected, frame, tuples
+from tests.support import assert_same_rows, crashing, expected, frame, ruin, tuples
 from tillhouse.functions.times import DAY, HOUR, WEEK
 from tillhouse.monitoring.alerts import drift_alerts
 from tillhouse.monitoring.snapshot_monitor import SnapshotMonitor
@@ -13,14 +14,13 @@ from tillhouse.monitoring.window_monitor import Coverage, WindowMonitor
 from tillhouse.monitoring.windows import Windows
 from tillhouse.queries import monitors
 from tillhouse.sources import schemas
+from tillhouse.sources.revisable_table import RevisableTable
 from tillhouse.sources.tables import AppendTable
 
 LAYOUT = "time timestamp_ntz, id string, channel string, colour string, amount int"
 MONDAY = datetime(2026, 1, 5)
-MEASURED = ("id", "colour", "amount")
-EVERYTHING = Coverage(
-    profile=MEASURED, drift=MEASURED, sketched=("id",), frequent=("colour",), top_values=2
-)
+MEASURED = ("time", "id", "colour", "amount")
+EVERYTHING = Coverage(profile=MEASURED, drift=MEASURED, frequent=MEASURED, top_values=2)
 
 
 def sales(spark, hours: list[int], seed: int = 0):
@@ -76,6 +76,36 @@ def test_a_refresh_rewrites_only_touched_windows_and_their_successors(spark, pat
     assert tuples(rewritten, F.hour("window_start")) == [(2,), (5,)]
 
 
+def test_a_refresh_opens_only_the_days_that_it_needs(spark, path):
+    table = AppendTable(spark, f"{path}/sales")
+    monitor = monitor_at(spark, f"{path}/monitor", cover=Coverage(drift=("colour",)), slices=())
+    table.append(sales(spark, [24 * day for day in range(7)]))
+    monitor.refresh(table)
+
+    monday = (MONDAY - datetime(1970, 1, 1)).days
+    for day in (0, 1, 5, 6):
+        ruin(Path(monitor.value_counts.version_path(1), f"day={monday + day}"))
+    ruin(table.version_path(1))
+    table.append(sales(spark, [24 * 3]))
+    monitor.refresh(table)
+    grown = monitor.drift_metrics.read().where("granularity = '1 day' AND count_delta != 0")
+    assert tuples(grown, F.dayname("window_start"), "count_delta") == [("Fri", -6), ("Thu", 6)]
+
+
+def test_after_rows_were_replaced_a_monitor_equals_a_fresh_one(spark, path):
+    table = RevisableTable(spark, f"{path}/sales", StructType.fromDDL(LAYOUT))
+    following, fresh = (monitor_at(spark, f"{path}/{name}") for name in ("following", "fresh"))
+    table.append(sales(spark, [1, 2, 30, 60]))
+    following.refresh(table)
+    red = table.stored_rows().where("colour = 'red' AND day(time) != 6")
+    table.revise(red.union(red).withColumns({"colour": F.lit("green"), "amount": F.lit(7)}), red)
+    following.refresh(table)
+
+    fresh.absorb(table.read())
+    for metrics in ("profile_metrics", "drift_metrics"):
+        assert_same_rows(*(getattr(each, metrics).read().toArrow() for each in (following, fresh)))
+
+
 def test_only_a_real_shift_raises_alerts(spark, path):
     dice = random.Random(11)
 
@@ -89,15 +119,16 @@ def test_only_a_real_shift_raises_alerts(spark, path):
     monitor.absorb(frame(spark, LAYOUT, records))
     alerts = drift_alerts(monitor.drift_metrics.read())
     assert tuples(alerts, F.dayname("window_start"), "column_name", "test") == [
-        ("Wed", "amount", "kolmogorov_smirnov"),
+        ("Wed", "amount", "ks"),
         ("Wed", "colour", "chi_square"),
     ]
 
 
-def test_fact_alerts_find_the_change_of_prices_in_the_last_week(spark, samples):
+def test_fact_alerts_find_the_change_of_prices_and_are_quiet_on_other_days(spark, samples):
     alerts = monitors.fact_drift_alerts(spark, str(samples / "sf0.1"))
     overall = alerts.where("slice_key = 'all' AND column_name = 'unit_price'")
     assert (MONDAY,) in tuples(overall, "window_start")
+    assert set(tuples(alerts.where("slice_key = 'all'"), "window_start")) == {(MONDAY,)}
 
 
 def test_snapshot_refreshes_are_kept_and_compared(spark, path):
@@ -160,8 +191,16 @@ def test_full_metric_tables_cover_every_column_of_all_three_monitors(metrics):
         for kind in ("profile", "drift")
         for column in columns
     }
-    for statistic in ("ks", "chi_square"):
-        tested = metrics.where(F.isnotnull(statistic))
-        assert tuples(tested.select(F.col(f"{statistic}_p_value").between(0, 1)).distinct()) == [
-            (True,)
-        ]
+
+
+def test_every_column_has_a_distance_a_p_value_and_frequent_items(metrics):
+    drift = metrics.where("metric_table = 'drift'")
+    comparable = drift.where("test = 'chi_square' OR values_now * values_before > 0")
+    complete = F.expr("distance BETWEEN 0 AND 1.000001 AND statistic >= 0 AND p_value BETWEEN 0 AND 1")
+    assert tuples(comparable.select(complete).distinct()) == [(True,)]
+    columns = ["table_name", "column_name"]
+    assert tuples(comparable.select(columns).distinct()) == tuples(drift.select(columns).distinct())
+
+    with_values = metrics.where("metric_table = 'profile' AND null_count < row_count")
+    listed = F.size("frequent_items") == F.least("distinct_count", F.lit(10))
+    assert tuples(with_values.select(listed).distinct()) == [(True,)]

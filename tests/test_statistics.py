@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame
-from tillhouse.functions.statistics import chi_square_p_value, ks_p_value
+from tillhouse.functions.statistics import chi_square_p_value, kolmogorov_p_value
 
 
 def chi_square_tail(statistic: float, freedom: int) -> float:
@@ -23,7 +23,15 @@ def test_chi_square_p_values(spark):
     rows = frame(spark, "statistic double, freedom bigint", cases)
     p_value = chi_square_p_value(F.col("statistic"), F.col("freedom"))
     for statistic, freedom, found in rows.withColumn("p", p_value).collect():
-        assert found == pytest.approx(chi_square_tail(statistic, freedom), abs=3e-5)
+        assert found == pytest.approx(chi_square_tail(statistic, freedom), abs=1e-9)
+
+
+def test_chi_square_with_billions_of_categories_is_normal(spark):
+    freedom = 8 * 10**12
+    rows = frame(spark, "z double", [(-8.0,), (-1.0,), (0.0,), (2.5,), (1e4,)])
+    p_value = chi_square_p_value(freedom + F.col("z") * math.sqrt(2 * freedom), F.lit(freedom))
+    for z, found in rows.withColumn("p", p_value).collect():
+        assert found == pytest.approx(math.erfc(z / math.sqrt(2)) / 2, abs=1e-6)
 
 
 def test_chi_square_without_a_difference_or_without_a_statistic(spark):
@@ -34,7 +42,7 @@ def test_chi_square_without_a_difference_or_without_a_statistic(spark):
 
 def test_kolmogorov_smirnov_p_values(spark):
     rows = frame(spark, "gap double", [(step / 200,) for step in range(1, 80)])
-    p_value = ks_p_value(F.col("gap"), F.lit(200), F.lit(200))
+    p_value = kolmogorov_p_value(F.col("gap") * 10)
     for gap, found in rows.withColumn("p", p_value).collect():
         terms = ((-1) ** (k - 1) * math.exp(-2 * (k * gap * 10) ** 2) for k in range(1, 2000))
         assert found == pytest.approx(2 * math.fsum(terms), abs=1e-12)

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import math
 
+from numpy.polynomial.legendre import leggauss
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Coefficients of the error function in Abramowitz and Stegun, formula 7.1.26; error below 1.5e-7.
-_ERFC_SCALE = 0.3275911
-_ERFC_COEFFICIENTS = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
-
-# Beyond this the normal approximation of chi-square is within 3e-5 and needs no series.
-_LARGEST_SERIES_FREEDOM = 400
-# Beyond this the series would overflow, and its result is 0 in any case.
-_LARGEST_SERIES_STATISTIC = 1400
+# The root of chi-square has all but 1e-12 of its mass this close to the root of its freedom.
+_CHI_REACH = 7.0
+_QUADRATURE_NODES = 40
 # Where the Kolmogorov distribution changes from one fast series to the other.
 _KOLMOGOROV_SWITCH = 1.18
 
@@ -25,33 +22,34 @@ def ratio(part: Column, whole: Column) -> Column:
 
 
 def chi_square_p_value(statistic: Column, freedom: Column) -> Column:
-    """The chance of a chi-square statistic at least this large if nothing changed."""
-    half = statistic / 2
-    odd = freedom % 2 == 1
-    first_term = F.exp(-half) * F.when(odd, 2 * F.sqrt(half / math.pi)).otherwise(1.0)
-
-    # The upper incomplete gamma function is a finite sum at whole and half orders.
-    divisors = F.sequence(freedom - 2, F.lit(2), F.lit(-2))
-    factor = F.aggregate(divisors, F.lit(1.0), lambda inner, k: 1 + inner * statistic / k)
-    terms = first_term * F.when(freedom > 3, factor).when(freedom > 1, 1.0).otherwise(0.0)
-    series = terms + F.when(odd, _erfc(F.sqrt(half))).otherwise(0.0)
-
-    # Wilson and Hilferty: the cube root of chi-square over its mean is close to normal.
-    variance = 2 / (9 * freedom)
-    z = (F.cbrt(statistic / freedom) - 1 + variance) / F.sqrt(variance)
-    tail = _erfc(F.abs(z) / math.sqrt(2)) / 2
-    return (
-        F.when(statistic.isNull(), None)
-        .when(freedom == 0, 1.0)
-        .when(freedom > _LARGEST_SERIES_FREEDOM, F.when(z >= 0, tail).otherwise(1 - tail))
-        .when(statistic > _LARGEST_SERIES_STATISTIC, 0.0)
-        .otherwise(F.least(series, F.lit(1.0)))
-    )
-
-
-def ks_p_value(statistic: Column, size: Column, other_size: Column) -> Column:
-    """The asymptotic p-value of the two-sample Kolmogorov-Smirnov statistic."""
-    x = statistic * F.sqrt(ratio(size.cast("double") * other_size, size + other_size))
+    """The chance of a chi-square statistic at least this large if nothing changed.
+
+    The root of the statistic has a smooth density of about the same width at any freedom. So one
+    Gauss-Legendre rule on either side of the observed value is accurate to 1e-9 for all of them.
+    """
+    centre = F.sqrt(freedom)
+    least = F.greatest(centre - _CHI_REACH, F.lit(0.0))
+    observed = F.greatest(F.sqrt(statistic), least)
+    nodes, weights = leggauss(_QUADRATURE_NODES)
+    rule = json.dumps([{"at": (node + 1) / 2, "weight": w} for node, w in zip(nodes, weights)])
+    rule = F.from_json(F.lit(rule), "array<struct<at: double, weight: double>>")
+
+    def mass(start: Column, stop: Column) -> Column:
+        def add(total: Column, node: Column) -> Column:
+            step = start - centre + (stop - start) * node["at"]
+            log_density = (freedom - 1) * F.log1p(step / centre) - step * (centre + step / 2)
+            return total + node["weight"] * F.exp(log_density)
+
+        return (stop - start) * F.aggregate(rule, F.lit(0.0), add)
+
+    below = F.zeroifnull(mass(least, F.least(observed, centre + _CHI_REACH)))
+    above = mass(observed, F.greatest(observed, centre) + _CHI_REACH)
+    p_value = F.zeroifnull(1 / (1 + F.try_divide(below, above)))
+    return F.when(statistic.isNull(), None).when(freedom == 0, 1.0).otherwise(p_value)
+
+
+def kolmogorov_p_value(x: Column) -> Column:
+    """The upper tail of the limiting distribution of the scaled Kolmogorov-Smirnov statistic."""
     near = sum(F.exp(-((k * math.pi) ** 2) / 8 / x**2) for k in (1, 3, 5))
     far = sum(-((-1) ** k) * 2 * F.exp(-2 * k * k * x**2) for k in (1, 2, 3))
     return (
@@ -59,11 +57,3 @@ def ks_p_value(statistic: Column, size: Column, other_size: Column) -> Column:
         .when(x < _KOLMOGOROV_SWITCH, 1 - math.sqrt(2 * math.pi) / x * near)
         .otherwise(far)
     )
-
-
-def _erfc(x: Column) -> Column:
-    t = 1 / (1 + _ERFC_SCALE * x)
-    polynomial = F.lit(0.0)
-    for coefficient in reversed(_ERFC_COEFFICIENTS):
-        polynomial = (polynomial + coefficient) * t
-    return polynomial * F.exp(-x * x)

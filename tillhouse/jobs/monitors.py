@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
+from tillhouse.functions.totals import sums
 from tillhouse.monitoring import definitions
+from tillhouse.monitoring.classification import OUTCOMES
 from tillhouse.monitoring.snapshot_monitor import SnapshotMonitor
-from tillhouse.monitoring.window_monitor import WindowMonitor
+from tillhouse.monitoring.window_monitor import WHOLE_TABLE, WindowMonitor
 from tillhouse.operators.joins import union_all
 from tillhouse.sources import schemas
 from tillhouse.sources.tables import VERSION
@@ -59,6 +61,30 @@ class Monitors:
             for name, kind, rows in self._metric_tables()
         )
 
+    def tallies(self) -> DataFrame:
+        """The latest counts as `measure` and `value`, by `table_name` and window, without slices.
+
+        The measures are `rows`, each column's name for its nulls, and the four confusion counts.
+        """
+        window = ["granularity", "window_start"]
+
+        def rows_and_nulls(profile: DataFrame, any_column: str, *key: str) -> DataFrame:
+            sizes = profile.where(F.col("column_name") == any_column)
+            sizes = sizes.select(*key, F.lit("rows"), "row_count").toDF(*key, "measure", "value")
+            return sizes.union(profile.select(*key, "column_name", "null_count"))
+
+        facts = self.facts.profile_metrics.read().where(F.col("slice_key") == "all")
+        models = self.predictions.profile_metrics.read().where(F.col("column_name") == WHOLE_TABLE)
+        outcomes = models.groupBy(window).agg(*sums(*OUTCOMES))
+        counted = {
+            "fact_orders": rows_and_nulls(facts, "order_id", *window),
+            "products_silver": rows_and_nulls(self.products.latest_profile(), "item"),
+            "return_predictions": outcomes.unpivot(window, list(OUTCOMES), "measure", "value"),
+        }
+        return union_all(
+            rows.select(F.lit(name).alias("table_name"), "*") for name, rows in counted.items()
+        )
+
     def _metric_tables(self) -> Iterator[tuple[str, str, DataFrame]]:
         """Rows about the products have a `refresh_no` where the others have a window."""
         windowed = {"fact_orders": self.facts, "return_predictions": self.predictions}

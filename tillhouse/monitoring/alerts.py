@@ -12,13 +12,7 @@ def drift_alerts(
     """The comparisons whose change is both large and unlikely to be chance.
 
     Either condition alone would flood the list: small windows differ widely by chance, and in large
-    ones every trifle is significant. The table must cover numeric and categorical columns. Adds
-    the `test` that applies to each, with its `distance` from 0 to 1 and its `p_value`.
+    ones every trifle is significant. The tests take rows to be independent, so a column that groups
+    of rows share must be monitored on one row per group.
     """
-    verdict = {
-        "test": F.when(F.isnotnull("ks"), "kolmogorov_smirnov").otherwise("chi_square"),
-        "distance": F.coalesce("ks", "tv_distance"),
-        "p_value": F.coalesce("ks_p_value", "chi_square_p_value"),
-    }
-    alarming = (F.col("distance") >= least_distance) & (F.col("p_value") < significance)
-    return drift.withColumns(verdict).where(alarming)
+    return drift.where((F.col("distance") >= least_distance) & (F.col("p_value") < significance))

@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.rows import one_row_each
 from tillhouse.functions.statistics import ratio
-from tillhouse.functions.times import DAY, HOUR, day_number, window_start
+from tillhouse.functions.times import DAY, HOUR, window_start
 from tillhouse.functions.totals import money_sum, sums
 from tillhouse.monitoring.sketches import distinct_sketch
 from tillhouse.monitoring.windows import each_window
 from tillhouse.operators.grouping import totals_where_known
-from tillhouse.operators.joins import on_days_of
+from tillhouse.sources.daily_table import DailyTable, day_of, days_in
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.tables import VERSION, AppendTable
 
 WINDOW_KEY = ["granularity", "window_start"]
 
+_VISITS = """
+    hour_start timestamp_ntz, email string, row_count long, amount decimal(24,2),
+    min_amount decimal(14,2), max_amount decimal(14,2), day int
+    """
+
 
 def hourly_buyer_sketches(lines: DataFrame, precision: int = 14) -> DataFrame:
     """Per hour, the lines with a buyer and a sketch of those buyers of at most 16 KB."""
@@ -47,7 +53,7 @@ class BuyerMonitor:
 
     def __init__(self, spark: SparkSession, path: str):
         self.metrics = KeyedTable(spark, f"{path}/window_metrics", WINDOW_KEY)
-        self._visits = AppendTable(spark, f"{path}/visits")
+        self._visits = DailyTable(spark, f"{path}/visits", StructType.fromDDL(_VISITS))
 
     def refresh(self, lines: AppendTable) -> None:
         version = lines.last_version()
@@ -58,9 +64,7 @@ class BuyerMonitor:
             return
 
         since = self.metrics.first_missing_version()
-        visits = self._visits.appended()
-        if since:
-            visits = visits.where(on_days_of(self._visits.appended(since), "day"))
+        visits = self._visits.on_days(days_in(self._visits.appended(since)))
         metrics = _window_metrics(visits.select("*", each_window(F.col("hour_start"))))
         self.metrics.merge(metrics.where(F.col("last_refresh") >= since), version)
 
@@ -77,8 +81,7 @@ def _visits(lines: DataFrame) -> DataFrame:
             F.max("order_amount").alias("max_amount"),
         )
     )
-    # Sorted by day, so that reading a few days back skips the pages of all others.
-    return visits.withColumn("day", day_number(F.col("hour_start"))).sortWithinPartitions("day")
+    return visits.withColumn("day", day_of(F.col("hour_start")))
 
 
 def _window_metrics(visits: DataFrame) -> DataFrame:

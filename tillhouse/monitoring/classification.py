@@ -6,23 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.statistics import ratio
+from tillhouse.functions.totals import sum_if
 
 # The predicted class and the true label behind each count.
 OUTCOMES = {"tp": (1, 1), "fp": (1, 0), "tn": (0, 0), "fn": (0, 1)}
 COUNTS = (*OUTCOMES, "unjudged")
 
 
-def confusion_counts(prediction: str, label: str) -> list[Column]:
+def confusion_counts(prediction: str, label: str, weight: Column | None = None) -> list[Column]:
     """Aggregates for `COUNTS`. A row is unjudged unless both its class and label are 0 or 1."""
     predicted, actual = F.col(prediction), F.col(label)
-    judged = predicted.isin(0, 1) & actual.isin(0, 1)
-    return [
-        *(
-            F.count_if((predicted == said) & (actual == was)).alias(name)
-            for name, (said, was) in OUTCOMES.items()
-        ),
-        (F.count("*") - F.count_if(judged)).alias("unjudged"),
-    ]
+    cases = {name: (predicted == said) & (actual == was) for name, (said, was) in OUTCOMES.items()}
+    cases["unjudged"] = ~(predicted.isin(0, 1) & actual.isin(0, 1)).eqNullSafe(True)
+    weight = F.lit(1) if weight is None else weight
+    return [sum_if(case, weight).alias(name) for name, case in cases.items()]
 
 
 def with_quality(counts: DataFrame) -> DataFrame:

@@ -20,29 +20,14 @@ FACT_CATEGORIES = tuple(
 FACT_MAIN_TEXTS = tuple(
     "item_id item_name item_category store_name customer_id payment_brand".split()
 )
-
-# Columns with nearly as many values as a window has rows.
-FACT_IDENTIFIERS = tuple(
+# Those of the numbers and categories that all lines of a ticket share.
+TICKET_COLUMNS = tuple(
     """
-    order_id order_timestamp item_id item_name customer_id customer_first_name customer_last_name
-    product_title
+    order_status sales_channel payment_method payment_brand store_name member_type member_points
     """.split()
 )
 
-# Every column is profiled, but drift is followed only where it matters from day to day.
-FACT_ESSENTIALS = Coverage(
-    profile=FACT_COLUMNS, drift=FACT_NUMBERS + FACT_CATEGORIES, sketched=FACT_IDENTIFIERS
-)
-
-# Identifiers hardly recur in the next window, so comparing their shares would say nothing.
-FACT_IN_FULL = Coverage(
-    profile=FACT_COLUMNS,
-    drift=FACT_COLUMNS,
-    sketched=FACT_IDENTIFIERS,
-    frequent=tuple(
-        name for name in FACT_COLUMNS if name in FACT_MAIN_TEXTS or name not in FACT_IDENTIFIERS
-    ),
-)
+FACT_IN_FULL = Coverage(profile=FACT_COLUMNS, drift=FACT_COLUMNS, frequent=FACT_COLUMNS)
 
 INFERENCE_WINDOWS = Windows("order_ts", by=("model_id",))
 CLASSES = ("prediction_label", "label")
@@ -53,8 +38,7 @@ INFERENCE_ESSENTIALS = Coverage(drift=CLASSES, categorical=CLASSES, classifier=C
 INFERENCE_IN_FULL = Coverage(
     profile=INFERENCE_COLUMNS,
     drift=INFERENCE_COLUMNS,
-    sketched=("order_id", "order_ts"),
     categorical=CLASSES,
-    frequent=CLASSES,
+    frequent=INFERENCE_COLUMNS,
     classifier=CLASSES,
 )

@@ -1,6 +1,7 @@
 """Distances and tests between two distributions of a column, as aggregates over paired counts.
 
-Deltas are now minus before.
+Deltas are now minus before. Every comparison ends in a `test` with its `distance` from 0 to 1, its
+`statistic` and its `p_value`.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.statistics import chi_square_p_value, ks_p_value, ratio
+from tillhouse.functions.statistics import chi_square_p_value, kolmogorov_p_value, ratio
 from tillhouse.functions.totals import sum_if
 
 # The population stability index takes smaller shares to be this large, or it would be infinite.
@@ -41,8 +42,12 @@ def of_categories() -> dict[str, Column]:
 
 def category_tests() -> dict[str, Column]:
     """Significance, from the results of `of_categories`."""
-    p_value = chi_square_p_value(F.col("chi_square"), F.col("degrees_of_freedom"))
-    return {"chi_square_p_value": p_value}
+    return {
+        "test": F.lit("chi_square"),
+        "distance": F.col("tv_distance"),
+        "statistic": F.col("chi_square"),
+        "p_value": chi_square_p_value(F.col("chi_square"), F.col("degrees_of_freedom")),
+    }
 
 
 def of_numbers() -> dict[str, Column]:
@@ -65,7 +70,14 @@ def of_numbers() -> dict[str, Column]:
 
 def number_tests() -> dict[str, Column]:
     """Significance, from the results of `of_numbers`."""
-    return {"ks_p_value": ks_p_value(F.col("ks"), F.col("values_now"), F.col("values_before"))}
+    now, before = F.col("values_now").cast("double"), F.col("values_before")
+    statistic = F.col("ks") * F.sqrt(ratio(now * before, now + before))
+    return {
+        "test": F.lit("ks"),
+        "distance": F.col("ks"),
+        "statistic": statistic,
+        "p_value": kolmogorov_p_value(statistic),
+    }
 
 
 def share_gap() -> Column:

@@ -14,11 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rows import named
-from tillhouse.functions.statistics import ratio
-from tillhouse.functions.totals import sum_if
 from tillhouse.monitoring import drift, profile
 from tillhouse.monitoring.counts import cumulate
-from tillhouse.monitoring.sketches import merged_profile
 
 
 class _Metrics:
@@ -46,10 +43,10 @@ def measure_numbers(paired: DataFrame, comparison: Sequence[str]) -> DataFrame:
 
 
 def measure_texts(
-    paired: DataFrame, comparison: Sequence[str], strings: Sequence[str]
+    paired: DataFrame, comparison: Sequence[str], strings: Sequence[str], times: Sequence[str] = ()
 ) -> DataFrame:
-    """From paired counts whose values are text; `strings` names the columns that really are."""
-    return _text_metrics(tuple(strings)).of(paired, comparison)
+    """From paired counts of values as text; `strings` and `times` name the columns of those types."""
+    return _text_metrics(tuple(strings), tuple(times)).of(paired, comparison)
 
 
 def with_frequent_items(
@@ -61,24 +58,11 @@ def with_frequent_items(
     return listed.select(*key, F.struct("profile.*", "frequent_items").alias("profile"), "drift")
 
 
-def measure_sketches(sketches: DataFrame, comparison: Sequence[str], is_now: Column) -> DataFrame:
-    """From the summaries of both sides, which can only tell the drift of rows and nulls."""
-    summary = F.col("summary")
-
-    def rows_and_null_rate(side: Column) -> tuple[Column, Column]:
-        rows = sum_if(side, summary["row_count"])
-        return rows, ratio(sum_if(side, summary["null_count"]), rows)
-
-    (rows, rate), (rows_before, rate_before) = map(rows_and_null_rate, (is_now, ~is_now))
-    deltas = {"count_delta": rows - rows_before, "null_rate_delta": rate - rate_before}
-    return _Metrics(merged_profile(F.when(is_now, summary)), deltas, {}).of(sketches, comparison)
-
-
 @cache
 def _number_metrics() -> _Metrics:
     return _Metrics(profile.of_numbers(), drift.of_numbers(), drift.number_tests())
 
 
 @cache
-def _text_metrics(strings: tuple[str, ...]) -> _Metrics:
-    return _Metrics(profile.of_texts(strings), drift.of_categories(), drift.category_tests())
+def _text_metrics(strings: tuple[str, ...], times: tuple[str, ...]) -> _Metrics:
+    return _Metrics(profile.of_texts(strings, times), drift.of_categories(), drift.category_tests())

@@ -36,8 +36,9 @@ def of_numbers() -> dict[str, Column]:
     }
 
 
-def of_texts(strings: Sequence[str]) -> dict[str, Column]:
-    """For values counted as text. Only the columns in `strings` really are, and get lengths."""
+def of_texts(strings: Sequence[str], times: Sequence[str]) -> dict[str, Column]:
+    """For values counted as text. The columns in `strings` get lengths, and `times` a range."""
+    time = F.when(F.col("column_name").isin(list(times)), _present_value().try_cast("timestamp_ntz"))
     is_string = F.col("column_name").isin(list(strings))
     length = F.when(is_string, F.length(_present_value()))
     return {
@@ -46,6 +47,8 @@ def of_texts(strings: Sequence[str]) -> dict[str, Column]:
         "min_length": F.min(length),
         "max_length": F.max(length),
         "mean_length": ratio(F.sum(F.col("now") * length), sum_if(length >= 0, "now")),
+        "earliest": F.min(time),
+        "latest": F.max(time),
     }
 
 

@@ -6,11 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, TimestampNTZType
+from pyspark.sql.types import StringType, TimestampNTZType
 
 from tillhouse.functions.rows import named, shard
 from tillhouse.functions.statistics import ratio
-from tillhouse.monitoring.counts import column_values
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.schemas import columns_of_type
 
@@ -23,33 +22,27 @@ def distinct_sketch(name: str, precision: int) -> Column:
 def sketch_columns(
     rows: DataFrame, group: Sequence[str], columns: Sequence[str], precision: int = 12
 ) -> DataFrame:
-    """A `summary` per group and `column_name`, from one pass that shuffles no values."""
-
-    def is_of(kind: type[DataType]) -> Column:
-        return F.col("column_name").isin(columns_of_type(rows.schema, kind))
-
-    facets = column_values(rows, group, columns).select(
-        *group,
-        "column_name",
-        _hash_of("value").alias("hash"),
-        F.length("value").alias("length"),
-        F.when(is_of(TimestampNTZType), F.col("value").try_cast("timestamp_ntz")).alias("time"),
-    )
-    of_strings = {
-        "empty_count": F.count_if(F.col("length") == 0),
-        "total_length": F.sum("length"),
-        "min_length": F.min("length"),
-        "max_length": F.max("length"),
-    }
-    summary = {
-        "row_count": F.count("*"),
-        "null_count": F.count("*") - F.count("hash"),
-        "sketch": F.hll_sketch_agg("hash", precision),
-        **{name: F.when(is_of(StringType), metric) for name, metric in of_strings.items()},
-        "earliest": F.min("time"),
-        "latest": F.max("time"),
-    }
-    return facets.groupBy(*group, "column_name").agg(F.struct(*named(summary)).alias("summary"))
+    """A `summary` per group and `column_name`, from one wide aggregate that shuffles no values."""
+    strings, times = (columns_of_type(rows.schema, kind) for kind in (StringType, TimestampNTZType))
+
+    def summary(name: str) -> Column:
+        length = F.length(name) if name in strings else F.lit(None).cast("int")
+        time = F.col(name) if name in times else F.lit(None).cast("timestamp_ntz")
+        metrics = {
+            "row_count": F.count("*"),
+            "null_count": F.count("*") - F.count(name),
+            "sketch": distinct_sketch(name, precision),
+            "empty_count": F.count_if(length == 0),
+            "total_length": F.sum(length),
+            "min_length": F.min(length),
+            "max_length": F.max(length),
+            "earliest": F.min(time),
+            "latest": F.max(time),
+        }
+        return F.struct(*named(metrics)).alias(name)
+
+    summaries = rows.groupBy(*group).agg(*map(summary, columns))
+    return summaries.unpivot(list(group), list(columns), "column_name", "summary")
 
 
 def merged_profile(summary: Column) -> dict[str, Column]:

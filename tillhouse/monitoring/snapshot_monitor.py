@@ -68,11 +68,11 @@ class SnapshotMonitor:
             for age, name in enumerate(SIZES)
         }
         counts = self._counts.appended(refresh - 1, refresh).withColumns(sizes)
-        numbers, texts = _by_type(pair_counts(counts, [], F.col(VERSION) == refresh), schema)
+        paired = pair_counts(counts, [], F.col(VERSION) == refresh)
+        numbers, texts = _by_type(paired, schema)
         of_texts = measure_texts(texts, [], columns_of_type(schema, StringType))
-        if self.top_values:
-            of_texts = with_frequent_items(of_texts, texts, [], self.top_values)
-        return union_all([measure_numbers(numbers, []), of_texts])
+        metrics = union_all([measure_numbers(numbers, []), of_texts])
+        return with_frequent_items(metrics, paired, [], self.top_values) if self.top_values else metrics
 
 
 def drift_by_load(rows: DataFrame, loads: DataFrame) -> DataFrame:

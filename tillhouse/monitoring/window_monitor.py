@@ -1,52 +1,49 @@
-"""Monitors of a growing table per time window: time series and inference logs."""
+"""Monitors of a changing table per time window: time series and inference logs."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructType
+from pyspark.sql.types import NumericType, StringType, StructType, TimestampNTZType
 
 from tillhouse.concurrency import run_together
+from tillhouse.functions.totals import sums
 from tillhouse.monitoring import classification, measures
-from tillhouse.monitoring.counts import pair_counts, value_counts
-from tillhouse.monitoring.sketches import sketch_columns
+from tillhouse.monitoring.counts import column_values, pair_counts
+from tillhouse.monitoring.profile import frequent_items
 from tillhouse.monitoring.windows import Windows
-from tillhouse.operators.joins import left_join, on_days_of, union_all
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.keyed import signed_copies
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.daily_table import DailyTable, days_in
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.schemas import columns_of_type
-from tillhouse.sources.scratch import materialise
-from tillhouse.sources.tables import VERSION, AppendTable, DatasetGroup
+from tillhouse.sources.scratch import materialise, step_scratch
+from tillhouse.sources.tables import AppendTable, SnapshotTable
 
 # The column_name of the profile rows that hold a model's confusion counts and quality.
 WHOLE_TABLE = ":table"
 
-_CELL = ("cell_id", "cell_day")
-_SUMMARISERS = {
-    "numbers": partial(value_counts, value_type="double"),
-    "texts": value_counts,
-    "sketches": sketch_columns,
-}
+_VALUE_COUNTS = "cell_id long, column_name string, value string, n long, day int"
 
 
 @dataclass(frozen=True)
 class Coverage:
     """What a monitor reports on.
 
-    - `profile` and `drift`: the columns that get rows in those metric tables.
-    - `sketched`: those of them whose values are not counted exactly. That suits identifiers, at
-      the price of an estimated distinct count and of drift in the null rate only.
+    - `profile` and `drift`: the columns that get rows in those metric tables. Numbers drift by
+      their distribution, times by that of their offset in the window, and all else by its shares.
     - `categorical`: numbers, such as class labels, that are treated as text.
-    - `frequent`: texts whose `top_values` most frequent values the profile table lists.
+    - `frequent`: columns whose `top_values` most frequent values the profile table lists.
     - `classifier`: a prediction and a label column, whose agreement the profile table reports.
     """
 
     profile: tuple[str, ...] = ()
     drift: tuple[str, ...] = ()
-    sketched: tuple[str, ...] = ()
     categorical: tuple[str, ...] = ()
     frequent: tuple[str, ...] = ()
     top_values: int = 10
@@ -54,16 +51,17 @@ class Coverage:
 
     @property
     def columns(self) -> list[str]:
-        """The columns whose values are summarised, each once."""
+        """The columns whose values are counted, each once."""
         return list(dict.fromkeys(self.profile + self.drift + self.frequent))
 
 
 class WindowMonitor:
     """Keeps the tables `profile_metrics` and `drift_metrics` current with a table of `schema`.
 
-    A refresh reads only the rows appended since the last one and stores additive summaries of
-    them. It then recomputes, from the summaries alone, the windows those rows fall in and the
-    windows that are compared with these. The metrics of all other windows stay as they are.
+    A refresh reads only the changes since the last one and stores counts of their values, in which
+    a delete counts as minus one. It then recomputes, from the counts alone, the windows those rows
+    fall in and the windows that are compared with these. The metrics of all other windows stay as
+    they are, and the counts of other days are not opened. Deletes must not empty a window.
     """
 
     def __init__(
@@ -73,114 +71,142 @@ class WindowMonitor:
         key = [*windows.key, "column_name"]
         self.profile_metrics = KeyedTable(spark, f"{path}/profile_metrics", key)
         self.drift_metrics = KeyedTable(spark, f"{path}/drift_metrics", key)
-        self._summaries = DatasetGroup(spark, f"{path}/summaries")
+        self.value_counts = DailyTable(spark, f"{path}/counts", StructType.fromDDL(_VALUE_COUNTS))
+        self._cells = SnapshotTable(spark, f"{path}/cells")
+
+        self._times = columns_of_type(schema, TimestampNTZType)
+        numeric = columns_of_type(schema, NumericType)
+        self._numbers = [name for name in numeric if name not in cover.categorical]
 
     def refresh(self, table: AppendTable) -> None:
-        """Catch up with the table."""
+        """Catch up with the table's change feed."""
         if table.versions():
-            version = table.last_version()
-            self.absorb(table.appended(self._summaries.first_missing_version(), version), version)
+            self._catch_up(table.change_feed, table.last_version())
 
     def absorb(self, new_rows: DataFrame, version: int = 0) -> None:
-        """Take in the rows that bring the table to a version. Steps already done are skipped."""
-        if not self._summaries.has_version(version):
-            self._summaries.commit(self._summarise(new_rows), version)
-
-        outputs = []
+        """Take in rows that are not in a stored table, as the next version of what is watched."""
+        self._catch_up(lambda *_: new_rows.withColumn("change_type", F.lit("insert")), version)
+
+    def _catch_up(self, changes: Callable[[int, int], DataFrame], version: int) -> None:
+        """Each table remembers its own version, so an interrupted refresh is simply run again."""
+        adders = {self.value_counts: self._add_counts, self._cells: self._add_cells}
+        steps = (
+            partial(add, self.windows.with_cells(changes(table.first_missing_version(), version)))
+            for table, add in adders.items()
+            if not table.has_version(version)
+        )
+        run_together(self.spark, (partial(step, version) for step in steps))
+
+        outputs = {}
         if self.cover.profile or self.cover.frequent or self.cover.classifier:
-            outputs.append((self.profile_metrics, self._profile_rows))
+            outputs[self.profile_metrics] = self._profile_rows
         if self.cover.drift:
-            outputs.append((self.drift_metrics, self._drift_rows))
-        behind = [(table, rows_of) for table, rows_of in outputs if not table.has_version(version)]
+            outputs[self.drift_metrics] = self._drift_rows
+        behind = [table for table in outputs if not table.has_version(version)]
         if not behind:
             return
+        with step_scratch(self.spark):
+            metrics = self._measure(since=min(table.first_missing_version() for table in behind))
+            if len(behind) > 1:
+                metrics = materialise(metrics, "window-metrics")
+            merges = (partial(table.merge, outputs[table](metrics), version) for table in behind)
+            run_together(self.spark, merges)
 
-        metrics = self._measure(since=min(table.first_missing_version() for table, _ in behind))
-        if len(behind) > 1:
-            metrics = materialise(metrics, "window-metrics")
-        merges = (partial(table.merge, rows_of(metrics), version) for table, rows_of in behind)
-        run_together(self.spark, merges)
-
-    def _columns_by_summary(self) -> dict[str, list[str]]:
-        cover = self.cover
-        numeric = set(columns_of_type(self.schema, NumericType)) - set(cover.categorical)
-        only_sketched = set(cover.sketched) - set(cover.frequent)
-        counted = [name for name in cover.columns if name not in only_sketched]
-        kinds = {
-            "numbers": [name for name in counted if name in numeric],
-            "texts": [name for name in counted if name not in numeric],
-            "sketches": list(cover.sketched),
-        }
-        return {kind: columns for kind, columns in kinds.items() if columns}
-
-    def _summarise(self, new_rows: DataFrame) -> dict[str, DataFrame]:
-        rows, classifier = self.windows.with_cells(new_rows), self.cover.classifier
-        outcomes = classification.confusion_counts(*classifier) if classifier else []
-        cells = rows.groupBy(*_CELL, *self.windows.cell_key)
-        summaries = {"sizes": cells.agg(F.count("*").alias("row_count"), *outcomes)}
-        for kind, columns in self._columns_by_summary().items():
-            # Sorted by day, so that reading a few days back skips the pages of all others.
-            summary = _SUMMARISERS[kind](rows, _CELL, columns)
-            summaries[kind] = summary.sortWithinPartitions("cell_day")
-        return summaries
+    @property
+    def _totals(self) -> tuple[str, ...]:
+        return classification.COUNTS if self.cover.classifier else ()
+
+    def _add_counts(self, changes: DataFrame, version: int) -> None:
+        signed = changes.withColumn("n", signed_copies())
+        columns = self.cover.columns or self.cover.classifier
+        values = column_values(signed, ["cell_id", "day", "n"], columns)
+        counts = values.groupBy("cell_id", "day", "column_name", "value").agg(*sums("n"))
+        self.value_counts.append(counts.where(F.col("n") != 0), version)
+
+    def _add_cells(self, changes: DataFrame, version: int) -> None:
+        cell, classifier = ["cell_id", "day", *self.windows.cell_key], self.cover.classifier
+        outcomes = classification.confusion_counts(*classifier, signed_copies()) if classifier else []
+        cells = changes.groupBy(cell).agg(
+            F.sum(signed_copies()).alias("row_count"), *outcomes, F.lit(version).alias("changed_in")
+        )
+        if self._cells.versions():
+            both = self._cells.read().unionByName(cells).groupBy(cell)
+            cells = both.agg(*sums("row_count", *self._totals), F.max("changed_in").alias("changed_in"))
+        self._cells.replace(cells, version)
 
     def _measure(self, since: int) -> DataFrame:
-        """The metrics of every window that the summaries from version `since` on bear on."""
-        totals = classification.COUNTS if self.cover.classifier else ()
-        sizes = self._summaries.history("sizes")
-        routes = materialise(self.windows.routes(sizes, F.col(VERSION) >= since, totals), "routes")
+        """The metrics of every window that the changes from version `since` on bear on.
+
+        A time has two rows: one `as_number` for its drift, and one for its profile.
+        """
+        routes = self.windows.routes(self._cells.read(), F.col("changed_in") >= since, self._totals)
+        routes = materialise(routes, "routes")
         windows = routes.select("window_id", "size_now", "about.*").distinct()
-        routed = self._routed_summaries(routes, all_days=since == 0)
+        counts = self.value_counts.on_days(days_in(routes)) if since else self.value_counts.read()
 
-        cover, is_now, window, parts = self.cover, F.col("is_now"), ["window_id"], []
+        cover, window, parts = self.cover, ["window_id"], []
+        measured = dict.fromkeys(cover.profile + cover.drift)
+        if texts := [name for name in measured if name not in self._numbers]:
+            paired = self._paired(counts, routes, texts)
+            strings = columns_of_type(self.schema, StringType)
+            parts.append(measures.measure_texts(paired, window, strings, self._times))
+        if numbers := [name for name in measured if name in self._numbers + self._times]:
+            paired = self._paired(counts, routes, numbers, as_numbers=True)
+            parts.append(measures.measure_numbers(paired, window).withColumn("as_number", F.lit(True)))
         if cover.classifier:
-            quality = classification.with_quality(windows.select(*window, *totals))
+            quality = classification.with_quality(windows.select(*window, *self._totals))
             profile = F.struct(*quality.drop(*window).columns).alias("profile")
             parts.append(quality.select(*window, F.lit(WHOLE_TABLE).alias("column_name"), profile))
-        if "sketches" in routed:
-            parts.append(measures.measure_sketches(routed["sketches"], window, is_now))
-        if "numbers" in routed:
-            numbers = pair_counts(routed["numbers"], window, is_now)
-            parts.append(measures.measure_numbers(numbers, window))
-        if "texts" in routed:
-            texts = pair_counts(routed["texts"], window, is_now)
-            exact = _is_one_of(cover.profile + cover.drift) & ~_is_one_of(cover.sketched)
-            strings = columns_of_type(self.schema, StringType)
-            parts.append(measures.measure_texts(texts.where(exact), window, strings))
 
-        metrics = union_all(parts)
+        key = [*window, "column_name"]
+        metrics = union_all(parts) if parts else None
         if cover.frequent:
-            present = routed["texts"].where(is_now & _is_one_of(cover.frequent))
-            ranked = pair_counts(present, window, is_now)
-            metrics = measures.with_frequent_items(metrics, ranked, window, cover.top_values)
-        return metrics.join(windows.drop(*totals), "window_id")
-
-    def _routed_summaries(self, routes: DataFrame, all_days: bool) -> dict[str, DataFrame]:
-        """Each kind of stored summary, with a copy of a row for each route that needs it."""
-        wanted = F.lit(True) if all_days else on_days_of(routes, "cell_day")
-        routes, is_now = routes.drop("cell_day", "about"), F.col("is_now")
-
-        routed = {}
-        for kind in self._columns_by_summary():
-            stored = self._summaries.history(kind).where(wanted)
-            if kind != "sketches":
-                # A value has one row per cell, so none is hot. With all of them in one task, the
-                # many copies that the routes make are added up there and never shuffled.
-                stored = stored.repartition(shuffle_partitions(self.spark), "column_name", "value")
-            copies = left_join(stored, {"cell_id": routes}, "many_to_one")
-            routed[kind] = copies.where(is_now | (~is_now & _is_one_of(self.cover.drift)))
-        return routed
+            present = self._paired(counts, routes.where("is_now"), cover.frequent)
+            items = frequent_items(present, key, cover.top_values)
+            metrics = metrics.join(items, key, "full") if parts else items
+        return metrics.join(windows.drop(*self._totals), "window_id")
+
+    def _paired(
+        self, counts: DataFrame, routes: DataFrame, columns: Sequence[str], as_numbers: bool = False
+    ) -> DataFrame:
+        """Each value's counts in each window and in the one before it.
+
+        Routes make up to a dozen copies of a count. Those of one value and period are made in one
+        task, which adds them up without shuffling them. A period bounds how many cells that takes.
+        """
+        counts = counts.where(_is_one_of(columns)).drop("day")
+        counts = counts.join(routes.select("cell_id", "period").distinct(), "cell_id")
+        if as_numbers:
+            is_time, value = _is_one_of(self._times), F.col("value")
+            number = F.when(is_time, _seconds(value)).otherwise(value.try_cast("double"))
+            counts = counts.withColumn("value", number)
+        counts = counts.repartition(shuffle_partitions(self.spark), "period", "column_name", "value")
+        copies = counts.join(routes.drop("about"), ["cell_id", "period"])
+        if as_numbers:
+            origin = F.when(is_time, _seconds(F.col("source_start"))).otherwise(0.0)
+            copies = copies.withColumn("value", value - origin)
+        return pair_counts(copies, ["window_id", "period"], F.col("is_now"))
 
     def _profile_rows(self, metrics: DataFrame) -> DataFrame:
         listed = metrics.where(_is_one_of((*self.cover.profile, *self.cover.frequent, WHOLE_TABLE)))
-        profiles = listed.select(*self.windows.key, "column_name", "profile.*", "size_now")
+        if "as_number" in metrics.columns:
+            listed = listed.where(F.isnull("as_number") | ~_is_one_of(self._times))
+        present = (name for name in ("profile.*", "frequent_items") if name.rstrip(".*") in metrics.columns)
+        profiles = listed.select(*self.windows.key, "column_name", *present, "size_now")
         return profiles.withColumn("row_count", F.col("size_now")).drop("size_now")
 
     def _drift_rows(self, metrics: DataFrame) -> DataFrame:
-        compared = _is_one_of(self.cover.drift) & F.isnotnull("prev_window_start")
-        key = [*self.windows.key, "column_name", "prev_window_start"]
-        return metrics.where(compared).select(*key, "drift.*")
+        compared = metrics.where(_is_one_of(self.cover.drift) & F.isnotnull("prev_window_start"))
+        if "as_number" in metrics.columns:
+            compared = compared.where(F.col("as_number") | ~_is_one_of(self._times))
+        return compared.select(*self.windows.key, "column_name", "prev_window_start", "drift.*")
 
 
-def _is_one_of(columns: tuple[str, ...]) -> Column:
+def _is_one_of(columns: Sequence[str]) -> Column:
     return F.col("column_name").isin(*columns)
+
+
+def _seconds(time: Column) -> Column:
+    """The seconds since 1970 of a time without zone, or of its text."""
+    elapsed = time.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    return elapsed.cast("decimal(20,6)").cast("double")

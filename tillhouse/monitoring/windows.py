@@ -17,6 +17,9 @@ from tillhouse.functions.rows import one_row_each, row_hash
 from tillhouse.functions.times import DAY, HOUR, day_number, window_start
 from tillhouse.functions.totals import sums
 
+# Windows are measured in periods, so that no task handles a common value for all of history.
+_DAYS_PER_PERIOD = 14
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -41,7 +44,7 @@ class Windows:
         return ["cell_start", *(f"cell_{name}" for name in self.slices), *self.by]
 
     def with_cells(self, rows: DataFrame) -> DataFrame:
-        """The rows that have a time, with `cell_key`, its hash as `cell_id`, and `cell_day`.
+        """The rows that have a time, with `cell_key`, its hash as `cell_id`, and their `day`.
 
         Grouping and shuffling by a hash is several times faster than by the texts it stands for.
         Among a million cells, two share their 64 bits with a chance of 1 in 37 million.
@@ -49,7 +52,7 @@ class Windows:
         finest = HOUR if HOUR in self.granularities else DAY
         cell = {f"cell_{name}": F.col(name).cast("string") for name in self.slices}
         cell["cell_start"] = window_start(F.col(self.time_column), finest)
-        cell["cell_day"] = day_number(F.col(self.time_column))
+        cell["day"] = day_number(F.col(self.time_column))
         timed = rows.where(F.isnotnull(self.time_column))
         return timed.withColumns(cell).withColumn("cell_id", row_hash(self.cell_key))
 
@@ -60,9 +63,10 @@ class Windows:
         rows per cell; `is_new` tells the new ones. A window's metrics change with its own rows and
         with those of the latest earlier window of its slice, to which it is compared.
 
-        Gives a row for each such window and each cell of either of the two: `cell_id`, `cell_day`,
-        whether the cell `is_now`, and the window's `window_id`, `size_now` and `size_before`. The
-        struct `about` holds its `key`, its `totals` and its `prev_window_start`.
+        Gives a row for each such window and each cell of either of the two: `cell_id`, `day`,
+        whether the cell `is_now`, the `source_start` of the side that it is on, and the window's
+        `window_id`, `period`, `size_now` and `size_before`. The struct `about` holds the window's
+        `key`, its `totals` and its `prev_window_start`.
         """
         members = self._in_each_window(cells).withColumn("window_id", row_hash(self.key))
         windows = members.groupBy(*self.key, "window_id").agg(
@@ -84,13 +88,15 @@ class Windows:
         )
         sides = compared.where("due").select(
             *("window_id", "size_now", "size_before"),
+            F.floor(day_number(F.col("window_start")) / _DAYS_PER_PERIOD).alias("period"),
             F.struct(*self.key, "prev_window_start", *totals).alias("about"),
             one_row_each(
                 {"source": F.col(source), "is_now": F.lit(source == "window_id")}
                 for source in ("window_id", "prev_window_id")
             ),
         )
-        sources = members.select(F.col("window_id").alias("source"), "cell_id", "cell_day")
+        sources = members.select("window_id", "window_start", "cell_id", "day")
+        sources = sources.toDF("source", "source_start", "cell_id", "day")
         return sources.distinct().join(sides, "source").drop("source")
 
     def _in_each_window(self, cells: DataFrame) -> DataFrame:

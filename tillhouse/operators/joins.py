@@ -29,6 +29,7 @@ def left_join(
     dimensions: Mapping[str, DataFrame],
     cardinality: Cardinality,
     salt_from: Sequence[str] | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join each dimension on the column that it is listed under.
 
@@ -40,9 +41,11 @@ def left_join(
     - In a shuffled join, keys that would overload a task on a "many" side are salted.
 
     A row's salt comes from all its columns. Name a few in `salt_from` to let others be pruned.
+    Hot keys are looked for in `rows`, or in `skewed_like` if that is cheaper to read.
     """
     large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
-    left_salts = hot_keys(rows, [] if cardinality == "one_to_many" else large)
+    skewed_like = rows if skewed_like is None else skewed_like
+    left_salts = hot_keys(skewed_like, [] if cardinality == "one_to_many" else large)
     joined = rows.withColumn("_scatter", _scatter(salt_from or rows.columns)) if large else rows
     for key, dimension in dimensions.items():
         if key not in large:
@@ -64,15 +67,6 @@ def without_known_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame
     return rows.join(known, key, "left_anti")
 
 
-def on_days_of(rows: DataFrame, day: str) -> Column:
-    """A semi-join on a column of day numbers, null included, as a filter that Parquet can skip by.
-
-    The calendar bounds what is collected.
-    """
-    days = {number for (number,) in rows.select(day).distinct().collect()}
-    return F.col(day).isin(sorted(days - {None})) | (F.isnull(day) & F.lit(None in days))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

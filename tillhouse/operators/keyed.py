@@ -20,6 +20,11 @@ def top_per_key(
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
+def signed_copies() -> Column:
+    """What a row of a change feed adds to a count: 1 if it comes, and -1 if it goes."""
+    return F.when(F.col("change_type").isin("delete", "update_preimage"), -1).otherwise(1)
+
+
 def table_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The change feed that leads from one version of a table to another.
 

@@ -27,19 +27,25 @@ _LINE_MARKS = ("order_id", "quantity", "order_amount")
 
 
 def fact_orders(
-    lines: DataFrame, customers: DataFrame, products: DataFrame, keep: Sequence[str] = ()
+    lines: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    keep: Sequence[str] = (),
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """One row per line, customer with its email and product with its item.
 
     A side without a match is null, and a key that a dimension repeats multiplies the line.
-    `keep` names further columns of the lines to carry along.
+    `keep` names further columns of the lines to carry along. A micro-batch can only be read in all
+    its columns, so give stored lines with the same hot keys as `skewed_like`.
     """
     dimensions = {
         "email": _attributes(customers, {"email": "email", **CUSTOMER_NAMES}),
         "item_id": _attributes(products, {"item": "item_id", **PRODUCT_NAMES}),
     }
+    alike = (lines if skewed_like is None else skewed_like).withColumnsRenamed(LINE_NAMES)
     lines = lines.withColumnsRenamed(LINE_NAMES)
-    joined = left_join(lines, dimensions, "many_to_many", _LINE_MARKS)
+    joined = left_join(lines, dimensions, "many_to_many", _LINE_MARKS, alike)
     return joined.select(*FACT_ORDERS.names, *keep)
 
 
@@ -89,13 +95,21 @@ def one_fact_per_line(lines: DataFrame, customers: DataFrame, products: DataFram
     return joined.select(*FACT_ORDERS.names, "product_price")
 
 
+def one_fact_per_ticket(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """These columns of the first fact of each `s_order_id`. A line without one is its own ticket."""
+    ticket = F.coalesce(F.nullif("s_order_id", F.lit("")), "order_id").alias("ticket")
+    order = ["order_id", *columns]
+    timed = facts.where(F.isnotnull("order_timestamp")).select(ticket, *order)
+    return top_per_key(timed, ["ticket"], list(map(F.col, order))).select(*columns)
+
+
 def is_complete() -> Column:
     """Whether a fact has found both its customer and its product."""
     return F.isnotnull("customer_id") & F.isnotnull("product_title")
 
 
 def fill_missing_sides(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Match the empty sides of facts again, and leave the filled ones alone.
+    """What becomes of the facts that now find a match for an empty side. Filled sides stay.
 
     The facts need their line's `email` and the flags `customer_filled` and `product_filled`,
     which turn true where a side is found.
@@ -117,7 +131,8 @@ def fill_missing_sides(facts: DataFrame, customers: DataFrame, products: DataFra
         "product_filled": F.col("product_filled") | F.isnotnull("new_product_title"),
     }
     matched = left_join(wanting, dimensions, "many_to_many", _LINE_MARKS)
-    return matched.withColumns(filled).select(*facts.columns)
+    gained = matched.where(F.isnotnull("new_customer_id") | F.isnotnull("new_product_title"))
+    return gained.withColumns(filled).select(*facts.columns)
 
 
 def _attributes(dimension: DataFrame, names: dict[str, str], prefix: str = "") -> DataFrame:

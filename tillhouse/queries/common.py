@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +39,11 @@ def clean_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return tuple(read(spark, data_dir) for read in (clean_lines, clean_customers, clean_products))
 
 
-def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts, computed on all cores so that they can be stored."""
+def fact_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The facts with any raw columns to `keep`, computed on all cores so that they can be stored."""
+    lines = silver.clean_orders(read_input(spark, data_dir, "raw_orders", spread=True), keep)
     dimensions = clean_customers(spark, data_dir), clean_products(spark, data_dir)
-    return facts.fact_orders(clean_lines(spark, data_dir, spread=True), *dimensions)
+    return facts.fact_orders(lines, *dimensions, keep)
 
 
 def stored(rows: DataFrame, name: str) -> AppendTable:

@@ -13,11 +13,12 @@ from tillhouse.functions.times import DAY
 from tillhouse.jobs.monitors import Monitors
 from tillhouse.monitoring import definitions
 from tillhouse.monitoring.alerts import drift_alerts
-from tillhouse.monitoring.definitions import FACT_WINDOWS
+from tillhouse.monitoring.definitions import FACT_COLUMNS, FACT_WINDOWS, TICKET_COLUMNS
 from tillhouse.monitoring.snapshot_monitor import SnapshotMonitor, drift_by_load
 from tillhouse.monitoring.window_monitor import Coverage, WindowMonitor
-from tillhouse.monitoring.windows import Windows
+from tillhouse.operators.joins import union_all
 from tillhouse.plans import silver
+from tillhouse.plans.facts import one_fact_per_ticket
 from tillhouse.plans.predictions import return_predictions
 from tillhouse.queries.common import clean_lines, clean_products, fact_rows, stored
 from tillhouse.sources.inputs import read_input
@@ -33,10 +34,10 @@ _COMPARISON = [*FACT_WINDOWS.key, "column_name", "prev_window_start"]
 def fact_orders_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every fact column per hour and day, overall and by channel and payment.
 
-    One row per window, slice and column. All is exact but the distinct counts of ids and names. The
-    same refresh writes the drift table.
+    One row per window, slice and column. Every figure is exact. The same refresh writes the
+    drift of all columns.
     """
-    monitor = _fact_monitor(spark, data_dir, definitions.FACT_ESSENTIALS)
+    monitor = _fact_monitor(spark, data_dir, Coverage(profile=FACT_COLUMNS, drift=FACT_COLUMNS))
     return monitor.profile_metrics.read().select(*FACT_WINDOWS.key, *_PROFILE)
 
 
@@ -62,6 +63,17 @@ def fact_drift_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.drift_metrics.read().select(*_COMPARISON, *metrics)
 
 
+def fact_drift_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A distance and a significance test for every fact column, from one window to the next.
+
+    Numbers, and the time as its offset in the window, get the Kolmogorov-Smirnov test. All other
+    columns get total variation and the chi-square test. Nothing is binned or pooled.
+    """
+    monitor = _fact_monitor(spark, data_dir, Coverage(drift=FACT_COLUMNS))
+    metrics = ("test", "distance", "statistic", "degrees_of_freedom", "p_value")
+    return monitor.drift_metrics.read().select(*_COMPARISON, *metrics)
+
+
 def fact_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent values of the main fact texts in each window and slice.
 
@@ -78,10 +90,24 @@ def fact_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-to-day changes in fact columns that are both large and statistically significant.
 
     One row per day, slice and column whose distance is at least 0.05 and p-value below 0.0001.
+    What the lines of a ticket share, such as the store, is tested on one row per ticket.
     """
-    cover = Coverage(drift=definitions.FACT_NUMBERS + definitions.FACT_CATEGORIES)
-    monitor = _fact_monitor(spark, data_dir, cover, replace(FACT_WINDOWS, granularities=(DAY,)))
-    alerts = drift_alerts(monitor.drift_metrics.read())
+    windows = replace(FACT_WINDOWS, granularities=(DAY,))
+    watched = definitions.FACT_NUMBERS + definitions.FACT_CATEGORIES
+    facts = fact_rows(spark, data_dir, keep=["s_order_id"])
+    facts = facts.select("s_order_id", "order_id", windows.time_column, *watched)
+    facts = stored(facts, "fact_orders").read()
+
+    def drift(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+        path = scratch_path(spark, "fact_monitor")
+        monitor = WindowMonitor(spark, path, rows.schema, windows, Coverage(drift=columns))
+        monitor.absorb(rows)
+        return monitor.drift_metrics.read()
+
+    tickets = one_fact_per_ticket(facts, [windows.time_column, *TICKET_COLUMNS])
+    of_lines = tuple(name for name in watched if name not in TICKET_COLUMNS)
+    steps = [partial(drift, tickets, TICKET_COLUMNS), partial(drift, facts, of_lines)]
+    alerts = drift_alerts(union_all(run_together(spark, steps)))
     return alerts.select(*_COMPARISON, "test", "distance", "p_value", "mean_delta")
 
 
@@ -134,13 +160,11 @@ def monitor_full_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.all_metrics()
 
 
-def _fact_monitor(
-    spark: SparkSession, data_dir: str, cover: Coverage, windows: Windows = FACT_WINDOWS
-) -> WindowMonitor:
+def _fact_monitor(spark: SparkSession, data_dir: str, cover: Coverage) -> WindowMonitor:
     """Store the fact columns that the monitor reads, and refresh it from them."""
-    used = (windows.time_column, *windows.slices, *cover.columns)
+    used = (FACT_WINDOWS.time_column, *FACT_WINDOWS.slices, *cover.columns)
     facts = stored(fact_rows(spark, data_dir).select(*dict.fromkeys(used)), "fact_orders")
     path = scratch_path(spark, "fact_monitor")
-    monitor = WindowMonitor(spark, path, facts.schema, windows, cover)
+    monitor = WindowMonitor(spark, path, facts.schema, FACT_WINDOWS, cover)
     monitor.refresh(facts)
     return monitor

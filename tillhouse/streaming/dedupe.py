@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tillhouse.functions.rows import FINGERPRINT_TYPE, fingerprint
-from tillhouse.functions.times import day_number
-from tillhouse.operators.joins import on_days_of, without_known_keys
+from tillhouse.operators.joins import without_known_keys
 from tillhouse.plans.silver import clean_orders
+from tillhouse.sources.daily_table import DailyTable, day_of, days_in
 from tillhouse.sources.schemas import ORDERS_SILVER, with_columns
 from tillhouse.sources.scratch import materialise
-from tillhouse.sources.tables import AppendTable
 from tillhouse.streaming.flows import Flow, Source
 
 
@@ -25,7 +24,7 @@ class DistinctLines:
 
     def __init__(self, spark: SparkSession, path: str):
         stored = with_columns(ORDERS_SILVER, day=IntegerType(), fingerprint=FINGERPRINT_TYPE)
-        self.table = AppendTable(spark, path, stored)
+        self.table = DailyTable(spark, path, stored)
 
     def update(self, raw_orders: Source) -> None:
         Flow(clean_orders(raw_orders.stream()), self.table, self._commit).run()
@@ -34,11 +33,10 @@ class DistinctLines:
         return self.table.read().select(*ORDERS_SILVER.names)
 
     def _commit(self, lines: DataFrame, version: int) -> None:
-        marks = {"day": day_number(F.col("order_ts")), "fingerprint": fingerprint(lines.columns)}
+        marks = {"day": day_of(F.col("order_ts")), "fingerprint": fingerprint(lines.columns)}
         fresh = lines.distinct().withColumns(marks)
         if self.table.versions():
             fresh = materialise(fresh, "new-lines")
-            seen = self.table.read().where(on_days_of(fresh, "day"))
+            seen = self.table.on_days(days_in(fresh))
             fresh = without_known_keys(fresh, seen, "fingerprint")
-        # Sorted by day, so that reading a few days back skips the pages of all others.
-        self.table.append(fresh.sortWithinPartitions("day"), version)
+        self.table.append(fresh, version)
