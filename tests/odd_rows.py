@@ -8,6 +8,7 @@ from tests.support import (
     app_change,
     app_order,
     app_request,
+    correction,
     raw_customer,
     raw_line,
     raw_product,
@@ -90,6 +91,13 @@ ODD_ROWS = {
         raw_product(item="SET-ASIDE", title="JabÃ³n", price="99999999999"),
         raw_product(item=None),
     ],
+    "product_corrections": [
+        correction(-1, "SET-ASIDE", title="older", price="1"),
+        *2 * [correction(-3, "SET-ASIDE", title="TÃ©", price="2.5", hour=1)],
+        correction(-2, "SET-ASIDE", title="", price="x", hour=2),
+        correction(-4, "SOAP", title="not quarantined"),
+        correction(-5, None, title="no item", price="1"),
+    ],
     "incoming_products": [{"load_no": 7}, raw_product(load_no=7)],
     "app_orders": [
         app_order("kept", store_name=None, order_amount=None),

@@ -65,6 +65,12 @@ def backfill(spark: SparkSession, options: Options) -> None:
     _lakehouse(spark, options).backfill_facts()
 
 
+def release_products(spark: SparkSession, options: Options) -> None:
+    """Release the quarantined products that the product_corrections of a data folder make valid."""
+    corrections = read_input(spark, options.data_dir, "product_corrections")
+    _lakehouse(spark, options).release_products(corrections)
+
+
 def refresh_dashboards(spark: SparkSession, options: Options) -> None:
     """Refresh the datasets of the sales and the quality dashboard."""
     _lakehouse(spark, options).refresh_dashboards()
@@ -135,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--full-refresh", action="store_true", help="rebuild from all raw rows")
     mode.add_argument("--every", help="keep running, at an interval such as '1 minute'")
     command("backfill", backfill, root)
+    command("release", release_products, root, data)
     command("dashboards", refresh_dashboards, root)
     command("monitors", refresh_monitors, root)
     command("intake", submit_orders, root, data)

@@ -11,14 +11,14 @@ from tillhouse.functions.totals import sums
 from tillhouse.plans.silver import clean_customers, clean_orders
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.tables import VERSION
+from tillhouse.streaming.flows import Flow, Source
 
 
 class CurrentRecords:
     """Per `key` the clean record that is greatest by `precedence`, nulls being least.
 
-    `records` counts all of a key's records, and `first_load` is when the first one came. `details`
-    names the further columns to store, by default all. They break the remaining ties, so loads can
-    be merged in any order and grouping.
+    `records` counts all of a key's records, and `first_load` is when the first one came. The other
+    columns break the remaining ties, so rows can arrive in any order and grouping.
     """
 
     def __init__(
@@ -28,39 +28,31 @@ class CurrentRecords:
         clean: Callable[[DataFrame], DataFrame],
         key: str,
         precedence: Sequence[str],
-        details: Sequence[str] | None = None,
     ):
         self.table = KeyedTable(spark, path, [key], self._newest)
-        self._clean, self._key = clean, key
-        self._precedence, self._details = precedence, details
-
-    def merge_loads(self, raw: DataFrame) -> list[int]:
-        """Upsert the whole loads of a raw table that are not merged yet; returns their numbers."""
-        merged = self.table.note().get("loads", [])
-        unmerged = raw.where(~F.col("load_no").isin(merged))
-        loads = sorted(load for (load,) in unmerged.select("load_no").distinct().collect())
-        if loads or not self.table.versions():
-            counted = {"records": F.lit(1), "first_load": F.col("load_no")}
-            records = self._clean(unmerged).withColumns(counted)
-            self.table.merge(self._newest(records), note={"loads": sorted(merged + loads)})
-        return loads
+        self._clean, self._key, self._precedence = clean, key, precedence
+
+    def update(self, raw: Source) -> None:
+        """Upsert the rows of each raw file that is not merged yet, whatever their `load_no`."""
+        counted = {"records": F.lit(1), "first_load": F.col("load_no")}
+        Flow(self._clean(raw.stream()).withColumns(counted), self.table, self._merge).run()
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _merge(self, records: DataFrame, version: int) -> None:
+        self.table.merge(self._newest(records), version)
+
     def _newest(self, records: DataFrame) -> DataFrame:
-        taken = {self._key, *self._precedence, "records", "first_load", VERSION}
-        details = records.columns if self._details is None else self._details
-        record = F.struct(*self._precedence, *(name for name in details if name not in taken))
+        details = records.drop(self._key, *self._precedence, "records", "first_load", VERSION)
+        record = F.struct(*self._precedence, *details.columns)
         keys = records.groupBy(self._key).agg(
             F.max(record).alias("newest"), *sums("records"), F.min("first_load").alias("first_load")
         )
         return keys.select(self._key, "newest.*", "records", "first_load")
 
 
-def current_customers(
-    spark: SparkSession, path: str, details: Sequence[str] | None = None
-) -> CurrentRecords:
+def current_customers(spark: SparkSession, path: str) -> CurrentRecords:
     """One row per customer id, from its latest load."""
     return CurrentRecords(
         spark,
@@ -68,13 +60,10 @@ def current_customers(
         clean=lambda raw: clean_customers(raw, keep=["load_no"]),
         key="customer_id",
         precedence=["load_no", "email", "member_points"],
-        details=details,
     )
 
 
-def current_orders(
-    spark: SparkSession, path: str, details: Sequence[str] | None = None
-) -> CurrentRecords:
+def current_orders(spark: SparkSession, path: str) -> CurrentRecords:
     """Only valid lines take part, so a broken correction never replaces a good line."""
     return CurrentRecords(
         spark,
@@ -82,5 +71,4 @@ def current_orders(
         clean=lambda raw: clean_orders(raw, keep=["load_no", "updatedate"]),
         key="order_id",
         precedence=["load_no", "updatedate", "quantity", "order_amount"],
-        details=details,
     )

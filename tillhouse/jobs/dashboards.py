@@ -1,6 +1,6 @@
 """The stored datasets of the sales and the quality dashboard.
 
-Both rest on small additive summaries, so a refresh reads only the rows appended since the last.
+Both rest on small additive summaries, so a refresh reads only the changes since the last one.
 """
 
 from __future__ import annotations
@@ -9,14 +9,19 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
+from tillhouse.operators.keyed import signed_copies
 from tillhouse.plans import quality, sales
-from tillhouse.sources.tables import AppendTable, DatasetGroup, SnapshotTable
+from tillhouse.sources.tables import AppendTable, DatasetGroup, SnapshotTable, TableState
 
 
 class RunningSummary:
-    """A stored summary of a growing table. `merge` reduces the rows of two summaries to one."""
+    """A stored summary of a changing table. `merge` reduces the rows of two summaries to one.
+
+    `summarise` gets changes as rows with `copies`, which is -1 for a deleted one.
+    """
 
     def __init__(
         self,
@@ -29,13 +34,14 @@ class RunningSummary:
         self._summarise, self._merge = summarise, merge
 
     def refresh(self, table: AppendTable, now: TableState) -> DataFrame:
-        """Catch up with a state of the table; after a backfill or a full refresh, start over."""
+        """Catch up with a state of the table; after a full refresh, start over."""
         last = self._stored.note()
         if last.get("history") == now.history:
-            added = self._summarise(table.appended(last["covers"] + 1, now.version))
+            changes = table.change_feed(last["covers"] + 1, now.version)
+            added = self._summarise(changes.withColumn("copies", signed_copies()))
             summary = self._merge(self._stored.read().unionByName(added))
         else:
-            summary = self._summarise(now.rows)
+            summary = self._summarise(now.rows.withColumn("copies", F.lit(1)))
         self._stored.replace(summary, note={"history": now.history, "covers": now.version})
         return self._stored.read()
 
@@ -45,9 +51,8 @@ class SalesDashboard:
 
     def __init__(self, spark: SparkSession, path: str):
         self.datasets = DatasetGroup(spark, f"{path}/datasets")
-        self._totals = RunningSummary(
-            spark, f"{path}/totals", sales.totals_by_label, sales.merge_label_totals
-        )
+        summarise = partial(sales.totals_by_label, weight="copies")
+        self._totals = RunningSummary(spark, f"{path}/totals", summarise, sales.merge_label_totals)
 
     def refresh(self, facts: AppendTable) -> None:
         """Replace all six datasets at once, from one state of the fact table."""

@@ -13,6 +13,7 @@ from tillhouse.jobs.bronze import BatchSizes, Bronze
 from tillhouse.jobs.dashboards import QualityDashboard, SalesDashboard
 from tillhouse.jobs.intake import OrderIntake
 from tillhouse.jobs.monitors import Monitors
+from tillhouse.jobs.quarantine import QuarantineRelease
 from tillhouse.plans.synthesis import Run
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import Commits
@@ -89,13 +90,21 @@ class Lakehouse:
     def backfill_facts(self) -> None:
         """Complete the facts whose customer or product arrived after the line.
 
-        This may run during an update; facts appended meanwhile are left to the next backfill.
+        This may run during an update, whose facts then wait for it and are left to the next one.
         """
         with self._folder.lock("backfill"):
             tables = self.medallion
             customers, products = tables.customers_silver.read(), tables.products_silver.read()
             tables.fact_orders.backfill(customers, products)
 
+    def release_products(self, corrections: DataFrame) -> None:
+        """Take the products that corrections make valid out of quarantine, and fill their facts.
+
+        The raw tables stay as they are, so this has to be repeated after a full refresh.
+        """
+        with self._folder.lock("release"):
+            QuarantineRelease(self.medallion).run(corrections)
+
     def refresh_dashboards(self) -> None:
         """Catch both dashboards up with the tables. This may run while those are updated."""
         with self._folder.lock("dashboards"):
@@ -113,10 +122,10 @@ class Lakehouse:
             tables = self.medallion
             self._monitors_of(tables).refresh(tables)
 
-    def submit_orders(self, requests: DataFrame) -> None:
-        """Store orders that were entered in the app; see `OrderIntake.submit`."""
+    def submit_orders(self, requests: DataFrame, run_time: datetime | None = None) -> None:
+        """Store and replicate orders that were entered in the app; see `OrderIntake`."""
         with self._folder.lock("intake"):
-            self.intake.submit(requests)
+            self.intake.run(requests, run_time)
 
     def replicate_orders(self, starting_copy: DataFrame, log: Source) -> None:
         """Catch the replica of an order table that is kept elsewhere up with its change log."""

@@ -64,9 +64,9 @@ def orders_by_payment(sales: DataFrame) -> DataFrame:
     return methods.agg(*sums("lines")).orderBy(F.desc("lines"))
 
 
-def totals_by_label(facts: DataFrame) -> DataFrame:
+def totals_by_label(facts: DataFrame, weight: str | None = None) -> DataFrame:
     """Totals by each of `DASHBOARD_LABELS` in turn, from one pass; `by_<label>` says by which."""
-    hourly = measured(facts).withColumn("order_timestamp", _hour())
+    hourly = measured(facts, weight).withColumn("order_timestamp", _hour())
     which = ((F.grouping(label) == 0).alias(f"by_{label}") for label in DASHBOARD_LABELS)
     groups = hourly.groupingSets([[label] for label in DASHBOARD_LABELS], *DASHBOARD_LABELS)
     return groups.agg(*which, *totals())

@@ -51,11 +51,17 @@ def clean_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return type_customers(raw, keep).where(survives(CUSTOMER_RULES))
 
 
+def is_untitled() -> Column:
+    return F.isnull("title") | (F.col("title") == "")
+
+
+def is_unpriced() -> Column:
+    return parsing.safe_decimal(F.col("price"), PRICE).isNull()
+
+
 def quarantine_reason() -> Column:
     """Why a raw product cannot be sold as listed; null if it can."""
-    untitled = F.isnull("title") | (F.col("title") == "")
-    unpriced = parsing.safe_decimal(F.col("price"), PRICE).isNull()
-    return F.when(untitled, EMPTY_TITLE).when(unpriced, UNREADABLE_PRICE)
+    return F.when(is_untitled(), EMPTY_TITLE).when(is_unpriced(), UNREADABLE_PRICE)
 
 
 def admitted_products(raw: DataFrame) -> DataFrame:
@@ -71,7 +77,9 @@ def clean_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return type_products(admitted_products(raw), keep).where(survives(PRODUCT_RULES))
 
 
-def quarantined_products(raw: DataFrame, run_time: datetime | None = None) -> DataFrame:
+def quarantined_products(
+    raw: DataFrame, run_time: datetime | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The products to set aside, readable enough for a person to correct them."""
     derived = {
         **_repaired("title", "category"),
@@ -79,7 +87,7 @@ def quarantined_products(raw: DataFrame, run_time: datetime | None = None) -> Da
         "quarantined_at": time_literal(run_time) if run_time else utc_now(),
         "quarantine_reason": quarantine_reason(),
     }
-    listed = raw.select(*_in_layout(schemas.PRODUCTS_QUARANTINE.names, derived))
+    listed = raw.select(*_in_layout(schemas.PRODUCTS_QUARANTINE.names, derived), *keep)
     return listed.where(F.isnotnull("quarantine_reason"))
 
 

@@ -1,7 +1,8 @@
 """Replay the recorded loads in the order they came, to see what incremental updates make of them.
 
 Every raw row carries the number of the load that brought it. A replay appends the loads to a new
-lakehouse in `WAVES` and updates it after each, so late lines and late dimensions are late again.
+lakehouse in waves and updates it after each, so late lines and late dimensions are late again.
+`wave_ends` gives the last load of each wave but the final one.
 """
 
 from __future__ import annotations
@@ -19,23 +20,26 @@ from tillhouse.functions.rows import one_row_each
 from tillhouse.jobs.bronze import RAW_TABLES
 from tillhouse.jobs.lakehouse import Lakehouse
 from tillhouse.monitoring.buyers import BuyerMonitor
+from tillhouse.operators.joins import union_all
 from tillhouse.plans.audits import row_counts
 from tillhouse.plans.facts import is_complete
 from tillhouse.queries.common import RUN_TIME, raw_tables
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.streaming.medallion import CHECKED, SILVER
 
-WAVES = ("load_no <= 2", "load_no BETWEEN 3 AND 5", "load_no > 5")
+WAVE_ENDS = (2, 5)
 
 
-def medallion_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_update(
+    spark: SparkSession, data_dir: str, wave_ends: Sequence[int] = WAVE_ENDS
+) -> DataFrame:
     """Rows added to each table by an update after each wave, and by one with nothing new.
 
     One row per update and table. The fourth update must add nothing.
     """
     lakehouse = _new_lakehouse(spark)
     states = {}
-    for wave in _landing(lakehouse, data_dir):
+    for wave in _landing(lakehouse, data_dir, wave_ends):
         lakehouse.update(RUN_TIME)
         states[f"after_{wave}"] = lakehouse.medallion.read_all()
     lakehouse.update(RUN_TIME)
@@ -50,33 +54,37 @@ def medallion_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("update_no", "table_name", "rows_added", "total_rows")
 
 
-def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_restart(
+    spark: SparkSession, data_dir: str, wave_ends: Sequence[int] = WAVE_ENDS
+) -> DataFrame:
     """Table sizes when the second update stops after silver, and after a new run resumes.
 
     The new run has only the stored progress to go by, and must neither lose nor repeat a row.
     """
     lakehouse = _new_lakehouse(spark)
-    waves = _landing(lakehouse, data_dir)
+    waves = _landing(lakehouse, data_dir, wave_ends)
     next(waves)
     lakehouse.update(RUN_TIME)
     next(waves)
     lakehouse.medallion.update(RUN_TIME, only=SILVER)
     at_stop = lakehouse.medallion.read_all()
-    next(waves)
+    list(waves)
 
     resumed = Lakehouse(spark, lakehouse.root)
     resumed.update(RUN_TIME)
     return row_counts(rows_at_stop=at_stop, rows_final=resumed.medallion.read_all())
 
 
-def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_full_refresh(
+    spark: SparkSession, data_dir: str, wave_ends: Sequence[int] = WAVE_ENDS
+) -> DataFrame:
     """Table sizes and unmatched facts around a full refresh that follows three updates.
 
     Only the facts can change, as their early lines now meet late customers and products. An
     ordinary update follows, and must add nothing.
     """
     lakehouse = _new_lakehouse(spark)
-    for _ in _landing(lakehouse, data_dir):
+    for _ in _landing(lakehouse, data_dir, wave_ends):
         lakehouse.update(RUN_TIME)
     before = lakehouse.medallion.read_all()
     lakehouse.update(RUN_TIME, full_refresh=True)
@@ -92,45 +100,89 @@ def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.join(gaps, "table_name", "left")
 
 
-def fact_orders_late_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orders_late_dimensions(
+    spark: SparkSession, data_dir: str, wave_ends: Sequence[int] = WAVE_ENDS
+) -> DataFrame:
     """Facts whose lines met only the customers and products of their own and earlier waves.
 
     `update_no` is the update that stored a fact. Later arrivals never change it.
     """
-    facts = _facts_by_wave(spark, data_dir).medallion.fact_orders.read_with_origin()
+    facts = _facts_by_wave(spark, data_dir, wave_ends).medallion.fact_orders.stored_rows()
     return facts.select(
         "update_no order_id item_id order_amount customer_id member_points product_title".split()
     )
 
 
-def fact_orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orders_backfill(
+    spark: SparkSession, data_dir: str, wave_ends: Sequence[int] = WAVE_ENDS
+) -> DataFrame:
     """The facts of a replay after late customers and products were filled in.
 
     The two flags tell which sides the backfill filled. Sides that were filled before stay as they
     are, even if more rows with their key have come since.
     """
-    lakehouse = _facts_by_wave(spark, data_dir)
+    lakehouse = _facts_by_wave(spark, data_dir, wave_ends)
     lakehouse.backfill_facts()
-    return lakehouse.medallion.fact_orders.read_with_origin().select(
+    return lakehouse.medallion.fact_orders.stored_rows().select(
         *"update_no order_id order_amount customer_id product_title".split(),
         *("customer_filled", "product_filled"),
     )
 
 
-def append_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_change_feed(
+    spark: SparkSession, data_dir: str, wave_ends: Sequence[int] = WAVE_ENDS
+) -> DataFrame:
+    """Every change to the fact table through an update per wave and a backfill.
+
+    A backfilled fact is deleted and inserted anew, so replaying the feed up to any version gives
+    the table as it was then.
+    """
+    lakehouse = _facts_by_wave(spark, data_dir, wave_ends)
+    lakehouse.backfill_facts()
+    return lakehouse.medallion.fact_orders.change_feed()
+
+
+def monitoring_run(
+    spark: SparkSession, data_dir: str, wave_ends: Sequence[int] = WAVE_ENDS
+) -> DataFrame:
+    """What the three monitors count after each update of a replay, and after a backfill.
+
+    One row per refresh, table, window and measure: rows and nulls per column for the facts and the
+    products, and confusion counts for the predictions.
+    """
+    lakehouse, reports = _new_lakehouse(spark), []
+
+    def refresh() -> None:
+        lakehouse.refresh_monitors()
+        refresh_no = F.lit(len(reports) + 1).alias("refresh_no")
+        reports.append(lakehouse.monitors.tallies().select(refresh_no, "*"))
+
+    for _ in _landing(lakehouse, data_dir, wave_ends):
+        lakehouse.update(RUN_TIME)
+        refresh()
+    lakehouse.backfill_facts()
+    refresh()
+    return union_all(reports)
+
+
+def append_change_log(
+    spark: SparkSession, data_dir: str, wave_ends: Sequence[int] = WAVE_ENDS
+) -> DataFrame:
     """The change feed of the clean order lines, with one version per wave.
 
     A consumer can read it for any range of versions, and so catch up from where it stopped.
     """
     lakehouse = _new_lakehouse(spark)
-    for _ in _landing(lakehouse, data_dir, ["orders"]):
+    for _ in _landing(lakehouse, data_dir, wave_ends, ["orders"]):
         lakehouse.medallion.update(RUN_TIME, only=["orders_silver"])
     return lakehouse.medallion.orders_silver.change_feed(first=1).select(
         "commit_version change_type order_id order_ts item quantity order_amount".split()
     )
 
 
-def monitor_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_incremental_refresh(
+    spark: SparkSession, data_dir: str, wave_ends: Sequence[int] = WAVE_ENDS
+) -> DataFrame:
     """Exact window metrics that were refreshed after each wave.
 
     One row per hour and day. `late_rows` counts the lines that came after the window's first
@@ -138,7 +190,7 @@ def monitor_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """
     lakehouse = _new_lakehouse(spark)
     monitor = BuyerMonitor(spark, scratch_path(spark, "buyer_monitor"))
-    for _ in _landing(lakehouse, data_dir, ["orders"]):
+    for _ in _landing(lakehouse, data_dir, wave_ends, ["orders"]):
         lakehouse.medallion.update(RUN_TIME, only=["orders_silver"])
         monitor.refresh(lakehouse.medallion.orders_silver)
     return monitor.metrics.read()
@@ -149,7 +201,7 @@ def _new_lakehouse(spark: SparkSession) -> Lakehouse:
 
 
 def _landing(
-    lakehouse: Lakehouse, data_dir: str, names: Sequence[str] = RAW_TABLES
+    lakehouse: Lakehouse, data_dir: str, wave_ends: Sequence[int], names: Sequence[str] = RAW_TABLES
 ) -> Iterator[int]:
     """Land the next wave in the raw tables each time one is asked for, and give its number.
 
@@ -157,11 +209,13 @@ def _landing(
     """
     sources, tables = raw_tables(lakehouse.spark, data_dir, spread=True), lakehouse.bronze.tables
     with ExitStack() as unfinished:
-        waves, writes = [unfinished.enter_context(ExitStack()) for _ in WAVES], []
-        for number, (wave, loads) in enumerate(zip(waves, WAVES), start=1):
+        waves = [unfinished.enter_context(ExitStack()) for _ in range(len(wave_ends) + 1)]
+        wave_of_row = sum(((F.col("load_no") > end).cast("int") for end in wave_ends), F.lit(1))
+        writes = []
+        for number, wave in enumerate(waves, start=1):
             for name in names:
                 path = wave.enter_context(tables[name].committing(number))
-                writer = sources[name].where(loads).write.mode("append")
+                writer = sources[name].where(wave_of_row == number).write.mode("append")
                 writes.append(partial(writer.parquet, path))
         run_together(lakehouse.spark, writes)
         for number, wave in enumerate(waves, start=1):
@@ -169,8 +223,8 @@ def _landing(
             yield number
 
 
-def _facts_by_wave(spark: SparkSession, data_dir: str) -> Lakehouse:
+def _facts_by_wave(spark: SparkSession, data_dir: str, wave_ends: Sequence[int]) -> Lakehouse:
     lakehouse = _new_lakehouse(spark)
-    for _ in _landing(lakehouse, data_dir):
+    for _ in _landing(lakehouse, data_dir, wave_ends):
         lakehouse.medallion.update(RUN_TIME, only=[*CHECKED, "fact_orders"])
     return lakehouse

@@ -7,21 +7,25 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
-from tillhouse.functions.totals import sums
+from tillhouse.functions.totals import money_sum, sums
 from tillhouse.jobs.bronze import RAW_TABLES, BatchSizes
 from tillhouse.jobs.current_records import current_customers, current_orders
 from tillhouse.jobs.lakehouse import Lakehouse
+from tillhouse.jobs.quarantine import QuarantineRelease
+from tillhouse.operators.joins import left_join
 from tillhouse.plans import facts, silver
 from tillhouse.plans.audits import row_counts
 from tillhouse.plans.identity import identity_clusters
 from tillhouse.plans.synthesis import Run
 from tillhouse.queries.common import RUN_TIME, clean_customers, clean_lines, raw_tables, stored
 from tillhouse.sources.inputs import open_input, read_input
+from tillhouse.sources.revisable_table import ROW_ID
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.streaming.dedupe import DistinctLines
-from tillhouse.streaming.medallion import CHECKED, Medallion
+from tillhouse.streaming.medallion import CHECKED, SILVER, Medallion
 
 
 def customers_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +56,28 @@ def products_quarantine(
     return _streamed(spark, data_dir, ["products_quarantine"], run_time).products_quarantine.read()
 
 
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarantined product, and what its release did if corrections have made it valid.
+
+    A released row moves to the clean products. The facts that waited for its item then get its
+    attributes, and `facts_filled` and `revenue_filled` count those.
+    """
+    tables = _streamed(spark, data_dir, [*SILVER, "fact_orders"])
+    quarantined, built = tables.products_quarantine.stored_rows(), tables.fact_orders.last_version()
+    release = QuarantineRelease(tables)
+    release.run(read_input(spark, data_dir, "product_corrections"))
+
+    replaced = tables.fact_orders.change_feed(built + 1).where(F.col("change_type") == "delete")
+    filled = replaced.groupBy(F.col("item_id").alias("item")).agg(
+        F.count("*").alias("facts_filled"), money_sum("order_amount").alias("revenue_filled")
+    )
+    figures = ["title", "price", "msrp", "facts_filled", "revenue_filled"]
+    released = left_join(release.released.read(), {"item": filled}, "many_to_one")
+    released = released.select(*ROW_ID, F.lit(True).alias("released"), *figures)
+    report = quarantined.select(*ROW_ID, "item", "quarantine_reason").join(released, ROW_ID, "left")
+    return report.drop(*ROW_ID).fillna({"released": False, "facts_filled": 0, "revenue_filled": 0})
+
+
 def orders_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid order lines: typed, with repaired text and a label for the fault that was found.
 
@@ -134,8 +160,8 @@ def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest load wins, then the greatest email, then the most points. `records` counts all of the
     id's rows, and `first_load` is when the first one came.
     """
-    table = current_customers(spark, scratch_path(spark, "customers_current"), details=())
-    table.merge_loads(read_input(spark, data_dir, "raw_customers"))
+    table = current_customers(spark, scratch_path(spark, "customers_current"))
+    table.update(open_input(spark, data_dir, "raw_customers"))
     return table.read().select("customer_id email member_points load_no records first_load".split())
 
 
@@ -145,8 +171,8 @@ def orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest load wins, then the latest change date, the larger quantity and the larger amount.
     `records` counts all valid rows of the id.
     """
-    table = current_orders(spark, scratch_path(spark, "orders_current"), details=())
-    table.merge_loads(read_input(spark, data_dir, "raw_orders"))
+    table = current_orders(spark, scratch_path(spark, "orders_current"))
+    table.update(open_input(spark, data_dir, "raw_orders", spread=True))
     return table.read().select("order_id load_no updatedate quantity order_amount records".split())
 
 

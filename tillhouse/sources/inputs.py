@@ -18,6 +18,7 @@ INPUT_SCHEMAS = {
     "app_orders_prev": schemas.APP_ORDERS,
     "app_order_requests": schemas.APP_ORDER_REQUESTS,
     "app_order_changes": schemas.APP_ORDER_CHANGES,
+    "product_corrections": schemas.PRODUCT_CORRECTIONS,
     "scoring_log": schemas.INFERENCE_LOG,
 }
 

@@ -55,6 +55,10 @@ RAW_PRODUCTS = _schema(
     load_no=_INT,
 )
 
+PRODUCT_CORRECTIONS = _schema(
+    "correction_id corrected_at item title price", correction_id=_LONG, corrected_at=_TIME
+)
+
 CUSTOMERS_SILVER = _schema(
     """
     customer_id email first_name last_name phone registration_date gender registration_channel

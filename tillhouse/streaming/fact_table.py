@@ -2,74 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType
 
 from tillhouse.plans import facts
-from tillhouse.sources.schemas import FACT_ORDERS, with_columns
-from tillhouse.sources.tables import VERSION, AppendTable, TableState
+from tillhouse.sources.revisable_table import ROW_ID, RevisableTable
+from tillhouse.sources.schemas import FACT_ORDERS
+from tillhouse.sources.scratch import materialise, step_scratch
 
-# Besides the facts: what a backfill matches on, where each row came from, and its partition.
-STORED_FACTS = with_columns(
-    FACT_ORDERS,
-    email=StringType(),
-    update_no=IntegerType(),
-    customer_filled=BooleanType(),
-    product_filled=BooleanType(),
-    complete=BooleanType(),
-)
 
-
-class FactTable(AppendTable):
+class FactTable(RevisableTable):
     """Facts, with those that lack a customer or product in partitions of their own.
 
-    A backfill reads only these, and stores what became of them beside the table. From then on
-    its rows take their place. Complete facts are never read or written again. The change feed and
-    earlier versions show the facts as they first arrived.
+    A backfill reads only these, and commits a delete and the inserts for each one that it changes.
+    Stored with a fact are the `email` that a backfill matches on, the `update_no` that brought its
+    line, and which of its sides a backfill has filled.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, STORED_FACTS, partition_by=["complete"])
-        self._backfills = AppendTable(spark, f"{self.path}_backfills", STORED_FACTS, ["complete"])
+        super().__init__(
+            spark,
+            path,
+            FACT_ORDERS,
+            partition_by=["complete"],
+            email=StringType(),
+            update_no=IntegerType(),
+            customer_filled=BooleanType(),
+            product_filled=BooleanType(),
+            complete=BooleanType(),
+        )
 
     def append_lines(
-        self, lines: DataFrame, customers: DataFrame, products: DataFrame, version: int
+        self,
+        lines: DataFrame,
+        customers: DataFrame,
+        products: DataFrame,
+        version: int,
+        skewed_like: DataFrame | None = None,
+        note: dict | None = None,
     ) -> None:
-        """Join new clean lines to the dimensions as they are now."""
+        """Join new clean lines to the dimensions as they are now; see `facts.fact_orders`."""
         origin = {
             "update_no": F.lit(version),
             "customer_filled": F.lit(False),
             "product_filled": F.lit(False),
             "complete": facts.is_complete(),
         }
-        joined = facts.fact_orders(lines, customers, products, keep=["email"])
-        self.append(joined.withColumns(origin), version)
+        joined = facts.fact_orders(lines, customers, products, ["email"], skewed_like)
+        self.append(joined.withColumns(origin), version, note)
 
     def backfill(self, customers: DataFrame, products: DataFrame) -> None:
-        """Give incomplete facts the customers and products that have arrived since."""
-        now = self.state()
-        filled = facts.fill_missing_sides(now.rows.where(~F.col("complete")), customers, products)
-        filled = filled.withColumn("complete", facts.is_complete())
-        self._backfills.append(filled, note={"covers": now.version})
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        rows = self.read_with_origin() if as_of is None else super().read(as_of)
-        return rows.select(*FACT_ORDERS.names)
-
-    def read_with_origin(self) -> DataFrame:
-        """The present facts in all columns of `STORED_FACTS`."""
-        return self.state().rows
+        """Give incomplete facts the customers and products that have arrived since, if any have."""
+        with self.writing(), step_scratch(self.spark):
+            waiting = self.stored_rows().where(~self._is_final())
+            filled = materialise(facts.fill_missing_sides(waiting, customers, products), "filled")
+            if not filled.isEmpty():
+                replaced = waiting.join(filled.select(ROW_ID), ROW_ID, "left_semi")
+                self.revise(filled.withColumn("complete", facts.is_complete()), replaced)
 
-    def state(self) -> TableState:
-        # In this order, so that a backfill never covers more than the version.
-        last_backfill, last_version = self._backfills.last_version(), self.last_version()
-        rows = self.appended(last=last_version)
-        if last_backfill:
-            complete, version = F.col("complete"), F.col(VERSION)
-            covered = self._backfills.note(last_backfill)["covers"]
-            arrived = rows.where(complete | (version > covered))
-            repaired = self._backfills.appended(last=last_backfill)
-            rows = arrived.unionByName(repaired.where(complete | (version == last_backfill)))
-        history = f"{self.path} after {last_backfill} backfills"
-        return TableState(rows.drop(VERSION), last_version, history)
+    def _is_final(self) -> Column:
+        return F.col("complete")

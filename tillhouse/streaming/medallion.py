@@ -24,6 +24,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.plans import silver
 from tillhouse.plans.predictions import return_predictions
 from tillhouse.sources import schemas
+from tillhouse.sources.revisable_table import RevisableTable
 from tillhouse.sources.tables import AppendTable
 from tillhouse.streaming.fact_table import FactTable
 from tillhouse.streaming.flows import Flow, Source
@@ -55,7 +56,13 @@ class Medallion:
 
         self.customers_silver = table("customers_silver", schemas.CUSTOMERS_SILVER)
         self.products_silver = table("products_silver", schemas.PRODUCTS_SILVER)
-        self.products_quarantine = table("products_quarantine", schemas.PRODUCTS_QUARANTINE)
+        # The whole raw listing is kept too, to make a product of it once it is corrected.
+        self.products_quarantine = RevisableTable(
+            spark,
+            f"{path}/products_quarantine",
+            schemas.PRODUCTS_QUARANTINE,
+            listing=schemas.RAW_PRODUCTS,
+        )
         self.orders_silver = table("orders_silver", schemas.ORDERS_SILVER)
         self.fact_orders = FactTable(spark, f"{path}/fact_orders")
         self.return_predictions = table("return_predictions", schemas.INFERENCE_LOG)
@@ -114,7 +121,9 @@ class Medallion:
         return _checked(typed, self.products_silver, silver.PRODUCT_RULES)
 
     def _quarantine(self, run_time: datetime | None) -> Flow:
-        set_aside = silver.quarantined_products(self._raw_stream("products"), run_time)
+        listing = F.struct(*schemas.RAW_PRODUCTS.names)
+        raw = self._raw_stream("products").withColumn("listing", listing)
+        set_aside = silver.quarantined_products(raw, run_time, keep=["listing"])
         return Flow(set_aside, self.products_quarantine, self.products_quarantine.append)
 
     def _orders(self) -> Flow:
@@ -124,7 +133,12 @@ class Medallion:
     def _facts(self) -> Flow:
         def commit(lines: DataFrame, version: int) -> None:
             customers, products = self.customers_silver.read(), self.products_silver.read()
-            self.fact_orders.append_lines(lines, customers, products, version)
+            # The commits since the last batch show the hot keys in two columns of Parquet.
+            newest = self.orders_silver.last_version()
+            seen = self.fact_orders.latest_note_with("lines_seen").get("lines_seen", 0)
+            recent = self.orders_silver.appended(min(seen + 1, newest), newest)
+            note = {"lines_seen": newest}
+            self.fact_orders.append_lines(lines, customers, products, version, recent, note)
 
         return Flow(self.orders_silver.stream(self.batch_bytes), self.fact_orders, commit)
 
