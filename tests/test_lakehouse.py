@@ -1,20 +1,33 @@
 """Updates, restarts and repairs of a small lakehouse."""
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, crashing, frame, raw_customer, raw_line, raw_product, tuples
+from tests.support import (
+    NOON,
+    correction,
+    crashing,
+    frame,
+    raw_customer,
+    raw_line,
+    raw_product,
+    ruin,
+    tuples,
+)
 from tillhouse.jobs.bronze import BatchSizes
 from tillhouse.jobs.lakehouse import Lakehouse
+from tillhouse.plans import silver
 from tillhouse.plans.synthesis import Run
 from tillhouse.queries import tables
 from tillhouse.sources import schemas
 from tillhouse.sources.folders import AlreadyRunning, Folder
 from tillhouse.streaming.fact_table import FactTable
+from tillhouse.streaming.flows import Flow
 from tillhouse.streaming.medallion import ALL_TABLES, CHECKED, Medallion
 
 SMALL_BATCH = BatchSizes(orders=30, customers=3, products=2)
@@ -51,6 +64,52 @@ def test_a_crash_around_a_commit_neither_loses_nor_repeats_rows(lakehouse, when)
     assert tuples(counts, "commit_version", "passed", "failed") == [(1, 1, 1), (2, 1, 0)]
 
 
+def test_a_commit_by_another_job_does_not_make_a_batch_vanish(spark, lakehouse):
+    lakehouse.medallion.update(only=["orders_silver"])
+    by_hand = frame(spark, schemas.RAW_ORDERS, [raw_line(order_ref="by hand")])
+    lakehouse.medallion.orders_silver.append(silver.clean_orders(by_hand))
+    deliver(lakehouse, orders=[raw_line(order_ref="L2")])
+    for _ in range(2):
+        lakehouse.medallion.update(only=["orders_silver"])
+    found = tuples(lakehouse.medallion.orders_silver.read(), "order_id")
+    assert found == [("L1",), ("L2",), ("by hand",)]
+    assert lakehouse.medallion.rule_counts().count() == 2 * len(silver.ORDER_RULES)
+
+
+def test_rows_that_bring_no_load_number_get_the_next(spark, lakehouse):
+    deliver(lakehouse, orders=[raw_line(load_no=None), raw_line(load_no=4)])
+    lakehouse.bronze.append({"products": frame(spark, "item string", [("TEA",)])})
+    stored = lakehouse.bronze.read_all()
+    assert tuples(stored["orders"], "load_no") == [(0,), (1,), (4,)]
+    assert tuples(stored["products"], "load_no") == [(0,), (5,)]
+
+
+def test_repeating_a_run_after_other_deliveries_adds_nothing(lakehouse):
+    lakehouse.generate(Run(NOON), SMALL_BATCH)
+    deliver(lakehouse, orders=[raw_line(order_ref="L2")])
+    lakehouse.generate(Run(NOON), SMALL_BATCH)
+    assert lakehouse.bronze.tables["orders"].read().count() == SMALL_BATCH.orders + 2
+
+
+def test_a_run_reads_no_old_rows_and_its_new_lines_once(lakehouse, without_broadcast, monkeypatch):
+    lakehouse.run_scheduled(Run(NOON), SMALL_BATCH)
+    medallion, rows_read = lakehouse.medallion, {}
+    for table in (lakehouse.bronze.tables["orders"], medallion.orders_silver, medallion.fact_orders):
+        ruin(table.version_path(table.last_version()))
+    for table in lakehouse.bronze.tables.values():
+        ruin(table.version_path(1))
+
+    def run_and_count(flow: Flow) -> None:
+        query = flow.start()
+        query.awaitTermination()
+        rows_read[flow.table.path] = sum(batch.numInputRows for batch in query.recentProgress)
+
+    monkeypatch.setattr(Flow, "run", run_and_count)
+    lakehouse.run_scheduled(Run(NOON + timedelta(minutes=15)), SMALL_BATCH)
+    assert rows_read[medallion.fact_orders.path] == SMALL_BATCH.orders
+    assert tuples(lakehouse.sales_dashboard.datasets.read()["sales_kpi"], "lines") == [(61,)]
+
+
 def test_a_backlog_is_split_into_commits_of_limited_size(spark, lakehouse):
     deliver(lakehouse, orders=[raw_line(order_ref="L2")])
     medallion = Lakehouse(spark, lakehouse.root, batch_bytes=1000).medallion
@@ -66,7 +125,7 @@ def test_unknown_tables_are_refused(spark, path):
 
 def test_backfill_fills_only_empty_sides_and_can_be_repeated(lakehouse):
     def facts():
-        stored = lakehouse.medallion.fact_orders.read_with_origin()
+        stored = lakehouse.medallion.fact_orders.stored_rows()
         return tuples(stored, "order_id", "customer_id", "product_title", "customer_filled")
 
     deliver(lakehouse, orders=[raw_line(order_ref="L2", email="bo@shop.example", item="TEA")])
@@ -87,6 +146,38 @@ def test_backfill_fills_only_empty_sides_and_can_be_repeated(lakehouse):
     lakehouse.backfill_facts()
     assert facts()[1:] == [("L2", "C2", "Té", True), ("L3", None, "Jabón", False)]
 
+    table, replayed = lakehouse.medallion.fact_orders, Counter()
+    assert table.versions() == [1, 2, 3, 4]
+    for version in table.versions():
+        for _, change_type, *fact in table.change_feed(version, version).collect():
+            replayed[tuple(fact)] += 1 if change_type == "insert" else -1
+        assert replayed == Counter(tuples(table.read(as_of=version)))
+    assert table.change_feed(4).count() == 2
+
+
+def test_a_release_survives_a_crash_and_can_be_repeated(spark, lakehouse):
+    untitled = raw_product(item="TEA", title=None, msrp="9", c_size="XL")
+    hopeless = raw_product(item="MUD", price="?")
+    deliver(lakehouse, orders=[raw_line(item="TEA")], products=[untitled, untitled, hopeless])
+    lakehouse.update()
+    sent = [correction(1, "TEA", title="TÃ©", price="1"), correction(2, "MUD", price="??")]
+    corrections = frame(spark, schemas.PRODUCT_CORRECTIONS, sent)
+    with crashing(FactTable, "backfill"):
+        lakehouse.release_products(corrections)
+    lakehouse.release_products(corrections)
+    versions = [table.versions() for table in lakehouse.medallion.tables.values()]
+    lakehouse.release_products(corrections)
+    assert versions == [table.versions() for table in lakehouse.medallion.tables.values()]
+
+    deliver(lakehouse, products=[raw_product(item="NEW")])
+    lakehouse.update()
+    stored = lakehouse.medallion.read_all()
+    assert tuples(stored["products_quarantine"], "item") == [("MUD",)]
+    products = tuples(stored["products_silver"], "item", "title", "price")
+    assert products == [("NEW", "Jabón", 5), ("SOAP", "Jabón", 5), *2 * [("TEA", "Té", 5)]]
+    facts = tuples(stored["fact_orders"], "product_title", "product_msrp", "product_size")
+    assert facts == [("Jabón", None, None), *2 * [("Té", 9, "XL")]]
+
 
 def test_a_failed_full_refresh_leaves_the_old_tables_in_use(lakehouse):
     lakehouse.medallion.update(only=UP_TO_FACTS)
@@ -97,7 +188,7 @@ def test_a_failed_full_refresh_leaves_the_old_tables_in_use(lakehouse):
 
 def test_a_failed_step_stops_the_scheduled_run_and_repeating_it_completes_it(lakehouse):
     run = Run(NOON)
-    with crashing(lakehouse.bronze.tables["customers"], "append_by_name"):
+    with crashing(lakehouse.bronze.tables["customers"], "append"):
         lakehouse.run_scheduled(run, SMALL_BATCH)
     assert not lakehouse.medallion.orders_silver.versions()
     assert not lakehouse.sales_dashboard.datasets.versions()

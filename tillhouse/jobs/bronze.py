@@ -6,17 +6,20 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.ordering import Numbered
 from tillhouse.plans import synthesis
 from tillhouse.plans.synthesis import Run
-from tillhouse.sources.tables import AppendTable, conform
+from tillhouse.sources.scratch import step_scratch
+from tillhouse.sources.tables import VERSION, AppendTable, Commits, conform
 
 RAW_TABLES = ("orders", "customers", "products")
 
+_NUMBERINGS = {"customers": synthesis.customer_pool, "products": synthesis.product_pool}
+
 
 @dataclass(frozen=True)
 class BatchSizes:
@@ -28,62 +31,97 @@ class BatchSizes:
 
 
 class Bronze:
-    """The raw tables under `path`. They keep their sources' columns and every dirty value."""
+    """The raw tables under `path`. They keep their sources' columns and every dirty value.
+
+    Each commit notes the table's greatest `load_no`, and the dimensions are kept numbered for
+    drawing, so a new load costs the same however many came before it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.tables = {name: AppendTable(spark, f"{path}/{name}") for name in RAW_TABLES}
+        self._pools = {name: AppendTable(spark, f"{path}/{name}_pool") for name in _NUMBERINGS}
+        self._runs = Commits(spark, f"{path}/generator_runs")
 
     def set_up(self, sources: Mapping[str, DataFrame]) -> dict[str, bool]:
         """Create each absent table as a copy of its source, and say which were created."""
-        steps = (partial(self.tables[name].create_if_absent, sources[name]) for name in RAW_TABLES)
-        return dict(zip(RAW_TABLES, run_together(self.spark, steps)))
+        absent = [name for name, table in self.tables.items() if not table.versions()]
+        run_together(self.spark, (partial(self._commit, name, sources[name], 0) for name in absent))
+        return {name: name in absent for name in RAW_TABLES}
 
     def append(self, batches: Mapping[str, DataFrame]) -> None:
-        """Append delivered rows to the tables they are listed under, matching columns by name."""
+        """Append delivered rows to the tables they are listed under, matching columns by name.
 
-        def append_to(table: AppendTable, rows: DataFrame) -> None:
-            table.append(conform(rows, table.schema) if table.versions() else rows)
+        Rows that bring no `load_no` get the next one.
+        """
+        load_no = F.lit(self.next_load())
 
-        steps = (partial(append_to, self.tables[name], rows) for name, rows in batches.items())
-        run_together(self.spark, steps)
+        def deliver(name: str, rows: DataFrame) -> None:
+            given = [column for column in rows.columns if column.lower() == "load_no"]
+            self._commit(name, rows.withColumn("load_no", F.coalesce(*given, load_no)))
+
+        run_together(self.spark, (partial(deliver, *batch) for batch in batches.items()))
 
     def append_generated(self, run: Run, sizes: BatchSizes = BatchSizes()) -> None:
         """Append generated lines, then customers, then products, all as one new load.
 
-        Everything is drawn from the tables as they were before. Repeating the latest run only
-        completes what it left undone.
+        Everything is drawn from the tables as they were when the run first began. Repeating a run,
+        however much later, only completes what it left undone.
         """
-        notes = {name: table.note() for name, table in self.tables.items()}
-        done = {name: note for name, note in notes.items() if note.get("run") == run.stamp}
-        if len(done) == len(RAW_TABLES):
-            return
-
-        present = self.read_all()
-        customers, products, next_load = run_together(
-            self.spark,
-            [
-                partial(synthesis.customer_pool, present["customers"]),
-                partial(synthesis.product_pool, present["products"]),
-                partial(_next_load, present),
-            ],
-        )
-        load_no = done["orders"]["load_no"] if "orders" in done else next_load
+        if not self._runs.has_version(int(run.stamp)):
+            with self._runs.committing(int(run.stamp), note=self._starting_point):
+                pass
+        start = self._runs.note(int(run.stamp))
+        customers, products = (self._pool(name, start["versions"][name]) for name in _NUMBERINGS)
         batches = {
             "orders": synthesis.order_lines(customers, products, sizes.orders, run),
             "customers": synthesis.clone_customers(customers, sizes.customers, run),
             "products": synthesis.clone_products(products, sizes.products, run),
         }
         for name, rows in batches.items():
-            if name not in done:
-                note = {"run": run.stamp, "load_no": load_no}
-                self.tables[name].append_by_name(rows.withColumn("load_no", F.lit(load_no)), note)
+            if not self.tables[name].has_commit_noted("run", run.stamp, start["versions"][name]):
+                self._commit(name, rows.withColumn("load_no", F.lit(start["load_no"])), run=run.stamp)
+
+    def next_load(self) -> int:
+        """One more than the greatest `load_no` in the three tables."""
+        return max(map(_greatest_load, self.tables.values())) + 1
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every table as it is now; later appends do not change the results."""
         return {name: table.read() for name, table in self.tables.items()}
 
-
-def _next_load(tables: Mapping[str, DataFrame]) -> int:
-    loads = union_all(rows.select("load_no") for rows in tables.values())
-    return loads.agg(F.coalesce(F.max("load_no") + 1, F.lit(0))).first()[0]
+    def _commit(self, name: str, rows: DataFrame, version: int | None = None, **origin) -> None:
+        table, seen = self.tables[name], Observation()
+        with table.writing(**origin):
+            rows = conform(rows, table.schema) if table.versions() else rows
+            greatest = F.greatest(F.max("load_no"), F.lit(_greatest_load(table)))
+            table.append(rows.observe(seen, greatest.alias("greatest_load")), version, lambda: seen.get)
+
+    def _starting_point(self) -> dict:
+        """The load number of a new run, and the versions that it draws from."""
+        versions = {name: table.last_version() for name, table in self.tables.items()}
+        run_together(self.spark, (partial(self._number, name, versions[name]) for name in _NUMBERINGS))
+        return {"load_no": self.next_load(), "versions": versions}
+
+    def _number(self, name: str, version: int) -> None:
+        """Add a dimension's new rows to its pool."""
+        pool = self._pools[name]
+        if pool.has_version(version):
+            return
+        with step_scratch(self.spark):
+            new = self.tables[name].appended(pool.first_missing_version(), version).drop(VERSION)
+            (rows, added), size = _NUMBERINGS[name](new), pool.note().get("size", 0)
+            pool.append(rows.withColumn("idx", F.col("idx") + size), version, {"size": size + added})
+
+    def _pool(self, name: str, version: int) -> Numbered:
+        pool = self._pools[name]
+        return Numbered(pool.read(as_of=version), pool.note(version)["size"])
+
+
+def _greatest_load(table: AppendTable) -> int:
+    """From the last note. The rows are read only if another program made the last commit."""
+    if not table.versions():
+        return -1
+    if (noted := table.note().get("greatest_load")) is not None:
+        return noted
+    return table.read().agg(F.coalesce(F.max("load_no"), F.lit(-1))).first()[0]
