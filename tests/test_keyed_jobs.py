@@ -1,30 +1,60 @@
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
-from tests.support import app_request, assert_same_rows, frame, tuples
-from tillhouse.jobs.current_records import current_customers
+from tests.support import (
+    NOON,
+    Inbox,
+    app_request,
+    assert_same_rows,
+    crashing,
+    frame,
+    raw_line,
+    tuples,
+)
+from tillhouse.jobs.current_records import current_customers, current_orders
 from tillhouse.jobs.intake import OrderIntake
-from tillhouse.sources.inputs import read_input
-from tillhouse.sources.schemas import APP_ORDER_REQUESTS
+from tillhouse.sources.inputs import open_input, read_input
+from tillhouse.sources.schemas import APP_ORDER_REQUESTS, CUSTOMERS_SILVER, RAW_ORDERS
+from tillhouse.sources.tables import AppendTable
 
 
 def test_loads_can_be_merged_in_any_order_and_again(spark, data_dir, path):
-    raw = read_input(spark, data_dir, "raw_customers")
     at_once = current_customers(spark, f"{path}/at_once")
-    at_once.merge_loads(raw)
-
-    def merge(rows) -> list[int]:
-        return current_customers(spark, f"{path}/in_steps").merge_loads(rows)
+    at_once.update(open_input(spark, data_dir, "raw_customers"))
 
-    assert merge(raw.where(F.col("load_no").isin(4, 6))) == [4, 6]
-    assert merge(raw.where(F.col("load_no").isin(0, 4))) == [0]
-    assert merge(raw) == [1, 2, 3, 5, 9]
-    assert merge(raw) == []
-    in_steps = current_customers(spark, f"{path}/in_steps")
+    raw, landed = read_input(spark, data_dir, "raw_customers"), AppendTable(spark, f"{path}/raw")
+    for loads in ("IN (4, 6)", "= 0", "NOT IN (0, 4, 6)", None):
+        if loads:
+            landed.append(raw.where(f"load_no {loads}"))
+        in_steps = current_customers(spark, f"{path}/in_steps")
+        in_steps.update(landed)
+    assert in_steps.table.versions() == [1, 2, 3]
+    assert set(CUSTOMERS_SILVER.names) < set(in_steps.read().columns)
     assert_same_rows(in_steps.read().toArrow(), at_once.read().toArrow())
 
 
+def test_rows_without_a_load_or_of_a_merged_load_are_merged_too(spark, tmp_path, path):
+    inbox = Inbox(spark, tmp_path, RAW_ORDERS)
+    inbox.deliver(raw_line())
+    current_orders(spark, path).update(inbox)
+    inbox.deliver(raw_line(order_ref="L2"), raw_line(order_ref="L3", load_no=None))
+    current_orders(spark, path).update(inbox)
+    assert tuples(current_orders(spark, path).read(), "order_id") == [("L1",), ("L2",), ("L3",)]
+
+
+def test_an_order_without_a_time_gets_that_of_its_run_and_is_replicated_once(spark, path):
+    intake, earlier = OrderIntake(spark, path), datetime(2026, 1, 1)
+    untimed = [app_request(n, name, received_at=None) for n, name in enumerate("AB")]
+    with crashing(intake, "replicate"):
+        intake.run(frame(spark, APP_ORDER_REQUESTS, [untimed[0], app_request(5, "C")]), earlier)
+    for _ in range(2):
+        intake.run(frame(spark, APP_ORDER_REQUESTS, untimed))
+
+    first, second, timed = tuples(intake.replica.read(), "order_id", "order_ts", "run_no")
+    assert (first, timed) == (("A", earlier, 1), ("C", NOON, 1))
+    assert abs(second[1] - datetime.now(UTC).replace(tzinfo=None)) < timedelta(minutes=10)
+
+
 def test_submitting_again_adds_neither_orders_nor_rejections(spark, path):
     first = [
         app_request(2, "A", order_amount=Decimal("1.005")),

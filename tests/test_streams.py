@@ -2,12 +2,16 @@
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import Inbox, app_change, app_order, crashing, frame, raw_line, tuples
+from tests.support import Inbox, app_change, app_order, crashing, frame, raw_line, ruin, tuples
 from tillhouse.sources.schemas import APP_ORDER_CHANGES, APP_ORDERS, INFERENCE_LOG, RAW_ORDERS
+from tillhouse.sources.scratch import scratch_path
 from tillhouse.streaming.dedupe import DistinctLines
+from tillhouse.streaming.late_labels import RevisedQuality
 from tillhouse.streaming.live_metrics import live_hourly_sales, live_model_quality
 from tillhouse.streaming.replica import OrderReplica, StoreTotals
 
@@ -29,6 +33,44 @@ def test_repeats_are_removed_however_late_and_corrections_stay(spark, tmp_path,
     assert found == [("L1", 2), ("L1", 2), ("L1", 2), ("L1", 3), ("L2", 2)]
 
 
+def test_a_batch_opens_only_its_own_days_and_leaves_no_scratch(spark, tmp_path, path):
+    inbox, lines = Inbox(spark, tmp_path, RAW_ORDERS), DistinctLines(spark, path)
+    inbox.deliver(raw_line(), raw_line(order_time=LONG_AGO))
+    lines.update(inbox)
+    ruin(*Path(lines.table.version_path(1)).glob("day=-*"))
+    scratch = Path(scratch_path(spark, "any").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+
+    inbox.deliver(raw_line(), raw_line(order_ref="L2"))
+    lines.update(inbox)
+    assert tuples(lines.table.appended(2), "order_id") == [("L2",)]
+    assert set(scratch.iterdir()) == before
+
+
+def test_late_outcomes_revise_their_windows_once_in_any_order(spark, tmp_path, path):
+    def scoring(order_id: str, hour: int, label: int | None) -> dict:
+        scored = {"order_ts": datetime(2026, 1, 5, hour), "model_id": "m", "prediction_label": 1}
+        return {"order_id": order_id, "label": label} | scored
+
+    def told(change_id: int, order_id: str, status: str) -> dict:
+        return app_change(change_id, "update", order_id, order_status=status)
+
+    inbox, interrupted = Inbox(spark, tmp_path, APP_ORDER_CHANGES), RevisedQuality(spark, path)
+    log = [scoring("A", 9, None), scoring("B", 10, 0), scoring("C", 11, None)]
+    interrupted.load_once(frame(spark, INFERENCE_LOG, log))
+    inbox.deliver(told(5, "A", "Devolución"), told(6, "B", "Devolución"), told(7, "X", "Venta"))
+    with crashing(interrupted.outcomes, "merge"):
+        interrupted.update(inbox)
+
+    inbox.deliver(told(1, "A", "Venta"), told(6, "B", "Devolución"), told(8, "B", "Venta"))
+    resumed = RevisedQuality(spark, path)
+    resumed.update(inbox)
+    hours = resumed.read().where("granularity = '1 hour'")
+    shown = (F.hour("window_start"), "tp", "fp", "unjudged", "labels_added", "labels_changed")
+    assert tuples(hours, *shown) == [(9, 1, 0, 0, 1, 0), (10, 0, 1, 0, 0, 0), (11, 0, 0, 1, 0, 0)]
+    assert spark.read.parquet(resumed.metrics.version_path(2)).count() == 2
+
+
 @pytest.mark.parametrize("when", ["before", "after"])
 def test_hourly_sales_count_late_lines_once_across_a_crash(spark, tmp_path, path, when):
     inbox = Inbox(spark, tmp_path, RAW_ORDERS)

@@ -2,32 +2,51 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, StringType
 
 from tillhouse.concurrency import run_together
 from tillhouse.operators.joins import without_known_keys
 from tillhouse.plans.app_orders import new_orders, rejection
 from tillhouse.sources.schemas import APP_ORDER_REQUESTS, APP_ORDERS, with_columns
-from tillhouse.sources.tables import AppendTable, conform
+from tillhouse.sources.tables import VERSION, AppendTable, conform
 
 
 class OrderIntake:
-    """A table with one row per `order_id` that never changes, and one of refused requests."""
+    """A table with one row per `order_id` that never changes, and one of refused requests.
+
+    `replica` is the copy that analysts read, with the `run_no` that brought each order.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.orders = AppendTable(spark, f"{path}/orders", APP_ORDERS)
         refused = with_columns(APP_ORDER_REQUESTS, reason=StringType())
         self.rejected = AppendTable(spark, f"{path}/rejected_requests", refused)
-
-    def submit(self, requests: DataFrame) -> None:
+        copied = with_columns(APP_ORDERS, run_no=IntegerType())
+        self.replica = AppendTable(spark, f"{path}/replica", copied)
+
+    def run(self, requests: DataFrame, run_time: datetime | None = None) -> None:
+        """Submit the requests, and then replicate."""
+        self.submit(requests, run_time)
+        self.replicate()
+
+    def replicate(self) -> None:
+        """Copy the commits that the replica lacks."""
+        version = self.orders.last_version()
+        if self.orders.versions() and not self.replica.has_version(version):
+            new = self.orders.appended(self.replica.first_missing_version(), version)
+            self.replica.append(new.withColumnRenamed(VERSION, "run_no").to(self.replica.schema), version)
+
+    def submit(self, requests: DataFrame, run_time: datetime | None = None) -> None:
         """Insert the first request for each new id, and set aside those that cannot be stored.
 
-        Columns that the requests lack are null. Submitting the same requests again adds nothing.
+        Columns that the requests lack are null, but their time defaults to `run_time` or the present.
+        Submitting the same requests again adds nothing.
         """
         requests = conform(requests, APP_ORDER_REQUESTS)
         refused = requests.withColumn("reason", rejection()).where(F.isnotnull("reason"))
@@ -35,7 +54,7 @@ class OrderIntake:
         run_together(
             self.spark,
             [
-                partial(self.orders.append, new_orders(requests, self.orders.read())),
+                partial(self.orders.append, new_orders(requests, self.orders.read(), run_time)),
                 partial(self.rejected.append, refused),
             ],
         )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import AMOUNT, PRICE
+from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.operators.joins import left_join, union_all, without_known_keys
 from tillhouse.operators.keyed import top_per_key
 from tillhouse.operators.ordering import running_totals
@@ -32,13 +35,19 @@ def rejection() -> Column:
     return reason
 
 
-def new_orders(requests: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first acceptable request for each id that is not stored yet, as a row of the table."""
+def new_orders(
+    requests: DataFrame, stored: DataFrame, run_time: datetime | None = None
+) -> DataFrame:
+    """The first acceptable request for each id that is not stored yet, as a row of the table.
+
+    A request without a time is stamped with `run_time`, by default the present.
+    """
+    time = F.coalesce("received_at", time_literal(run_time) if run_time else utc_now())
     first = top_per_key(requests.where(rejection().isNull()), ["order_id"], [F.col("request_id")])
     typed = {name: F.col(name).cast(stored_type) for name, stored_type in _STORED_TYPES.items()}
     return (
         without_known_keys(first, stored, "order_id")
-        .withColumns({**typed, "order_ts": F.col("received_at")})
+        .withColumns({**typed, "order_ts": time})
         .select(*APP_ORDERS.names)
     )
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.times import time_literal
 from tillhouse.jobs.intake import OrderIntake
 from tillhouse.operators import keyed
 from tillhouse.plans import app_orders
-from tillhouse.queries.common import stored
+from tillhouse.queries.common import RUN_TIME, stored
 from tillhouse.sources.inputs import open_input, read_input
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.streaming.replica import OrderReplica, StoreTotals
@@ -25,6 +29,27 @@ def intake_insert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.orders.read()
 
 
+def intake_to_lake_run(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: datetime = RUN_TIME,
+    second_run: datetime = datetime(2026, 1, 13),
+) -> DataFrame:
+    """The lake's copy of the order table after two runs that insert and replicate requests.
+
+    The first run takes the requests received before it, and the second all of them again. They are
+    submitted without a time, so each new order has that of its run. `run_no` is 0 for older orders.
+    """
+    intake = OrderIntake(spark, scratch_path(spark, "intake"))
+    intake.orders.create_if_absent(read_input(spark, data_dir, "app_orders"))
+    intake.replicate()
+    requests = read_input(spark, data_dir, "app_order_requests")
+    early = requests.where(F.col("received_at") < time_literal(first_run))
+    intake.run(early.drop("received_at"), first_run)
+    intake.run(requests.drop("received_at"), second_run)
+    return intake.replica.read()
+
+
 def intake_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload, how many requests are inserted, ignored or rejected.
 

@@ -17,6 +17,7 @@ from tillhouse.queries.common import clean_lines, stored
 from tillhouse.sources.inputs import open_input, read_input
 from tillhouse.sources.schemas import INFERENCE_LOG
 from tillhouse.sources.scratch import scratch_path
+from tillhouse.streaming.late_labels import RevisedQuality
 from tillhouse.streaming.live_metrics import live_model_quality
 
 _WINDOW = ("granularity", "window_start", "model_id")
@@ -69,6 +70,17 @@ def stream_inference_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.read()
 
 
+def inference_late_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged model's quality over time, revised by how the app's orders turned out later.
+
+    An order's last logged status relabels all its scorings, in the windows in which they were made.
+    """
+    quality = RevisedQuality(spark, scratch_path(spark, "revised_quality"))
+    quality.load_once(read_input(spark, data_dir, "scoring_log"))
+    quality.update(open_input(spark, data_dir, "app_order_changes"))
+    return quality.read()
+
+
 def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each logged model's scores rank and fit the true labels.
 

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.totals import money_sum
 from tillhouse.operators.joins import union_all
-from tillhouse.plans.app_orders import as_changes, last_changes, surviving_orders
+from tillhouse.plans.app_orders import DELETE, as_changes, last_changes, surviving_orders
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.tables import SnapshotTable
 from tillhouse.streaming.flows import Flow, Source
 
+# All that store totals need to know of an order's last change.
+_FOR_TOTALS = ["order_id", "change_id", "change_op", "store_name", "order_amount"]
+
 
 class OrderReplica:
     """A copy of the app's table. An update writes only the orders that changed."""
@@ -64,10 +67,11 @@ class StoreTotals:
         # The totals go first: they need the replica as it was, and the replica ends the batch.
         if not self.totals.has_version(version):
             old = self.replica.entries.read(only=changes.select("order_id").distinct())
-            old = materialise(old, "replaced-orders")
-            new = last_changes(old.unionByName(changes))
-            taken_back = _entered(surviving_orders(old), "after", sign=-1)
-            entered = _entered(surviving_orders(new), "after")
+            old = materialise(old.select(_FOR_TOTALS), "replaced-orders")
+            new = last_changes(old.union(changes.select(_FOR_TOTALS)))
+            exists = F.col("change_op") != DELETE
+            taken_back = _entered(old.where(exists), "after", sign=-1)
+            entered = _entered(new.where(exists), "after")
             self.totals.replace(_added_up([self.totals.read(), taken_back, entered]), version)
         self.replica.apply(changes, version)
 
