@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.plans import audits, facts
+from tests.support import frame, raw_line, tuples
+from tillhouse.plans import audits, facts, silver
 from tillhouse.queries import quality, tables
+from tillhouse.sources.schemas import RAW_ORDERS
 
 
 def test_reconciliation_fails_if_a_row_is_neither_kept_nor_dropped(spark, data_dir, monkeypatch):
@@ -13,6 +15,28 @@ def test_reconciliation_fails_if_a_row_is_neither_kept_nor_dropped(spark, data_d
         quality.layer_reconciliation(spark, data_dir).collect()
 
 
+def test_reconciliation_fails_if_cleaning_loses_rows(spark, data_dir, monkeypatch):
+    clean = silver.clean_customers
+    monkeypatch.setattr(silver, "clean_customers", lambda *given: clean(*given).distinct())
+    with pytest.raises(Exception, match="of raw_customers does not add up"):
+        quality.layer_reconciliation(spark, data_dir).collect()
+
+
+def test_a_ticket_that_lost_all_its_lines_is_listed_with_no_units(spark):
+    def line(ticket: str, order_ref: str | None, quantity: str) -> dict:
+        return raw_line(s_order_id=ticket, order_ref=order_ref, quantity=quantity, i_order_total_items="3")
+
+    lines = [
+        *(line("whole", "L1", "1"), line("whole", "L2", "2"), line("whole", "L2", "2")),
+        *(line("short", "L3", "1"), line("short", "L4", "two")),
+        *(line("lost", "L5", "3.0"), line("lost", None, "3")),
+    ]
+    assert tuples(audits.ticket_totals_audit(frame(spark, RAW_ORDERS, lines))) == [
+        ("lost", 0, 0, 3, "units_missing"),
+        ("short", 1, 1, 3, "units_missing"),
+    ]
+
+
 def test_one_fact_per_line_fails_if_lines_are_multiplied(spark, data_dir, monkeypatch):
     monkeypatch.setattr(facts, "top_per_key", lambda rows, key, order: rows)
     with pytest.raises(RuntimeError, match=r"order lines gave \d+ facts"):

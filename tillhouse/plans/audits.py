@@ -31,31 +31,37 @@ def rejected_order_lines(raw: DataFrame) -> DataFrame:
 
 
 def layer_reconciliation(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Where each load's raw rows end up. Reading it fails if a row is lost or counted twice."""
-    never = F.lit(False)
-    products = products.withColumn("set_aside", silver.quarantine_reason().isNotNull())
-    tables = {
-        "raw_orders": (silver.type_orders(orders, ["load_no"]), silver.ORDER_RULES, never),
-        "raw_customers": (
-            silver.type_customers(customers, ["load_no"]),
-            silver.CUSTOMER_RULES,
-            never,
-        ),
-        "raw_products": (
-            silver.type_products(products, ["load_no", "set_aside"]),
-            silver.PRODUCT_RULES,
-            F.col("set_aside"),
-        ),
+    """Where each load's raw rows end up. Reading it fails if a row is lost or counted twice.
+
+    Kept and quarantined rows are counted in what the cleaning really gives, and not inferred.
+    """
+    load = ["load_no"]
+    admitted = silver.type_products(silver.admitted_products(products), load)
+    fates = {
+        "raw_orders": {
+            "raw": orders,
+            "silver": silver.clean_orders(orders, load),
+            "dropped": rejected_order_lines(orders),
+        },
+        "raw_customers": {
+            "raw": customers,
+            "silver": silver.clean_customers(customers, load),
+            "dropped": silver.type_customers(customers, load).where(~survives(silver.CUSTOMER_RULES)),
+        },
+        "raw_products": {
+            "raw": products,
+            "silver": silver.clean_products(products, load),
+            "quarantined": silver.quarantined_products(products, keep=load),
+            "dropped": admitted.where(~survives(silver.PRODUCT_RULES)),
+        },
     }
-    loads = union_all(
-        typed.groupBy(F.lit(name).alias("source_table"), "load_no").agg(
-            F.count("*").alias("raw_rows"),
-            F.count_if(~set_aside & survives(rules)).alias("silver_rows"),
-            F.count_if(set_aside).alias("quarantined_rows"),
-            F.count_if(~set_aside & ~survives(rules)).alias("dropped_rows"),
-        )
-        for name, (typed, rules, set_aside) in tables.items()
+    tagged = union_all(
+        rows.select(F.lit(table).alias("source_table"), *load, F.lit(fate).alias("fate"))
+        for table, outputs in fates.items()
+        for fate, rows in outputs.items()
     )
+    counts = (F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in fates["raw_products"])
+    loads = tagged.groupBy("source_table", *load).agg(*counts)
     adds_up = F.expr("raw_rows = silver_rows + quarantined_rows + dropped_rows")
     complaint = F.format_string("load %d of %s does not add up", "load_no", "source_table")
     return loads.where(F.assert_true(adds_up, complaint).isNull())
@@ -143,21 +149,23 @@ def ticket_totals_audit(raw: DataFrame) -> DataFrame:
     """Tickets whose valid lines do not add up to the units that the till declared for them.
 
     Only the newest version of each line counts, so that redeliveries and corrections raise no
-    alarm. Missing units point to lines that were rejected or have not arrived.
+    alarm. Missing units point to lines that were rejected or have not arrived. Rejected lines still
+    tell what was declared, so a ticket that lost all of them is listed with 0 units.
     """
-    lines = silver.clean_orders(raw, ["s_order_id", "i_order_total_items", "load_no", "updatedate"])
+    lines = silver.type_orders(raw, ["s_order_id", "i_order_total_items", "load_no", "updatedate"])
     declared = safe_int(F.col("i_order_total_items")).alias("declared")
     version = F.struct("load_no", "updatedate", "quantity", declared)
+    valid_version = F.when(survives(silver.ORDER_RULES), version)
     units, declared_units = F.col("units"), F.col("declared_units")
     problem = F.when(units < declared_units, "units_missing").otherwise("units_extra")
     return (
         lines.where(F.col("s_order_id") != "")
         .groupBy(F.col("s_order_id").alias("ticket_id"), "order_id")
-        .agg(F.max(version).alias("newest"))
+        .agg(F.max(version).alias("newest"), F.max(valid_version).alias("newest_valid"))
         .groupBy("ticket_id")
         .agg(
-            F.count("*").alias("lines"),
-            F.sum("newest.quantity").alias("units"),
+            F.count("newest_valid").alias("lines"),
+            F.zeroifnull(F.sum("newest_valid.quantity")).alias("units"),
             F.max("newest.declared").alias("declared_units"),
         )
         .where(units != declared_units)

@@ -129,7 +129,8 @@ def order_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_totals_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets whose valid lines do not add up to the units that the till declared.
 
-    Only the newest version of a line counts. Missing units point to rejected or lost lines.
+    Only the newest version of a line counts. Missing units point to rejected or lost lines, and a
+    ticket that lost all its lines has 0.
     """
     return audits.ticket_totals_audit(read_input(spark, data_dir, "raw_orders"))
 
