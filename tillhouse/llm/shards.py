@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tillhouse.llm.hashing import permute, scramble
 from tillhouse.session import shuffle_partitions
 
 _SLOTS = "shard long, slot int, source_no int, epoch int, block long, block_size long"
+# Draws are dealt to groups of shards first, so that a task need not replay all earlier shards.
+_SHARDS_PER_GROUP = 256
 
 
 @dataclass(frozen=True)
@@ -30,8 +33,8 @@ class ShardPlan:
     seed: int
 
     @property
-    def shards(self) -> int:
-        return -(-int(self.draws.sum()) // self.shard_blocks)
+    def groups(self) -> int:
+        return -(-int(self.draws.sum()) // (self.shard_blocks * _SHARDS_PER_GROUP))
 
     @property
     def draws(self) -> np.ndarray:
@@ -39,27 +42,21 @@ class ShardPlan:
         epochs, rest = np.divmod(self.quotas, np.maximum(self.sizes, 1))
         return epochs * self._blocks(self.sizes) + self._blocks(rest)
 
-    def counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """The blocks that each source gives to all earlier shards, and to this one.
-
-        The range of shards is halved until only this one is left, and each halving draws the counts
-        of its first half. A shard thus needs a few seeded draws, and no other shard's result.
-        """
-        first, stop, within = 0, self.shards, self.draws
-        before = np.zeros_like(within)
-        while stop - first > 1:
-            middle = (first + stop) // 2
-            random = np.random.default_rng([self.seed, first, stop])
-            front = _draw(random, (middle - first) * self.shard_blocks, within)
-            if shard < middle:
-                stop, within = middle, front
-            else:
-                first, within, before = middle, within - front, before + front
-        return before, within
-
-    def fill(self, shard: int) -> Columns:
-        """The slots of one shard, as columns."""
-        before, counts = self.counts(shard)
+    def fill(self, group: int) -> Iterator[Columns]:
+        """The slots of each shard in a group. They depend on the seed, and on no other task."""
+        groups = _deal(self.draws, self.shard_blocks * _SHARDS_PER_GROUP, self._random(0))
+        before_group, within = next(islice(groups, group, None))
+        random = self._random(group + 1)
+        shards = enumerate(_deal(within, self.shard_blocks, random), group * _SHARDS_PER_GROUP)
+        for shard, (before, counts) in shards:
+            slot = random.permutation(counts.sum())
+            yield np.full(len(slot), shard), slot, *self._picks(before_group + before, counts)
+
+    def _random(self, stream: int) -> np.random.Generator:
+        return np.random.default_rng([self.seed, stream])
+
+    def _picks(self, before: np.ndarray, counts: np.ndarray) -> Columns:
+        """The source, epoch, block and words of each source's next draws."""
         source, turn = expand(counts)
         size = self.sizes[source]
         epoch, index = np.divmod(before[source] + turn, self._blocks(size))
@@ -71,9 +68,7 @@ class ShardPlan:
         full_blocks = size // self.block_words
         block, full = index.copy(), index < full_blocks
         block[full] = permute(index[full], full_blocks[full], key[full])
-
-        slot = np.random.default_rng([self.seed, shard, shard + 1]).permutation(len(source))
-        return np.full(len(source), shard), slot, source, epoch, block, words
+        return source, epoch, block, words
 
     def _blocks(self, words: np.ndarray) -> np.ndarray:
         return -(-words // self.block_words)
@@ -84,16 +79,24 @@ def draw_slots(spark: SparkSession, plan: ShardPlan) -> DataFrame:
 
     def task(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            yield from map(plan.fill, batch["id"].to_pylist())
+            for group in batch["id"].to_pylist():
+                yield from plan.fill(group)
+
+    tasks = max(1, min(plan.groups, shuffle_partitions(spark)))
+    return map_batches(spark.range(plan.groups, numPartitions=tasks), task, _SLOTS)
 
-    tasks = max(1, min(plan.shards, shuffle_partitions(spark)))
-    return map_batches(spark.range(plan.shards, numPartitions=tasks), task, _SLOTS)
 
+def _deal(
+    draws: np.ndarray, slots: int, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each portion of so many slots, what each source gave before it and gives to it.
 
-def _draw(random: np.random.Generator, slots: int, available: np.ndarray) -> np.ndarray:
-    """Multinomial counts by what sources have left; what a source cannot give is drawn again."""
-    counts = np.zeros_like(available)
-    while missing := slots - counts.sum():
-        left = available - counts
-        counts += np.minimum(random.multinomial(missing, left / left.sum()), left)
-    return counts
+    The counts are multinomial by what sources have left, and what one cannot give is drawn again.
+    """
+    given = np.zeros_like(draws)
+    while (given < draws).any():
+        before, goal = given, min(given.sum() + slots, draws.sum())
+        while missing := goal - given.sum():
+            left = draws - given
+            given = given + np.minimum(random.multinomial(missing, left / left.sum()), left)
+        yield before, given - before
