@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 30
+_ROUNDS = 100
 # The rows that a voter's overall behaviour counts for where one case has hardly any of its own.
 _SMOOTHING = 1.0
 
@@ -42,7 +42,9 @@ def fit_label_model(votes: np.ndarray, rows: np.ndarray, labels: np.ndarray) ->
     `labels` is NaN for patterns of unlabelled rows, which all may be. Known ones anchor the classes.
     """
     known = ~np.isnan(labels)
-    belief = 1 - 0.98 * 0.3 ** votes.sum(axis=1)
+    # The first guess counts votes, and voters that echo each other share one.
+    alike = _best_model(votes, np.column_stack([rows, rows]) / 2).correlation ** 2
+    belief = 1 - 0.98 * 0.3 ** (votes @ (1 / np.maximum(alike.sum(axis=1), 1)))
     for _ in range(_ROUNDS):
         belief = np.where(known, labels, belief)
         model = _best_model(votes, rows[:, None] * np.column_stack([1 - belief, belief]))
