@@ -18,6 +18,7 @@ _NOISE_NAMES = set(
 # Even pure template text weighs a little, so that a site of identical pages still has articles.
 _LEAST_IMPORTANCE = 0.05
 _MOST_LINK_SHARE = 0.6
+_SHARE_WITHOUT_HEADLINE = 0.8
 
 
 def main_text(page: Page, tree: Mapping[int, float], threshold: float) -> str:
@@ -93,9 +94,9 @@ def _article(page: Page, weights: Sequence[float], headline: Block | None) -> in
     if marked and 4 * totals[heaviest := max(marked, key=totals.__getitem__)] >= totals[0]:
         return heaviest
 
-    # Reader comments can outweigh an article together, but seldom one by one.
-    start, enough = bodies.index(max(bodies)), totals[0] / 2
+    start, enough = bodies.index(max(bodies)), _SHARE_WITHOUT_HEADLINE * totals[0]
     if headline:
+        # Reader comments can outweigh an article together, but seldom one by one.
         start, enough = headline.branch, min(_prose(headline) + max(bodies) / 2, max(bodies))
     while start and totals[start] < enough:
         start = branches[start].parent
