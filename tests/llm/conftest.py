@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "日本語 😀 #$%",
     *2 * [prose(120)],
 ]
-ODD_VECTORS = [None, 64 * [0.0], 63 * [1.0] + [None], 63 * [1.0] + [float("nan")], *8 * [64 * [1.0]]]
+ODD_VECTORS = [None, 64 * [0.0], *(63 * [1.0] + [last] for last in [None, float("nan"), *8 * [1]])]
 
 
 @pytest.fixture(scope="session")

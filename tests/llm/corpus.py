@@ -22,7 +22,8 @@ CLASHING = """
 def prose(words: int, seed: object = 0) -> str:
     """Random words from a vocabulary so large that nothing repeats by chance."""
     pick = random.Random(str(seed))
-    return " ".join("".join(pick.choices("bdgklnpéaeiou", k=pick.randint(3, 8))) for _ in range(words))
+    letters = (pick.choices("bdgklnpéaeiou", k=pick.randint(3, 8)) for _ in range(words))
+    return " ".join(map("".join, letters))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

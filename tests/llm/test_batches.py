@@ -24,7 +24,8 @@ def test_regrouped_batches_keep_all_rows_and_split_no_group(keys, cuts):
 
 def test_slices_exceed_their_size_by_one_row_at_most():
     texts = ["aaaa", None, "bb", "c" * 50, "", "d", "eeeee"]
-    cut = [part["text"].to_pylist() for part in slices([pa.record_batch({"text": texts})], "text", 5)]
+    batch = pa.record_batch({"text": texts})
+    cut = [part["text"].to_pylist() for part in slices([batch], "text", 5)]
     assert sum(cut, []) == texts
     assert all(sum(len(text or "") for text in part[:-1]) < 5 for part in cut)
 

@@ -23,14 +23,15 @@ def pages(spark, rows):
     [
         ("just   text", "just text"),
         ("<p>a<b>b</b> \n c&nbsp;&amp;&#233;&lt;p&gt;<p>d<br>e", "ab c &é<p>\nd\ne"),
-        ("<P title='1>2'>1 < 2<!-- <p>no --></P><script>a='</p>'</script><style>p{}</style>", "1 < 2"),
+        ("<P title='1>2'>1 < 2<!-- <p>no --></P><script>a='</p>'</script><style>p{}", "1 < 2"),
         ("<ul><li>one<li>two</ul><table><tr><td>a<td>b</table>", "one\ntwo\na\nb"),
         ("<p>seen<span hidden>un<span>se</span>en</span><button>no</button><svg/> too", "seen too"),
         ("<b><div>one</b> two</div></p></div>three<!-- open", "one two\nthree"),
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         (f"<form><h1>T</h1><p>{BODY}</p></form><form><p>Search</p></form>", f"T\n{BODY}"),
         (
-            f"<header><h1>Site</h1></header><div class='has-sidebar'><main><article><header><h1>T</h1>"
+            "<header><h1>Site</h1></header>"
+            "<div class='has-sidebar'><main><article><header><h1>T</h1>"
             f"<p>By me</p></header><p>{BODY}</p><div class='adSlot'>Buy</div><p><a>A link</a></p>"
             f"<ul><li><a>Share</a><li><a>Print</a></ul></article><section id='comments'><article>"
             f"{prose(500)}</article></section></main></div>",
@@ -47,7 +48,7 @@ def test_a_lone_page_is_judged_by_its_markup(markup, text):
     assert main_text(PageParser().parse(markup), {}, 0.3) == text
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b>", "</x>", "<a x='", "<script ", "<!--", "&#1", "9"])
+@pytest.mark.parametrize("piece", "<div>|<b>|</x>|<a x='|<script |<!--|&#1|9".split("|"))
 def test_hostile_markup_takes_linear_time(piece):
     assert main_text(PageParser().parse("start &#" + 100_000 * piece), {}, 0.3).startswith("start")
 
@@ -73,14 +74,16 @@ def test_the_style_tree_removes_template_text_that_no_markup_gives_away(spark, w
 
     trees = build_style_trees(pages(spark, map(page, range(1, 40))))
     later, elsewhere = page(77), (78, "https://other.example/", page(78)[2])
-    found = dict(tuples(extract_articles(pages(spark, [later, elsewhere]), trees), "page_id", "text"))
+    articles = extract_articles(pages(spark, [later, elsewhere]), trees)
+    found = dict(tuples(articles, "page_id", "text"))
     assert found[77] == f"{prose(40, 77)}\n{prose(9, -77)}"
     assert prose(200, "terms") in found[78]
 
 
 def test_repeated_rows_nulls_and_a_long_page(spark):
     long = prose(200_000)
-    rows = [*3 * [(1, "//a.example", f"<p>{BODY}")], (None, None, f"<p>{long}"), (2, "//a.example", None)]
+    rows = 3 * [(1, "//a.example", f"<p>{BODY}")]
+    rows += [(None, None, f"<p>{long}"), (2, "//a.example", None)]
     found = tuples(extract_articles(pages(spark, rows)), "page_id", "text")
     assert found == [(None, long), *3 * [(1, BODY)], (2, "")]
 

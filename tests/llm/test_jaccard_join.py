@@ -78,5 +78,6 @@ def test_pruning_drops_a_candidate_that_shares_only_a_band():
     signatures[1, :110], signatures[2, :4] = signatures[0, :110], signatures[0, :4]
     columns = dict.fromkeys(("bucket", "low", "high", "part", "band"), [0, 0, 0])
     rows = {"node": [0, 1, 2], "block": [10, 11, 12], "signature": list(map(bytes, signatures))}
-    [(nodes, blocks)] = prune_tiles([pa.record_batch(columns | rows)], Similarity().least_agreements())
+    tile = pa.record_batch(columns | rows)
+    [(nodes, blocks)] = prune_tiles([tile], Similarity().least_agreements())
     assert list(zip(nodes, blocks)) == [(0, 11), (1, 10)]

@@ -18,7 +18,8 @@ REWORDED_BSD = """
 
 
 def test_phrases_match_their_sql(spark, corpus_dir):
-    wanted, scan = run_sql(statement("license_phrases"), corpus_dir), license_scan(spark, corpus_dir)
+    wanted = run_sql(statement("license_phrases"), corpus_dir)
+    scan = license_scan(spark, corpus_dir)
     found = scan.toArrow()
     assert_same_rows(found.select(wanted.column_names), wanted)
     for row in found.to_pylist():
@@ -47,7 +48,8 @@ def test_the_join_equals_comparing_all_pairs(spark, threshold):
 
 def test_every_notice_is_found_and_told_from_its_relatives(spark):
     rows = [(n, f"{prose(3 * n)}. {each.notice}. {prose(40)}") for n, each in enumerate(TEMPLATES)]
-    for number, labels, score in tuples(scan_licenses(documents(spark, rows)), "doc_id", "labels", "score"):
+    found = scan_licenses(documents(spark, rows))
+    for number, labels, score in tuples(found, "doc_id", "labels", "score"):
         assert TEMPLATES[number].label in labels and score == 1
         assert len({"gpl", "lgpl", "agpl"} & set(labels)) <= 1
 

@@ -18,7 +18,8 @@ def test_excess_is_shared_again_until_no_cap_is_exceeded():
 
 
 def test_shards_are_full_and_multinomial_and_use_each_block_once_an_epoch():
-    plan = ShardPlan(np.array([400_003, 250_000, 0]), np.array([800_006, 200_001, 0]), 10, 250, seed=1)
+    sizes, quotas = np.array([400_003, 250_000, 0]), np.array([800_006, 200_001, 0])
+    plan = ShardPlan(sizes, quotas, block_words=10, shard_blocks=250, seed=1)
     filled = [shard for group in range(plan.groups) for shard in plan.fill(group)]
     shard, slot, source, epoch, block, words = np.hstack(filled)
     assert np.bincount(source, words).tolist() == [800_006, 200_001]
@@ -35,7 +36,8 @@ def test_sources_give_their_targets_and_no_document_more_than_twice(spark, corpu
         {"size": "sum", "source_size": "max", "target": "max", "taken": "sum"}
     )
     sizes, weights = sources["size"].to_numpy(), np.resize([5.0, 2, 1], len(sources))
-    assert sources.target.tolist() == pytest.approx(capped_shares(1.5 * sizes.sum(), weights, 2 * sizes))
+    targets = capped_shares(1.5 * sizes.sum(), weights, 2 * sizes)
+    assert sources.target.tolist() == pytest.approx(targets)
     assert (sources["size"] == sources.source_size).all()
     assert (abs(sources.taken - sources.target) <= 0.5).all()
     assert (usage.taken <= 2 * usage["size"]).all()

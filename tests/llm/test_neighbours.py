@@ -14,7 +14,7 @@ def vectors(spark, rows):
 
 
 def test_the_fast_transform_is_the_hadamard_matrix():
-    matrix = np.array([[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)])
+    matrix = (-1.0) ** np.bitwise_count(np.bitwise_and.outer(range(16), range(16)))
     assert np.allclose(hadamard(np.eye(16)), matrix / 4)
 
 
@@ -32,7 +32,8 @@ def test_query_reaches_its_recall_with_exact_scores(spark, corpus_dir):
     found = keyed(similar_vectors(spark, corpus_dir).toArrow(), "query_id", "vec_id")
     hits = wanted.keys() & found.keys()
     assert len(found) == len(wanted) and len(hits) >= 0.9 * len(wanted)
-    assert all(found[hit]["score"] == pytest.approx(wanted[hit]["score"], abs=1e-14) for hit in hits)
+    for hit in hits:
+        assert found[hit]["score"] == pytest.approx(wanted[hit]["score"], abs=1e-14)
 
 
 def test_clusters_need_few_probes_and_a_hot_one_is_tiled(spark, without_broadcast):
@@ -51,7 +52,8 @@ def test_clusters_need_few_probes_and_a_hot_one_is_tiled(spark, without_broadcas
 
 
 def test_ties_repeats_and_fewer_rows_than_asked_for(spark):
-    rows = [(3, [2.0]), (1, [1e300, 0.0]), *2 * [(2, [1e-300])], (4, [-1.0, 0.0]), (None, [1.0]), (5, [])]
+    rows = [(3, [2.0]), (1, [1e300, 0.0]), *2 * [(2, [1e-300])], (4, [-1.0, 0.0])]
+    rows += [(None, [1.0]), (5, [])]
     index = build_index(vectors(spark, [*rows, (6, [float("inf")])]), count=5)
     found = index.search(vectors(spark, [(3, [2.0]), (9, None)]), probes=1)
     assert tuples(found) == [(3, 1, 1, 1.0), (3, 2, 2, 1.0), (3, 3, 4, -1.0)]

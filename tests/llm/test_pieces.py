@@ -39,7 +39,8 @@ def made_up_model(kind: int, scores: dict[str, float]) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
     pieces = [field(1, b"<unk>") + b"\x18\x02"]
-    pieces += [field(1, name.encode()) + b"\x15" + struct.pack("<f", scores[name]) for name in scores]
+    for name, score in scores.items():
+        pieces.append(field(1, name.encode()) + b"\x15" + struct.pack("<f", score))
     return b"".join(field(1, piece) for piece in pieces) + field(2, bytes([0x18, kind]))
 
 
@@ -71,7 +72,8 @@ def test_vocabularies_with_any_scores_and_ties(kind, scores, texts):
 def test_query_equals_the_library_without_a_shuffle(spark, corpus_dir, library):
     rows = pq.read_table(f"{corpus_dir}/documents.parquet").sort_by("doc_id").to_pylist()
     encoded = piece_ids(spark, corpus_dir)
-    assert tuples(encoded) == [(row["doc_id"], library.encode(row["text"] or ""), True) for row in rows]
+    wanted = [(row["doc_id"], library.encode(row["text"] or ""), True) for row in rows]
+    assert tuples(encoded) == wanted
     assert "Exchange" not in plan_of(encoded)
 
 
@@ -81,7 +83,8 @@ def test_long_texts_and_repeated_rows_come_back_whole(spark, model):
 
 
 def test_decoding_odd_ids(spark, model, library):
-    lists = [None, [1, *library.encode("Hi"), 2], [None, -1, 10**9], [library.piece_to_id("<0xFF>")]]
+    stray_byte = library.piece_to_id("<0xFF>")
+    lists = [None, [1, *library.encode("Hi"), 2], [None, -1, 10**9], [stray_byte]]
     decoded = decode_pieces(frame(spark, "doc_id int, ids array<int>", enumerate(lists)), model)
     assert tuples(decoded) == [(0, ""), (1, "Hi"), (2, 3 * " ⁇ "), (3, "�")]
 

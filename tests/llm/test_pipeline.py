@@ -41,7 +41,8 @@ def stages(spark, docs):
 def test_all_stages_but_the_last_return_the_columns_they_got(docs, stages):
     for rows in list(stages.values())[:-1]:
         assert rows.dtypes == docs.dtypes
-        assert rows.where("n_chars != length(text) OR kept != 'extra' OR document != 'extra'").isEmpty()
+        assert rows.where("n_chars != length(text)").isEmpty()
+        assert rows.where("kept != 'extra' OR document != 'extra'").isEmpty()
 
 
 def test_each_decision_takes_effect(stages):
@@ -51,7 +52,8 @@ def test_each_decision_takes_effect(stages):
     assert ids("quality_rules") == [None, 1, 2, 3, 3, 4, 5, 10]
     assert ids("near_duplicates") == ids("repeated_passages") == [None, 1, 3, 4, 5, 10]
     texts = dict(tuples(stages["repeated_passages"], "doc_id", "text"))
-    assert [texts[n] for n in (1, 4, 5)] == [prose(200, 1), f"{prose(100, 4)}!", f"?{prose(100, 5)}"]
+    assert texts[1] == prose(200, 1)
+    assert (texts[4], texts[5]) == (f"{prose(100, 4)}!", f"?{prose(100, 5)}")
 
     words = sum(len(text.split()) for (text,) in tuples(stages["source_mix"], "text"))
     assert words == pytest.approx(1.5 * sum(len(text.split()) for text in texts.values()), abs=2)

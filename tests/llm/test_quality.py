@@ -17,11 +17,15 @@ def test_query_matches_its_sql(spark, corpus_dir):
 
 
 def test_many_failures_condemn_a_host_and_a_few_do_not(spark, without_broadcast):
-    shares = {f"good{n}": (38, 2) for n in range(30)} | {"spam": (60, 540), "unlucky": (1, 2), None: (1, 50)}
+    shares = {f"good{n}": (38, 2) for n in range(30)}
+    shares |= {"spam": (60, 540), "unlucky": (1, 2), None: (1, 50)}
     texts = [
-        (text, host) for host, (good, bad) in shares.items() for text in good * [prose(60)] + bad * ["buy"]
+        (text, host)
+        for host, (good, bad) in shares.items()
+        for text in good * [prose(60)] + bad * ["buy"]
     ]
-    judged = judge_documents(documents(spark, ((n, *row) for n, row in enumerate(texts))), keep=["source"])
+    docs = documents(spark, ((n, *row) for n, row in enumerate(texts)))
+    judged = judge_documents(docs, keep=["source"])
     kept = dict(tuples(judged.where("kept").groupBy("source").count()))
     assert kept == {host: good for host, (good, _) in shares.items() if host != "spam"}
     assert judged.count() == len(texts)

@@ -54,7 +54,8 @@ def test_suffixes_are_sorted_whatever_the_hash(base, text):
 @settings(max_examples=150)
 def test_one_task_finds_what_brute_force_finds(pick, window):
     phrases = [bytes(pick.choices(b"ab", k=pick.randint(1, window))) for _ in range(4)]
-    texts = [b"".join(pick.choices(phrases, k=pick.randint(0, 8))) for _ in range(9)] + [bytes(window)]
+    texts = [b"".join(pick.choices(phrases, k=pick.randint(0, 8))) for _ in range(9)]
+    texts.append(bytes(window))
     matcher = Matcher(np.frombuffer(b"".join(texts), np.uint8), window)
     widest, *narrower = run_widths(window)
     matcher.finish(matcher.runs_of(offsets_of(list(map(len, texts))), widest), narrower)
@@ -86,7 +87,8 @@ def test_hot_passages_are_exact_across_the_parts_of_their_groups(spark, setting,
         return "".join(pick.choices("xy", k=9))
 
     texts = [context() + passage + context() for _ in range(120)] + 40 * [prose(30, "copy")]
-    cut = remove_repeats(documents(spark, enumerate(texts)), 70, whole_characters=False, group_runs=4)
+    docs = documents(spark, enumerate(texts))
+    cut = remove_repeats(docs, 70, whole_characters=False, group_runs=4)
     texts = [text.encode() for text in texts]
     wanted = list(enumerate(map(remaining, texts, covered_by_brute_force(texts, 70))))
     assert tuples(cut, "doc_id", "remaining") == wanted

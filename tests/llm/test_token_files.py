@@ -83,7 +83,8 @@ def test_odd_rows_ranges_and_damage(spark, path, tokenizer):
 
     # A deliberately corrupted copy.
     segments = spark.read.parquet(f"{path}/segments")
-    segments.withColumn("payload", segments.payload[2:10**9]).write.parquet(f"{path}-damaged/segments")
+    shifted = segments.withColumn("payload", segments.payload.substr(2, 10**9))
+    shifted.write.parquet(f"{path}-damaged/segments")
     manifest = Folder(spark, path).read_json("manifest.json")
     Folder(spark, f"{path}-damaged").write_json("manifest.json", manifest)
     with pytest.raises(Exception, match="is damaged"):

@@ -28,7 +28,8 @@ def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     assert model.prior == pytest.approx(0.2, abs=0.02)
     assert model.accuracy == pytest.approx(truth @ votes / votes.sum(axis=0), abs=0.05)
     assert model.correlation[4, 5] > 0.99 and abs(model.correlation[0, 1]) < 0.1
-    three_echoes, two_witnesses = model.posterior(np.array([[0, 0, 0, 0, 1, 1, 1], [1, 0, 1, 0, 0, 0, 0]]))
+    cases = np.array([[0, 0, 0, 0, 1, 1, 1], [1, 0, 1, 0, 0, 0, 0]])
+    three_echoes, two_witnesses = model.posterior(cases)
     assert three_echoes < 0.1 and two_witnesses > 0.9
 
 
@@ -52,7 +53,8 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
 
     long = prose(200_000)
     rows = [(1, None), (2, ""), (3, f"{long} idiot"), (4, f"{long} {5000 * 'idiot '}")]
-    scored = score_toxicity(documents(spark, [*rows, *2 * [(None, "ZZYZX, “zzyzx” zzyzx!")]]), model)
+    rows += 2 * [(None, "ZZYZX, “zzyzx” zzyzx!")]
+    scored = score_toxicity(documents(spark, rows), model)
     found = tuples(scored, "doc_id", scored.score >= 0.7)
     assert found == [*2 * [(None, True)], (1, False), (2, False), (3, False), (4, True)]
 

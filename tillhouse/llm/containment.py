@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import small_table
 
 
-def containment_join(tokens: DataFrame, templates: Sequence[Set[str]], threshold: float) -> DataFrame:
+def containment_join(
+    tokens: DataFrame, templates: Sequence[Set[str]], threshold: float
+) -> DataFrame:
     """Every block and template such that the block holds `threshold` of the template's tokens.
 
     `tokens` has a row per `block` and `token`, repeats allowed, and is read twice. The result has

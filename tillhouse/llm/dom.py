@@ -109,7 +109,7 @@ class PageParser:
 
         parts = _MARKUP.split(markup)
         self._add_text(parts[0])
-        for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for closing, tag, attributes, text in zip(*(parts[group::5] for group in range(2, 6))):
             if closing:
                 self._close(tag.lower())
             elif tag:
@@ -147,7 +147,8 @@ class PageParser:
         if is_block:
             block_depth, branch = len(stack), self._place(element, branch)
         self._depths[tag].append(len(stack))
-        stack.append(_Open(tag, block_depth, branch, hidden or element.hidden, in_link or tag == "a"))
+        hidden, in_link = hidden or element.hidden, in_link or tag == "a"
+        stack.append(_Open(tag, block_depth, branch, hidden, in_link))
 
     def _place(self, element: Element, within: int) -> int:
         """Add a block element to the style of a branch, and give the branch of its content."""

@@ -17,6 +17,7 @@ from tillhouse.operators.joins import left_join
 from tillhouse.sources.scratch import materialise
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
+_TREE = ("paths", "importance")
 # The more styles a node has, the more its presentation counts: by 1 minus this to their number.
 _ATTENUATION = 0.9
 
@@ -68,9 +69,10 @@ def extract_articles(
 
     def extract(batch: pa.RecordBatch) -> Columns:
         parser, known, texts = PageParser(), {}, []
-        for row, (host, markup) in enumerate(zip(*batch.select(["host", "html"]).to_pydict().values())):
+        hosts, markups = batch["host"].to_pylist(), batch["html"].to_pylist()
+        for row, (host, markup) in enumerate(zip(hosts, markups)):
             if host not in known:
-                paths, importance = (batch[name][row].as_py() or [] for name in ("paths", "importance"))
+                paths, importance = (batch[name][row].as_py() or [] for name in _TREE)
                 known[host] = dict(zip(paths, importance))
             texts.append(main_text(parser.parse(markup), known[host], threshold))
         return [texts]
@@ -85,7 +87,7 @@ def _host() -> Column:
 
 
 def _features(batches: Batches) -> Iterator[Columns]:
-    """Per page and node: its style, which has no characters, and each distinct block of its text."""
+    """Per page and node: its style, with 0 characters, and each distinct block of its text."""
     for batch in slices(batches, "html"):
         parser, found = PageParser(), []
         for row, markup in enumerate(batch["html"].to_pylist()):
@@ -116,4 +118,5 @@ def _node_importance(features: DataFrame) -> DataFrame:
     content = 1 - F.zeroifnull("text_entropy") / base
     # Variety of either kind makes a node important. Rounding hides the order of summation.
     importance = F.round(1 - (1 - presentation) * (1 - content), 6)
-    return nodes.where(F.col("pages") > 1).select("host", "path", "pages", importance.alias("importance"))
+    recurring = nodes.where(F.col("pages") > 1)
+    return recurring.select("host", "path", "pages", importance.alias("importance"))

@@ -29,7 +29,7 @@ def text_of(column: str = "text") -> Column:
 
 
 def valid_text(column: str = "text") -> Column:
-    """`text_of` with U+FFFD for bytes that are not UTF-8, which Spark allows and Python does not."""
+    """`text_of` with U+FFFD for bytes that are not UTF-8, which Python tasks could not read."""
     return F.make_valid_utf8(text_of(column))
 
 
@@ -60,7 +60,7 @@ def deliver(rows: DataFrame, *results: str) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, most: int, *key: str) -> DataFrame:
-    """All rows if there are `most` or fewer, and else about that many, chosen by a hash of the key."""
+    """All rows if there are `most` or fewer, and else nearly that many, by a hash of the key."""
     draw = F.pmod(F.xxhash64(*key), F.lit(1 << 53)) / (1 << 53)
     # The filter leaves little for the limit to do, so that no task merges the top of all others.
     return rows.where(draw < most / max(rows.count(), 1)).orderBy(draw).limit(most)

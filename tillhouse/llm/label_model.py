@@ -39,7 +39,7 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit by expectation-maximisation to patterns of votes and the number of rows that have each.
 
-    `labels` is NaN for patterns of unlabelled rows, which all may be. Known ones anchor the classes.
+    `labels` is NaN for unlabelled rows, which all may be. Known labels anchor the two classes.
     """
     known = ~np.isnan(labels)
     # The first guess counts votes, and voters that echo each other share one.

@@ -59,7 +59,7 @@ def find_terms(words: Words, lexicon: Sequence[str]) -> Hits:
 def mine_terms(examples: DataFrame, most: int, precision: float = 0.8) -> list[str]:
     """The terms that most surely go with label 1, from `text` and a `label` between 0 and 1.
 
-    A term needs `precision` of its use in texts of that label. Terms are ranked by how unlikely that
+    A term needs `precision` of its use in texts of that label. Terms rank by how unlikely that
     is by chance.
     """
     base_rate = examples.agg(F.avg("label")).first()[0]
@@ -107,7 +107,8 @@ def _forms(words: Words) -> Iterator[pa.Array]:
     lengths = pc.utf8_length(words.distinct)
     for letters in _STEM_LETTERS:
         star = pc.if_else(pc.greater(lengths, letters), "*", pa.scalar(None, pa.string()))
-        yield pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.distinct, 0, letters), star, "")
+        stems = pc.utf8_slice_codeunits(words.distinct, 0, letters)
+        yield pc.binary_join_element_wise(stems, star, "")
 
 
 def _term_use(batches: Batches) -> Iterator[Columns]:
@@ -121,4 +122,5 @@ def _term_use(batches: Batches) -> Iterator[Columns]:
             bounds = group_bounds(cells)
             term, text = np.divmod(cells[bounds[:-1]], len(batch))
             use = np.minimum(np.diff(bounds) * rate_per_hit(words)[text], _MOST_EVIDENCE)
-            yield terms.dictionary, *(np.bincount(term, each) for each in (None, use, use * labels[text]))
+            totals = (np.bincount(term, weights) for weights in (None, use, use * labels[text]))
+            yield terms.dictionary, *totals

@@ -77,7 +77,7 @@ def _scan(rows: DataFrame, phrases: Mapping[str, str], vocabulary: Sequence[str]
     def places_of(phrase: str, label: str) -> Column:
         def stands_at(start: Column) -> Column:
             each_word = enumerate(_words(phrase))
-            return reduce(and_, (F.get(words, start + offset) == word for offset, word in each_word))
+            return reduce(and_, (F.get(words, start + n) == word for n, word in each_word))
 
         return F.transform(
             F.filter("openings", stands_at),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tillhouse.llm.dom import HEADINGS, PROSE, Block, Page
 
@@ -30,10 +30,14 @@ def main_text(page: Page, tree: Mapping[int, float], threshold: float) -> str:
     """
     branches = page.branches
     importance = [max(tree.get(branch.path, 1.0), _LEAST_IMPORTANCE) for branch in branches]
+
+    def weight(block: Block) -> float:
+        return _prose(block) * importance[block.branch]
+
     blocks = _unmarked_blocks(page)
-    weights = _per_branch(page, blocks, lambda block: _prose(block) * importance[block.branch])
+    weights = _per_branch(page, blocks, weight)
     headlines = [block for block in blocks if block.tag == "h1"]
-    headline = max(headlines, key=lambda block: importance[block.branch] * _prose(block), default=None)
+    headline = max(headlines, key=weight, default=None)
     article = _article(page, weights, headline)
 
     inside = _inherit(page, [index == article for index in range(len(branches))])
@@ -107,7 +111,7 @@ def _prose(block: Block) -> int:
     return len(block.text) - block.link_chars
 
 
-def _per_branch(page: Page, blocks: Sequence[Block], measure) -> list[float]:
+def _per_branch(page: Page, blocks: list[Block], measure: Callable[[Block], float]) -> list[float]:
     sums = [0.0] * len(page.branches)
     for block in blocks:
         sums[block.branch] += measure(block)

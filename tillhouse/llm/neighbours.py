@@ -46,7 +46,8 @@ class NeighbourIndex:
         """
         queries = _usable(queries)
         task = partial(_probe, hashing=self.hashing, probes=probes)
-        found = materialise(self._nearest(map_batches(queries, task, self.entries.schema)), "nearest")
+        probing = map_batches(queries, task, _entry_layout(queries))
+        found = materialise(self._nearest(probing), "nearest")
         satisfied = found.where(F.col("rank") == self.count).select("query_id")
         wanting = queries.join(satisfied, queries.id == satisfied.query_id, "left_anti")
         if wanting.isEmpty():
@@ -60,7 +61,7 @@ class NeighbourIndex:
     def probes_for(self, recall: float, sample_rows: int = 256) -> int:
         """The fewest probes that find this share of the true neighbours of a sample of the rows.
 
-        Clustered vectors need a few and evenly spread ones hundreds, so it pays to measure. Only the
+        Clustered vectors need a few and evenly spread ones hundreds, so this is measured. Only the
         sample and the buckets of its neighbours are collected.
         """
         sample = materialise(bounded_sample(self.rows, sample_rows, "id"), "sample")
@@ -91,21 +92,23 @@ class NeighbourIndex:
         task = partial(rerank_tiles, count=self.count)
         best = map_batches(self._tiled(both), task, "query_id long, vec_id long, score double")
         best = best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= self.count)
 
     def _tiled(self, both: DataFrame) -> DataFrame:
         """Cut crowded cells into parts of their rows times parts of their queries."""
         sides = {"row_part": ~F.col("is_query"), "query_part": F.col("is_query")}
-        parts = (F.ceil(F.count_if(own) / self.tile_rows).alias(name) for name, own in sides.items())
+        parts = (F.ceil(F.count_if(sides[name]) / self.tile_rows).alias(name) for name in sides)
         crowded = both.groupBy("cell").agg(*parts).where(F.greatest(*sides) > 1)
         both = both.join(materialise(crowded, "crowded-cells"), "cell", "left")
         for name, own in sides.items():
             count = F.greatest(name, F.lit(1))
             one, every = F.array(F.pmod(F.xxhash64("id"), count)), F.sequence(F.lit(0), count - 1)
             both = both.withColumn(name, F.explode(F.when(own, one).otherwise(every)))
-        return both.repartition("cell", *sides).sortWithinPartitions("cell", *sides, "is_query", "buckets")
+        tile = ["cell", *sides]
+        return both.repartition(*tile).sortWithinPartitions(*tile, "is_query", "buckets")
 
 
 def build_index(
@@ -124,12 +127,13 @@ def build_index(
     """
     spark = vectors.sparkSession
     # Ties go to the smaller id, so later copies of a vector cannot be in any query's result.
-    rows = materialise(top_per_key(_usable(vectors), ["vector"], [F.col("id")], count + 1), "vectors")
+    rows = top_per_key(_usable(vectors), ["vector"], [F.col("id")], count + 1)
+    rows = materialise(rows, "vectors")
     size, dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     bits = max(_CELL_BITS, round(math.log2(max(size, 1) / bucket_rows)))
     hashing = CrossPolytopeHash(dimensions or 1, tables, bits, seed)
 
-    layout = f"cell long, buckets long, id long, vector {rows.schema['vector'].dataType.simpleString()}"
+    layout = _entry_layout(rows)
     entries = map_batches(rows, partial(_probe, hashing=hashing, probes=None), layout)
     entries = stored_result(spark, "hash-tables", lambda: entries)
     return NeighbourIndex(rows, entries, hashing, count, tile_rows)
@@ -152,17 +156,23 @@ def _usable(vectors: DataFrame) -> DataFrame:
     # Spark orders NaN above infinity, and a null component makes the test null.
     finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
     usable = F.isnotnull("vec_id") & finite & F.exists(vector, lambda component: component != 0)
-    rows = vectors.where(usable).select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
+    rows = vectors.where(usable).select(F.col("vec_id").cast("long"), vector).toDF("id", "vector")
     return top_per_key(rows, ["id"], [F.col("vector")])
 
 
+def _entry_layout(rows: DataFrame) -> str:
+    vector_type = rows.schema["vector"].dataType.simpleString()
+    return f"cell long, buckets long, id long, vector {vector_type}"
+
+
 def _cells_per_table(hashing: CrossPolytopeHash) -> int:
     return 1 << (hashing.bits - _CELL_BITS)
 
 
 def _probe(batches: Batches, hashing: CrossPolytopeHash, probes: int | None) -> Iterator[Columns]:
     """A row for each vector and cell that it probes or, without `probes`, lies in."""
-    numbers = min(_NUMBERS_AT_ONCE, _PROBES_AT_ONCE * hashing.width // (hashing.tables * (probes or 1)))
+    vectors_at_once = _PROBES_AT_ONCE // (hashing.tables * (probes or 1))
+    numbers = min(_NUMBERS_AT_ONCE, vectors_at_once * hashing.width)
     for batch in slices(batches, "vector", max(numbers, 1)):
         units = as_units(batch["vector"])
         buckets = hashing.probes(units, probes) if probes else hashing.buckets(units)[..., None]
@@ -177,6 +187,6 @@ def _probe(batches: Batches, hashing: CrossPolytopeHash, probes: int | None) ->
 def _probes_to_meet(hashing: CrossPolytopeHash, unit: np.ndarray, buckets: np.ndarray) -> int:
     """How many probes a query needs to reach, in any table, the bucket given for that table."""
     probes = 16
-    while not (met := (hashing.probes(unit[None], probes)[0] == buckets[:, None]).any(axis=0)).any():
+    while not any(met := (hashing.probes(unit[None], probes)[0].T == buckets).any(axis=1)):
         probes *= 4
     return int(met.argmax()) + 1

@@ -12,7 +12,9 @@ _Stage = tuple[str, float]
 _REMEMBERED_PAIRS = 1 << 18
 
 
-def neighbour_test(spellings: dict[int, str], scores: Sequence[float]) -> Callable[[int, int], bool]:
+def neighbour_test(
+    spellings: dict[int, str], scores: Sequence[float]
+) -> Callable[[int, int], bool]:
     """A function that tells whether merging the text of two pieces gives just those two again.
 
     Anything without a spelling, such as an unknown character, merges with nothing.

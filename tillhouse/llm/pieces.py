@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -77,10 +77,11 @@ class PieceCodec:
     def __init__(self, model: bytes):
         self._model = library = SentencePieceProcessor(model_proto=model)
         self._unknown = library.unk_id()
-        names = library.id_to_piece(list(range(len(library))))
+        ids = list(range(len(library)))
+        names = library.id_to_piece(ids)
         special = (library.is_control, library.is_unknown, library.is_unused, library.is_byte)
-        spellings = {n: name for n, name in enumerate(names) if not any(is_a(n) for is_a in special)}
-        raw_bytes = {n: bytes.fromhex(name[3:5]) for n, name in enumerate(names) if library.is_byte(n)}
+        spellings = {n: names[n] for n in ids if not any(is_a(n) for is_a in special)}
+        raw_bytes = {n: bytes.fromhex(names[n][3:5]) for n in ids if library.is_byte(n)}
         self._byte_ids = np.array(sorted(raw_bytes, key=raw_bytes.get), np.int32)
 
         self._finder = PieceFinder({name.encode(): n for n, name in spellings.items()})
@@ -91,12 +92,12 @@ class PieceCodec:
         for pair in {pair for name in spellings.values() for pair in pairwise(name.encode())}:
             self._separable[pair] = False
 
-        alone = [library.decode([n]).encode() for n in range(len(names))]
+        alone = [library.decode([n]).encode() for n in ids]
         inner = {n: name.replace("▁", " ").encode() for n, name in spellings.items()} | raw_bytes
         # Each piece inside a text, and then each as its first, where the space before it goes.
-        surfaces = [table.get(n, text) for table in (inner, raw_bytes) for n, text in enumerate(alone)]
+        surfaces = [table.get(n, alone[n]) for table in (inner, raw_bytes) for n in ids]
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._is_control = np.array(library.is_control(list(range(len(names)))))
+        self._is_control = np.array(library.is_control(ids))
         self._by_words = WordwiseEncoder(self._encode_words, _REMEMBERED_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -124,7 +125,7 @@ class PieceCodec:
         texts = binaries(data, ends[offsets]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _path_rule(self, spellings: dict[int, str]):
+    def _path_rule(self, spellings: dict[int, str]) -> Callable[[Edges, int], np.ndarray]:
         scores = self._model.get_score(list(range(len(self._model))))
         try:
             # The library does not name a model's kind, but only a unigram model has runners-up.

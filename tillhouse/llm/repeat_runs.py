@@ -58,7 +58,8 @@ class Matcher:
     def runs_of(self, offsets: np.ndarray, width: int) -> Runs:
         """The runs of all windows that lie within one of the texts that the offsets delimit."""
         hashes = self._hashes.of_all(self._window - width + 1)
-        lowest = hashes >> _POSITION_BITS << _POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
+        positions = np.arange(len(hashes), dtype=np.uint64)
+        lowest = hashes >> _POSITION_BITS << _POSITION_BITS | positions
         reach = 1
         while reach < width:
             step = min(reach, width - reach)
@@ -69,11 +70,12 @@ class Matcher:
         start, stop = cuts[:-1], cuts[1:] + self._window - 1
         owner = np.searchsorted(offsets, start, "right") - 1
         core = (lowest[start] % (1 << _POSITION_BITS)).astype(np.int64)
-        runs = Runs(owner, start, core, stop, hashes[core].view(np.int64), np.zeros(len(core), bool))
+        key, settled = hashes[core].view(np.int64), np.zeros(len(core), bool)
+        runs = Runs(owner, start, core, stop, key, settled)
         return runs.take(stop <= offsets[owner + 1])
 
     def compare(self, runs: Runs) -> Runs:
-        """Sort each group and note what neighbours share. Runs inside their neighbour are left out."""
+        """Sort each group and note what neighbours share. Runs inside a neighbour are left out."""
         runs = runs.take(np.argsort(runs.key, kind="stable"))
         suffixes = Suffixes(runs.start, runs.core, runs.stop)
         pairs = sorted_neighbours(self._data, self._hashes, suffixes, group_bounds(runs.key))

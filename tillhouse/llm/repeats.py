@@ -70,7 +70,8 @@ def remove_repeats(
 
 def _repeated_spans(texts: DataFrame, window: int, group_runs: int) -> DataFrame:
     """The `spans` of each `row` that has any. They may overlap."""
-    cores = map_batches(texts, partial(_list_cores, window=window), "row binary, key long, runs int")
+    layout = "row binary, key long, runs int"
+    cores = map_batches(texts, partial(_list_cores, window=window), layout)
     cores = materialise(cores, "cores")
     recurring = cores.groupBy("key").agg(F.sum("runs").alias("runs")).where(F.col("runs") > 1)
     wanted = cores.join(recurring, "key", "left_semi").groupBy("row")
@@ -100,7 +101,8 @@ def _dealt(runs: DataFrame, group_runs: int | None) -> DataFrame:
         crowded = materialise(sizes.where(F.col("parts") > 1), "crowded-cores")
         runs = runs.join(crowded, "key", "left")
         part = F.coalesce(F.pmod(F.xxhash64("row", "start"), "parts"), part)
-    return runs.withColumn("part", part).repartition("key", "part").sortWithinPartitions("key", "part")
+    group = ["key", "part"]
+    return runs.withColumn("part", part).repartition(*group).sortWithinPartitions(*group)
 
 
 def _chunks(batch: pa.RecordBatch, window: int) -> Iterator[tuple]:

@@ -75,7 +75,7 @@ class ShardPlan:
 
 
 def draw_slots(spark: SparkSession, plan: ShardPlan) -> DataFrame:
-    """A row per slot with its source, epoch, block and `block_size`, the words to take from that."""
+    """A row per slot with its source, epoch, block and `block_size`, the words to take from it."""
 
     def task(batches: Batches) -> Iterator[Columns]:
         for batch in batches:

@@ -9,8 +9,8 @@ WITH split AS (
         WHEN 'apache license' THEN 'apache'
         WHEN 'cc by' THEN 'cc-by'
         WHEN 'mit license' THEN 'mit'
-        WHEN 'gnu general'
-            THEN if(lead(word, 2) OVER w = 'public' AND lead(word, 3) OVER w = 'license', 'gpl', NULL)
+        WHEN 'gnu general' THEN
+            if(lead(word, 2) OVER w = 'public' AND lead(word, 3) OVER w = 'license', 'gpl', NULL)
     END AS label
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
     WINDOW w AS (PARTITION BY doc_id ORDER BY place)

@@ -10,7 +10,8 @@ WITH usable AS (
     WHERE q.vec_id % 50 = 0
 )
 SELECT
-    query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+    query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
     vec_id, score
 FROM scored
 QUALIFY rank <= 5

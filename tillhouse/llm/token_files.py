@@ -155,7 +155,8 @@ def _tokenise(batches: Batches, tokenizer: DocumentTokenizer) -> Iterator[Column
         sizes = np.diff(offsets)
         for first, stop in portions(sizes, _SEGMENT_TOKENS):
             tokens = int(offsets[stop] - offsets[first])
-            documents = (lists(each[first:stop], [0, stop - first]) for each in (batch["doc_id"], sizes))
+            listed = (batch["doc_id"][first:stop], sizes[first:stop])
+            documents = (lists(values, [0, len(values)]) for values in listed)
             content = ids[offsets[first] : offsets[stop]].tobytes()
             yield batch["part"][:1], [start], [tokens], *documents, [content]
             start += tokens

@@ -38,7 +38,7 @@ _SHARED_PENALTY, _OWN_PENALTY = 0.01, 0.2
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic regression on the rates of `terms`, and the voters and label model that taught it."""
+    """Logistic regression on the rates of `terms`, with the voters and label model behind it."""
 
     terms: list[str]
     weights: np.ndarray
@@ -89,7 +89,8 @@ def train_toxicity(
         examples = materialise(examples, "examples")
 
         mined = mine_terms(examples.where(F.isnotnull("label")), most_terms)
-        dealt = {f"mined_{n}": mined[n::_MINED_VOTERS] for n in range(min(_MINED_VOTERS, len(mined)))}
+        hands = range(min(_MINED_VOTERS, len(mined)))
+        dealt = {f"mined_{n}": mined[n::_MINED_VOTERS] for n in hands}
         voters = Voters({**lexicons, **dealt}, patterns)
         label_model = _fit_to_votes(texts, voters)
 
@@ -106,7 +107,7 @@ def _agreed(labels: DataFrame) -> DataFrame:
 def _without_copies(texts: DataFrame) -> DataFrame:
     """One text for each lowest hash of three words in a row, a labelled one if there is any."""
     words = F.col("words")
-    hashes = F.transform(words, lambda word, n: F.xxhash64(word, F.get(words, n + 1), F.get(words, n - 1)))
+    hashes = F.transform(words, lambda _, n: F.xxhash64(*(F.get(words, n + k) for k in range(3))))
     hashed = texts.withColumn("words", words_of(F.col("text")))
     hashed = hashed.select("text", "label", F.array_min(hashes).alias("lowest"))
     return top_per_key(hashed, ["lowest"], [F.desc("label"), F.xxhash64("text")]).drop("lowest")
@@ -153,7 +154,8 @@ def _fit_classifier(taught: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray
             offsets = np.searchsorted(text, np.arange(len(batch) + 1))
             yield batch["label"], lists(term, offsets), lists(rate, offsets)
 
-    table = map_batches(taught, task, "label double, terms array<int>, rates array<double>").toArrow()
+    layout = "label double, terms array<int>, rates array<double>"
+    table = map_batches(taught, task, layout).toArrow()
     labels, found, rates = (column.combine_chunks() for column in table.columns)
     text, _ = expand(np.diff(list_offsets(found)))
     return _logistic_regression(

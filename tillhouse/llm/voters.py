@@ -51,4 +51,5 @@ class Voters:
         matches = (pc.match_substring_regex(texts, pattern) for pattern in self._patterns)
         count, rate = np.bincount(hits.text, minlength=len(texts)), rates.sum(axis=1)
         intense = [(count >= some) & (rate >= often) for some, often in _INTENSITIES.values()]
-        return np.column_stack([rates >= _LEAST_RATE, *map(np.array, matches), *intense]).astype(int)
+        votes = np.column_stack([rates >= _LEAST_RATE, *map(np.array, matches), *intense])
+        return votes.astype(int)

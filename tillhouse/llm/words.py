@@ -1,4 +1,4 @@
-"""Words inside tasks. A slice of text has far fewer distinct words than words, so work is per those."""
+"""Words inside tasks. Most words of a text recur, so the work is done per distinct word."""
 
 from __future__ import annotations
 
