@@ -43,7 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     document = F.col("document")
     shortened = document.withField("text", rest).withField("n_chars", _length(rest))
     kept = cut.where(untouched | rest.rlike(r"\S"))
-    return kept.select(F.when(untouched, document).otherwise(shortened).alias("row")).select("row.*")
+    row = F.when(untouched, document).otherwise(shortened)
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def mix_sources_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
