@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -45,12 +46,12 @@ def pages(spark, rows):
     ],
 )
 def test_a_lone_page_is_judged_by_its_markup(markup, text):
-    assert main_text(PageParser().parse(markup), {}, 0.3) == text
+    assert main_text(PageParser().parse(markup), {}, 0.5) == text
 
 
 @pytest.mark.parametrize("piece", "<div>|<b>|</x>|<a x='|<script |<!--|&#1|9".split("|"))
 def test_hostile_markup_takes_linear_time(piece):
-    assert main_text(PageParser().parse("start &#" + 100_000 * piece), {}, 0.3).startswith("start")
+    assert main_text(PageParser().parse("start &#" + 100_000 * piece), {}, 0.5).startswith("start")
 
 
 def test_query_gives_the_content_of_each_article(spark, corpus_dir):
@@ -80,6 +81,39 @@ def test_the_style_tree_removes_template_text_that_no_markup_gives_away(spark, w
     assert prose(200, "terms") in found[78]
 
 
+def test_sites_whose_class_names_mean_nothing(spark):
+    layouts = [
+        "{menu}<div class=a>{title}{body}{advert}{end}</div>{side}{thread}{foot}",
+        "{foot}<div>{title}<div>{body}{advert}{end}</div>{thread}{side}</div>{menu}",
+        "<table><tr><td>{menu}<td>{title}{body}{end}{thread}<td>{side}{advert}</table>{foot}",
+        "<div class=b><div>{title}</div><div>{body}</div>{advert}<div>{end}</div></div>{thread}",
+    ]
+
+    def page(number: int) -> tuple:
+        pick = random.Random(number)
+        title, *body, end = (prose(pick.randint(5, 80), (number, n)) for n in range(3 + number % 5))
+        comments = "".join(
+            f"<div class=c><b>reader {n}</b><p>{prose(pick.randint(3, 300), pick.random())}</div>"
+            for n in range(pick.choice([0, 2, 7]))
+        )
+        parts = {
+            "menu": "<ul><li><a>Home</a><li><a>News</a></ul>",
+            "title": f"<h1>{title}</h1>",
+            "body": "".join(f"<p>{line}</p>" for line in body),
+            "end": f"<p class=d>{end}</p>",
+            "advert": f"<div class=e>{prose(12, pick.randrange(4))}</div>",
+            "side": f"<div class=f><h3>See also</h3><a>{prose(6, pick.random())}</a></div>",
+            "thread": f"<div class=g><h3>{number} replies</h3>{comments}</div>",
+            "foot": f"<div class=h>{prose(150, 'legal')}</div>",
+        }
+        markup = layouts[number % 4].format(**parts)
+        return (number, f"//site{number % 4}.example", markup), "\n".join([title, *body, end])
+
+    rows, wanted = zip(*map(page, range(120)))
+    found = tuples(extract_articles(pages(spark, rows)), "page_id", "text")
+    assert found == list(enumerate(wanted))
+
+
 def test_repeated_rows_nulls_and_a_long_page(spark):
     long = prose(200_000)
     rows = 3 * [(1, "//a.example", f"<p>{BODY}")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -74,6 +75,10 @@ class Block(NamedTuple):
     text: str
     link_chars: int
 
+    @property
+    def prose_chars(self) -> int:
+        return len(self.text) - self.link_chars
+
 
 class Page(NamedTuple):
     """Branches come after their parents, the root first; blocks come in reading order."""
@@ -81,6 +86,40 @@ class Page(NamedTuple):
     branches: list[Branch]
     blocks: list[Block]
 
+    def tagged(self, *tags: str) -> set[int]:
+        return {index for index, branch in enumerate(self.branches) if branch.element.tag in tags}
+
+    def below(self, roots: set[int]) -> set[int]:
+        """These branches and all inside them."""
+        found = set(roots)
+        for index in range(min(roots, default=len(self.branches)), len(self.branches)):
+            if self.branches[index].parent in found:
+                found.add(index)
+        return found
+
+    def above(self, leaves: set[int]) -> set[int]:
+        """These branches and all around them."""
+        found = set()
+        for index in leaves:
+            while index >= 0 and index not in found:
+                found.add(index)
+                index = self.branches[index].parent
+        return found
+
+    def per_branch(self, blocks: list[Block], measure: Callable[[Block], float]) -> list[float]:
+        """For each branch, the sum of a measure over those of the blocks that are its own."""
+        sums = [0.0] * len(self.branches)
+        for block in blocks:
+            sums[block.branch] += measure(block)
+        return sums
+
+    def totals(self, values: Sequence[float]) -> list[float]:
+        """Each branch's value plus those of all branches inside it."""
+        totals = list(values)
+        for index in range(len(totals) - 1, 0, -1):
+            totals[self.branches[index].parent] += totals[index]
+        return totals
+
 
 class _Open(NamedTuple):
     tag: str
@@ -157,7 +196,8 @@ class PageParser:
         parent.style.append(label)
         if element.tag in PROSE and not element.names:
             return within
-        turn = parent.children[label] = parent.children.get(label, 0) + 1
+        # Like containers are told apart by their order, but like paragraphs are one node.
+        turn = parent.children[label] = parent.children.get(label, 0) + (element.tag not in PROSE)
         path = xxhash.xxh3_64_intdigest(f"{label}#{turn}".encode(), parent.path) >> 1
         branches.append(Branch(element, within, path))
         return len(branches) - 1

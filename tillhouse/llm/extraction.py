@@ -20,6 +20,8 @@ _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _TREE = ("paths", "importance")
 # The more styles a node has, the more its presentation counts: by 1 minus this to their number.
 _ATTENUATION = 0.9
+# A text on this many pages is wholly template, even where a large site rotates many such texts.
+_TEMPLATE_PAGES = 8
 
 
 def build_style_trees(pages: DataFrame, least_share: float = 0.01) -> DataFrame:
@@ -38,11 +40,11 @@ def build_style_trees(pages: DataFrame, least_share: float = 0.01) -> DataFrame:
         hosted = pages.select(_host().alias("host"), valid_text("html").alias("html"))
         layout = "host string, path long, feature long, chars int"
         features = map_batches(hosted.where(F.isnotnull("host")), _features, layout)
-        nodes = materialise(_node_importance(features), "style-nodes")
+        nodes = materialise(_node_entropies(features), "style-nodes")
         roots = nodes.where(F.col("path") == 0).select("host", F.col("pages").alias("host_pages"))
         nodes = left_join(nodes, {"host": roots}, "many_to_one")
         common = nodes.where(F.col("pages") >= least_share * F.col("host_pages"))
-        tree = F.collect_list(F.struct("path", "importance"))
+        tree = F.collect_list(F.struct("path", _importance().alias("importance")))
         return common.groupBy("host").agg(
             tree["path"].alias("paths"), tree["importance"].alias("importance")
         )
@@ -54,7 +56,7 @@ def extract_articles(
     pages: DataFrame,
     trees: DataFrame | None = None,
     keep: Sequence[str] = ("page_id", "url"),
-    threshold: float = 0.3,
+    threshold: float = 0.5,
 ) -> DataFrame:
     """The main `text` of each page's `html`, a block to a line, with white space made single.
 
@@ -102,21 +104,26 @@ def _features(batches: Batches) -> Iterator[Columns]:
         yield batch["host"].take(pa.array(rows)), *columns
 
 
-def _node_importance(features: DataFrame) -> DataFrame:
-    """Entropies are to the base of the node's number of pages, so that they lie between 0 and 1."""
+def _node_entropies(features: DataFrame) -> DataFrame:
+    """Per node on several `pages`: the entropy of its `styles`, and the mean one of its texts."""
     spread = features.groupBy("host", "path", "feature", "chars").agg(F.count("*").alias("n"))
     n, chars, is_style = F.col("n"), F.col("chars"), F.col("chars") == 0
+    pages = F.sum(F.when(is_style, n))
+    text_entropy = F.log(F.least(n, F.lit(_TEMPLATE_PAGES)))
     nodes = spread.groupBy("host", "path").agg(
-        F.sum(F.when(is_style, n)).alias("pages"),
+        pages.alias("pages"),
         F.count_if(is_style).alias("styles"),
-        F.sum(F.when(is_style, n * F.log(n))).alias("style_mass"),
-        F.try_divide(F.sum(chars * n * F.log(n)), F.sum(chars * n)).alias("text_entropy"),
+        (F.log(pages) - F.sum(F.when(is_style, n * F.log(n))) / pages).alias("style_entropy"),
+        F.try_divide(F.sum(chars * n * text_entropy), F.sum(chars * n)).alias("text_entropy"),
     )
-    base = F.log("pages")
-    style_entropy = 1 - F.col("style_mass") / (F.col("pages") * base)
-    presentation = style_entropy * (1 - F.pow(F.lit(_ATTENUATION), "styles"))
-    content = 1 - F.zeroifnull("text_entropy") / base
+    return nodes.where(F.col("pages") > 1)
+
+
+def _importance() -> Column:
+    """Each entropy is taken as a share of the most that it could be."""
+    counts_for = 1 - F.pow(F.lit(_ATTENUATION), "styles")
+    presentation = counts_for * F.col("style_entropy") / F.log("pages")
+    widest_spread = F.log(F.least("host_pages", F.lit(_TEMPLATE_PAGES)))
+    content = 1 - F.zeroifnull("text_entropy") / widest_spread
     # Variety of either kind makes a node important. Rounding hides the order of summation.
-    importance = F.round(1 - (1 - presentation) * (1 - content), 6)
-    recurring = nodes.where(F.col("pages") > 1)
-    return recurring.select("host", "path", "pages", importance.alias("importance"))
+    return F.round(1 - (1 - presentation) * (1 - content), 6)

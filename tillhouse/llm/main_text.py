@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from tillhouse.llm.dom import HEADINGS, PROSE, Block, Page
 
@@ -19,6 +20,7 @@ _NOISE_NAMES = set(
 _LEAST_IMPORTANCE = 0.05
 _MOST_LINK_SHARE = 0.6
 _SHARE_WITHOUT_HEADLINE = 0.8
+_LONGEST_SIGNATURE = 60
 
 
 def main_text(page: Page, tree: Mapping[int, float], threshold: float) -> str:
@@ -28,107 +30,104 @@ def main_text(page: Page, tree: Mapping[int, float], threshold: float) -> str:
     The article is the branch where the important text gathers. Within it, branches go that fall
     below `threshold` times the importance of its core, or that are mostly links.
     """
-    branches = page.branches
-    importance = [max(tree.get(branch.path, 1.0), _LEAST_IMPORTANCE) for branch in branches]
+    importance = [max(tree.get(branch.path, 1.0), _LEAST_IMPORTANCE) for branch in page.branches]
 
     def weight(block: Block) -> float:
-        return _prose(block) * importance[block.branch]
-
-    blocks = _unmarked_blocks(page)
-    weights = _per_branch(page, blocks, weight)
-    headlines = [block for block in blocks if block.tag == "h1"]
-    headline = max(headlines, key=weight, default=None)
-    article = _article(page, weights, headline)
-
-    inside = _inherit(page, [index == article for index in range(len(branches))])
-    core = max(range(len(branches)), key=lambda index: inside[index] * weights[index])
-    leads_to_core = _totals(page, [index == core for index in range(len(branches))])
-    chars = _totals(page, _per_branch(page, blocks, lambda block: len(block.text)))
-    links = _totals(page, _per_branch(page, blocks, lambda block: block.link_chars))
-    link_lists = [
-        not leads and branch.element.tag not in PROSE and linked > _MOST_LINK_SHARE * length
-        for branch, leads, linked, length in zip(branches, leads_to_core, links, chars)
-    ]
-    stays = [
-        within and not in_list and own >= threshold * importance[core]
-        for within, in_list, own in zip(inside, _inherit(page, link_lists), importance)
-    ]
-    titled = headline and (inside[headline.branch] or importance[headline.branch] >= threshold)
-    return "\n".join(b.text for b in blocks if stays[b.branch] or (titled and b is headline))
-
-
-def _unmarked_blocks(page: Page) -> list[Block]:
+        return block.prose_chars * importance[block.branch]
+
+    blocks = _without_threads(page, _without_marked_noise(page))
+    headline = max((block for block in blocks if block.tag == "h1"), key=weight, default=None)
+    weights = page.per_branch([block for block in blocks if block is not headline], weight)
+    inside = page.below({_article(page, weights, headline)})
+    core = max(sorted(inside), key=weights.__getitem__)
+
+    least = threshold * importance[core]
+    unwanted = page.below(_link_lists(page, blocks) - page.above({core}))
+    wanted = {index for index in inside - unwanted if importance[index] >= least}
+    titled = headline and (headline.branch in inside or importance[headline.branch] >= least)
+    return "\n".join(b.text for b in blocks if b.branch in wanted or (titled and b is headline))
+
+
+def _without_marked_noise(page: Page) -> list[Block]:
     """The blocks outside the branches that the markup calls navigation, adverts and the like."""
-    elements = [branch.element for branch in page.branches]
-    prose = _totals(page, _per_branch(page, page.blocks, _prose))
-    titles = _totals(page, _per_branch(page, page.blocks, lambda block: block.tag == "h1"))
-    bodies = _totals(page, _per_branch(page, page.blocks, lambda block: block.tag not in HEADINGS))
-    mains = _totals(page, [element.tag == "main" for element in elements])
-    in_content = _inherit(page, [element.tag in ("article", "main") for element in elements])
-
-    noise, title_bars = [], []
-    for index, element in enumerate(elements):
-        # A form or a class such as "has-sidebar" may also wrap the whole page.
-        wraps = mains[index] or (titles[index] and bodies[index] and 2 * prose[index] >= prose[0])
-        hinted = element.tag == "form" or not _NOISE_NAMES.isdisjoint(element.names)
-        marked = element.tag in _NOISE_TAGS or (hinted and not wraps)
-        heads_content = in_content[index] and "header" in (element.tag, *element.names)
-        noise.append(marked and not heads_content)
-        title_bars.append(marked and heads_content)
-    noise, title_bars = _inherit(page, noise), _inherit(page, title_bars)
-    return [
-        block
-        for block in page.blocks
-        if not noise[block.branch] and (block.tag == "h1" or not title_bars[block.branch])
-    ]
+    prose = page.totals(page.per_branch(page.blocks, lambda block: block.prose_chars))
+    with_title = page.above({block.branch for block in page.blocks if block.tag == "h1"})
+    with_body = page.above({block.branch for block in page.blocks if block.tag not in HEADINGS})
+    # A form, or a class such as "has-sidebar", may also wrap the whole page.
+    wrappers = {index for index in with_title & with_body if 2 * prose[index] >= prose[0]}
+    wrappers |= page.above(page.tagged("main"))
+
+    marked, title_bars = page.tagged(*_NOISE_TAGS), set()
+    in_content = page.below(page.tagged("article", "main"))
+    for index, (tag, names, *_) in enumerate(branch.element for branch in page.branches):
+        if index not in wrappers and (tag == "form" or not _NOISE_NAMES.isdisjoint(names)):
+            marked.add(index)
+        if index in marked and index in in_content and "header" in (tag, *names):
+            title_bars.add(index)
+
+    noise, title_bars = page.below(marked - title_bars), page.below(title_bars)
+    unmarked = (block for block in page.blocks if block.branch not in noise)
+    return [block for block in unmarked if block.tag == "h1" or block.branch not in title_bars]
+
+
+def _without_threads(page: Page, blocks: list[Block]) -> list[Block]:
+    """Leave out reader comments: after some prose, like boxes that each hold a signed text."""
+    first, last = {}, {}
+    for ends, numbered in ((first, enumerate(blocks)), (last, reversed(list(enumerate(blocks))))):
+        for number, block in numbered:
+            index = block.branch
+            while index >= 0 and index not in ends:
+                ends[index], index = number, page.branches[index].parent
+
+    def signs(number: int) -> bool:
+        return blocks[number].tag not in HEADINGS and len(blocks[number].text) <= _LONGEST_SIGNATURE
+
+    def set_apart(number: int, neighbour: int) -> bool:
+        return blocks[number][:2] != blocks[neighbour][:2]
+
+    def is_comment(index: int) -> bool:
+        start, end = first[index], last[index]
+        if not start or start == end or blocks[start].tag in HEADINGS:
+            return False
+        edges = ((start, start + 1), (end, end - 1))
+        return any(signs(edge) and set_apart(edge, inner) for edge, inner in edges)
+
+    boxes = defaultdict(list)
+    for index in sorted(page.tagged("article", "div", "li", "section") & first.keys()):
+        boxes[page.branches[index].parent, page.branches[index].element.label].append(index)
+    body = next((n for n, block in enumerate(blocks) if block.tag not in HEADINGS), 0)
+    threads = set()
+    for (parent, _), alike in boxes.items():
+        if len(alike) > 1 and first[alike[0]] > body and all(map(is_comment, alike)):
+            # A heading such as "3 replies" goes with them.
+            only_headed = first[alike[0]] - first[parent] <= 1 and first[parent] > body
+            threads.update([parent] if only_headed else alike)
+    threads = page.below(threads)
+    return [block for block in blocks if block.branch not in threads]
+
+
+def _link_lists(page: Page, blocks: list[Block]) -> set[int]:
+    lines = [block for block in blocks if block.tag not in HEADINGS]
+    excess = page.per_branch(lines, lambda b: b.link_chars - _MOST_LINK_SHARE * len(b.text))
+    linked = {index for index, total in enumerate(page.totals(excess)) if total > 0}
+    return linked - page.tagged(*PROSE)
 
 
 def _article(page: Page, weights: Sequence[float], headline: Block | None) -> int:
     """The smallest branch that holds the headline and a body to go with it."""
-    branches, totals = page.branches, _totals(page, weights)
-    bodies = [0.0] * len(branches)
-    for index, branch in enumerate(branches):
-        bodies[branch.parent if branch.element.tag in PROSE else index] += weights[index]
-
-    marked = [index for index, branch in enumerate(branches) if branch.element.tag == "article"]
-    if headline:
-        holds_headline = _totals(page, [index == headline.branch for index in range(len(branches))])
-        if around := [index for index in marked if holds_headline[index]]:
-            return around[-1]
-    if marked and 4 * totals[heaviest := max(marked, key=totals.__getitem__)] >= totals[0]:
+    totals, marked = page.totals(weights), page.tagged("article")
+    if headline and (around := marked & page.above({headline.branch})):
+        return max(around)
+    if marked and 4 * totals[heaviest := max(sorted(marked), key=totals.__getitem__)] >= totals[0]:
         return heaviest
 
+    bodies = [0.0] * len(page.branches)
+    for index, branch in enumerate(page.branches):
+        bodies[branch.parent if branch.element.tag in PROSE else index] += weights[index]
     start, enough = bodies.index(max(bodies)), _SHARE_WITHOUT_HEADLINE * totals[0]
     if headline:
         # Reader comments can outweigh an article together, but seldom one by one.
-        start, enough = headline.branch, min(_prose(headline) + max(bodies) / 2, max(bodies))
-    while start and totals[start] < enough:
-        start = branches[start].parent
+        start, enough = headline.branch, max(bodies) / 2
+    while start and (totals[start] < enough or page.branches[start].element.tag in PROSE):
+        start = page.branches[start].parent
     return start
-
-
-def _prose(block: Block) -> int:
-    return len(block.text) - block.link_chars
-
-
-def _per_branch(page: Page, blocks: list[Block], measure: Callable[[Block], float]) -> list[float]:
-    sums = [0.0] * len(page.branches)
-    for block in blocks:
-        sums[block.branch] += measure(block)
-    return sums
-
-
-def _totals(page: Page, values: Sequence[float]) -> list[float]:
-    """Each branch's value plus those of all branches below it."""
-    totals = list(values)
-    for index in range(len(totals) - 1, 0, -1):
-        totals[page.branches[index].parent] += totals[index]
-    return totals
-
-
-def _inherit(page: Page, flags: Sequence[bool]) -> list[bool]:
-    """Whether each branch, or any above it, has the flag."""
-    flags = list(flags)
-    for index in range(1, len(flags)):
-        flags[index] = flags[index] or flags[page.branches[index].parent]
-    return flags
