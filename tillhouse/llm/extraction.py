@@ -81,7 +81,8 @@ def extract_articles(
 
     trees = build_style_trees(pages) if trees is None else trees
     rows = carry(pages, keep, host=_host(), html=valid_text("html"))
-    return map_rows(left_join(rows, {"host": trees}, "many_to_one"), extract, "text string", "html")
+    rows = left_join(rows, {"host": trees}, "many_to_one", salt_from=["html"])
+    return map_rows(rows, extract, "text string", "html")
 
 
 def _host() -> Column:

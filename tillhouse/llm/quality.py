@@ -82,7 +82,7 @@ def judge_documents(
 
     rates = {"host": host_failure_rates(tested)}
     rejected = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
-    judged = left_join(tested, rates, "many_to_one").withColumns(
+    judged = left_join(tested, rates, "many_to_one", SIGNALS).withColumns(
         {"host_rejected": rejected, "kept": ~F.col("failed") & ~rejected}
     )
     return deliver(judged, *SIGNALS, "broken_rules", "host_failure_rate", "host_rejected", "kept")
