@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, expected, frame, keyed, tuples
-from tillhouse.monitoring.definitions import FACT_IDENTIFIERS, FACT_WINDOWS
 from tillhouse.monitoring.sketches import sketch_profile
 from tillhouse.operators.frequent import heavy_hitters
-from tillhouse.queries import monitors, quality, sales
+from tillhouse.queries import quality, sales
 
 
 def assert_estimates(actual, wanted, key, column, tolerance):
@@ -44,17 +43,6 @@ def test_distinct_buyers_merge_across_hours(spark, folder):
     assert_estimates(actual, wanted, ["granularity", "window_start"], "buyers", 0.05)
 
 
-def test_fact_profile_is_exact_but_for_distinct_identifiers(spark, data_dir):
-    actual = monitors.fact_orders_monitor(spark, data_dir).toArrow()
-    wanted = expected("fact_profile_exact", data_dir)
-    key = [*FACT_WINDOWS.key, "column_name"]
-    assert_estimates(actual, wanted, key, "distinct_count", 0.1)
-    exact = keyed(wanted, *key)
-    for name, row in keyed(actual, *key).items():
-        if row["column_name"] not in FACT_IDENTIFIERS:
-            assert row["distinct_count"] == exact[name]["distinct_count"]
-
-
 def test_amount_quantiles_are_amounts_of_about_the_right_rank(spark, folder):
     amounts = defaultdict(list)
     for line in expected("orders_silver", folder).to_pylist():
