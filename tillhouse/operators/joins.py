@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Literal
@@ -18,8 +19,8 @@ Cardinality = Literal["many_to_one", "one_to_many", "many_to_many"]
 # For each hot value of a key, written as text, the number of salts to spread its rows over.
 Salts = Mapping[str, int]
 
-# This bounds the salted values of a key at 200. Adaptive execution splits lesser skew.
-_LEAST_SALTED_SHARE = 0.01
+# This bounds the salted values of a key at 2,000. Adaptive execution splits lesser skew.
+_LEAST_SALTED_SHARE = 0.001
 # Salts are hashed to partitions, so it takes several to each for collisions to even out.
 _SALTS_PER_PARTITION = 8
 
@@ -133,8 +134,11 @@ def _salted_left_join(
 
 
 def _salt_count(key: str, salts: Salts) -> Column:
-    text = F.col(key).cast("string")
-    return F.coalesce(*(F.when(text == value, count) for value, count in salts.items()), F.lit(1))
+    """Values with the same count are tested as one set, so many of them cost a row little."""
+    text, values = F.col(key).cast("string"), defaultdict(list)
+    for value, count in salts.items():
+        values[count].append(value)
+    return F.coalesce(*(F.when(text.isin(values[count]), count) for count in values), F.lit(1))
 
 
 def _each_below(bound: Column) -> Column:
