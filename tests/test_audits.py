@@ -24,7 +24,8 @@ def test_reconciliation_fails_if_cleaning_loses_rows(spark, data_dir, monkeypatc
 
 def test_a_ticket_that_lost_all_its_lines_is_listed_with_no_units(spark):
     def line(ticket: str, order_ref: str | None, quantity: str) -> dict:
-        return raw_line(s_order_id=ticket, order_ref=order_ref, quantity=quantity, i_order_total_items="3")
+        told = {"s_order_id": ticket, "i_order_total_items": "3"}
+        return raw_line(order_ref=order_ref, quantity=quantity, **told)
 
     lines = [
         *(line("whole", "L1", "1"), line("whole", "L2", "2"), line("whole", "L2", "2")),

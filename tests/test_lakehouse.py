@@ -94,7 +94,8 @@ def test_repeating_a_run_after_other_deliveries_adds_nothing(lakehouse):
 def test_a_run_reads_no_old_rows_and_its_new_lines_once(lakehouse, without_broadcast, monkeypatch):
     lakehouse.run_scheduled(Run(NOON), SMALL_BATCH)
     medallion, rows_read = lakehouse.medallion, {}
-    for table in (lakehouse.bronze.tables["orders"], medallion.orders_silver, medallion.fact_orders):
+    raw_orders = lakehouse.bronze.tables["orders"]
+    for table in (raw_orders, medallion.orders_silver, medallion.fact_orders):
         ruin(table.version_path(table.last_version()))
     for table in lakehouse.bronze.tables.values():
         ruin(table.version_path(1))

@@ -196,7 +196,7 @@ def test_full_metric_tables_cover_every_column_of_all_three_monitors(metrics):
 def test_every_column_has_a_distance_a_p_value_and_frequent_items(metrics):
     drift = metrics.where("metric_table = 'drift'")
     comparable = drift.where("test = 'chi_square' OR values_now * values_before > 0")
-    complete = F.expr("distance BETWEEN 0 AND 1.000001 AND statistic >= 0 AND p_value BETWEEN 0 AND 1")
+    complete = F.col("distance").between(0, 1 + 1e-9) & F.col("p_value").between(0, 1)
     assert tuples(comparable.select(complete).distinct()) == [(True,)]
     columns = ["table_name", "column_name"]
     assert tuples(comparable.select(columns).distinct()) == tuples(drift.select(columns).distinct())

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, tuples
 from tillhouse.functions.rows import fingerprint
-from tillhouse.functions.times import day_number
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import hot_keys, left_join, on_days_of, without_known_keys
+from tillhouse.operators.joins import hot_keys, left_join, without_known_keys
 from tillhouse.operators.keyed import table_changes
 from tillhouse.operators.ordering import dense_index, running_totals
+from tillhouse.sources.daily_table import DailyTable, day_of, days_in
 
 
 def skewed(spark, size: int, name: str, keys: int):
@@ -86,12 +86,15 @@ def test_a_small_batch_is_checked_against_only_its_own_keys(spark, setting):
 
 def test_day_filter_reaches_the_scan_and_finds_ancient_dates(spark, path):
     def dated(dates: list):
-        return frame(spark, "time date", zip(dates)).withColumn("day", day_number(F.col("time")))
+        return frame(spark, "time date", zip(dates)).withColumn("day", day_of(F.col("time")))
 
     wanted = [None, date(1, 1, 1), date(1582, 10, 10), date(2026, 1, 5)]
-    dated([*wanted, date(1582, 10, 20)]).write.parquet(path)
-    found = spark.read.parquet(path).where(on_days_of(dated(wanted), "day"))
-    assert "PushedFilters: [Or(In(day" in plan_of(found)
+    table = DailyTable(spark, path, dated([]).schema)
+    for dates in ([*wanted, date(1582, 10, 20)], [date(2026, 1, 6)]):
+        table.append(dated(dates))
+    found = table.on_days(days_in(dated(wanted)))
+    assert "PartitionFilters: [day" in plan_of(found)
+    assert not any("commit_version=2" in file for file in found.inputFiles())
     assert tuples(found, "time") == list(zip(wanted))
 
 

@@ -80,7 +80,8 @@ class Bronze:
         }
         for name, rows in batches.items():
             if not self.tables[name].has_commit_noted("run", run.stamp, start["versions"][name]):
-                self._commit(name, rows.withColumn("load_no", F.lit(start["load_no"])), run=run.stamp)
+                load = rows.withColumn("load_no", F.lit(start["load_no"]))
+                self._commit(name, load, run=run.stamp)
 
     def next_load(self) -> int:
         """One more than the greatest `load_no` in the three tables."""
@@ -95,12 +96,14 @@ class Bronze:
         with table.writing(**origin):
             rows = conform(rows, table.schema) if table.versions() else rows
             greatest = F.greatest(F.max("load_no"), F.lit(_greatest_load(table)))
-            table.append(rows.observe(seen, greatest.alias("greatest_load")), version, lambda: seen.get)
+            observed = rows.observe(seen, greatest.alias("greatest_load"))
+            table.append(observed, version, note=lambda: seen.get)
 
     def _starting_point(self) -> dict:
         """The load number of a new run, and the versions that it draws from."""
         versions = {name: table.last_version() for name, table in self.tables.items()}
-        run_together(self.spark, (partial(self._number, name, versions[name]) for name in _NUMBERINGS))
+        steps = (partial(self._number, name, versions[name]) for name in _NUMBERINGS)
+        run_together(self.spark, steps)
         return {"load_no": self.next_load(), "versions": versions}
 
     def _number(self, name: str, version: int) -> None:
@@ -111,7 +114,8 @@ class Bronze:
         with step_scratch(self.spark):
             new = self.tables[name].appended(pool.first_missing_version(), version).drop(VERSION)
             (rows, added), size = _NUMBERINGS[name](new), pool.note().get("size", 0)
-            pool.append(rows.withColumn("idx", F.col("idx") + size), version, {"size": size + added})
+            following = rows.withColumn("idx", F.col("idx") + size)
+            pool.append(following, version, note={"size": size + added})
 
     def _pool(self, name: str, version: int) -> Numbered:
         pool = self._pools[name]

@@ -40,12 +40,13 @@ class OrderIntake:
         version = self.orders.last_version()
         if self.orders.versions() and not self.replica.has_version(version):
             new = self.orders.appended(self.replica.first_missing_version(), version)
-            self.replica.append(new.withColumnRenamed(VERSION, "run_no").to(self.replica.schema), version)
+            copied = new.withColumnRenamed(VERSION, "run_no").to(self.replica.schema)
+            self.replica.append(copied, version)
 
     def submit(self, requests: DataFrame, run_time: datetime | None = None) -> None:
         """Insert the first request for each new id, and set aside those that cannot be stored.
 
-        Columns that the requests lack are null, but their time defaults to `run_time` or the present.
+        Columns that the requests lack are null, but the time defaults to `run_time` or the present.
         Submitting the same requests again adds nothing.
         """
         requests = conform(requests, APP_ORDER_REQUESTS)

@@ -33,7 +33,8 @@ class QuarantineRelease:
             listings = self.tables.products_quarantine.stored_rows().select("listing.*", *ROW_ID)
             valid = materialise(corrected_products(listings, corrections, ROW_ID), "released")
             if not valid.isEmpty():
-                self.released.append(valid, note={"after": self.tables.products_silver.last_version()})
+                note = {"after": self.tables.products_silver.last_version()}
+                self.released.append(valid, note=note)
         self._finish_last()
 
     def _finish_last(self) -> None:

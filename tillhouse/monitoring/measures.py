@@ -45,17 +45,18 @@ def measure_numbers(paired: DataFrame, comparison: Sequence[str]) -> DataFrame:
 def measure_texts(
     paired: DataFrame, comparison: Sequence[str], strings: Sequence[str], times: Sequence[str] = ()
 ) -> DataFrame:
-    """From paired counts of values as text; `strings` and `times` name the columns of those types."""
+    """From paired counts of values as text; `strings` and `times` name such columns."""
     return _text_metrics(tuple(strings), tuple(times)).of(paired, comparison)
 
 
 def with_frequent_items(
     metrics: DataFrame, paired: DataFrame, comparison: Sequence[str], count: int
 ) -> DataFrame:
-    """Add `frequent_items` to the profiles, also for columns of `paired` that have no metrics."""
+    """Add `frequent_items` to the profiles of the columns that `paired` has counts of."""
     key = [*comparison, "column_name"]
-    listed = metrics.join(profile.frequent_items(paired, key, count), key, "full")
-    return listed.select(*key, F.struct("profile.*", "frequent_items").alias("profile"), "drift")
+    listed = metrics.join(profile.frequent_items(paired, key, count), key, "left")
+    listed = listed.withColumn("profile", F.struct("profile.*", "frequent_items"))
+    return listed.drop("frequent_items")
 
 
 @cache

@@ -38,7 +38,8 @@ def of_numbers() -> dict[str, Column]:
 
 def of_texts(strings: Sequence[str], times: Sequence[str]) -> dict[str, Column]:
     """For values counted as text. The columns in `strings` get lengths, and `times` a range."""
-    time = F.when(F.col("column_name").isin(list(times)), _present_value().try_cast("timestamp_ntz"))
+    is_time = F.col("column_name").isin(list(times))
+    time = F.when(is_time, _present_value().try_cast("timestamp_ntz"))
     is_string = F.col("column_name").isin(list(strings))
     length = F.when(is_string, F.length(_present_value()))
     return {

@@ -72,7 +72,9 @@ class SnapshotMonitor:
         numbers, texts = _by_type(paired, schema)
         of_texts = measure_texts(texts, [], columns_of_type(schema, StringType))
         metrics = union_all([measure_numbers(numbers, []), of_texts])
-        return with_frequent_items(metrics, paired, [], self.top_values) if self.top_values else metrics
+        if self.top_values:
+            metrics = with_frequent_items(metrics, paired, [], self.top_values)
+        return metrics
 
 
 def drift_by_load(rows: DataFrame, loads: DataFrame) -> DataFrame:

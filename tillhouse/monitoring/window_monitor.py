@@ -14,7 +14,6 @@ from tillhouse.concurrency import run_together
 from tillhouse.functions.totals import sums
 from tillhouse.monitoring import classification, measures
 from tillhouse.monitoring.counts import column_values, pair_counts
-from tillhouse.monitoring.profile import frequent_items
 from tillhouse.monitoring.windows import Windows
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.keyed import signed_copies
@@ -124,14 +123,14 @@ class WindowMonitor:
         self.value_counts.append(counts.where(F.col("n") != 0), version)
 
     def _add_cells(self, changes: DataFrame, version: int) -> None:
-        cell, classifier = ["cell_id", "day", *self.windows.cell_key], self.cover.classifier
-        outcomes = classification.confusion_counts(*classifier, signed_copies()) if classifier else []
-        cells = changes.groupBy(cell).agg(
-            F.sum(signed_copies()).alias("row_count"), *outcomes, F.lit(version).alias("changed_in")
-        )
+        cell = ["cell_id", "day", *self.windows.cell_key]
+        counts = [F.sum(signed_copies()).alias("row_count")]
+        if self.cover.classifier:
+            counts += classification.confusion_counts(*self.cover.classifier, signed_copies())
+        cells = changes.groupBy(cell).agg(*counts, F.lit(version).alias("changed_in"))
         if self._cells.versions():
-            both = self._cells.read().unionByName(cells).groupBy(cell)
-            cells = both.agg(*sums("row_count", *self._totals), F.max("changed_in").alias("changed_in"))
+            merged = [*sums("row_count", *self._totals), F.max("changed_in").alias("changed_in")]
+            cells = self._cells.read().unionByName(cells).groupBy(cell).agg(*merged)
         self._cells.replace(cells, version)
 
     def _measure(self, since: int) -> DataFrame:
@@ -140,30 +139,28 @@ class WindowMonitor:
         A time has two rows: one `as_number` for its drift, and one for its profile.
         """
         routes = self.windows.routes(self._cells.read(), F.col("changed_in") >= since, self._totals)
-        routes = materialise(routes, "routes")
+        routes = materialise(routes if self.cover.drift else routes.where("is_now"), "routes")
         windows = routes.select("window_id", "size_now", "about.*").distinct()
         counts = self.value_counts.on_days(days_in(routes)) if since else self.value_counts.read()
 
         cover, window, parts = self.cover, ["window_id"], []
-        measured = dict.fromkeys(cover.profile + cover.drift)
-        if texts := [name for name in measured if name not in self._numbers]:
+        if texts := [name for name in cover.columns if name not in self._numbers]:
             paired = self._paired(counts, routes, texts)
             strings = columns_of_type(self.schema, StringType)
-            parts.append(measures.measure_texts(paired, window, strings, self._times))
-        if numbers := [name for name in measured if name in self._numbers + self._times]:
+            parts.append((measures.measure_texts(paired, window, strings, self._times), False))
+        if numbers := [name for name in cover.columns if name in self._numbers + self._times]:
             paired = self._paired(counts, routes, numbers, as_numbers=True)
-            parts.append(measures.measure_numbers(paired, window).withColumn("as_number", F.lit(True)))
+            parts.append((measures.measure_numbers(paired, window), True))
         if cover.classifier:
             quality = classification.with_quality(windows.select(*window, *self._totals))
             profile = F.struct(*quality.drop(*window).columns).alias("profile")
-            parts.append(quality.select(*window, F.lit(WHOLE_TABLE).alias("column_name"), profile))
+            whole_table = F.lit(WHOLE_TABLE).alias("column_name")
+            parts.append((quality.select(*window, whole_table, profile), False))
 
-        key = [*window, "column_name"]
-        metrics = union_all(parts) if parts else None
+        metrics = union_all(part.withColumn("as_number", F.lit(flag)) for part, flag in parts)
         if cover.frequent:
             present = self._paired(counts, routes.where("is_now"), cover.frequent)
-            items = frequent_items(present, key, cover.top_values)
-            metrics = metrics.join(items, key, "full") if parts else items
+            metrics = measures.with_frequent_items(metrics, present, window, cover.top_values)
         return metrics.join(windows.drop(*self._totals), "window_id")
 
     def _paired(
@@ -180,7 +177,8 @@ class WindowMonitor:
             is_time, value = _is_one_of(self._times), F.col("value")
             number = F.when(is_time, _seconds(value)).otherwise(value.try_cast("double"))
             counts = counts.withColumn("value", number)
-        counts = counts.repartition(shuffle_partitions(self.spark), "period", "column_name", "value")
+        together = ["period", "column_name", "value"]
+        counts = counts.repartition(shuffle_partitions(self.spark), *together)
         copies = counts.join(routes.drop("about"), ["cell_id", "period"])
         if as_numbers:
             origin = F.when(is_time, _seconds(F.col("source_start"))).otherwise(0.0)
@@ -189,16 +187,13 @@ class WindowMonitor:
 
     def _profile_rows(self, metrics: DataFrame) -> DataFrame:
         listed = metrics.where(_is_one_of((*self.cover.profile, *self.cover.frequent, WHOLE_TABLE)))
-        if "as_number" in metrics.columns:
-            listed = listed.where(F.isnull("as_number") | ~_is_one_of(self._times))
-        present = (name for name in ("profile.*", "frequent_items") if name.rstrip(".*") in metrics.columns)
-        profiles = listed.select(*self.windows.key, "column_name", *present, "size_now")
+        listed = listed.where(~(F.col("as_number") & _is_one_of(self._times)))
+        profiles = listed.select(*self.windows.key, "column_name", "profile.*", "size_now")
         return profiles.withColumn("row_count", F.col("size_now")).drop("size_now")
 
     def _drift_rows(self, metrics: DataFrame) -> DataFrame:
         compared = metrics.where(_is_one_of(self.cover.drift) & F.isnotnull("prev_window_start"))
-        if "as_number" in metrics.columns:
-            compared = compared.where(F.col("as_number") | ~_is_one_of(self._times))
+        compared = compared.where(F.col("as_number") | ~_is_one_of(self._times))
         return compared.select(*self.windows.key, "column_name", "prev_window_start", "drift.*")
 
 

@@ -36,6 +36,7 @@ def layer_reconciliation(orders: DataFrame, customers: DataFrame, products: Data
     Kept and quarantined rows are counted in what the cleaning really gives, and not inferred.
     """
     load = ["load_no"]
+    typed_customers = silver.type_customers(customers, load)
     admitted = silver.type_products(silver.admitted_products(products), load)
     fates = {
         "raw_orders": {
@@ -46,7 +47,7 @@ def layer_reconciliation(orders: DataFrame, customers: DataFrame, products: Data
         "raw_customers": {
             "raw": customers,
             "silver": silver.clean_customers(customers, load),
-            "dropped": silver.type_customers(customers, load).where(~survives(silver.CUSTOMER_RULES)),
+            "dropped": typed_customers.where(~survives(silver.CUSTOMER_RULES)),
         },
         "raw_products": {
             "raw": products,
@@ -60,7 +61,8 @@ def layer_reconciliation(orders: DataFrame, customers: DataFrame, products: Data
         for table, outputs in fates.items()
         for fate, rows in outputs.items()
     )
-    counts = (F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in fates["raw_products"])
+    every_fate = ("raw", "silver", "quarantined", "dropped")
+    counts = (F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in every_fate)
     loads = tagged.groupBy("source_table", *load).agg(*counts)
     adds_up = F.expr("raw_rows = silver_rows + quarantined_rows + dropped_rows")
     complaint = F.format_string("load %d of %s does not add up", "load_no", "source_table")

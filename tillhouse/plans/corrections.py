@@ -19,8 +19,9 @@ def corrected_products(
     Each faulty field takes the newest usable value that was sent for the item. Sound fields stay.
     """
     faults = {"title": silver.is_untitled(), "price": silver.is_unpriced()}
+    sent = F.struct("corrected_at", "correction_id")
     newest = (
-        F.max_by(name, F.when(~faulty, F.struct("corrected_at", "correction_id"))).alias(f"new_{name}")
+        F.max_by(name, F.when(~faulty, sent)).alias(f"new_{name}")
         for name, faulty in faults.items()
     )
     offers = {"item": corrections.groupBy("item").agg(*newest)}
@@ -28,4 +29,5 @@ def corrected_products(
         name: F.when(faulty, F.col(f"new_{name}")).otherwise(F.col(name))
         for name, faulty in faults.items()
     }
-    return silver.clean_products(left_join(listings, offers, "many_to_one").withColumns(mended), keep)
+    corrected = left_join(listings, offers, "many_to_one").withColumns(mended)
+    return silver.clean_products(corrected, keep)

@@ -96,7 +96,7 @@ def one_fact_per_line(lines: DataFrame, customers: DataFrame, products: DataFram
 
 
 def one_fact_per_ticket(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """These columns of the first fact of each `s_order_id`. A line without one is its own ticket."""
+    """These columns of the first fact of each `s_order_id`. A line without one is a ticket."""
     ticket = F.coalesce(F.nullif("s_order_id", F.lit("")), "order_id").alias("ticket")
     order = ["order_id", *columns]
     timed = facts.where(F.isnotnull("order_timestamp")).select(ticket, *order)

@@ -40,7 +40,7 @@ def clean_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def fact_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The facts with any raw columns to `keep`, computed on all cores so that they can be stored."""
+    """The facts and any raw columns to `keep`, computed on all cores so that they can be stored."""
     lines = silver.clean_orders(read_input(spark, data_dir, "raw_orders", spread=True), keep)
     dimensions = clean_customers(spark, data_dir), clean_products(spark, data_dir)
     return facts.fact_orders(lines, *dimensions, keep)

@@ -17,7 +17,9 @@ WITH buyers AS (
     LEFT JOIN buyers c ON c.email = o.email AND c.wave <= o.wave
     LEFT JOIN listings p ON p.item = o.item AND p.wave <= o.wave
 ), filled AS (
-    SELECT f.* REPLACE (coalesce(f.buyer, c.buyer) AS buyer, coalesce(f.product, p.product) AS product)
+    SELECT f.* REPLACE (
+        coalesce(f.buyer, c.buyer) AS buyer, coalesce(f.product, p.product) AS product
+    )
     FROM arrived f
     LEFT JOIN buyers c ON c.email = if(f.buyer IS NULL, f.email, NULL)
     LEFT JOIN listings p ON p.item = if(f.product IS NULL, f.item, NULL)

@@ -6,4 +6,4 @@ SELECT
     if(regexp_full_match(bare, '[+-]?\d+'), try_cast(bare AS INTEGER), NULL) AS as_int,
     if(is_decimal, try_cast(bare AS DECIMAL(12, 2)), NULL) AS as_price,
     if(is_decimal, try_cast(bare AS DECIMAL(14, 2)), NULL) AS as_amount
-FROM (SELECT DISTINCT raw FROM (SELECT raw FROM number_texts UNION SELECT price FROM product_corrections))
+FROM (SELECT raw FROM number_texts UNION SELECT price FROM product_corrections)

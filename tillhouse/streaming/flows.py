@@ -24,7 +24,7 @@ class Source(Protocol):
 class Flow:
     """Passes each micro-batch of `stream` to `commit`, with the version of `table` it must write.
 
-    After a crash Spark offers the unfinished batch again, with the same rows and number. Each commit
+    After a crash Spark offers the unfinished batch again, with the same rows and number. A commit
     notes its stream and batch, so one that was written is passed over, whatever other jobs have
     committed to the table since. Scratch space that a batch uses is freed after it.
     """
