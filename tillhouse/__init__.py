@@ -1,3 +1,3 @@
 """A retail sales lakehouse on PySpark: dirty till lines in, clean and monitored tables out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
