@@ -34,17 +34,24 @@ def chi_square_p_value(statistic: Column, freedom: Column) -> Column:
     rule = json.dumps([{"at": (node + 1) / 2, "weight": w} for node, w in zip(nodes, weights)])
     rule = F.from_json(F.lit(rule), "array<struct<at: double, weight: double>>")
 
-    def mass(start: Column, stop: Column) -> Column:
+    def side(start: Column, stop: Column) -> Column:
+        # Measured from the centre in units of it, which keeps the precision at any freedom.
+        first, width = F.try_divide(start - centre, centre), F.try_divide(stop - start, centre)
+        return F.struct(first.alias("first"), width.alias("width"), (1.0 * freedom).alias("k"))
+
+    def mass(over: Column) -> Column:
         def add(total: Column, node: Column) -> Column:
-            step = start - centre + (stop - start) * node["at"]
-            log_density = (freedom - 1) * F.log1p(step / centre) - step * (centre + step / 2)
+            step = over["first"] + over["width"] * node["at"]
+            log_density = (over["k"] - 1) * F.log1p(step) - over["k"] * step * (1 + 0.5 * step)
             return total + node["weight"] * F.exp(log_density)
 
-        return (stop - start) * F.aggregate(rule, F.lit(0.0), add)
+        return F.zeroifnull(over["width"] * F.aggregate(rule, F.lit(0.0), add))
 
-    below = F.zeroifnull(mass(least, F.least(observed, centre + _CHI_REACH)))
-    above = mass(observed, F.greatest(observed, centre) + _CHI_REACH)
-    p_value = F.zeroifnull(1 / (1 + F.try_divide(below, above)))
+    below = side(least, F.least(observed, centre + _CHI_REACH))
+    above = side(observed, F.greatest(observed, centre) + _CHI_REACH)
+    # Passed through lambdas, the sides and their masses are computed once and not at each use.
+    masses = F.array(F.transform(F.array(below, above), mass))
+    p_value = F.transform(masses, lambda both: F.try_divide(both[1], both[0] + both[1]))[0]
     return F.when(statistic.isNull(), None).when(freedom == 0, 1.0).otherwise(p_value)
 
 

@@ -21,19 +21,15 @@ SIZES = ("size_now", "size_before")
 _BLOCK_WIDTH = 1000.0
 
 
-def column_values(
-    rows: DataFrame, group: Sequence[str], columns: Sequence[str], value_type: str = "string"
-) -> DataFrame:
-    """A row with `column_name` and `value` for each row and column, all cast to one type."""
-    alike = rows.withColumns({name: F.col(name).cast(value_type) for name in columns})
+def column_values(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """A row with `column_name` and `value` for each row and column, all as text."""
+    alike = rows.withColumns({name: F.col(name).cast("string") for name in columns})
     return alike.unpivot(list(group), list(columns), "column_name", "value")
 
 
-def value_counts(
-    rows: DataFrame, group: Sequence[str], columns: Sequence[str], value_type: str = "string"
-) -> DataFrame:
+def value_counts(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Count the `column_values` of all the columns in one pass."""
-    values = column_values(rows, group, columns, value_type)
+    values = column_values(rows, group, columns)
     return values.groupBy(*group, "column_name", "value").agg(F.count("*").alias("n"))
 
 
