@@ -87,11 +87,12 @@ def test_sites_whose_class_names_mean_nothing(spark):
         "{foot}<div>{title}<div>{body}{advert}{end}</div>{thread}{side}</div>{menu}",
         "<table><tr><td>{menu}<td>{title}{body}{end}{thread}<td>{side}{advert}</table>{foot}",
         "<div class=b><div>{title}</div><div>{body}</div>{advert}<div>{end}</div></div>{thread}",
+        "<div><h1>The Site</h1>{menu}</div><div><header>{title}</header>{body}{end}</div>{side}",
     ]
 
     def page(number: int) -> tuple:
         pick = random.Random(number)
-        title, *body, end = (prose(pick.randint(5, 80), (number, n)) for n in range(3 + number % 5))
+        title, *body, end = (prose(pick.randint(5, 80), (number, n)) for n in range(3 + number % 7))
         comments = "".join(
             f"<div class=c><b>reader {n}</b><p>{prose(pick.randint(3, 300), pick.random())}</div>"
             for n in range(pick.choice([0, 2, 7]))
@@ -106,8 +107,8 @@ def test_sites_whose_class_names_mean_nothing(spark):
             "thread": f"<div class=g><h3>{number} replies</h3>{comments}</div>",
             "foot": f"<div class=h>{prose(150, 'legal')}</div>",
         }
-        markup = layouts[number % 4].format(**parts)
-        return (number, f"//site{number % 4}.example", markup), "\n".join([title, *body, end])
+        markup = layouts[number % 5].format(**parts)
+        return (number, f"//site{number % 5}.example", markup), "\n".join([title, *body, end])
 
     rows, wanted = zip(*map(page, range(120)))
     found = tuples(extract_articles(pages(spark, rows)), "page_id", "text")

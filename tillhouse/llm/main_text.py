@@ -35,8 +35,14 @@ def main_text(page: Page, tree: Mapping[int, float], threshold: float) -> str:
     def weight(block: Block) -> float:
         return block.prose_chars * importance[block.branch]
 
-    blocks = _without_threads(page, _without_marked_noise(page))
-    headline = max((block for block in blocks if block.tag == "h1"), key=weight, default=None)
+    varied = {n for n, branch in enumerate(page.branches) if tree.get(branch.path, 0) >= threshold}
+    blocks = _without_threads(page, _without_marked_noise(page, varied))
+    if not blocks:
+        return ""
+    # A heading that is the same on all pages names the site, not the article.
+    telling = threshold * importance[max(blocks, key=weight).branch]
+    titles = (b for b in blocks if b.tag == "h1" and importance[b.branch] >= telling)
+    headline = max(titles, key=weight, default=None)
     weights = page.per_branch([block for block in blocks if block is not headline], weight)
     inside = page.below({_article(page, weights, headline)})
     core = max(sorted(inside), key=weights.__getitem__)
@@ -44,12 +50,14 @@ def main_text(page: Page, tree: Mapping[int, float], threshold: float) -> str:
     least = threshold * importance[core]
     unwanted = page.below(_link_lists(page, blocks) - page.above({core}))
     wanted = {index for index in inside - unwanted if importance[index] >= least}
-    titled = headline and (headline.branch in inside or importance[headline.branch] >= least)
-    return "\n".join(b.text for b in blocks if b.branch in wanted or (titled and b is headline))
+    return "\n".join(block.text for block in blocks if block.branch in wanted or block is headline)
 
 
-def _without_marked_noise(page: Page) -> list[Block]:
-    """The blocks outside the branches that the markup calls navigation, adverts and the like."""
+def _without_marked_noise(page: Page, varied: set[int]) -> list[Block]:
+    """The blocks outside the branches that the markup calls navigation, adverts and the like.
+
+    A header keeps its headline if it lies in the content, or is known to be `varied`.
+    """
     prose = page.totals(page.per_branch(page.blocks, lambda block: block.prose_chars))
     with_title = page.above({block.branch for block in page.blocks if block.tag == "h1"})
     with_body = page.above({block.branch for block in page.blocks if block.tag not in HEADINGS})
@@ -58,7 +66,7 @@ def _without_marked_noise(page: Page) -> list[Block]:
     wrappers |= page.above(page.tagged("main"))
 
     marked, title_bars = page.tagged(*_NOISE_TAGS), set()
-    in_content = page.below(page.tagged("article", "main"))
+    in_content = page.below(page.tagged("article", "main")) | varied
     for index, (tag, names, *_) in enumerate(branch.element for branch in page.branches):
         if index not in wrappers and (tag == "form" or not _NOISE_NAMES.isdisjoint(names)):
             marked.add(index)
