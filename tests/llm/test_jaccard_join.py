@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, run_sql, tuples
+from tillhouse.llm import jaccard_join
 from tillhouse.llm.batches import flat_bytes
 from tillhouse.llm.jaccard_join import Tiling, similarity_classes
 from tillhouse.llm.pair_tests import Similarity, prune_tiles
@@ -29,6 +30,7 @@ def test_no_link_is_lost_across_the_tiles_of_a_hot_group(spark, tmp_path, withou
     at_threshold = prose(104, "edge").split()
     texts = [
         *map(near_copy, range(150)),
+        *(f"{prose(150, 'tight')} {prose(n % 30, n)}" for n in range(120)),
         *(" ".join(chain[start : start + 100]) for start in range(0, 300, 10)),
         *(" ".join(at_threshold[:length]) for length in (104, 84, 67)),
         *(prose(50, seed) for seed in range(1, 100)),
@@ -39,6 +41,18 @@ def test_no_link_is_lost_across_the_tiles_of_a_hot_group(spark, tmp_path, withou
     assert_same_rows(found.toArrow(), run_sql(statement("near_duplicate_classes"), tmp_path))
 
 
+def test_a_tight_hot_group_is_linked_without_pairing_its_members(spark, monkeypatch):
+    def refusing(batches, least_agreements):
+        assert not any(map(len, batches))
+        return []
+
+    monkeypatch.setattr(jaccard_join, "prune_tiles", refusing)
+    page = prose(200)
+    docs = documents(spark, ((n, f"{page} {'x' * (n % 7)} {page}") for n in range(700)))
+    found = similarity_classes(docs, tiling=Tiling(signatures=1, texts=2))
+    assert tuples(found.select("class_id", "n_links", "n_copies").distinct()) == [(0, 699, 99)]
+
+
 def test_long_texts_repeated_rows_and_null_ids(spark):
     long = prose(200_000)
     rows = [(7, long), (None, f"{long} end"), *2 * [(3, "twice")], (3, "same id"), (None, "alone")]

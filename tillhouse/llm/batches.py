@@ -106,6 +106,12 @@ def group_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. For integers this is faster than `np.unique`."""
+    ordered = np.sort(values, axis=None)
+    return ordered[group_bounds(ordered)[:-1]]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

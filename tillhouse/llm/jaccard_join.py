@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -35,8 +35,9 @@ def similarity_classes(
     at ASCII white space and compared in lower case, and texts with the same shingles are copies.
 
     Copies are collapsed first. Texts that share a band of their MinHash signatures are candidates;
-    those that survive Bayesian pruning are compared exactly, so no link is false. A bucket of any
-    size is worked off in bounded tiles, whose number grows with the square of its distinct texts.
+    those that survive Bayesian pruning are compared exactly, so no link is false. Where a family is
+    large, the texts close to its leader are linked by the triangle inequality, and never paired.
+    The rest of a bucket is worked off in bounded tiles, whose number grows with its square.
 
     A text with too few words for a shingle is one shingle, so it links only to its copies. Null,
     empty and blank texts are copies of each other, as are repeated rows, which are each returned.
@@ -47,7 +48,8 @@ def similarity_classes(
         sketches = _sketches(docs, similarity)
         texts = materialise(_classed_texts(docs, sketches, similarity, tiling), "classed-texts")
         copies = F.col("copies") - 1
-        return left_join(sketches.select("doc_id", "digest"), {"digest": texts}, "many_to_one").select(
+        members = sketches.select("doc_id", "digest")
+        return left_join(members, {"digest": texts}, "many_to_one").select(
             "doc_id",
             F.col("head.doc_id").alias("class_id"),
             (F.col("links") + copies).alias("n_links"),
@@ -98,8 +100,9 @@ def _classed_texts(
     texts = materialise(texts.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
     candidates = materialise(_candidates(texts, similarity, tiling), "candidates")
-    survivors = _prune(candidates, similarity)
-    found = materialise(_verify(docs, survivors, similarity), "links")
+    candidates = _with_cliques(docs, candidates, similarity)
+    verified = _verify(docs, _prune(candidates, similarity, tiling), similarity)
+    found = materialise(verified.union(_clique_links(candidates)), "links")
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     members = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
@@ -111,7 +114,7 @@ def _classed_texts(
 
 
 def _candidates(texts: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
-    """The texts that share a bucket with another, with those `buckets` and a `block`.
+    """The texts that share a bucket with another, with those `buckets`, a `family` and a `block`.
 
     Texts are verified block against block. A family of similar texts fills few blocks, so each
     text is sent to few tiles however many partners it has.
@@ -121,37 +124,91 @@ def _candidates(texts: DataFrame, similarity: Similarity, tiling: Tiling) -> Dat
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     entries = bands.select("node", "band", bucket.alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("lowest"))
-    parts = F.ceil(F.col("n") / tiling.signatures).alias("parts")
     sharing = entries.join(buckets.where(F.col("n") > 1), "bucket").groupBy("node")
     sharing = sharing.agg(
-        F.collect_list(F.struct("band", "bucket", parts)).alias("buckets"),
-        F.min("lowest").alias("family"),
+        F.collect_list(F.struct("band", "bucket")).alias("buckets"), F.min("lowest").alias("family")
     )
     sharing = materialise(sharing.join(texts, "node"), "shared-buckets")
 
     fill = F.greatest(F.count("*") / tiling.texts, F.sum("size") / tiling.shingles)
     families = sharing.groupBy("family").agg(F.ceil(fill).alias("blocks"))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("digest"), "blocks"))
-    return sharing.join(families.hint("rebalance"), "family").select(
-        "node", "first.row", "copies", "signature", "buckets", block.alias("block")
+    block = (_first_block() + F.pmod(F.xxhash64("digest"), "blocks")).alias("block")
+    return left_join(sharing, {"family": families}, "many_to_one", ["node"]).select(
+        "node", "first.row", "copies", "signature", "buckets", "family", "blocks", block
     )
 
 
-def _prune(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidates with a surviving partner, and the blocks of those `partners`."""
-    entries = candidates.select("node", "block", "signature", F.inline("buckets"))
-    entries = entries.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    tiles = _tiled(entries, "part", F.sequence(F.lit(0), F.col("parts") - 1), "bucket")
+def _first_block() -> Column:
+    """A family's blocks have consecutive numbers, which deals them evenly to a bucket's parts."""
+    return F.shiftright(F.xxhash64("family"), 1)
+
+
+def _with_cliques(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give the texts that are close to the leader of a large family its node as their `clique`.
+
+    One minus the Jaccard similarity is a metric, so any two texts within half the allowed distance
+    of the leader are linked. That takes one comparison per text instead of one per pair.
+    """
+    crowd = candidates.where(F.col("blocks") > 1).withColumn("clique", F.col("node"))
+    if crowd.isEmpty():
+        return candidates.withColumn("clique", F.lit(None).cast("long"))
+    leads, first = F.col("node") == F.col("family"), _first_block()
+    every_block = F.sequence(first, first + F.col("blocks") - 1)
+    facing = {
+        "block": F.when(leads, first - 1).otherwise(F.col("block")),
+        "partners": F.when(leads, every_block).otherwise(F.array(first - 1)),
+    }
+    closely = replace(similarity, threshold=(1 + similarity.threshold) / 2)
+    close = _verify(docs, crowd.withColumns(facing), closely).select("node").distinct()
+    marked = candidates.join(close.withColumn("close", F.lit(True)), "node", "left")
+    clique = F.when(F.col("close"), F.col("family"))
+    return materialise(marked.withColumn("clique", clique), "cliques")
+
+
+def _clique_links(candidates: DataFrame) -> DataFrame:
+    """What `_verify` would report for the pairs within cliques."""
+    members = candidates.where(F.isnotnull("clique")).select("node", "copies", "clique")
+    sizes = members.groupBy("clique").agg(F.sum("copies").alias("documents"))
+    sized = left_join(members, {"clique": sizes}, "many_to_one")
+    return sized.select("node", F.col("documents") - F.col("copies"), "clique")
+
+
+def _prune(candidates: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
+    """The candidates with a surviving partner, and the blocks of those `partners`.
+
+    A large bucket is cut into parts. Those of its main clique come last, and face only the others.
+    """
+    entries = candidates.select("node", "block", "clique", "signature", F.inline("buckets"))
+    counts = entries.groupBy("bucket", "clique").agg(F.count("*").alias("n"))
+    main = F.max(F.when(F.isnotnull("clique"), F.struct("n", "clique"))).alias("main")
+    large = counts.groupBy("bucket").agg(F.sum("n").alias("n"), main)
+    large = materialise(large.where(F.col("n") > tiling.signatures), "large-buckets")
+
+    def parts_for(texts: Column) -> Column:
+        return F.ceil(F.coalesce(texts, F.lit(1)) / tiling.signatures)
+
+    in_clique = F.zeroifnull("main.n")
+    loose, tight = parts_for(F.col("n") - in_clique), parts_for(in_clique)
+    is_tight = F.col("clique") == F.col("main.clique")
+    places = {
+        "part": F.when(is_tight, loose + F.pmod("block", tight)).otherwise(F.pmod("block", loose)),
+        "faced": F.when(is_tight, loose).otherwise(loose + tight),
+    }
+    entries = entries.join(large, "bucket", "left").withColumns(places).where(F.col("faced") > 0)
+    entries = entries.select("bucket", "band", "node", "block", "signature", *places)
+    tiles = _tiled(entries, "part", F.sequence(F.lit(0), F.col("faced") - 1), "bucket")
+
     task = partial(prune_tiles, least_agreements=similarity.least_agreements())
     hopeful = map_batches(tiles, task, "node long, partner long").groupBy("node")
-    hopeful = hopeful.agg(F.collect_set("partner").alias("partners"))
-    return candidates.select("node", "row", "copies", "block").join(hopeful, "node")
+    return candidates.join(hopeful.agg(F.collect_set("partner").alias("partners")), "node")
 
 
-def _verify(docs: DataFrame, survivors: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare each text exactly with those of its `partners` that ask for its own block."""
     texts = docs.select(_row().alias("row"), valid_text().alias("text")).dropDuplicates(["row"])
-    tiles = _tiled(survivors.join(texts, "row"), "block", F.col("partners"))
-    tiles = tiles.select("low", "high", "block", "node", "copies", "text")
+    clique = F.coalesce("clique", "node").alias("clique")
+    rows = wanted.join(texts, "row").select("node", "block", "partners", clique, "copies", "text")
+    tiles = _tiled(rows, "block", F.col("partners")).drop("partners")
     task = partial(verify_tiles, similarity=similarity)
     return map_batches(tiles, task, "node long, links long, root long")
 

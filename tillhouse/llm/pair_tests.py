@@ -16,6 +16,7 @@ import numpy as np
 from tillhouse.llm.batches import (
     Batches,
     Columns,
+    distinct,
     expand,
     flat_bytes,
     group_bounds,
@@ -86,29 +87,32 @@ def prune_tiles(batches: Batches, least_agreements: list[int]) -> Iterator[Colum
         band_keys = np.ascontiguousarray(signatures.view(np.uint64).T)
         steps = signatures.view(MINHASH_TYPE).reshape(len(batch), -1, _VALUES_PER_STEP)
         steps = np.ascontiguousarray(steps.swapaxes(0, 1))
+        nodes, node_number = np.unique(node, return_inverse=True)
         blocks, block_number = np.unique(block, return_inverse=True)
 
         following = np.arange(1, len(batch) + 1)
         first_partner = np.where(low == high, following, _group_ends(bucket, low, high, part))
         partners = _group_ends(bucket, low, high) - first_partner
+        found = []
         for start, stop in portions(partners, _PAIRS_AT_ONCE):
             row, turn = expand(partners[start:stop])
             pairs = np.stack([start + row, first_partner[start + row] + turn])
             pairs = _promising(_meeting_first(pairs, band, band_keys), steps, least_agreements)
-            found = np.sort((pairs * len(blocks) + block_number[pairs[::-1]]).ravel())
-            row, partner = np.divmod(found[group_bounds(found)[:-1]], len(blocks))
-            yield node[row], blocks[partner]
+            found.append(distinct(node_number[pairs] * len(blocks) + block_number[pairs[::-1]]))
+        hopeful, partner = np.divmod(distinct(np.concatenate(found)), len(blocks))
+        yield nodes[hopeful], blocks[partner]
 
 
 def verify_tiles(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
     """For each `node` with links in a tile: the documents it links to, and a node of its class.
 
-    A tile holds texts of the blocks `low` and `high`, and answers for the pairs between those.
+    A tile holds texts of the blocks `low` and `high`, and answers for the pairs between those,
+    except within a `clique`.
     """
     wanted, whole = Fraction(similarity.threshold).limit_denominator().as_integer_ratio()
     for batch in whole_groups(slices(batches, "text"), ["low", "high"]):
-        low, high, block, node, copies = (
-            batch[name].to_numpy() for name in ("low", "high", "block", "node", "copies")
+        low, high, block, node, clique, copies = (
+            batch[name].to_numpy() for name in ("low", "high", "block", "node", "clique", "copies")
         )
         shingles, offsets = number_shingles(batch["text"], similarity.shingle_words)
         links, root = np.zeros_like(node), node.copy()
@@ -116,8 +120,9 @@ def verify_tiles(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
             tile = slice(start, stop)
             shared = overlaps(shingles, offsets[start : stop + 1])
             either = np.add.outer(shared.diagonal(), shared.diagonal()) - shared
-            side = node[tile] if low[start] == high[start] else block[tile]
-            linked = (whole * shared >= wanted * either) & np.not_equal.outer(side, side)
+            linked = (whole * shared >= wanted * either) & (clique[tile] != clique[tile, None])
+            if low[start] != high[start]:
+                linked &= block[tile] != block[tile, None]
             links[tile], root[tile] = linked @ copies[tile], node[tile][_roots(linked)]
         yield node[links > 0], links[links > 0], root[links > 0]
 

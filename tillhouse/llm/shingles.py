@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tillhouse.llm.batches import Columns, binaries, expand, group_bounds, offsets_of
+from tillhouse.llm.batches import Columns, binaries, distinct, expand, group_bounds, offsets_of
 from tillhouse.llm.hashing import BASE, scramble
 from tillhouse.llm.words import Words, lower_case_words
 
@@ -29,7 +29,8 @@ def sketch(texts: pa.Array, shingle_words: int, hashes: int) -> Columns:
         shingles = shingles * np.uint64(BASE) + column
     shingles, starts = scramble(shingles + 1), offsets[:-1]
 
-    digests = np.stack([np.add.reduceat(half, starts) for half in (shingles, scramble(shingles))], 1)
+    halves = (shingles, scramble(shingles))
+    digests = np.stack([np.add.reduceat(half, starts) for half in halves], 1)
     short = shingles.astype(np.uint32) | 1
     factors = np.random.default_rng(0).integers(1 << 32, size=hashes, dtype=np.uint32) | 1
     minima = np.stack([np.minimum.reduceat(short * factor, starts) for factor in factors], 1)
@@ -45,11 +46,11 @@ def number_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
 
 
 def overlaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The distinct shingles that each two of a few texts share; on the diagonal, each text's own."""
+    """The distinct shingles that each two of a few texts share; on the diagonal, a text's own."""
     count = len(offsets) - 1
     text, _ = expand(np.diff(offsets))
-    cells = np.sort(shingles[offsets[0] : offsets[-1]].astype(np.int64) * count + text)
-    shingle, text = np.divmod(cells[group_bounds(cells)[:-1]], count)
+    cells = shingles[offsets[0] : offsets[-1]].astype(np.int64) * count + text
+    shingle, text = np.divmod(distinct(cells), count)
     own = np.bincount(text, minlength=count)
 
     holders = np.diff(group_bounds(shingle))
