@@ -41,7 +41,35 @@ def as_units(vectors: pa.Array) -> np.ndarray:
 
 
 def rerank_tiles(batches: Batches, count: int) -> Iterator[Columns]:
-    """Each query's `count` best candidates in each tile, as query id, row id and cosine.
+    """Each query's `count` best candidates in a task's tiles, as query id, row id and cosine.
+
+    A query meets many tiles, so their results are merged here for as long as they fit in memory.
+    """
+    waiting, size = [], 0
+    for scored in _scored_candidates(batches, count):
+        waiting.append(scored)
+        size += len(scored[0])
+        if size > _NUMBERS_AT_ONCE:
+            waiting = [_best(waiting, count)]
+            size = len(waiting[0][0])
+            if 2 * size > _NUMBERS_AT_ONCE:
+                yield waiting.pop()
+                size = 0
+    if waiting:
+        yield _best(waiting, count)
+
+
+def _best(parts: list[Columns], count: int) -> Columns:
+    """The first distinct rows of each query by falling cosine and rising id."""
+    query, row, cosine = map(np.concatenate, zip(*parts))
+    order = np.lexsort([row, -cosine, query])
+    order = order[group_bounds(query[order], row[order])[:-1]]
+    order = order[expand(np.diff(group_bounds(query[order])))[1] < count]
+    return query[order], row[order], cosine[order]
+
+
+def _scored_candidates(batches: Batches, count: int) -> Iterator[Columns]:
+    """The exact cosines of those candidates that may be among a query's best in their tile.
 
     A tile has its indexed rows first, by `buckets`, and then its queries. A row is a candidate of
     the queries whose `buckets` have its bit set.
@@ -61,9 +89,7 @@ def rerank_tiles(batches: Batches, count: int) -> Iterator[Columns]:
                 queries = np.arange(first, min(first + step, stop))
                 query, row = _shortlist(units, ids, buckets, queries, rows, count)
                 cosine = _dots(vectors, query, row) / (norms[query] * norms[row])
-                order = np.lexsort([ids[row], -cosine, query])
-                best = order[expand(np.diff(group_bounds(query)))[1] < count]
-                yield ids[query[best]], ids[row[best]], cosine[best]
+                yield ids[query], ids[row], cosine
 
 
 def _shortlist(
