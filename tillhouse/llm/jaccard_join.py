@@ -99,9 +99,10 @@ def _classed_texts(
     )
     texts = materialise(texts.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
-    candidates = materialise(_candidates(texts, similarity, tiling), "candidates")
-    candidates = _with_cliques(docs, candidates, similarity)
-    verified = _verify(docs, _prune(candidates, similarity, tiling), similarity)
+    bodies = docs.select(_row().alias("row"), valid_text().alias("text")).dropDuplicates(["row"])
+    candidates = _candidates(texts, similarity, tiling).join(bodies, "row")
+    candidates = _with_cliques(materialise(candidates, "candidates"), similarity)
+    verified = _verify(_prune(candidates, similarity, tiling), similarity)
     found = materialise(verified.union(_clique_links(candidates)), "links")
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -143,7 +144,7 @@ def _first_block() -> Column:
     return F.shiftright(F.xxhash64("family"), 1)
 
 
-def _with_cliques(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_cliques(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Give the texts that are close to the leader of a large family its node as their `clique`.
 
     One minus the Jaccard similarity is a metric, so any two texts within half the allowed distance
@@ -159,10 +160,9 @@ def _with_cliques(docs: DataFrame, candidates: DataFrame, similarity: Similarity
         "partners": F.when(leads, every_block).otherwise(F.array(first - 1)),
     }
     closely = replace(similarity, threshold=(1 + similarity.threshold) / 2)
-    close = _verify(docs, crowd.withColumns(facing), closely).select("node").distinct()
-    marked = candidates.join(close.withColumn("close", F.lit(True)), "node", "left")
-    clique = F.when(F.col("close"), F.col("family"))
-    return materialise(marked.withColumn("clique", clique), "cliques")
+    close = _verify(crowd.withColumns(facing), closely).select("node", F.lit(True).alias("close"))
+    marked = candidates.join(materialise(close.distinct(), "close-texts"), "node", "left")
+    return marked.withColumn("clique", F.when(F.col("close"), F.col("family")))
 
 
 def _clique_links(candidates: DataFrame) -> DataFrame:
@@ -203,11 +203,10 @@ def _prune(candidates: DataFrame, similarity: Similarity, tiling: Tiling) -> Dat
     return candidates.join(hopeful.agg(F.collect_set("partner").alias("partners")), "node")
 
 
-def _verify(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(wanted: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each text exactly with those of its `partners` that ask for its own block."""
-    texts = docs.select(_row().alias("row"), valid_text().alias("text")).dropDuplicates(["row"])
     clique = F.coalesce("clique", "node").alias("clique")
-    rows = wanted.join(texts, "row").select("node", "block", "partners", clique, "copies", "text")
+    rows = wanted.select("node", "block", "partners", clique, "copies", "text")
     tiles = _tiled(rows, "block", F.col("partners")).drop("partners")
     task = partial(verify_tiles, similarity=similarity)
     return map_batches(tiles, task, "node long, links long, root long")
