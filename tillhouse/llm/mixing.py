@@ -53,7 +53,9 @@ class Mix:
         place = ["source_no", "offset", "size"]
         taken = self.excerpts.groupBy(*place).agg(words.alias("taken"))
         return self.packed.join(taken, place, "left").select(
-            "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
+            *"doc_id size source_size target".split(),
+            F.zeroifnull("taken").alias("taken"),
+            "source",
         )
 
     def blocks(self) -> DataFrame:
@@ -125,7 +127,8 @@ def mix_sources(
     shares = np.array([weight_of.get(name, 0) for name in sources], float)
     targets = capped_shares(volume * sizes.sum(), shares, max_epochs * sizes)
     listed = zip(sources, range(len(sources)), sizes.tolist(), targets.tolist())
-    listed = small_table(spark, listed, "name string, source_no int, source_size long, target double")
+    layout = "name string, source_no int, source_size long, target double"
+    listed = small_table(spark, listed, layout)
     sized = sized.join(F.broadcast(listed), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     packed = stored_result(spark, "packed-documents", lambda: _laid_end_to_end(sized, seed))
 
@@ -183,12 +186,14 @@ def _laid_end_to_end(sized: DataFrame, seed: int) -> DataFrame:
 def _excerpts(packed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     """Join the slots to the documents in their blocks."""
     offset, size = F.col("offset"), F.col("size")
-    first, last = (F.call_function("div", at, F.lit(block_words)) for at in (offset, offset + size - 1))
+    ends = (offset, offset + size - 1)
+    first, last = (F.call_function("div", end, F.lit(block_words)) for end in ends)
     in_blocks = packed.where(size > 0).withColumn("block", F.explode(F.sequence(first, last)))
     block_start = F.col("block") * block_words - offset
     bounds = {
         "first_word": F.greatest(block_start, F.lit(0)),
         "stop_word": F.least(block_start + F.col("block_size"), size),
     }
-    joined = in_blocks.join(slots, ["source_no", "block"]).withColumns(bounds)
+    # Spark takes the slots for as few as the shards that they come from, and would broadcast them.
+    joined = in_blocks.join(slots.hint("merge"), ["source_no", "block"]).withColumns(bounds)
     return joined.where(F.col("first_word") < F.col("stop_word"))
