@@ -33,6 +33,17 @@ def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     assert three_echoes < 0.1 and two_witnesses > 0.9
 
 
+def test_unlabelled_rows_do_not_pull_a_labelled_kind_of_abuse_into_the_clean_class():
+    dice = np.random.default_rng(0)
+    kind = dice.choice(4, 100_000, p=[0.88, 0.08, 0.02, 0.02])
+    chance = np.array([7 * [0], [0.7, 0.7, 0.7, 0, 0, 1, 0.9], [0, 0, 0, 1, 0, 1, 0.9], 7 * [0.5]])
+    votes = (dice.random((len(kind), 7)) < chance[kind]).astype(int)
+    labels = np.where(np.arange(len(kind)) < 3000, kind > 0, -1)
+    cases, rows = np.unique(np.column_stack([votes, labels]), axis=0, return_counts=True)
+    model = fit_label_model(cases[:, :-1], rows, np.where(cases[:, -1] < 0, np.nan, cases[:, -1]))
+    assert model.posterior(votes[kind == 2]).min() > 0.9
+
+
 def test_held_out_accuracy(spark, samples):
     folder = str(samples / "sf0.1")
     scored = toxicity_scores(spark, folder).join(read_input(spark, folder, "labels"), "doc_id")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _ROUNDS = 100
+_LEAST_UNLABELLED_WEIGHT = 1000
 # The rows that a voter's overall behaviour counts for where one case has hardly any of its own.
 _SMOOTHING = 1.0
 
@@ -39,17 +40,25 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit by expectation-maximisation to patterns of votes and the number of rows that have each.
 
-    `labels` is NaN for unlabelled rows, which all may be. Known labels anchor the two classes.
+    `labels` is NaN for unlabelled rows, which all may be. Left to those, the two classes can drift
+    to any split that explains the votes, such as one by language. So they count for no more than
+    the labelled rows, and the last round that predicts those best is taken.
     """
     known = ~np.isnan(labels)
+    allowed = max(rows[known].sum(), _LEAST_UNLABELLED_WEIGHT)
+    rows = rows * np.where(known, 1, allowed / max(rows[~known].sum(), allowed))
     # The first guess counts votes, and voters that echo each other share one.
     alike = _best_model(votes, np.column_stack([rows, rows]) / 2).correlation ** 2
     belief = 1 - 0.98 * 0.3 ** (votes @ (1 / np.maximum(alike.sum(axis=1), 1)))
+
+    least_error = np.inf
     for _ in range(_ROUNDS):
         belief = np.where(known, labels, belief)
         model = _best_model(votes, rows[:, None] * np.column_stack([1 - belief, belief]))
         belief = model.posterior(votes)
-    return model
+        if (error := rows[known] @ (belief - labels)[known] ** 2) <= least_error:
+            best, least_error = model, error
+    return best
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
