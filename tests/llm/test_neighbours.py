@@ -55,8 +55,9 @@ def test_ties_repeats_and_fewer_rows_than_asked_for(spark):
     rows = [(3, [2.0]), (1, [1e300, 0.0]), *2 * [(2, [1e-300])], (4, [-1.0, 0.0])]
     rows += [(None, [1.0]), (5, [])]
     index = build_index(vectors(spark, [*rows, (6, [float("inf")])]), count=5)
-    found = index.search(vectors(spark, [(3, [2.0]), (9, None)]), probes=1)
-    assert tuples(found) == [(3, 1, 1, 1.0), (3, 2, 2, 1.0), (3, 3, 4, -1.0)]
+    queries = vectors(spark, [(3, [2.0]), (9, None)])
+    for found in (index.search(queries, probes=1), index.search_exactly(queries)):
+        assert tuples(found) == [(3, 1, 1, 1.0), (3, 2, 2, 1.0), (3, 3, 4, -1.0)]
 
 
 def test_an_empty_table(spark):
