@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 from string import ascii_letters
 
@@ -14,10 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import flat_bytes
+from tillhouse.llm.batches import binaries, flat_bytes, offsets_of
 from tillhouse.llm.words import WordwiseEncoder
 
-_WORDS_PER_CALL = 256
+# A call into the library costs as much as encoding a word, so words are strung together for it.
+_WORDS_PER_CALL = 32
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -57,38 +58,46 @@ class DocumentTokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        kind = self.id_type
-
-        def encode_words(words: list[bytes]) -> list[bytes]:
-            codes = []
-            for first in range(0, len(words), _WORDS_PER_CALL):
-                some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
-                encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-                codes += [array(kind.char, encoding.ids).tobytes() for encoding in encodings]
-            return codes
-
-        encoder = WordwiseEncoder(encode_words)
-        end, nothing = pa.array([kind.type(self.end_id).tobytes(), b""], pa.large_binary())
+        # Without special ids a post-processor only trims offsets, which are needed as they are.
+        tokenizer.post_processor = None
+        encoder = WordwiseEncoder(partial(self._encode_words, tokenizer))
+        end, nothing = pa.array([self.id_type.type(self.end_id).tobytes(), b""], pa.large_binary())
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             data, offsets = flat_bytes(texts)
-            cuts = _word_starts(data) if self.wordwise else np.zeros(len(data), bool)
-            ended = pc.binary_join_element_wise(encoder(data, offsets, cuts), end, nothing)
-            ids, offsets = flat_bytes(ended)
-            return ids.view(kind), offsets // kind.itemsize
+            encoded = encoder(data, offsets, self._cuts(data, offsets))
+            ids, offsets = flat_bytes(pc.binary_join_element_wise(encoded, end, nothing))
+            return ids.view(self.id_type), offsets // self.id_type.itemsize
 
         return encode
 
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """A blank before something that is not white space, and punctuation after a letter."""
-
-    def among(values: bytes) -> np.ndarray:
-        return np.isin(np.arange(256), list(values))[data]
-
-    # In UTF-8, all white space beyond ASCII begins with one of these four bytes.
-    maybe_space = among(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
-    starts = among(b" \n")
-    starts[:-1] &= ~maybe_space[1:]
-    starts[1:] |= among(ascii_letters.encode())[:-1] & among(b".,;:!?")[1:]
-    return starts
+    def _encode_words(self, tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+        data, offsets = flat_bytes(pa.array(words, pa.large_binary()))
+        characters = offsets_of(data >> 6 != 0b10)[offsets]
+        begins_call = np.append(~self._cuts(data, offsets)[offsets[:-1]], True)
+        begins_call[::_WORDS_PER_CALL] = True
+
+        ids, starts = [], []
+        calls = binaries(data, offsets[begins_call]).cast(pa.large_string()).to_pylist()
+        for text, origin in zip(calls, characters[begins_call].tolist()):
+            encoding = tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            starts += [origin + start for start, _ in encoding.offsets]
+        codes = binaries(np.array(ids, self.id_type), np.searchsorted(starts, characters))
+        return codes.to_numpy(zero_copy_only=False).tolist()
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where words begin: at a blank before a visible sign, or at punctuation after a letter."""
+        if not self.wordwise:
+            return np.zeros(len(data), bool)
+
+        def among(values: bytes) -> np.ndarray:
+            table = bytes(byte in values for byte in range(256))
+            return np.frombuffer(data.tobytes().translate(table), bool)
+
+        # In UTF-8, all white space beyond ASCII begins with one of these four bytes.
+        visible = np.append(~among(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"), False)
+        visible[offsets] = False
+        cuts = among(b" \n") & visible[1:]
+        cuts[1:] |= among(ascii_letters.encode())[:-1] & among(b".,;:!?")[1:]
+        return cuts
