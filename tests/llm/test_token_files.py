@@ -57,6 +57,7 @@ def test_every_block_decodes_by_itself(symbols, block):
 
 
 @given(st.lists(st.text() | st.text("  \n\t  ́'s.,!1aAΣİ日<|>"), max_size=10))
+@example([prose(200), " plain words and Others"])
 @example(["blank lines\n\n", "end a text"])
 @settings(max_examples=300)
 def test_encoding_word_by_word_changes_no_id(encoders, texts):
