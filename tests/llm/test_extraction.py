@@ -81,6 +81,25 @@ def test_the_style_tree_removes_template_text_that_no_markup_gives_away(spark, w
     assert prose(200, "terms") in found[78]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10 << 20])
+def test_rare_layouts_of_a_large_host_are_pruned_too(spark, setting, broadcast_bytes):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    layouts = 10 * [
+        "<div>{terms}</div><div><h1>{title}</h1><div>Try our app!</div><p>{body}</p></div>",
+        "<section><header><h1>{title}</h1></header><p>{body}</p></section>",
+    ]
+    layouts += 1500 * ["<article><h1>{title}</h1><p>{body}</p></article>"]
+    terms = prose(200, "terms")
+
+    def page(number: int) -> tuple:
+        title, body = prose(5, (number, "title")), prose(40, number)
+        markup = layouts[number].format(title=title, body=body, terms=terms)
+        return (number, "//big.example", markup), (number, f"{title}\n{body}")
+
+    rows, wanted = zip(*map(page, [0, *range(len(layouts))]))
+    assert tuples(extract_articles(pages(spark, rows)), "page_id", "text") == list(wanted)
+
+
 def test_sites_whose_class_names_mean_nothing(spark):
     layouts = [
         "{menu}<div class=a>{title}{body}{advert}{end}</div>{side}{thread}{foot}",

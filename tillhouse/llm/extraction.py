@@ -11,29 +11,33 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, Columns, map_batches, map_rows, slices
 from tillhouse.llm.dom import PageParser
-from tillhouse.llm.frames import carry, stored_result, valid_text
+from tillhouse.llm.frames import carry, row_key, stored_result, valid_text
 from tillhouse.llm.main_text import main_text
 from tillhouse.operators.joins import left_join
 from tillhouse.sources.scratch import materialise
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _TREE = ("paths", "importance")
+_RARE_TREE = ("rare_paths", "rare_importance")
+# Nodes on this share of a host's pages fit one row: they are at most those of 100 average pages.
+_COMMON_SHARE = 0.01
+# Like pages' nodes compress so well that Spark would broadcast more of them than fit in memory.
+_MOST_BROADCAST_NODES = 1_000_000
 # The more styles a node has, the more its presentation counts: by 1 minus this to their number.
 _ATTENUATION = 0.9
 # A text on this many pages is wholly template, even where a large site rotates many such texts.
 _TEMPLATE_PAGES = 8
 
 
-def build_style_trees(pages: DataFrame, least_share: float = 0.01) -> DataFrame:
-    """Merge the pages of each `host` into a tree, given as `paths` and their `importance`, 0 to 1.
+def build_style_trees(pages: DataFrame) -> DataFrame:
+    """Merge the pages of each `host` into a tree, a row per `path` with its `importance`, 0 to 1.
 
     A node's presentation is important if its children are arranged in many ways, by the entropy of
     those styles. Its content is important if its blocks of text are not spread over many pages, by
     one minus their entropy. Digits are ignored, so that dates and counters do not hide a template.
 
     Trees are merged by aggregation, so no task sees all pages of a host. A node that is on only one
-    page, or on less than `least_share` of its host's, is no template and is left out. That bounds a
-    tree at 1 / `least_share` times the nodes of an average page.
+    page is no template and is left out. All others are kept, with their `share` of its pages.
     """
 
     def trees() -> DataFrame:
@@ -43,11 +47,8 @@ def build_style_trees(pages: DataFrame, least_share: float = 0.01) -> DataFrame:
         nodes = materialise(_node_entropies(features), "style-nodes")
         roots = nodes.where(F.col("path") == 0).select("host", F.col("pages").alias("host_pages"))
         nodes = left_join(nodes, {"host": roots}, "many_to_one")
-        common = nodes.where(F.col("pages") >= least_share * F.col("host_pages"))
-        tree = F.collect_list(F.struct("path", _importance().alias("importance")))
-        return common.groupBy("host").agg(
-            tree["path"].alias("paths"), tree["importance"].alias("importance")
-        )
+        share = (F.col("pages") / F.col("host_pages")).alias("share")
+        return nodes.select("host", "path", _importance().alias("importance"), share)
 
     return stored_result(pages.sparkSession, "style-trees", trees)
 
@@ -61,8 +62,9 @@ def extract_articles(
     """The main `text` of each page's `html`, a block to a line, with white space made single.
 
     Branches go whose importance is under `threshold` times that of the article's core. `trees` may
-    come from an earlier crawl, and by default are built from these pages. They are broadcast while
-    they are within Spark's limit; beyond that the join is by host, with large hosts salted.
+    come from an earlier crawl, and by default are built from these pages. A host's common nodes are
+    joined to all its pages, and each page looks up its own rare ones. Either kind is broadcast
+    while it is within Spark's limit; beyond that the join is shuffled, with hot keys salted.
 
     A page with null or empty html, or with nothing but noise, gets an empty text. One without a
     host in its `url`, or alone on its host, is judged by its markup only. Repeated rows each count
@@ -74,14 +76,21 @@ def extract_articles(
         hosts, markups = batch["host"].to_pylist(), batch["html"].to_pylist()
         for row, (host, markup) in enumerate(zip(hosts, markups)):
             if host not in known:
-                paths, importance = (batch[name][row].as_py() or [] for name in _TREE)
-                known[host] = dict(zip(paths, importance))
-            texts.append(main_text(parser.parse(markup), known[host], threshold))
+                known[host] = _tree_at(batch, row, _TREE)
+            rare = _tree_at(batch, row, _RARE_TREE) if any_rare else {}
+            tree = known[host] | rare if rare else known[host]
+            texts.append(main_text(parser.parse(markup), tree, threshold))
         return [texts]
 
     trees = build_style_trees(pages) if trees is None else trees
-    rows = carry(pages, keep, host=_host(), html=valid_text("html"))
-    rows = left_join(rows, {"host": trees}, "many_to_one", salt_from=["html"])
+    is_common = F.col("share") >= _COMMON_SHARE
+    common, rare_nodes = _gathered(trees.where(is_common), "host", _TREE), trees.where(~is_common)
+    keys = {"host": _host()}
+    parts = {"host": stored_result(pages.sparkSession, "common-nodes", lambda: common)}
+    if any_rare := not rare_nodes.isEmpty():
+        keys["page"], parts["page"] = _page(), _nodes_by_page(pages, rare_nodes)
+    rows = carry(pages, keep, **keys, html=valid_text("html"))
+    rows = left_join(rows, parts, "many_to_one", salt_from=["html"])
     return map_rows(rows, extract, "text string", "html")
 
 
@@ -89,6 +98,46 @@ def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract(valid_text("url"), _HOST, 1)), F.lit(""))
 
 
+def _page() -> Column:
+    return F.hex(row_key("url", "html"))
+
+
+def _gathered(nodes: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """Per key, the paths and the importance of its distinct nodes as two lists of these names."""
+    tree = F.collect_set(F.struct("path", "importance"))
+    return nodes.groupBy(key).agg(tree["path"].alias(names[0]), tree["importance"].alias(names[1]))
+
+
+def _tree_at(batch: pa.RecordBatch, row: int, names: Sequence[str]) -> dict[int, float]:
+    return dict(zip(*(batch[name][row].as_py() or [] for name in names)))
+
+
+def _nodes_by_page(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those of the nodes that each `page` has, so that no row grows with the size of its host."""
+    node = F.concat_ws("/", "host", "path").alias("node")
+
+    def look_up() -> DataFrame:
+        hosted = pages.select("url", "html", _host().alias("host"))
+        hosted = hosted.join(nodes.select("host").distinct(), "host", "left_semi")
+        hosted = hosted.select(_page().alias("page"), "host", valid_text("html").alias("html"))
+        paths = map_batches(hosted, _paths, "page string, host string, paths array<long>")
+        paths = materialise(paths, "page-paths").withColumn("path", F.explode("paths"))
+        wanted, known = paths.select("page", "path", node), nodes.select(node, "importance")
+        found = left_join(wanted, {"node": known}, "many_to_one", salt_from=["page"])
+        return _gathered(found.where(F.isnotnull("importance")), "page", _RARE_TREE)
+
+    by_page = stored_result(pages.sparkSession, "rare-nodes", look_up)
+    total = by_page.agg(F.sum(F.size("rare_paths"))).first()[0] or 0
+    return by_page.hint("merge") if total > _MOST_BROADCAST_NODES else by_page
+
+
+def _paths(batches: Batches) -> Iterator[Columns]:
+    for batch in slices(batches, "html"):
+        parsed = map(PageParser().parse, batch["html"].to_pylist())
+        paths = [sorted({branch.path for branch in page.branches}) for page in parsed]
+        yield batch["page"], batch["host"], paths
+
+
 def _features(batches: Batches) -> Iterator[Columns]:
     """Per page and node: its style, with 0 characters, and each distinct block of its text."""
     for batch in slices(batches, "html"):
