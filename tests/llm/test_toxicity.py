@@ -70,6 +70,17 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     assert found == [*2 * [(None, True)], (1, False), (2, False), (3, False), (4, True)]
 
 
+def test_every_word_of_a_large_abusive_vocabulary_is_learnt(spark):
+    # Made-up words that share no stem with each other or with the prose around them.
+    abuse = [f"{n:03x}insult".translate(str.maketrans("abde", "qrst")) for n in range(2500)]
+    toxic = [[f"{w} {prose(1, (n, w))}" for w in abuse[n % 250 :: 250]] for n in range(1000)]
+    texts = [*map(" ".join, toxic), *(prose(20, n) for n in range(3000))]
+    labels = frame(spark, LABELS, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    model = train_toxicity(documents(spark, enumerate(texts)), labels)
+    assert model.scores(pa.array([10 * f"{word} " for word in abuse])).min() >= 0.7
+    assert model.scores(pa.array([prose(10, "clean")]))[0] < 0.1
+
+
 def test_an_empty_table(spark):
     model = train_toxicity(documents(spark, []), frame(spark, LABELS, []))
     assert score_toxicity(documents(spark, []), model).isEmpty()

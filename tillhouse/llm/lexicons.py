@@ -56,11 +56,11 @@ def find_terms(words: Words, lexicon: Sequence[str]) -> Hits:
     return Hits(np.searchsorted(words.offsets, places, "right") - 1, term[places])
 
 
-def mine_terms(examples: DataFrame, most: int, precision: float = 0.8) -> list[str]:
-    """The terms that most surely go with label 1, from `text` and a `label` between 0 and 1.
+def mine_terms(examples: DataFrame, precision: float = 0.8) -> list[str]:
+    """All terms that surely go with label 1, from `text` and a `label` between 0 and 1.
 
     A term needs `precision` of its use in texts of that label. Terms rank by how unlikely that
-    is by chance.
+    is by chance. All that qualify are collected, so the examples should be a bounded sample.
     """
     base_rate = examples.agg(F.avg("label")).first()[0]
     if not base_rate or base_rate >= precision:
@@ -73,7 +73,7 @@ def mine_terms(examples: DataFrame, most: int, precision: float = 0.8) -> list[s
     significance = F.round(F.col("use") * surprise, 6)
     proven = (F.col("texts") >= _LEAST_TEXTS) & (significance >= _LEAST_SIGNIFICANCE)
     ranked = totals.where(proven & (share >= precision)).orderBy(significance.desc(), "term")
-    return _without_overlaps({row.term: row.toxic_use for row in ranked.take(most)})
+    return _without_overlaps({row.term: row.toxic_use for row in ranked.collect()})
 
 
 def _without_overlaps(use: dict[str, float]) -> list[str]:

@@ -68,7 +68,6 @@ def train_toxicity(
     lexicons: Mapping[str, Sequence[str]] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     sample_rows: int = 10_000,
-    most_terms: int = 2_000,
 ) -> ToxicityModel:
     """Train on `docs`, of which `labels` marks a few, or none, by `doc_id` as `toxic` 0 or 1.
 
@@ -88,14 +87,14 @@ def train_toxicity(
         examples = _without_copies(texts.where(F.isnotnull("label")).union(others))
         examples = materialise(examples, "examples")
 
-        mined = mine_terms(examples.where(F.isnotnull("label")), most_terms)
+        mined = mine_terms(examples.where(F.isnotnull("label")))
         hands = range(min(_MINED_VOTERS, len(mined)))
         dealt = {f"mined_{n}": mined[n::_MINED_VOTERS] for n in hands}
         voters = Voters({**lexicons, **dealt}, patterns)
         label_model = _fit_to_votes(texts, voters)
 
         taught = materialise(_with_posteriors(examples, voters, label_model), "posterior-labels")
-        terms = list(dict.fromkeys([*mine_terms(taught, most_terms), *voters.terms]))
+        terms = list(dict.fromkeys([*mine_terms(taught), *voters.terms]))
         return ToxicityModel(terms, *_fit_classifier(taught, terms), voters.names, label_model)
 
 
