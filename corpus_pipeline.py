@@ -18,7 +18,8 @@ from tillhouse.llm.tokenising import tokenizer_file
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import materialise
 
-# Fifty words of four letters and their spaces.
+# A passage has over fifty words, or the bytes of fifty words of four letters and their spaces.
+PASSAGE_WORDS = 51
 PASSAGE_BYTES = 250
 
 
@@ -38,7 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without such a passage, null and empty ones among them, stay as they are.
     """
-    cut = remove_repeats(_with_whole_row(docs, "doc_id"), PASSAGE_BYTES, keep=["document"])
+    rows = _with_whole_row(docs, "doc_id")
+    cut = remove_repeats(rows, PASSAGE_BYTES, keep=["document"], min_words=PASSAGE_WORDS)
     untouched, rest = F.size("spans") == 0, F.col("remaining").cast("string")
     document = F.col("document")
     shortened = document.withField("text", rest).withField("n_chars", _length(rest))

@@ -1,3 +1,5 @@
+import string
+
 import pytest
 
 import corpus_pipeline
@@ -61,6 +63,23 @@ def test_each_decision_takes_effect(stages):
     assert stages["sentencepiece"].where("NOT round_trip OR size(ids) = 0").isEmpty()
 
 
+def test_passages_of_over_fifty_words_are_cut_however_short_their_words_are(spark):
+    shortest, fifty = " ".join(string.ascii_letters[:51]), " ".join(map(str, range(50)))
+    unspaced = prose(60).replace(" ", "")
+    cases = [
+        (f"één {shortest} two", "één  two"),
+        (f'three:"{shortest}".', 'three:"".'),
+        (f"{shortest}\nfour {shortest}", "\nfour "),
+        (f"five {unspaced}", "five "),
+        (f"{unspaced} six", " six"),
+        *((text, text) for text in (f"seven {fifty} eight", f"ten {fifty} eleven", "", None)),
+    ]
+    rows = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    rows = rows.selectExpr("*", "bigint(length(text)) AS n_chars")
+    cut = corpus_pipeline.cut_repeated_passages(spark, rows, "")
+    assert tuples(cut, "doc_id", "text") == [(n, rest) for n, (_, rest) in enumerate(cases)]
+
+
 def test_an_empty_corpus(spark, docs, tmp_path):
     docs.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

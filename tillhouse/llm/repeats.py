@@ -28,6 +28,7 @@ from tillhouse.llm.batches import (
 )
 from tillhouse.llm.frames import carry, row_key, stored_result, text_of
 from tillhouse.llm.repeat_runs import Matcher, Runs, merge_spans, run_widths
+from tillhouse.llm.short_passages import repeated_short_passages
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.scratch import materialise
 
@@ -45,30 +46,34 @@ def remove_repeats(
     keep: Sequence[str] = ("doc_id",),
     whole_characters: bool = True,
     group_runs: int = 1024,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Cut from each `text` all strings of `min_bytes` that also start anywhere else in the corpus.
 
     Every occurrence goes, also within one text and where occurrences overlap. Gives `n_bytes`, the
     maximal removed `spans` and the `remaining` bytes. With `whole_characters`, spans are widened to
-    the characters that they touch, so that the rest is valid UTF-8.
+    the characters that they touch, so that the rest is valid UTF-8. With `min_words`, repeated
+    passages of that many words go as well, however few bytes they have (see `short_passages`).
 
     A first pass shuffles one hash per run of windows (see `repeat_runs`), and only runs whose hash
     recurs travel with their bytes. A group of more than `group_runs` is dealt over several tasks,
     which drop its copies and hand on the rest under finer keys, so no passage is too common.
 
-    Null texts are empty, and texts under `min_bytes` stay whole. Repeated rows are copies like any
+    Null texts are empty, and texts under both sizes stay whole. Repeated rows are copies like any
     others, and each is returned. A `doc_id` only spreads the work and may be null or repeated.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if min_words is not None and min_words < 2:
+        raise ValueError("min_words must be at least 2")
     rows = carry(docs, keep, row=row_key("doc_id", "text"), text=text_of().cast("binary"))
-    search = partial(_repeated_spans, rows.drop("carried"), min_bytes, group_runs)
+    search = partial(_repeated_spans, rows.drop("carried"), min_bytes, group_runs, min_words)
     spans = stored_result(docs.sparkSession, "repeated-spans", search)
     cut = partial(_cut, whole_characters=whole_characters)
     return map_rows(rows.join(spans, "row", "left"), cut, _RESULT, slice_bytes=4 * SLICE_BYTES)
 
 
-def _repeated_spans(texts: DataFrame, window: int, group_runs: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, group_runs: int, words: int | None) -> DataFrame:
     """The `spans` of each `row` that has any. They may overlap."""
     layout = "row binary, key long, runs int"
     cores = map_batches(texts, partial(_list_cores, window=window), layout)
@@ -89,6 +94,8 @@ def _repeated_spans(texts: DataFrame, window: int, group_runs: int) -> DataFrame
         task = partial(_match_runs, window=window, narrower=widths[level + 1 :])
         findings.append(materialise(map_batches(dealt, task, _FINDINGS), "runs"))
 
+    if words:
+        findings.append(repeated_short_passages(texts, words, window))
     spans = union_all(findings).where(F.isnull("key"))
     return spans.groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
