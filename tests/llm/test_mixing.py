@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents
 from tests.support import plan_of, tuples
 from tillhouse.llm.mixing import capped_shares, mix_sources
-from tillhouse.llm.queries import source_mix
+from tillhouse.llm.queries import source_mix, training_mix
 from tillhouse.llm.shards import ShardPlan
 
 
@@ -64,6 +64,30 @@ def test_blocks_and_documents_hold_the_words_that_usage_reports(spark):
     assert tuples(again.usage()) == tuples(mix.usage())
 
 
+def test_a_source_for_each_of_many_hosts(spark, without_broadcast):
+    hosts = 100_001
+    docs = spark.range(hosts).selectExpr(
+        "id AS doc_id",
+        "repeat('a ', int(1 + id % 23)) AS text",
+        f"if(id < {hosts - 1}, format_string('%06d.example', id), NULL) AS source",
+    )
+    mix = training_mix(docs)
+    usage = mix.usage().toPandas().sort_values("doc_id")
+    sizes, weights = 1 + np.arange(hosts) % 23, np.resize([5.0, 2, 1], hosts)
+    targets = capped_shares(1.5 * sizes.sum(), weights, 2 * sizes)
+    assert np.array_equal(usage.target, targets) and np.array_equal(usage.taken, np.rint(targets))
+    places = mix.excerpts.selectExpr("4096 * shard + slot AS place").toPandas().place
+    assert np.array_equal(np.sort(places), np.arange(len(places)))
+
+
+def test_sources_that_reach_their_caps_at_nearly_the_same_level(spark):
+    weights = np.linspace(1, 1.005, 40)
+    docs = documents(spark, [(n, 100 * "a ", f"{n:02}") for n in range(40)])
+    mix = mix_sources(docs, lambda sources: dict(zip(sources, weights)), volume=1.999)
+    targets = [target for _, target in tuples(mix.usage(), "doc_id", "target")]
+    assert targets == pytest.approx(capped_shares(7996, weights, np.full(40, 200)), rel=1e-12)
+
+
 def test_repeated_rows_are_separate_documents(spark):
     mix = mix_sources(documents(spark, 2 * [(None, "a b c", "s")]), {"s": 1}, volume=5)
     assert tuples(mix.usage(), "doc_id", "size", "target", "taken") == 2 * [(None, 3, 12, 6)]

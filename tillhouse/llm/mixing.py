@@ -19,16 +19,16 @@ from tillhouse.llm.frames import (
     text_of,
     words_of,
 )
-from tillhouse.llm.shards import ShardPlan, draw_slots
+from tillhouse.llm.shards import draw_slots
+from tillhouse.operators.joins import left_join
+from tillhouse.operators.ordering import dense_index
 from tillhouse.sources.scratch import materialise
 
 Source = str | None
-# A weight for each source, or a function that makes them from the sources that were found.
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
-
-# The plan holds a few numbers per source in every task, so more sources than this are refused.
-MAX_SOURCES = 100_000
+# A weight for each source, an expression for it, or a function of all the sources that were found.
+Weights = Mapping[Source, float] | Column | Callable[[Sequence[Source]], Mapping[Source, float]]
 
+_POOLS_PER_DOUBLING = 64
 _WORDS_PER_BUCKET = 1 << 15
 _MAX_BUCKETS = 1 << 20
 # A word with the white space after it, so that words put together again keep their layout.
@@ -112,9 +112,11 @@ def mix_sources(
     block numbers. A source gives its target to the word, and no word more than `max_epochs` times.
     The result depends on the rows and the seed, but not on their order or partitions.
 
-    A function for `weights` gets the sources by code point. Null is a source, listed last, and one
-    without a weight gives nothing. Null and empty texts have no words and are never taken. Repeated
-    rows are separate documents, and a `doc_id` may be null.
+    An expression for `weights` may use `source`, `source_size` and `source_no`, the rank by code
+    point from 0, and serves any number of sources. A function gets all their names in that order,
+    on one machine. Null is a source, listed last, and one without a weight gives nothing. Null and
+    empty texts have no words and are never taken. Repeated rows are separate documents, and a
+    `doc_id` may be null.
     """
     spark = docs.sparkSession
     size = F.regexp_count(text_of(), F.lit(WORD)).cast("long")
@@ -122,18 +124,18 @@ def mix_sources(
     sized = docs.select(_row().alias("row"), "doc_id", source.alias("source"), size.alias("size"))
     sized = materialise(sized, "document-sizes")
 
-    sources, sizes = _source_sizes(sized)
-    weight_of = weights(sources) if callable(weights) else weights
-    shares = np.array([weight_of.get(name, 0) for name in sources], float)
-    targets = capped_shares(volume * sizes.sum(), shares, max_epochs * sizes)
-    listed = zip(sources, range(len(sources)), sizes.tolist(), targets.tolist())
-    layout = "name string, source_no int, source_size long, target double"
-    listed = small_table(spark, listed, layout)
-    sized = sized.join(F.broadcast(listed), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    packed = stored_result(spark, "packed-documents", lambda: _laid_end_to_end(sized, seed))
+    def targets() -> DataFrame:
+        return _with_targets(_with_weights(_source_sizes(sized), weights), volume, max_epochs)
+
+    sources = stored_result(spark, "source-targets", targets)
+    # Unlike the source, this name is never null, and so finds its partner in a join.
+    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    listed = {"name": sources.withColumn("name", name).drop("source")}
+    known = left_join(sized.withColumn("name", name), listed, "many_to_one", ["row"]).drop("name")
+    packed = stored_result(spark, "packed-documents", lambda: _laid_end_to_end(known, seed))
 
-    plan = ShardPlan(sizes, np.rint(targets).astype(np.int64), block_words, shard_blocks, seed)
-    return Mix(docs, packed, _excerpts(packed, draw_slots(spark, plan), block_words))
+    slots = draw_slots(sources, block_words, shard_blocks, seed)
+    return Mix(docs, packed, _excerpts(packed, slots, block_words))
 
 
 def capped_shares(total: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
@@ -155,12 +157,57 @@ def _row() -> Column:
     return row_key("doc_id", "source", "text")
 
 
-def _source_sizes(sized: DataFrame) -> tuple[list[Source], np.ndarray]:
-    totals = sized.groupBy("source").sum("size")
-    found = totals.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"a mix can have {MAX_SOURCES} sources at most; group them first")
-    return [name for name, _ in found], np.array([size for _, size in found], np.int64)
+def _source_sizes(sized: DataFrame) -> DataFrame:
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = materialise(totals, "source-sizes").withColumn("last", F.isnull("source"))
+    numbered = dense_index(totals, ["last", "source"]).rows
+    return numbered.select("source", F.col("idx").alias("source_no"), "source_size")
+
+
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    if isinstance(weights, Column):
+        return sources.withColumn("weight", F.zeroifnull(weights.cast("double")))
+    if callable(weights):
+        weights = weights([row.source for row in sources.orderBy("source_no").collect()])
+    listed = ((name, float(weight)) for name, weight in weights.items())
+    listed = small_table(sources.sparkSession, listed, "name string, weight double")
+    joined = sources.join(listed, F.col("source").eqNullSafe(F.col("name")), "left")
+    return joined.withColumn("weight", F.zeroifnull("weight"))
+
+
+def _with_targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFrame:
+    """Each source's `target`, as `capped_shares` would give it, without collecting the sources.
+
+    Sources that reach their cap at nearly the same level of words per weight are added up, and
+    the total is shared among these pools. That is exact unless the level then falls within a pool,
+    which is split there for the next try.
+    """
+    weight, cap = F.col("weight"), max_epochs * F.col("source_size")
+    is_valid = (weight >= 0) & (weight < np.inf)
+    words, invalid = sources.agg(F.sum("source_size"), F.count_if(~is_valid)).first()
+    if invalid:
+        raise ValueError("the weights must be finite and not negative")
+    total, level, full_at = volume * (words or 0), 0.0, cap / weight
+
+    # Weights of one magnitude are added as decimals, so that their order has no effect.
+    magnitude = F.pow(F.lit(2), F.floor(F.log2(weight)))
+    digits = F.sum((weight / magnitude).cast("decimal(20, 18)")).cast("double")
+    measures = F.struct(digits * F.max(magnitude), F.sum(cap), F.min(full_at), F.max(full_at))
+    alike = [magnitude, F.floor(_POOLS_PER_DOUBLING * F.log2(full_at))]
+    while True:
+        pools = sources.where(weight > 0).groupBy(*alike, full_at <= level).agg(measures)
+        pools = np.array(sorted(row[-1] for row in pools.collect()), float)
+        weights, caps, lowest, highest = pools.reshape(-1, 4).T
+        below = capped_shares(total, weights, caps) < caps
+        if not below.any():
+            target = F.when(weight > 0, cap).otherwise(0)
+            break
+        rest, rest_weight = float(total - caps[~below].sum()), float(weights[below].sum())
+        level, target = max(level, rest / rest_weight), F.least(rest * weight / rest_weight, cap)
+        if not np.any((lowest < level) & (level < highest)):
+            break
+    target = target.cast("double").alias("target")
+    return sources.select("source", "source_no", "source_size", target)
 
 
 def _laid_end_to_end(sized: DataFrame, seed: int) -> DataFrame:

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import cycle
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.extraction import extract_articles
 from tillhouse.llm.jaccard_join import similarity_classes
 from tillhouse.llm.licenses import scan_licenses
-from tillhouse.llm.mixing import Mix, Source, mix_sources
+from tillhouse.llm.mixing import Mix, mix_sources
 from tillhouse.llm.neighbours import nearest_neighbours
 from tillhouse.llm.pieces import encode_pieces
 from tillhouse.llm.quality import judge_documents
@@ -120,10 +117,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, from sources that weigh 5, 2 and 1 in turn."""
-
-    def weights(sources: Sequence[Source]) -> dict[Source, float]:
-        return dict(zip(sources, cycle((5, 2, 1))))
-
+    weights = F.lit([5, 2, 1])[F.col("source_no") % 3]
     return mix_sources(docs, weights, volume=1.5, max_epochs=2)
 
 

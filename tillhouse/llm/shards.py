@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, Columns, expand, map_batches
 from tillhouse.llm.hashing import permute, scramble
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.scratch import materialise
 
-_SLOTS = "shard long, slot int, source_no int, epoch int, block long, block_size long"
+_SLOTS = "shard long, slot int, source_no long, epoch int, block long, block_size long"
 # Draws are dealt to groups of shards first, so that a task need not replay all earlier shards.
 _SHARDS_PER_GROUP = 256
+# Slots are dealt to bands of sources first, so that a task need not hold all sources.
+_SOURCES_PER_BAND = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -24,6 +29,8 @@ class ShardPlan:
 
     A source is read in epochs, each a new permutation of its blocks in which the short final block
     comes last. Its last draw is cut short, so that it gives exactly its quota.
+
+    A plan covers one `band` of sources. If there are others, `band_draws` has the total of each.
     """
 
     sizes: np.ndarray
@@ -31,10 +38,12 @@ class ShardPlan:
     block_words: int
     shard_blocks: int
     seed: int
+    band: int = 0
+    band_draws: np.ndarray | None = None
 
     @property
     def groups(self) -> int:
-        return -(-int(self.draws.sum()) // (self.shard_blocks * _SHARDS_PER_GROUP))
+        return _groups(self._bands, self.shard_blocks)
 
     @property
     def draws(self) -> np.ndarray:
@@ -42,18 +51,33 @@ class ShardPlan:
         epochs, rest = np.divmod(self.quotas, np.maximum(self.sizes, 1))
         return epochs * self._blocks(self.sizes) + self._blocks(rest)
 
+    @property
+    def _bands(self) -> np.ndarray:
+        return self.draws.sum(keepdims=True) if self.band_draws is None else self.band_draws
+
     def fill(self, group: int) -> Iterator[Columns]:
-        """The slots of each shard in a group. They depend on the seed, and on no other task."""
-        groups = _deal(self.draws, self.shard_blocks * _SHARDS_PER_GROUP, self._random(0))
+        """The band's slots in each shard of a group. They depend on the seed, and no other task."""
+        portions = (group + 1) * [self.shard_blocks * _SHARDS_PER_GROUP]
+        by_group = [counts for _, counts in _deal(self._bands, portions, self._shared_random(0))]
+        groups = _deal(self.draws, (counts[self.band] for counts in by_group), self._random(0))
         before_group, within = next(islice(groups, group, None))
+
         random = self._random(group + 1)
-        shards = enumerate(_deal(within, self.shard_blocks, random), group * _SHARDS_PER_GROUP)
-        for shard, (before, counts) in shards:
-            slot = random.permutation(counts.sum())
-            yield np.full(len(slot), shard), slot, *self._picks(before_group + before, counts)
+        shared = self._shared_random(group + 1) if len(self._bands) > 1 else random
+        portions = _SHARDS_PER_GROUP * [self.shard_blocks]
+        by_shard = [counts for _, counts in _deal(by_group[-1], portions, shared)]
+        shards = zip(by_shard, _deal(within, (counts[self.band] for counts in by_shard), random))
+        for shard, (bands, (before, counts)) in enumerate(shards, group * _SHARDS_PER_GROUP):
+            slot = shared.permutation(bands.sum())[bands[: self.band].sum() :][: bands[self.band]]
+            if len(slot):
+                yield np.full(len(slot), shard), slot, *self._picks(before_group + before, counts)
 
     def _random(self, stream: int) -> np.random.Generator:
-        return np.random.default_rng([self.seed, stream])
+        return np.random.default_rng([self.seed, stream, self.band])
+
+    def _shared_random(self, stream: int) -> np.random.Generator:
+        """The same numbers in every band, so that all agree on who fills which slot."""
+        return np.random.default_rng([self.seed, stream, 0, 1])
 
     def _picks(self, before: np.ndarray, counts: np.ndarray) -> Columns:
         """The source, epoch, block and words of each source's next draws."""
@@ -63,6 +87,7 @@ class ShardPlan:
         left_in_epoch = np.minimum(size, self.quotas[source] - epoch * size)
         words = np.minimum(self.block_words, left_in_epoch - index * self.block_words)
 
+        source = source + self.band * _SOURCES_PER_BAND
         source_key = scramble(np.full(len(source), self.seed, np.uint64)) + source.astype(np.uint64)
         key = scramble(source_key) + epoch.astype(np.uint64)
         full_blocks = size // self.block_words
@@ -74,27 +99,56 @@ class ShardPlan:
         return -(-words // self.block_words)
 
 
-def draw_slots(spark: SparkSession, plan: ShardPlan) -> DataFrame:
-    """A row per slot with its source, epoch, block and `block_size`, the words to take from it."""
+def draw_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
+    """A row per slot with its source, epoch, block and `block_size`, the words to take from it.
+
+    `sources` has a `source_no` from 0 without gaps, a `source_size` and a `target`.
+    """
+    band = F.call_function("div", F.col("source_no"), F.lit(_SOURCES_PER_BAND)).alias("band")
+    quota = F.rint("target").cast("long").alias("quota")
+    members = F.sort_array(F.collect_list(F.struct("source_no", "source_size", quota)))
+    bands = sources.groupBy(band).agg(
+        members["source_size"].alias("sizes"), members["quota"].alias("quotas")
+    )
+    bands = materialise(bands, "source-bands")
+
+    def plans(batch: pa.RecordBatch, band_draws: np.ndarray | None = None) -> Iterator[ShardPlan]:
+        for row, number in enumerate(batch["band"].to_pylist()):
+            sizes, quotas = (batch[name][row].values.to_numpy() for name in ("sizes", "quotas"))
+            yield ShardPlan(sizes, quotas, block_words, shard_blocks, seed, number, band_draws)
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            yield batch["band"], [plan.draws.sum() for plan in plans(batch)]
+
+    totals = sorted(map_batches(bands, count, "band long, draws long").collect())
+    band_draws = np.array([draws for _, draws in totals], np.int64)
+    groups, partitions = _groups(band_draws, shard_blocks), shuffle_partitions(sources.sparkSession)
+    lanes = max(1, min(groups, partitions // max(len(totals), 1)))
 
     def task(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            for group in batch["id"].to_pylist():
-                yield from plan.fill(group)
+            for lane, plan in zip(batch["lane"].to_pylist(), plans(batch, band_draws)):
+                for group in range(lane, plan.groups, lanes):
+                    yield from plan.fill(group)
+
+    work = bands.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return map_batches(work.repartition(max(1, min(lanes * len(totals), partitions))), task, _SLOTS)
+
 
-    tasks = max(1, min(plan.groups, shuffle_partitions(spark)))
-    return map_batches(spark.range(plan.groups, numPartitions=tasks), task, _SLOTS)
+def _groups(draws: np.ndarray, shard_blocks: int) -> int:
+    return -(-int(draws.sum()) // (shard_blocks * _SHARDS_PER_GROUP))
 
 
 def _deal(
-    draws: np.ndarray, slots: int, random: np.random.Generator
+    draws: np.ndarray, portions: Iterable[int], random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each portion of so many slots, what each source gave before it and gives to it.
 
     The counts are multinomial by what sources have left, and what one cannot give is drawn again.
     """
     given = np.zeros_like(draws)
-    while (given < draws).any():
+    for slots in portions:
         before, goal = given, min(given.sum() + slots, draws.sum())
         while missing := goal - given.sum():
             left = draws - given
