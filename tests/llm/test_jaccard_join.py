@@ -1,11 +1,12 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, plan_of, run_sql, tuples
 from tillhouse.llm import jaccard_join
 from tillhouse.llm.batches import flat_bytes
 from tillhouse.llm.jaccard_join import Tiling, similarity_classes
@@ -95,3 +96,21 @@ def test_pruning_drops_a_candidate_that_shares_only_a_band():
     tile = pa.record_batch(columns | rows)
     [(nodes, blocks)] = prune_tiles([tile], Similarity().least_agreements())
     assert list(zip(nodes, blocks)) == [(0, 11), (1, 10)]
+
+
+def test_neither_band_entries_nor_candidate_texts_are_broadcast(spark, monkeypatch):
+    plans, materialise = {}, jaccard_join.materialise
+
+    def recording(rows, label):
+        plans[label] = plan_of(rows)
+        return materialise(rows, label)
+
+    def broadcast_columns(label: str) -> set[str]:
+        inputs = re.findall(r"\) BroadcastExchange\nInput.*", plans[label])
+        return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+    monkeypatch.setattr(jaccard_join, "materialise", recording)
+    docs = documents(spark, enumerate([prose(100), f"{prose(100)} more", prose(100, "other")]))
+    assert tuples(similarity_classes(docs), "doc_id", "class_id") == [(0, 0), (1, 0), (2, 2)]
+    assert "band" not in broadcast_columns("shared-buckets")
+    assert "text" not in broadcast_columns("links")

@@ -125,7 +125,8 @@ def _candidates(texts: DataFrame, similarity: Similarity, tiling: Tiling) -> Dat
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     entries = bands.select("node", "band", bucket.alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("lowest"))
-    sharing = entries.join(buckets.where(F.col("n") > 1), "bucket").groupBy("node")
+    # Spark sizes the entries as one per text, not one per band, and would broadcast them.
+    sharing = entries.hint("merge").join(buckets.where(F.col("n") > 1), "bucket").groupBy("node")
     sharing = sharing.agg(
         F.collect_list(F.struct("band", "bucket")).alias("buckets"), F.min("lowest").alias("family")
     )
@@ -200,7 +201,9 @@ def _prune(candidates: DataFrame, similarity: Similarity, tiling: Tiling) -> Dat
 
     task = partial(prune_tiles, least_agreements=similarity.least_agreements())
     hopeful = map_batches(tiles, task, "node long, partner long").groupBy("node")
-    return candidates.join(hopeful.agg(F.collect_set("partner").alias("partners")), "node")
+    hopeful = hopeful.agg(F.collect_set("partner").alias("partners"))
+    # Near copies compress so well that a small file of them may not fit in memory as a broadcast.
+    return candidates.hint("merge").join(hopeful, "node")
 
 
 def _verify(wanted: DataFrame, similarity: Similarity) -> DataFrame:
