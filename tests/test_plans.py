@@ -48,7 +48,8 @@ def test_the_last_change_per_order_is_picked_before_the_shuffle(spark, data_dir)
 def test_hash_load_hashes_every_line_in_one_pass_without_sorting(spark, data_dir):
     plan = plan_of(hash_load.hash_load(read_input(spark, data_dir, "raw_orders"), "01", "A"))
     assert len(re.findall(r"\(\d+\) Scan", plan)) == len(re.findall(r"sha2\(", plan)) == 1
-    assert re.findall(r"\(\d+\) (\w*Aggregate)", plan) == 2 * ["ObjectHashAggregate"]
+    aggregates = re.findall(r"\(\d+\) (\w*Aggregate)", plan)
+    assert aggregates == 2 * ["HashAggregate"] + 2 * ["ObjectHashAggregate"]
 
 
 def test_hash_load_is_exact(spark):
@@ -61,3 +62,22 @@ def test_hash_load_is_exact(spark):
 
     orders = frame(spark, "order_ref string", zip([None, None, *ids]))
     assert tuples(hash_load.hash_load(orders, "07", "B")) == [(None, 2400, None), *wanted]
+
+
+@pytest.mark.parametrize("ids", [list(map(str, range(400))), 400 * ["same"]], ids=["many", "one"])
+def test_hash_load_finds_the_greatest_hashes_by_counting_alone(spark, ids):
+    wanted = {}
+    for message in (f"{order_ref}-{k}-01-A" for order_ref in ids for k in range(1200)):
+        digest = hashlib.sha256(message.encode()).hexdigest()
+        count, greatest = wanted.get(digest[:2], (0, ""))
+        wanted[digest[:2]] = count + 1, max(greatest, digest)
+
+    summary = hash_load.hash_load(frame(spark, "order_ref string", zip(ids)), "01", "A")
+    assert re.search(r"\(\d+\) (\w*Aggregate)", plan_of(summary))[1] == "HashAggregate"
+    assert tuples(summary) == [(prefix, *found) for prefix, found in sorted(wanted.items())]
+
+
+def test_hash_load_never_returns_a_bare_prefix(spark, monkeypatch):
+    monkeypatch.setattr(hash_load, "_floor", lambda *_: "ffffffffff")
+    with pytest.raises(Exception, match="no hash reached the floor"):
+        hash_load.hash_load(frame(spark, "order_ref string", [("1",)]), "01", "A").collect()
