@@ -17,7 +17,7 @@ PSI_LEAST_SHARE = 1e-6
 
 
 def of_categories() -> dict[str, Column]:
-    """Compare the shares of values; null is a value like any other."""
+    """For tallies: compare the shares of values; null is a value like any other."""
     p, q = ratio(F.col("now"), F.col("size_now")), ratio(F.col("before"), F.col("size_before"))
 
     def entropy_term(share: Column) -> Column:
@@ -26,17 +26,20 @@ def of_categories() -> dict[str, Column]:
     def floored(share: Column) -> Column:
         return F.when(share < PSI_LEAST_SHARE, PSI_LEAST_SHARE).otherwise(share)
 
+    def total(term: Column) -> Column:
+        return F.sum(values * term)
+
     both_sizes = F.col("size_now").cast("double") * F.col("size_before")
-    occurrences = F.col("now") + F.col("before")
+    values, occurrences = F.col("values"), F.col("now") + F.col("before")
     return {
-        **_deltas(),
-        "tv_distance": F.sum(F.abs(p - q)) / 2,
+        **_deltas(F.col("is_null"), values),
+        "tv_distance": total(F.abs(p - q)) / 2,
         "l_infinity_distance": F.max(F.abs(p - q)),
-        "js_divergence": F.sum(entropy_term(p) + entropy_term(q)) / 2,
-        "psi": F.sum((floored(p) - floored(q)) * F.log(floored(p) / floored(q))),
+        "js_divergence": total(entropy_term(p) + entropy_term(q)) / 2,
+        "psi": total((floored(p) - floored(q)) * F.log(floored(p) / floored(q))),
         # Pearson's statistic, simplified for a table with two rows.
-        "chi_square": F.sum(F.try_divide(both_sizes * (p - q) * (p - q), occurrences)),
-        "degrees_of_freedom": F.greatest(F.count_if(occurrences > 0) - 1, F.lit(0)),
+        "chi_square": total(F.try_divide(both_sizes * (p - q) * (p - q), occurrences)),
+        "degrees_of_freedom": F.greatest(sum_if(occurrences > 0, values) - 1, F.lit(0)),
     }
 
 
@@ -58,8 +61,8 @@ def of_numbers() -> dict[str, Column]:
         return ratio(F.sum(value * F.col(side)), F.max(f"{side}_total"))
 
     return {
-        **_deltas(),
-        "zero_rate_delta": _rate_delta(value == 0),
+        **_deltas(value.isNull(), F.lit(1)),
+        "zero_rate_delta": _rate_delta(value == 0, F.lit(1)),
         "mean_delta": mean("now") - mean("before"),
         "ks": F.max(gap),
         "wasserstein": F.sum(gap * (F.coalesce("next_value", value) - value)),
@@ -86,17 +89,18 @@ def share_gap() -> Column:
     return F.abs(now - before)
 
 
-def _deltas() -> dict[str, Column]:
+def _deltas(is_null: Column, values: Column) -> dict[str, Column]:
     def distinct(side: str) -> Column:
-        return F.count_if(F.isnotnull("value") & (F.col(side) > 0))
+        return sum_if(~is_null & (F.col(side) > 0), values)
 
     return {
-        "count_delta": F.sum("now") - F.sum("before"),
+        "count_delta": F.sum(values * (F.col("now") - F.col("before"))),
         "distinct_count_delta": distinct("now") - distinct("before"),
-        "null_rate_delta": _rate_delta(F.isnull("value")),
+        "null_rate_delta": _rate_delta(is_null, values),
     }
 
 
-def _rate_delta(condition: Column) -> Column:
-    now, before = (ratio(sum_if(condition, side), F.sum(side)) for side in ("now", "before"))
+def _rate_delta(condition: Column, values: Column) -> Column:
+    sides = (values * F.col(side) for side in ("now", "before"))
+    now, before = (ratio(sum_if(condition, rows), F.sum(rows)) for rows in sides)
     return now - before

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.rows import named
 from tillhouse.monitoring import drift, profile
 from tillhouse.monitoring.counts import cumulate
+from tillhouse.monitoring.tallies import tally_each
 
 
 class _Metrics:
@@ -46,7 +47,14 @@ def measure_texts(
     paired: DataFrame, comparison: Sequence[str], strings: Sequence[str], times: Sequence[str] = ()
 ) -> DataFrame:
     """From paired counts of values as text; `strings` and `times` name such columns."""
-    return _text_metrics(tuple(strings), tuple(times)).of(paired, comparison)
+    return measure_tallies(tally_each(paired, times), comparison, strings, times)
+
+
+def measure_tallies(
+    tallies: DataFrame, comparison: Sequence[str], strings: Sequence[str], times: Sequence[str]
+) -> DataFrame:
+    """Like `measure_texts`, from tallies that have the sizes of their two sides."""
+    return _text_metrics(tuple(strings), tuple(times)).of(tallies, comparison)
 
 
 def with_frequent_items(

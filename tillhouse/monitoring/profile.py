@@ -23,7 +23,7 @@ def of_numbers() -> dict[str, Column]:
     mean = F.try_divide("mass_total", values)
     squares = F.sum(F.col("now") * (value - mean) * (value - mean))
     return {
-        **_tallies(),
+        **_sizes(F.isnull("value"), F.lit(1)),
         "zero_count": sum_if(value == 0, "now"),
         "min_value": F.min(value),
         "max_value": F.max(value),
@@ -37,19 +37,20 @@ def of_numbers() -> dict[str, Column]:
 
 
 def of_texts(strings: Sequence[str], times: Sequence[str]) -> dict[str, Column]:
-    """For values counted as text. The columns in `strings` get lengths, and `times` a range."""
-    is_time = F.col("column_name").isin(list(times))
-    time = F.when(is_time, _present_value().try_cast("timestamp_ntz"))
-    is_string = F.col("column_name").isin(list(strings))
-    length = F.when(is_string, F.length(_present_value()))
+    """For tallies. The columns in `strings` get lengths, and `times` a range."""
+    is_time, is_string = (F.col("column_name").isin(list(names)) for names in (times, strings))
+    now, values = F.col("now"), F.col("values")
+    present = (now > 0) & ~F.col("is_null")
+    timed, sized = present & is_time, present & is_string
+    characters = sum_if(sized, now * F.col("total_length"))
     return {
-        **_tallies(),
-        "empty_count": F.when(is_string, sum_if(length == 0, "now")),
-        "min_length": F.min(length),
-        "max_length": F.max(length),
-        "mean_length": ratio(F.sum(F.col("now") * length), sum_if(length >= 0, "now")),
-        "earliest": F.min(time),
-        "latest": F.max(time),
+        **_sizes(F.col("is_null"), values),
+        "empty_count": F.when(is_string, sum_if(sized & (F.col("longest") == 0), now)),
+        "min_length": F.min(F.when(sized, F.col("shortest"))),
+        "max_length": F.max(F.when(sized, F.col("longest"))),
+        "mean_length": ratio(characters, sum_if(sized, now * values)),
+        "earliest": F.min(F.when(timed, F.col("first_time"))),
+        "latest": F.max(F.when(timed, F.col("last_time"))),
     }
 
 
@@ -66,9 +67,10 @@ def _present_value() -> Column:
     return F.when(F.col("now") > 0, F.col("value"))
 
 
-def _tallies() -> dict[str, Column]:
+def _sizes(is_null: Column, values: Column) -> dict[str, Column]:
+    now = F.col("now")
     return {
-        "row_count": F.sum("now"),
-        "null_count": sum_if(F.isnull("value"), "now"),
-        "distinct_count": F.count(_present_value()),
+        "row_count": F.sum(now * values),
+        "null_count": sum_if(is_null, now),
+        "distinct_count": sum_if(~is_null & (now > 0), values),
     }

@@ -13,7 +13,8 @@ from pyspark.sql.types import NumericType, StringType, StructType, TimestampNTZT
 from tillhouse.concurrency import run_together
 from tillhouse.functions.totals import sums
 from tillhouse.monitoring import classification, measures
-from tillhouse.monitoring.counts import column_values, pair_counts
+from tillhouse.monitoring.counts import SIZES, column_values, pair_counts
+from tillhouse.monitoring.tallies import window_tallies
 from tillhouse.monitoring.windows import Windows
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.keyed import signed_copies
@@ -144,12 +145,18 @@ class WindowMonitor:
         counts = self.value_counts.on_days(days_in(routes)) if since else self.value_counts.read()
 
         cover, window, parts = self.cover, ["window_id"], []
-        if texts := [name for name in cover.columns if name not in self._numbers]:
-            paired = self._paired(counts, routes, texts)
+        texts = [name for name in cover.columns if name not in self._numbers]
+        if tallied := [*texts, *cover.frequent]:
+            listed = cover.top_values if cover.frequent else 0
+            tallies = window_tallies(counts.where(_is_one_of(tallied)), routes, self._times, listed)
+            tallies = materialise(tallies, "tallies") if texts and listed else tallies
+        if texts:
+            sizes = routes.select(*window, *SIZES).distinct()
+            sized = tallies.where(_is_one_of(texts)).join(sizes, window, "left")
             strings = columns_of_type(self.schema, StringType)
-            parts.append((measures.measure_texts(paired, window, strings, self._times), False))
+            parts.append((measures.measure_tallies(sized, window, strings, self._times), False))
         if numbers := [name for name in cover.columns if name in self._numbers + self._times]:
-            paired = self._paired(counts, routes, numbers, as_numbers=True)
+            paired = self._paired_numbers(counts, routes, numbers)
             parts.append((measures.measure_numbers(paired, window), True))
         if cover.classifier:
             quality = classification.with_quality(windows.select(*window, *self._totals))
@@ -159,30 +166,28 @@ class WindowMonitor:
 
         metrics = union_all(part.withColumn("as_number", F.lit(flag)) for part, flag in parts)
         if cover.frequent:
-            present = self._paired(counts, routes.where("is_now"), cover.frequent)
+            present = tallies.where(_is_one_of(cover.frequent))
             metrics = measures.with_frequent_items(metrics, present, window, cover.top_values)
         return metrics.join(windows.drop(*self._totals), "window_id")
 
-    def _paired(
-        self, counts: DataFrame, routes: DataFrame, columns: Sequence[str], as_numbers: bool = False
+    def _paired_numbers(
+        self, counts: DataFrame, routes: DataFrame, columns: Sequence[str]
     ) -> DataFrame:
-        """Each value's counts in each window and in the one before it.
+        """Each number's counts in each window and in the one before it.
 
         Routes make up to a dozen copies of a count. Those of one value and period are made in one
         task, which adds them up without shuffling them. A period bounds how many cells that takes.
         """
         counts = counts.where(_is_one_of(columns)).drop("day")
         counts = counts.join(routes.select("cell_id", "period").distinct(), "cell_id")
-        if as_numbers:
-            is_time, value = _is_one_of(self._times), F.col("value")
-            number = F.when(is_time, _seconds(value)).otherwise(value.try_cast("double"))
-            counts = counts.withColumn("value", number)
+        is_time, value = _is_one_of(self._times), F.col("value")
+        number = F.when(is_time, _seconds(value)).otherwise(value.try_cast("double"))
+        counts = counts.withColumn("value", number)
         together = ["period", "column_name", "value"]
         counts = counts.repartition(shuffle_partitions(self.spark), *together)
         copies = counts.join(routes.drop("about"), ["cell_id", "period"])
-        if as_numbers:
-            origin = F.when(is_time, _seconds(F.col("source_start"))).otherwise(0.0)
-            copies = copies.withColumn("value", value - origin)
+        origin = F.when(is_time, _seconds(F.col("source_start"))).otherwise(0.0)
+        copies = copies.withColumn("value", value - origin)
         return pair_counts(copies, ["window_id", "period"], F.col("is_now"))
 
     def _profile_rows(self, metrics: DataFrame) -> DataFrame:
