@@ -7,18 +7,25 @@ as `size_now` and `size_before`. Null is counted like any other value.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.totals import sum_if
 from tillhouse.operators.ordering import running_totals
 
+# Tasks get this code inside their closures, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SIZES = ("size_now", "size_before")
 
 # Amounts have two decimals, so a block holds at most 100,000 distinct ones.
 _BLOCK_WIDTH = 1000.0
+_BYTES_AT_ONCE = 64 << 20
 
 
 def column_values(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -33,6 +40,33 @@ def value_counts(rows: DataFrame, group: Sequence[str], columns: Sequence[str])
     return values.groupBy(*group, "column_name", "value").agg(F.count("*").alias("n"))
 
 
+def cell_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add up `n` by `cell_id`, `day`, `column_name` and `value` as text.
+
+    Rows are shuffled once, by cell, and not once per column. Tasks count them in portions of
+    bounded size, so a value of a large cell may have several counts, which add up.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in _portions(batches):
+            for number, name in enumerate(columns):
+                values = portion.select(cell).append_column("value", portion[f"value_{number}"])
+                groups = values.group_by(["cell_id", "day", "value"], use_threads=False)
+                counts = groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+                counts = counts.append_column("column_name", pa.repeat(name, len(counts)))
+                yield from counts.select([*cell, "column_name", "value"]).to_batches()
+
+    cell = ["cell_id", "day", "n"]
+    # As bytes, so that texts which are not valid UTF-8 reach the task too.
+    texts = (F.col(name).cast("string").cast("binary") for name in columns)
+    texts = [text.alias(f"value_{number}") for number, text in enumerate(texts)]
+    # Unlike a repartition, this lets Spark split a cell that holds too many rows for one task.
+    gathered = rows.hint("rebalance", "cell_id").sortWithinPartitions("cell_id")
+    layout = "cell_id long, day int, n long, column_name string, value binary"
+    counts = gathered.select(*cell, *texts).mapInArrow(count, layout)
+    return counts.withColumn("value", F.col("value").cast("string"))
+
+
 def pair_counts(counts: DataFrame, comparison: Sequence[str], is_now: Column) -> DataFrame:
     """Pair counts that already name their comparison and its `SIZES`."""
     values = counts.groupBy(*comparison, *SIZES, "column_name", "value")
@@ -50,3 +84,15 @@ def cumulate(paired: DataFrame, comparison: Sequence[str]) -> DataFrame:
     measures["mass"] = value * F.col("now")
     group = [*comparison, "column_name"]
     return running_totals(paired, group, "value", _BLOCK_WIDTH, measures, look_ahead=["value"])
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)

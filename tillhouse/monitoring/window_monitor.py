@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType, StringType, StructType, TimestampNTZT
 from tillhouse.concurrency import run_together
 from tillhouse.functions.totals import sums
 from tillhouse.monitoring import classification, measures
-from tillhouse.monitoring.counts import SIZES, column_values, pair_counts
+from tillhouse.monitoring.counts import SIZES, cell_counts, pair_counts
 from tillhouse.monitoring.tallies import window_tallies
 from tillhouse.monitoring.windows import Windows
 from tillhouse.operators.joins import union_all
@@ -118,9 +118,7 @@ class WindowMonitor:
 
     def _add_counts(self, changes: DataFrame, version: int) -> None:
         signed = changes.withColumn("n", signed_copies())
-        columns = self.cover.columns or self.cover.classifier
-        values = column_values(signed, ["cell_id", "day", "n"], columns)
-        counts = values.groupBy("cell_id", "day", "column_name", "value").agg(*sums("n"))
+        counts = cell_counts(signed, self.cover.columns or self.cover.classifier)
         self.value_counts.append(counts.where(F.col("n") != 0), version)
 
     def _add_cells(self, changes: DataFrame, version: int) -> None:
