@@ -1,7 +1,9 @@
 """The skew-proof operators give what their plain counterparts give, and stay balanced."""
 
 import random
+import re
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import Window
@@ -150,3 +152,20 @@ def test_fingerprints_notice_a_value_that_moved(spark):
     records = [("x", None), (None, "x"), ("x", ""), ("", "x"), (None, None), ("", ""), ("x", None)]
     rows = frame(spark, "a string, b string", records)
     assert rows.select(fingerprint(rows.columns)).distinct().count() == len(set(records))
+
+
+def test_packed_joins_shuffle_texts_as_one_and_return_every_byte(spark, without_broadcast):
+    # Made up for the test: the packing's own marks, and bytes that are not UTF-8.
+    odd = [None, b"", b"plain", "ñ".encode(), b"\x1e", b"a\x1fb", b"\x00", b"\xc3", b"\xb1"]
+    records = [(n % 3, n % 5, a, b) for n, (a, b) in enumerate(product(odd, odd))]
+    rows = frame(spark, "key int, other int, a binary, b binary", records)
+    rows = rows.withColumns({name: F.col(name).cast("string") for name in "ab"})
+    first = frame(spark, "key int, c string", [(0, ""), (0, None), (1, "\x1f")])
+    second = frame(spark, "other int, d string", [(0, "x"), (1, None)])
+
+    joined = left_join(rows, {"key": first, "other": second}, "many_to_many", ["key"], packed=True)
+    shown = ["key", "other", *(F.hex(name) for name in "abcd")]
+    plain = rows.join(first, "key", "left").join(second, "other", "left")
+    assert tuples(joined, *shown) == tuples(plain, *shown)
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput.*", plan_of(joined)))
+    assert "_key_texts#" in shuffled and not re.search(r"\b[ab]#", shuffled)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frequent import heavy_hitters
+from tillhouse.operators.packing import pack_texts, unpack_texts
 from tillhouse.session import shuffle_partitions
 
 Cardinality = Literal["many_to_one", "one_to_many", "many_to_many"]
@@ -31,6 +32,7 @@ def left_join(
     cardinality: Cardinality,
     salt_from: Sequence[str] | None = None,
     skewed_like: DataFrame | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Left-join each dimension on the column that it is listed under.
 
@@ -43,21 +45,29 @@ def left_join(
 
     A row's salt comes from all its columns. Name a few in `salt_from` to let others be pruned.
     Hot keys are looked for in `rows`, or in `skewed_like` if that is cheaper to read.
+    With `packed`, texts are shuffled in fewer bytes, but cannot be pruned and may change places.
     """
     large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
     skewed_like = rows if skewed_like is None else skewed_like
     left_salts = hot_keys(skewed_like, [] if cardinality == "one_to_many" else large)
-    joined = rows.withColumn("_scatter", _scatter(salt_from or rows.columns)) if large else rows
+    joined, marks, packs = rows, salt_from or rows.columns, {}
     for key, dimension in dimensions.items():
         if key not in large:
             joined = joined.join(dimension, key, "left")
             continue
         dimension = _cut_to_keys(dimension, rows, key)
         right_salts = hot_keys(dimension, [] if cardinality == "many_to_one" else [key])
+        if packed and (texts := _texts(joined.drop(*dimensions, *marks, *packs))):
+            packs[f"_{key}_texts"] = texts
+            joined = pack_texts(joined, texts, f"_{key}_texts")
+        # Drawn anew for each join, as carrying it would add eight random bytes to a shuffled row.
+        joined = joined.withColumn("_scatter", _scatter(marks))
         joined = _salted_left_join(
             joined, dimension, key, left_salts.get(key, {}), right_salts.get(key, {})
-        )
-    return joined.drop("_scatter")
+        ).drop("_scatter")
+    for name, texts in packs.items():
+        joined = unpack_texts(joined, texts, name)
+    return joined
 
 
 def without_known_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
@@ -103,6 +113,10 @@ def _cut_to_keys(large: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return large.join(rows.select(key).distinct(), key, "left_semi")
 
 
+def _texts(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "string"]
+
+
 def _scatter(columns: Sequence[str]) -> Column:
     """A number to salt a row by. Unlike a random one, it is the same when a lost task is rerun.
 

@@ -32,12 +32,14 @@ def fact_orders(
     products: DataFrame,
     keep: Sequence[str] = (),
     skewed_like: DataFrame | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """One row per line, customer with its email and product with its item.
 
     A side without a match is null, and a key that a dimension repeats multiplies the line.
     `keep` names further columns of the lines to carry along. A micro-batch can only be read in all
-    its columns, so give stored lines with the same hot keys as `skewed_like`.
+    its columns, so give stored lines with the same hot keys as `skewed_like`. Where all columns
+    are read, `packed` makes the shuffles smaller.
     """
     dimensions = {
         "email": _attributes(customers, {"email": "email", **CUSTOMER_NAMES}),
@@ -45,7 +47,7 @@ def fact_orders(
     }
     alike = (lines if skewed_like is None else skewed_like).withColumnsRenamed(LINE_NAMES)
     lines = lines.withColumnsRenamed(LINE_NAMES)
-    joined = left_join(lines, dimensions, "many_to_many", _LINE_MARKS, alike)
+    joined = left_join(lines, dimensions, "many_to_many", _LINE_MARKS, alike, packed)
     return joined.select(*FACT_ORDERS.names, *keep)
 
 

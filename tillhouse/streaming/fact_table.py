@@ -49,7 +49,7 @@ class FactTable(RevisableTable):
             "product_filled": F.lit(False),
             "complete": facts.is_complete(),
         }
-        joined = facts.fact_orders(lines, customers, products, ["email"], skewed_like)
+        joined = facts.fact_orders(lines, customers, products, ["email"], skewed_like, packed=True)
         self.append(joined.withColumns(origin), version, note)
 
     def backfill(self, customers: DataFrame, products: DataFrame) -> None:
