@@ -139,3 +139,10 @@ def test_only_a_file_with_too_few_row_groups_is_spread(spark, samples, tmp_path)
         pq.write_table(orders, tmp_path / f"{name}.parquet", row_group_size=size)
     assert "Exchange" in plan_of(read_input(spark, tmp_path, "whole", spread=True))
     assert "Exchange" not in plan_of(read_input(spark, tmp_path, "split", spread=True))
+
+
+def test_commits_are_compressed_with_zstandard(spark, path):
+    table = AppendTable(spark, path)
+    table.append(spark.range(10, numPartitions=1))
+    (file,) = Path(table.version_path(1)).glob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"

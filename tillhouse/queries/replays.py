@@ -25,6 +25,7 @@ from tillhouse.plans.audits import row_counts
 from tillhouse.plans.facts import is_complete
 from tillhouse.queries.common import RUN_TIME, raw_tables
 from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.tables import COMPRESSION
 from tillhouse.streaming.medallion import CHECKED, SILVER
 
 WAVE_ENDS = (2, 5)
@@ -216,7 +217,7 @@ def _landing(
             for name in names:
                 path = wave.enter_context(tables[name].committing(number))
                 writer = sources[name].where(wave_of_row == number).write.mode("append")
-                writes.append(partial(writer.parquet, path))
+                writes.append(partial(writer.parquet, path, compression=COMPRESSION))
         run_together(lakehouse.spark, writes)
         for number, wave in enumerate(waves, start=1):
             wave.close()

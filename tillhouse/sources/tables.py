@@ -24,6 +24,8 @@ from tillhouse.sources.inputs import stream_files
 from tillhouse.sources.schemas import with_columns
 
 VERSION = "commit_version"
+# Commits are kept for good, so their size counts for more than the time to pack them.
+COMPRESSION = "zstd"
 _NOTE = "_note/note.json"
 
 Note = dict | Callable[[], dict] | None
@@ -151,7 +153,8 @@ class Table(Commits):
 
     def _write(self, rows: DataFrame, version: int | None, note: Note) -> None:
         with self.committing(version, note) as path:
-            rows.write.mode("append").partitionBy(*self._partition_by).parquet(path)
+            writer = rows.write.mode("append").partitionBy(*self._partition_by)
+            writer.parquet(path, compression=COMPRESSION)
         self._schema = self._schema or rows.schema
 
     def _read(self, versions: Sequence[int]) -> DataFrame:
