@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import frame, tuples
 from tillhouse.monitoring import tallies
+from tillhouse.monitoring.profile import frequent_items
 
 COUNTS = "cell_id long, column_name string, value string, n long, day int"
 ROUTES = "cell_id long, day int, period long, window_id long, is_now boolean"
@@ -52,3 +53,16 @@ def test_tallies_are_exact_across_shards_and_deletes(spark, monkeypatch, without
 def test_rows_are_grouped_however_wide_their_keys(large):
     order, starts = tallies._groups(np.array([large, 0, large, 0]), np.array([5, 7, 5, -1]))
     assert (order.tolist(), starts.tolist()) == ([3, 1, 0, 2], [0, 1, 2])
+
+
+def test_the_most_frequent_values_come_from_the_same_tallies(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "_COUNTS_PER_SHARD", 100)
+    counts = [(1, None, 9), (1, "é", 2), (2, "é", 1), (2, "z", 3), (2, "gone", 5), (2, "gone", -5)]
+    found = tallied(spark, counts + [(1, f"{n:03}", 1) for n in range(300)], top_values=2)
+    assert found.count() < 50
+    listed = frequent_items(found, ["window_id"], 2).collect()
+    assert {window: list(map(tuple, items)) for window, items in listed} == {
+        10: [("é", 2), ("000", 1)],
+        20: [("z", 3), ("é", 1)],
+        30: [("z", 3), ("é", 3)],
+    }
