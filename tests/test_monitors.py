@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_same_rows, crashing, expected, frame, ruin, tuples
+from tests.support import assert_same_rows, crashing, expected, frame, plan_of, ruin, tuples
 from tillhouse.functions.times import DAY, HOUR, WEEK
 from tillhouse.monitoring.alerts import drift_alerts
 from tillhouse.monitoring.snapshot_monitor import SnapshotMonitor
@@ -204,3 +205,13 @@ def test_every_column_has_a_distance_a_p_value_and_frequent_items(metrics):
     with_values = metrics.where("metric_table = 'profile' AND null_count < row_count")
     listed = F.size("frequent_items") == F.least("distinct_count", F.lit(10))
     assert tuples(with_values.select(listed).distinct()) == [(True,)]
+
+
+def test_every_value_of_a_shared_tally_counts_in_the_significance_test(spark, path):
+    ids = {0: range(200), 1: range(100, 300)}
+    records = [(MONDAY + timedelta(day), str(n), None, None, 0) for day in ids for n in ids[day]]
+    monitor = monitor_at(spark, path, (DAY,), Coverage(drift=("id",)), slices=())
+    monitor.absorb(frame(spark, LAYOUT, records))
+    shown = ("distance", "statistic", "degrees_of_freedom")
+    assert tuples(monitor.drift_metrics.read(), *shown) == [pytest.approx((0.5, 200, 299))]
+    assert not re.search(r"Keys .*\bvalue#", plan_of(monitor._measure(since=0)))
