@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, tuples
@@ -19,3 +21,18 @@ def test_rows_are_counted_in_portions_without_a_copy_per_column(spark, monkeypat
     counted = counts.cell_counts(rows, columns)
     assert totals(counted) == totals(counts.column_values(rows, ["cell_id", "day", "n"], columns))
     assert "Expand" not in plan_of(counted)
+
+
+def test_a_wide_row_is_shuffled_as_one_text_and_told_apart_again(spark):
+    columns = list("abcdef")
+    texts = [("ab", "", None, "ñ", "c", ""), ("a", "b", "", None, "ñc", None), (None,) * 6]
+    layout = ", ".join(["cell_id long, day int, n int", *(f"{name} string" for name in columns)])
+    rows = frame(spark, layout, [(cell, 7, 1, *row) for cell, row in enumerate(texts)])
+
+    counted = counts.cell_counts(rows, columns)
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan_of(counted)) == ["5"]
+    assert tuples(counted, "cell_id", "column_name", "value") == [
+        (cell, *named) for cell, row in enumerate(texts) for named in zip(columns, row)
+    ]
+    only_nulls = counts.cell_counts(rows.where("cell_id = 2"), ["a"])
+    assert tuples(only_nulls, "value", "n") == [(None, 1)]

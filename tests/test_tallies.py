@@ -1,10 +1,12 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, tuples
 from tillhouse.monitoring import tallies
 from tillhouse.monitoring.profile import frequent_items
 
@@ -66,3 +68,25 @@ def test_the_most_frequent_values_come_from_the_same_tallies(spark, monkeypatch)
         20: [("z", 3), ("é", 1)],
         30: [("z", 3), ("é", 3)],
     }
+
+
+def test_ids_of_one_cell_are_pooled_before_they_are_copied_to_its_windows():
+    records = [{"cell_id": n % 2, "n": 1, "value": b"%04d" % n, "length": 4} for n in range(1000)]
+    counts = pa.Table.from_pylist(records).append_column("time", pa.nulls(1000, pa.timestamp("us")))
+    cell, _, code, traits = tallies._pooled_counts(counts, top_values=2)
+    assert cell.tolist() == [0, 0, 0, 1, 1, 1]
+    assert traits["values"].take(code).to_pylist() == [1, 1, 498] * 2
+    assert traits["total_length"].take(code).to_pylist() == [4, 4, 1992] * 2
+    assert traits["value"].to_pylist()[:4] == [b"0000", b"0001", b"0002", b"0003"]
+
+
+def test_counts_reach_their_shards_without_a_join_by_cell(spark):
+    found = tallied(spark, [(3, "in a cell without routes", 1)])
+    assert not re.search(r"Left keys .*\bcell_id#", plan_of(found))
+    assert found.count() == 0
+
+
+@pytest.mark.parametrize("large", [9, 2**62])
+def test_distinct_rows_are_counted_however_wide_their_keys(large):
+    keys, repeats = tallies._distinct(np.array([large, 0, large, 0]), np.array([5, 7, 5, -1]))
+    assert list(zip(*keys, repeats)) == [(0, -1, 1), (0, 7, 1), (large, 5, 2)]

@@ -10,11 +10,13 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.rows import named, outlined
 from tillhouse.functions.totals import sum_if
 from tillhouse.operators.ordering import running_totals
 
@@ -49,21 +51,19 @@ def cell_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in _portions(batches):
-            for number, name in enumerate(columns):
-                values = portion.select(cell).append_column("value", portion[f"value_{number}"])
-                groups = values.group_by(["cell_id", "day", "value"], use_threads=False)
-                counts = groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
-                counts = counts.append_column("column_name", pa.repeat(name, len(counts)))
-                yield from counts.select([*cell, "column_name", "value"]).to_batches()
+            yield from _count_portion(portion, columns)
 
     cell = ["cell_id", "day", "n"]
-    # As bytes, so that texts which are not valid UTF-8 reach the task too.
-    texts = (F.col(name).cast("string").cast("binary") for name in columns)
-    texts = [text.alias(f"value_{number}") for number, text in enumerate(texts)]
+    texts = {f"value_{number}": F.col(name).cast("string") for number, name in enumerate(columns)}
+    # A row costs less in the shuffle and on its way to Python as one text than as many. That goes
+    # as bytes, so that texts which are not valid UTF-8 reach the task too.
+    strung = outlined(F.concat_ws("", *texts).cast("binary")).alias("texts")
+    lengths = outlined(F.array(*map(F.octet_length, texts))).alias("lengths")
+    packed = rows.select(*cell, *named(texts)).select(*cell, strung, lengths)
     # Unlike a repartition, this lets Spark split a cell that holds too many rows for one task.
-    gathered = rows.hint("rebalance", "cell_id").sortWithinPartitions("cell_id")
+    gathered = packed.hint("rebalance", "cell_id").sortWithinPartitions("cell_id")
     layout = "cell_id long, day int, n long, column_name string, value binary"
-    counts = gathered.select(*cell, *texts).mapInArrow(count, layout)
+    counts = gathered.mapInArrow(count, layout)
     return counts.withColumn("value", F.col("value").cast("string"))
 
 
@@ -86,6 +86,53 @@ def cumulate(paired: DataFrame, comparison: Sequence[str]) -> DataFrame:
     return running_totals(paired, group, "value", _BLOCK_WIDTH, measures, look_ahead=["value"])
 
 
+def _count_portion(rows: pa.Table, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Count rows in the order of their cells, whose `texts` hold the columns end to end."""
+    cell_id, day, n = (rows[name].to_numpy() for name in ("cell_id", "day", "n"))
+    opens = np.append(True, (cell_id[1:] != cell_id[:-1]) | (day[1:] != day[:-1]))
+    cell, cell_id, day, n = np.cumsum(opens) - 1, cell_id[opens], day[opens], n.astype(np.int64)
+    texts = [_split(batch["texts"], batch["lengths"].flatten()) for batch in rows.to_batches()]
+    for number, name in enumerate(columns):
+        values = [part.take(np.arange(number, len(part), len(columns))) for part in texts]
+        encoded = pa.concat_arrays(values).dictionary_encode(null_encoding="encode")
+        distinct = len(encoded.dictionary)
+        keys, totals = _sums(cell * distinct + encoded.indices.to_numpy(), n)
+        place, code = np.divmod(keys, distinct)
+        yield pa.record_batch(
+            {
+                "cell_id": cell_id[place],
+                "day": day[place],
+                "n": totals,
+                "column_name": pa.repeat(name, len(keys)),
+                "value": encoded.dictionary.take(code),
+            }
+        )
+
+
+def _split(strung: pa.Array, lengths: pa.Array) -> pa.Array:
+    """The bytes of all rows cut into pieces of these lengths. A null length gives a null."""
+    strung = strung.cast(pa.binary())
+    _, offsets, data = strung.buffers()
+    start = np.frombuffer(offsets, np.int32, 1, 4 * strung.offset)
+    cuts = np.cumsum(np.append(start, lengths.fill_null(0).to_numpy()), dtype=np.int32)
+    present = np.packbits(lengths.is_valid().to_numpy(False), bitorder="little")
+    buffers = [pa.py_buffer(present), pa.py_buffer(cuts), data]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def _sums(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, none of which is negative, and the total amount of each."""
+    if keys.max() < len(keys):
+        occurs = np.bincount(keys) > 0
+        distinct, place = np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[keys]
+    else:
+        encoded = pa.array(keys).dictionary_encode()
+        distinct, place = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, place, amounts)
+    return distinct, totals
+
+
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in batches:

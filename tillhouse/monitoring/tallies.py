@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
@@ -33,6 +33,15 @@ _TALLIES = """
     shortest int, longest int, total_length long, first_time timestamp_ntz, last_time timestamp_ntz,
     value binary
 """
+# What a tally says of its values, and how that is found for several tallies together.
+_TRAITS = {
+    "values": np.add,
+    "shortest": np.minimum,
+    "longest": np.maximum,
+    "total_length": np.add,
+    "first_time": np.minimum,
+    "last_time": np.maximum,
+}
 
 
 def tally_each(paired: DataFrame, times: Sequence[str] = ()) -> DataFrame:
@@ -58,17 +67,18 @@ def window_tallies(
     """
     daily = counts.groupBy("day", "column_name").count()
     sizes = daily.join(routes.select("day", "period").distinct(), "day")
-    shards = F.ceil(F.sum("count") / _COUNTS_PER_SHARD).alias("shards")
-    sizes = materialise(sizes.groupBy("period", "column_name").agg(shards), "shards")
+    size = F.sum("count").over(Window.partitionBy("period", "column_name"))
+    sizes = sizes.withColumn("shards", F.ceil(size / _COUNTS_PER_SHARD)).drop("count")
+    # Counts find their periods by day, as days can be broadcast long after cells are too many.
+    sizes = materialise(sizes, "shards")
 
     def dealt(rows: DataFrame, number: Column, *columns: Column | str):
         shard = F.xxhash64("period", "column_name", "number").alias("shard")
         rows = rows.withColumn("number", number).select(shard, *columns)
         return rows.repartition(shuffle_partitions(rows.sparkSession), "shard").groupBy("shard")
 
-    counts = counts.join(routes.select("cell_id", "period").distinct(), "cell_id")
     counts = dealt(
-        counts.join(sizes, ["period", "column_name"]),
+        counts.join(sizes, ["day", "column_name"]),
         F.pmod(F.xxhash64("value"), "shards"),
         *("cell_id", "n", F.col("value").cast("binary").alias("value")),
         *(F.length("value").alias("length"), _time(times).alias("time")),
@@ -76,7 +86,8 @@ def window_tallies(
     targets = F.collect_list(F.struct("window_id", "is_now")).alias("targets")
     cells = routes.groupBy("period", F.col("cell_id").alias("source")).agg(targets)
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    cells = dealt(cells.join(sizes, "period"), every_shard, "column_name", "source", "targets")
+    cells = cells.join(sizes.drop("day").distinct(), "period")
+    cells = dealt(cells, every_shard, "column_name", "source", "targets")
 
     def tally(counts: pa.Table, cells: pa.Table) -> pa.Table:
         return _tally_shard(counts, cells, top_values)
@@ -92,11 +103,9 @@ def _time(times: Sequence[str]) -> Column:
 def _tally_shard(counts: pa.Table, cells: pa.Table, top_values: int) -> pa.Table:
     if not len(counts):
         return pa.table({})
-    counts = counts.sort_by("cell_id")
-    cell, n = counts["cell_id"].to_numpy(), counts["n"].to_numpy()
-    code, values = _numbered_values(counts)
-    length = values["length"].fill_null(-1).to_numpy()
-    time = values["time"].cast(pa.int64()).fill_null(0).to_numpy()
+    cell, n, code, values = _pooled_counts(counts, top_values)
+    kind, kinds = _kinds(values)
+    filled = np.sign(kinds["longest"])
 
     targets = cells["targets"].combine_chunks()
     source = cells["source"].to_numpy()[targets.value_parent_indices().to_numpy()]
@@ -106,40 +115,101 @@ def _tally_shard(counts: pa.Table, cells: pa.Table, top_values: int) -> pa.Table
     size = np.searchsorted(cell, source, "right") - first
 
     def tally(routes: np.ndarray) -> pa.Table:
-        route, ends = np.repeat(routes, size[routes]), np.cumsum(size[routes])
-        row = np.arange(len(route)) + np.repeat(first[routes] + size[routes] - ends, size[routes])
-        order, starts = _groups(window[route], code[row])
-        route, row = route[order], row[order]
-        now = np.add.reduceat(n[row] * is_now[route], starts)
-        before = np.add.reduceat(n[row], starts) - now
-        place, value = window[route[starts]], code[row[starts]]
-
-        rank = _top_ranks(place, now * (length[value] >= 0), top_values)
-        order, starts = _groups(place, now, before, np.sign(length[value]), rank)
-        one, lengths, times = order[starts], length[value[order]], time[value[order]]
+        copies = size[routes]
+        row = np.repeat(first[routes] + copies - np.cumsum(copies), copies)
+        row += np.arange(len(row))
+        place, on_side = np.repeat(window[routes], copies), np.repeat(is_now[routes], copies)
+        value, amount = code[row], n[row]
+        order, starts = _groups(place, value)
+        now = _run_sums((amount * on_side)[order], starts)
+        before = _run_sums(amount[order], starts) - now
+        place, value = place[order[starts]], value[order[starts]]
+
+        alike = kind[value]
+        top = _top_rows(place, now * (filled[alike] >= 0), top_values)
+        # A listed value is a kind of its own, numbered after the shared ones.
+        alike[top] = len(filled) + value[top]
+        (place, now, before, alike), repeats = _distinct(place, now, before, alike)
+        listed = np.maximum(alike - len(filled), -1)
+        alike = np.where(listed < 0, alike, kind[listed])
+
+        order, starts = _groups(place, now, before, filled[alike], listed)
+        one = order[starts]
         return pa.table(
             {
                 "column_name": pa.repeat(cells["column_name"][0], len(one)),
                 "window_id": window_ids[place[one]],
                 "now": now[one],
                 "before": before[one],
-                "is_null": lengths[starts] < 0,
-                "values": np.diff(starts, append=len(order)),
-                "shortest": np.minimum.reduceat(lengths, starts),
-                "longest": np.maximum.reduceat(lengths, starts),
-                "total_length": np.add.reduceat(lengths, starts, dtype=np.int64),
-                "first_time": pa.array(np.minimum.reduceat(times, starts), pa.timestamp("us")),
-                "last_time": pa.array(np.maximum.reduceat(times, starts), pa.timestamp("us")),
-                "value": values["value"].take(pa.array(value[one], mask=rank[one] == 0)),
+                "is_null": filled[alike[one]] < 0,
+                **_merged(kinds, alike[order], starts, repeats[order]),
+                "value": values["value"].take(pa.array(listed[one], mask=listed[one] < 0)),
             }
         )
 
     used = np.flatnonzero(size)
+    if not len(used):
+        return pa.table({})
     turn = np.cumsum(np.bincount(window, size)).astype(np.int64) // _COPIES_AT_ONCE
     order, starts = _groups(turn[window[used]])
     return pa.concat_tables(map(tally, np.split(used[order], starts[1:])))
 
 
+def _pooled_counts(
+    counts: pa.Table, top_values: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Table]:
+    """The cell, `n` and value number of the counts by cell, and the traits of each such number.
+
+    Values that are equally frequent in one cell and occur in no other share a tally in every
+    window, so they get one number and one count. Only the first `top_values` of them can be among
+    a window's most frequent, and stay apart. The numbers of single values follow their order.
+    """
+    code, values = _numbered_values(counts)
+    cell, n = counts["cell_id"].to_numpy(), counts["n"].to_numpy()
+    length = values["length"].fill_null(-1).to_numpy()
+    time = values["time"].cast(pa.int64()).fill_null(0).to_numpy().view("datetime64[us]")
+    each = (np.ones(len(values), np.int64), length, length, length.astype(np.int64), time, time)
+
+    encoded = counts["cell_id"].combine_chunks().dictionary_encode()
+    place = pc.rank(encoded.dictionary).to_numpy().astype(np.int64)[encoded.indices.to_numpy()]
+    lone = np.flatnonzero(((np.bincount(code) == 1) & (length > 0))[code])
+    leader = np.arange(len(values))
+    if len(lone):
+        lone = lone[_groups(code[lone])[0]]
+        order, starts = _groups(place[lone], n[lone])
+        members = code[lone[order]]
+        last_apart = np.repeat(starts + top_values, np.diff(starts, append=len(lone)))
+        leader[members] = members[np.minimum(np.arange(len(lone)), last_apart)]
+
+    order, starts = _groups(leader)
+    pools = _merged(dict(zip(_TRAITS, each)), order, starts)
+    pools["value"] = values["value"].take(order[starts])
+    leads = leader == np.arange(len(values))
+    kept = np.flatnonzero(leads[code])
+    kept = kept[_groups(place[kept])[0]]
+    return cell[kept], n[kept], (np.cumsum(leads) - 1)[code[kept]], pa.table(pools)
+
+
+def _kinds(values: pa.Table) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """A number for each value that those with equal traits share, and the traits of each number."""
+    traits = {name: values[name].to_numpy() for name in _TRAITS}
+    order, starts = _groups(*(trait.astype(np.int64) for trait in traits.values()))
+    kind = np.empty(len(order), np.int64)
+    kind[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
+    return kind, {name: trait[order[starts]] for name, trait in traits.items()}
+
+
+def _merged(
+    traits: dict[str, np.ndarray], rows: np.ndarray, starts: np.ndarray, times: np.ndarray | int = 1
+) -> dict[str, np.ndarray]:
+    """The traits of each run of `rows`, in which a row counts so many `times`."""
+    merged = {}
+    for name, merge in _TRAITS.items():
+        trait = traits[name][rows]
+        merged[name] = merge.reduceat(trait * times if merge is np.add else trait, starts)
+    return merged
+
+
 def _numbered_values(counts: pa.Table) -> tuple[np.ndarray, pa.Table]:
     """Each count's place among the distinct values in code point order, and a count of each."""
     encoded = counts["value"].combine_chunks().dictionary_encode(null_encoding="encode")
@@ -150,29 +220,66 @@ def _numbered_values(counts: pa.Table) -> tuple[np.ndarray, pa.Table]:
     return code, counts.take(example).combine_chunks()
 
 
-def _top_ranks(window: np.ndarray, count: np.ndarray, most: int) -> np.ndarray:
-    """1 to `most` for the highest positive counts of each of the sorted windows, and else 0."""
-    ranks = np.zeros(len(window), np.int64)
-    if most:
-        starts = np.flatnonzero(np.diff(window, prepend=-1))
-        rank = np.arange(len(window)) - np.repeat(starts, np.diff(starts, append=len(window))) + 1
-        ranks[_groups(window, -count)[0][rank <= most]] = rank[rank <= most]
-    return ranks * (count > 0)
+def _run_sums(amounts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Like `np.add.reduceat`, which is slow where most runs are short."""
+    so_far = np.cumsum(amounts)
+    return np.diff(so_far[starts[1:] - 1], prepend=0, append=so_far[-1])
+
+
+def _top_rows(window: np.ndarray, count: np.ndarray, most: int) -> np.ndarray:
+    """The rows with the `most` highest positive counts of each of the sorted windows."""
+    rows = np.flatnonzero(count > 0) if most else np.arange(0)
+    if not len(rows):
+        return rows
+    starts = np.flatnonzero(np.diff(window[rows], prepend=-1))
+    rank = np.arange(len(rows)) - np.repeat(starts, np.diff(starts, append=len(rows)))
+    return rows[_groups(window[rows], -count[rows])[0][rank < most]]
 
 
 def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stable order of rows by their integer keys, and where in it each group starts."""
-    keys = [key - key.min() for key in keys]
-    rows = np.arange(len(keys[0]))
-    widths = [int(part.max()).bit_length() for part in (*keys, rows)]
-    if sum(widths) > 63:
+    packed, widths = _sorted_as_one(*keys, np.arange(len(keys[0])))
+    if packed is None:
         order = np.lexsort(keys[::-1])
-        return order, np.flatnonzero(np.diff([key[order] for key in keys], prepend=-1).any(axis=0))
-    # Sorting plain numbers is several times faster than sorting by keys.
-    packed = np.zeros(len(rows), np.int64)
-    for part, width in zip((*keys, rows), widths):
-        packed <<= width
-        packed |= part
+        return order, _run_starts(*(key[order] for key in keys))
+    return packed & ((1 << widths[-1]) - 1), _run_starts(packed >> widths[-1])
+
+
+def _distinct(*keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of integer keys in order, and how often each occurs."""
+    packed, widths = _sorted_as_one(*keys)
+    if packed is None:
+        order, starts = _groups(*keys)
+        found = [key[order[starts]] for key in keys]
+    else:
+        starts = _run_starts(packed)
+        packed, shifts = packed[starts], sum(widths) - np.cumsum(widths)
+        parts = ((packed >> shift) & ((1 << width) - 1) for shift, width in zip(shifts, widths))
+        found = [part + key.min() for part, key in zip(parts, keys)]
+    return found, np.diff(starts, append=len(keys[0]))
+
+
+def _sorted_as_one(*keys: np.ndarray) -> tuple[np.ndarray | None, list[int]]:
+    """The rows as sorted numbers, if they fit in one, and the bits that each key has in it.
+
+    Sorting plain numbers is several times faster than sorting by keys.
+    """
+    least = [int(key.min()) for key in keys]
+    widths = [(int(key.max()) - low).bit_length() for key, low in zip(keys, least)]
+    if sum(widths) > 63:
+        return None, widths
+    packed = np.zeros(len(keys[0]), np.int64)
+    for key, low, width in zip(keys, least, widths):
+        if width:
+            packed <<= width
+            packed |= key - low if low else key
     packed.sort()
-    starts = np.flatnonzero(np.diff(packed >> widths[-1], prepend=-1))
-    return packed & ((1 << widths[-1]) - 1), starts
+    return packed, widths
+
+
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    differs = np.zeros(len(keys[0]), bool)
+    differs[0] = True
+    for key in keys:
+        differs[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(differs)

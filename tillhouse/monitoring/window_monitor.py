@@ -139,7 +139,8 @@ class WindowMonitor:
         """
         routes = self.windows.routes(self._cells.read(), F.col("changed_in") >= since, self._totals)
         routes = materialise(routes if self.cover.drift else routes.where("is_now"), "routes")
-        windows = routes.select("window_id", "size_now", "about.*").distinct()
+        # Spark takes these for as many as the routes. Stored, they are seen to be far fewer.
+        windows = materialise(routes.select("window_id", *SIZES, "about.*").distinct(), "windows")
         counts = self.value_counts.on_days(days_in(routes)) if since else self.value_counts.read()
 
         cover, window, parts = self.cover, ["window_id"], []
@@ -147,9 +148,10 @@ class WindowMonitor:
         if tallied := [*texts, *cover.frequent]:
             listed = cover.top_values if cover.frequent else 0
             tallies = window_tallies(counts.where(_is_one_of(tallied)), routes, self._times, listed)
+            tallies = tallies.where(_is_one_of(texts) | F.isnotnull("value"))
             tallies = materialise(tallies, "tallies") if texts and listed else tallies
         if texts:
-            sizes = routes.select(*window, *SIZES).distinct()
+            sizes = windows.select(*window, *SIZES)
             sized = tallies.where(_is_one_of(texts)).join(sizes, window, "left")
             strings = columns_of_type(self.schema, StringType)
             parts.append((measures.measure_tallies(sized, window, strings, self._times), False))
@@ -166,7 +168,7 @@ class WindowMonitor:
         if cover.frequent:
             present = tallies.where(_is_one_of(cover.frequent))
             metrics = measures.with_frequent_items(metrics, present, window, cover.top_values)
-        return metrics.join(windows.drop(*self._totals), "window_id")
+        return metrics.join(windows.drop("size_before", *self._totals), "window_id")
 
     def _paired_numbers(
         self, counts: DataFrame, routes: DataFrame, columns: Sequence[str]

@@ -43,7 +43,9 @@ def fact_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> D
     """The facts and any raw columns to `keep`, computed on all cores so that they can be stored."""
     lines = silver.clean_orders(read_input(spark, data_dir, "raw_orders", spread=True), keep)
     dimensions = clean_customers(spark, data_dir), clean_products(spark, data_dir)
-    return facts.fact_orders(lines, *dimensions, keep)
+    # Hot keys show as well before the drop rules, for which every number would be parsed.
+    unchecked = silver.type_orders(read_input(spark, data_dir, "raw_orders"))
+    return facts.fact_orders(lines, *dimensions, keep, skewed_like=unchecked)
 
 
 def stored(rows: DataFrame, name: str) -> AppendTable:
