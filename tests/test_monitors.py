@@ -215,3 +215,18 @@ def test_every_value_of_a_shared_tally_counts_in_the_significance_test(spark, pa
     shown = ("distance", "statistic", "degrees_of_freedom")
     assert tuples(monitor.drift_metrics.read(), *shown) == [pytest.approx((0.5, 200, 299))]
     assert not re.search(r"Keys .*\bvalue#", plan_of(monitor._measure(since=0)))
+
+
+def test_copies_of_numbers_are_not_shuffled_when_routes_are_many(spark, path, without_broadcast):
+    records = [
+        (MONDAY + timedelta(day, minutes=n), None, None, None, n)
+        for day in (0, 1)
+        for n in range(100 * day, 100 * day + 200)
+    ]
+    monitor = monitor_at(spark, path, (DAY,), Coverage(drift=("time", "amount")), slices=())
+    monitor.absorb(frame(spark, LAYOUT, records))
+    assert tuples(monitor.drift_metrics.read(), "wasserstein", "distance", "statistic") == [
+        pytest.approx((100, 0.5, 5)),
+        pytest.approx((6000, 0.5, 5)),
+    ]
+    assert not re.search(r"Keys .*\bvalue#", plan_of(monitor._measure(since=0)))

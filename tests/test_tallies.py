@@ -90,3 +90,20 @@ def test_counts_reach_their_shards_without_a_join_by_cell(spark):
 def test_distinct_rows_are_counted_however_wide_their_keys(large):
     keys, repeats = tallies._distinct(np.array([large, 0, large, 0]), np.array([5, 7, 5, -1]))
     assert list(zip(*keys, repeats)) == [(0, -1, 1), (0, 7, 1), (large, 5, 2)]
+
+
+def test_equal_numbers_and_offsets_are_paired_across_shards(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "_COUNTS_PER_SHARD", 2)
+    amounts = {1: ["-0.0", "1.5", "NaN", None, "7"], 2: ["0.0", "1.50", "NaN", None]}
+    counts = [(cell, "amount", value, cell, 0) for cell in amounts for value in amounts[cell]]
+    counts += [(c, "time", f"1970-01-01 0{c}:0{m}:00.5", c, 0) for c in (1, 2) for m in range(6)]
+    routes = frame(spark, ROUTES, [(1, 0, 0, 20, False), (2, 0, 0, 20, True)])
+    routes = routes.selectExpr("*", "make_timestamp_ntz(1970, 1, 1, cell_id, 0, 0) AS source_start")
+
+    paired = tallies.window_numbers(frame(spark, COUNTS, counts), routes, ["time"]).collect()
+    found = [(row.column_name, str(row.value), row.now, row.before) for row in paired]
+    assert sorted(found) == sorted(
+        [("amount", value, 2, 1) for value in ("0.0", "1.5", "nan", "None")]
+        + [("amount", "7.0", 0, 1)]
+        + [("time", str(60 * minute + 0.5), 2, 1) for minute in range(6)]
+    )

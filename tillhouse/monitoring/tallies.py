@@ -4,20 +4,22 @@ Profiles and drift of texts depend on how often values occur, not on what they a
 how many `values` have the counts `now` and `before`, whether they are null (`is_null`), their
 `shortest`, `longest` and `total_length`, and as times their `first_time` and `last_time`. The empty
 text shares no row. A million ids that occur once in a window are then one row instead of a million.
+Numbers are added up for the windows in the same way, but each keeps its row.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.rows import named
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialise
 
@@ -27,7 +29,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _COUNTS_PER_SHARD = 400_000
 # A task takes as many windows at once as have about this many counts.
 _COPIES_AT_ONCE = 1 << 17
+_SECONDS_PER_HOUR = 3600
 
+_PAIRED_NUMBERS = "column_name string, window_id long, value double, now long, before long"
 _TALLIES = """
     column_name string, window_id long, now long, before long, is_null boolean, values long,
     shortest int, longest int, total_length long, first_time timestamp_ntz, last_time timestamp_ntz,
@@ -61,9 +65,48 @@ def window_tallies(
 ) -> DataFrame:
     """The tallies of each `window_id` and `column_name`, from the counts of cells and their routes.
 
-    The counts of a column and period are cut by value into shards of bounded size. Each shard meets
-    the routes of its period in one task, which adds its counts up for all windows. In every shard,
-    the `top_values` most frequent values of a window keep a row of their own, with the `value`.
+    In every shard, the `top_values` most frequent values of a window keep a row of their own, with
+    the `value`.
+    """
+
+    def tally(counts: pa.Table, cells: pa.Table) -> pa.Table:
+        return _tally_shard(counts, cells, top_values)
+
+    value = F.col("value")
+    traits = {"value": value.cast("binary"), "length": F.length(value), "time": _time(times)}
+    tallies = _shards(counts, routes, value, named(traits)).applyInArrow(tally, _TALLIES)
+    return tallies.withColumn("value", value.cast("string"))
+
+
+def window_numbers(counts: DataFrame, routes: DataFrame, times: Sequence[str] = ()) -> DataFrame:
+    """Each number's counts `now` and `before` by `window_id` and `column_name`.
+
+    The columns in `times` count as the seconds since the `source_start` of their route.
+    """
+    is_time, seconds = F.col("column_name").isin(list(times)), _seconds(F.col("value"))
+    number = F.when(is_time, seconds).otherwise(F.col("value").try_cast("double"))
+    # Windows start on the hour, so this keeps times together that are equally far into theirs.
+    key = F.when(is_time, F.pmod(F.floor(seconds), _SECONDS_PER_HOUR)).otherwise(number)
+
+    def pair(counts: pa.Table, cells: pa.Table) -> pa.Table:
+        return _pair_shard(counts, cells, times)
+
+    origin = _seconds(F.col("source_start")).alias("origin")
+    shards = _shards(counts, routes, key, [number.alias("value")], [origin])
+    return shards.applyInArrow(pair, _PAIRED_NUMBERS)
+
+
+def _shards(
+    counts: DataFrame,
+    routes: DataFrame,
+    key: Column,
+    of_counts: Sequence[Column],
+    of_routes: Sequence[Column] = (),
+) -> PandasCogroupedOps:
+    """Cut the counts of each column and period by `key` into shards of bounded size.
+
+    Routes make up to a dozen copies of a count. Each shard meets the routes of its period in one
+    task, which adds the copies up for all windows without shuffling them.
     """
     daily = counts.groupBy("day", "column_name").count()
     sizes = daily.join(routes.select("day", "period").distinct(), "day")
@@ -77,54 +120,93 @@ def window_tallies(
         rows = rows.withColumn("number", number).select(shard, *columns)
         return rows.repartition(shuffle_partitions(rows.sparkSession), "shard").groupBy("shard")
 
-    counts = dealt(
-        counts.join(sizes, ["day", "column_name"]),
-        F.pmod(F.xxhash64("value"), "shards"),
-        *("cell_id", "n", F.col("value").cast("binary").alias("value")),
-        *(F.length("value").alias("length"), _time(times).alias("time")),
-    )
-    targets = F.collect_list(F.struct("window_id", "is_now")).alias("targets")
+    counts = counts.join(sizes, ["day", "column_name"])
+    counts = dealt(counts, F.pmod(F.xxhash64(key), "shards"), "cell_id", "n", *of_counts)
+    targets = F.collect_list(F.struct("window_id", "is_now", *of_routes)).alias("targets")
     cells = routes.groupBy("period", F.col("cell_id").alias("source")).agg(targets)
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     cells = cells.join(sizes.drop("day").distinct(), "period")
     cells = dealt(cells, every_shard, "column_name", "source", "targets")
-
-    def tally(counts: pa.Table, cells: pa.Table) -> pa.Table:
-        return _tally_shard(counts, cells, top_values)
-
-    tallies = counts.cogroup(cells).applyInArrow(tally, _TALLIES)
-    return tallies.withColumn("value", F.col("value").cast("string"))
+    return counts.cogroup(cells)
 
 
 def _time(times: Sequence[str]) -> Column:
     return F.when(F.col("column_name").isin(list(times)), F.col("value").try_cast("timestamp_ntz"))
 
 
+def _seconds(time: Column) -> Column:
+    """The seconds since 1970 of a time without zone, or of its text."""
+    elapsed = time.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    return elapsed.cast("decimal(20,6)").cast("double")
+
+
+class _Routes:
+    """The routes of a shard's `cells`, for counts that are sorted by their `cell`."""
+
+    def __init__(self, cells: pa.Table, cell: np.ndarray):
+        targets = cells["targets"].combine_chunks()
+        source = cells["source"].to_numpy()[targets.value_parent_indices().to_numpy()]
+        self.targets = pa.Table.from_struct_array(targets.flatten())
+        self.window_ids, self._window = np.unique(self.targets["window_id"], return_inverse=True)
+        self._is_now = self.targets["is_now"].to_numpy()
+        self._first = np.searchsorted(cell, source)
+        self._size = np.searchsorted(cell, source, "right") - self._first
+
+    def copies(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some windows at a time, the route and the row of each copy of a count."""
+        used = np.flatnonzero(self._size)
+        if not len(used):
+            return
+        turn = np.cumsum(np.bincount(self._window, self._size)).astype(np.int64) // _COPIES_AT_ONCE
+        order, starts = _groups(turn[self._window[used]])
+        for routes in np.split(used[order], starts[1:]):
+            size = self._size[routes]
+            row = np.repeat(self._first[routes] + size - np.cumsum(size), size)
+            yield np.repeat(routes, size), row + np.arange(len(row))
+
+    def paired(self, route: np.ndarray, value: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Add up copies. Gives, in order, the place in `window_ids`, the value, now and before."""
+        place = self._window[route]
+        order, starts = _groups(place, value)
+        now, one = _run_sums((n * self._is_now[route])[order], starts), order[starts]
+        return place[one], value[one], now, _run_sums(n[order], starts) - now
+
+
+def _pair_shard(counts: pa.Table, cells: pa.Table, times: Sequence[str]) -> pa.Table:
+    if not len(counts):
+        return pa.table({})
+    counts, name = counts.sort_by("cell_id"), cells["column_name"][0]
+    routes, n = _Routes(cells, counts["cell_id"].to_numpy()), counts["n"].to_numpy()
+    # Adding zero makes -0.0 the same as 0.0.
+    number, is_null = counts["value"].to_numpy() + 0.0, counts["value"].is_null().to_numpy()
+    origin = routes.targets["origin"].to_numpy()
+
+    def pair(route: np.ndarray, row: np.ndarray) -> pa.Table:
+        values = number[row] - origin[route] if name.as_py() in times else number[row]
+        encoded = pa.array(values, mask=is_null[row]).dictionary_encode(null_encoding="encode")
+        place, value, now, before = routes.paired(route, encoded.indices.to_numpy(), n[row])
+        return pa.table(
+            {
+                "column_name": pa.repeat(name, len(place)),
+                "window_id": routes.window_ids[place],
+                "value": encoded.dictionary.take(value),
+                "now": now,
+                "before": before,
+            }
+        )
+
+    return pa.concat_tables([pair(*copies) for copies in routes.copies()] or [pa.table({})])
+
+
 def _tally_shard(counts: pa.Table, cells: pa.Table, top_values: int) -> pa.Table:
     if not len(counts):
         return pa.table({})
     cell, n, code, values = _pooled_counts(counts, top_values)
     kind, kinds = _kinds(values)
-    filled = np.sign(kinds["longest"])
-
-    targets = cells["targets"].combine_chunks()
-    source = cells["source"].to_numpy()[targets.value_parent_indices().to_numpy()]
-    window_id, is_now = (part.to_numpy(False) for part in targets.flatten().flatten())
-    window_ids, window = np.unique(window_id, return_inverse=True)
-    first = np.searchsorted(cell, source)
-    size = np.searchsorted(cell, source, "right") - first
-
-    def tally(routes: np.ndarray) -> pa.Table:
-        copies = size[routes]
-        row = np.repeat(first[routes] + copies - np.cumsum(copies), copies)
-        row += np.arange(len(row))
-        place, on_side = np.repeat(window[routes], copies), np.repeat(is_now[routes], copies)
-        value, amount = code[row], n[row]
-        order, starts = _groups(place, value)
-        now = _run_sums((amount * on_side)[order], starts)
-        before = _run_sums(amount[order], starts) - now
-        place, value = place[order[starts]], value[order[starts]]
+    routes, filled = _Routes(cells, cell), np.sign(kinds["longest"])
 
+    def tally(route: np.ndarray, row: np.ndarray) -> pa.Table:
+        place, value, now, before = routes.paired(route, code[row], n[row])
         alike = kind[value]
         top = _top_rows(place, now * (filled[alike] >= 0), top_values)
         # A listed value is a kind of its own, numbered after the shared ones.
@@ -138,7 +220,7 @@ def _tally_shard(counts: pa.Table, cells: pa.Table, top_values: int) -> pa.Table
         return pa.table(
             {
                 "column_name": pa.repeat(cells["column_name"][0], len(one)),
-                "window_id": window_ids[place[one]],
+                "window_id": routes.window_ids[place[one]],
                 "now": now[one],
                 "before": before[one],
                 "is_null": filled[alike[one]] < 0,
@@ -147,12 +229,7 @@ def _tally_shard(counts: pa.Table, cells: pa.Table, top_values: int) -> pa.Table
             }
         )
 
-    used = np.flatnonzero(size)
-    if not len(used):
-        return pa.table({})
-    turn = np.cumsum(np.bincount(window, size)).astype(np.int64) // _COPIES_AT_ONCE
-    order, starts = _groups(turn[window[used]])
-    return pa.concat_tables(map(tally, np.split(used[order], starts[1:])))
+    return pa.concat_tables([tally(*copies) for copies in routes.copies()] or [pa.table({})])
 
 
 def _pooled_counts(

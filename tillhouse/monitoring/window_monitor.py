@@ -13,12 +13,11 @@ from pyspark.sql.types import NumericType, StringType, StructType, TimestampNTZT
 from tillhouse.concurrency import run_together
 from tillhouse.functions.totals import sums
 from tillhouse.monitoring import classification, measures
-from tillhouse.monitoring.counts import SIZES, cell_counts, pair_counts
-from tillhouse.monitoring.tallies import window_tallies
+from tillhouse.monitoring.counts import SIZES, cell_counts
+from tillhouse.monitoring.tallies import window_numbers, window_tallies
 from tillhouse.monitoring.windows import Windows
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.keyed import signed_copies
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.daily_table import DailyTable, days_in
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.schemas import columns_of_type
@@ -156,7 +155,7 @@ class WindowMonitor:
             strings = columns_of_type(self.schema, StringType)
             parts.append((measures.measure_tallies(sized, window, strings, self._times), False))
         if numbers := [name for name in cover.columns if name in self._numbers + self._times]:
-            paired = self._paired_numbers(counts, routes, numbers)
+            paired = window_numbers(counts.where(_is_one_of(numbers)), routes, self._times)
             parts.append((measures.measure_numbers(paired, window), True))
         if cover.classifier:
             quality = classification.with_quality(windows.select(*window, *self._totals))
@@ -170,26 +169,6 @@ class WindowMonitor:
             metrics = measures.with_frequent_items(metrics, present, window, cover.top_values)
         return metrics.join(windows.drop("size_before", *self._totals), "window_id")
 
-    def _paired_numbers(
-        self, counts: DataFrame, routes: DataFrame, columns: Sequence[str]
-    ) -> DataFrame:
-        """Each number's counts in each window and in the one before it.
-
-        Routes make up to a dozen copies of a count. Those of one value and period are made in one
-        task, which adds them up without shuffling them. A period bounds how many cells that takes.
-        """
-        counts = counts.where(_is_one_of(columns)).drop("day")
-        counts = counts.join(routes.select("cell_id", "period").distinct(), "cell_id")
-        is_time, value = _is_one_of(self._times), F.col("value")
-        number = F.when(is_time, _seconds(value)).otherwise(value.try_cast("double"))
-        counts = counts.withColumn("value", number)
-        together = ["period", "column_name", "value"]
-        counts = counts.repartition(shuffle_partitions(self.spark), *together)
-        copies = counts.join(routes.drop("about"), ["cell_id", "period"])
-        origin = F.when(is_time, _seconds(F.col("source_start"))).otherwise(0.0)
-        copies = copies.withColumn("value", value - origin)
-        return pair_counts(copies, ["window_id", "period"], F.col("is_now"))
-
     def _profile_rows(self, metrics: DataFrame) -> DataFrame:
         listed = metrics.where(_is_one_of((*self.cover.profile, *self.cover.frequent, WHOLE_TABLE)))
         listed = listed.where(~(F.col("as_number") & _is_one_of(self._times)))
@@ -204,9 +183,3 @@ class WindowMonitor:
 
 def _is_one_of(columns: Sequence[str]) -> Column:
     return F.col("column_name").isin(*columns)
-
-
-def _seconds(time: Column) -> Column:
-    """The seconds since 1970 of a time without zone, or of its text."""
-    elapsed = time.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
-    return elapsed.cast("decimal(20,6)").cast("double")
