@@ -1,5 +1,7 @@
 import hashlib
 import random
+import re
+import string
 from collections import Counter
 from os.path import commonprefix
 
@@ -10,14 +12,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose
-from tests.support import tuples
+from tests.support import frame, tuples
 from tillhouse.llm.batches import offsets_of
 from tillhouse.llm.hashing import BASE, PrefixHashes
 from tillhouse.llm.queries import repeated_passages
-from tillhouse.llm.repeat_runs import Matcher, run_widths
+from tillhouse.llm.repeat_runs import CHUNK_BYTES, Matcher, run_widths
 from tillhouse.llm.repeats import remove_repeats
+from tillhouse.llm.short_passages import repeated_short_passages
 from tillhouse.llm.suffix_sort import Suffixes, sorted_neighbours
 
+WORD_PART = re.compile(rf"[^\s{re.escape(string.punctuation)}]+".encode())
+
 
 def covered_by_brute_force(texts: list[bytes], window: int) -> list[np.ndarray]:
     def windows(text: bytes) -> list[bytes]:
@@ -32,10 +37,33 @@ def covered_by_brute_force(texts: list[bytes], window: int) -> list[np.ndarray]:
     return masks
 
 
+def covered_with_passages(texts: list[bytes], window: int, words: int) -> list[np.ndarray]:
+    def passages(text: bytes) -> set[tuple[int, int]]:
+        found, edges = list(re.finditer(rb"\S+", text)), set()
+        for first, last in zip(found, found[words - 1 :]):
+            *_, head = first, *WORD_PART.finditer(text, *first.span())
+            tail = WORD_PART.search(text, *last.span()) or last
+            edges |= {(first.start(), last.end()), (head.start(), tail.end())}
+        return edges
+
+    seen = Counter(text[start:stop] for text in texts for start, stop in passages(text))
+    masks = covered_by_brute_force(texts, window)
+    for text, mask in zip(texts, masks):
+        for start, stop in passages(text):
+            if seen[text[start:stop]] > 1:
+                mask[start:stop] = True
+    return masks
+
+
 def remaining(text: bytes, covered: np.ndarray) -> bytes:
     return np.frombuffer(text, np.uint8)[~covered].tobytes()
 
 
+def summary(text: bytes, covered: np.ndarray) -> tuple[int, int, str]:
+    spans = np.sum(np.diff(covered * 1, prepend=0) == 1)
+    return covered.sum(), spans, hashlib.sha256(remaining(text, covered)).hexdigest()
+
+
 @pytest.mark.parametrize("base", [BASE, 1], ids=["sound hash", "colliding hash"])
 @given(st.text("ab", min_size=1, max_size=60).map(str.encode))
 @settings(max_examples=50)
@@ -69,16 +97,80 @@ def test_one_task_finds_what_brute_force_finds(pick, window):
 def test_query_equals_brute_force(spark, corpus_dir):
     table = pq.read_table(f"{corpus_dir}/documents.parquet").sort_by("doc_id").to_pydict()
     texts = [(text or "").encode() for text in table["text"]]
+    cuts = covered_by_brute_force(texts, 400), covered_with_passages(texts, 400, 51)
     wanted = [
-        (
-            *(doc_id, len(text), covered.sum(), np.sum(np.diff(covered * 1, prepend=0) == 1)),
-            hashlib.sha256(remaining(text, covered)).hexdigest(),
-        )
-        for doc_id, text, covered in zip(table["doc_id"], texts, covered_by_brute_force(texts, 400))
+        (doc_id, len(text), *summary(text, by_bytes), *summary(text, with_passages))
+        for doc_id, text, by_bytes, with_passages in zip(table["doc_id"], texts, *cuts)
     ]
     assert tuples(repeated_passages(spark, corpus_dir)) == wanted
 
 
+def test_query_shows_passages_of_over_fifty_words_beside_the_cut_by_bytes(spark, tmp_path):
+    passage, fifty = (" ".join(map(str, each)) for each in (range(1000, 1051), range(2000, 2050)))
+    long = f"{passage} {'=' * 150}"
+    cases = [
+        (f"one {passage} two", 0, 254),
+        (f'three: "{passage}".', 0, 254),
+        *2 * [(long, 405, 405)],
+        (f"four {fifty} five", 0, 0),
+        (f"six {fifty} seven", 0, 0),
+        (None, 0, 0),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, *_) in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    cut = repeated_passages(spark, str(tmp_path))
+    wanted = [(n, *removed) for n, (_, *removed) in enumerate(cases)]
+    assert tuples(cut, "doc_id", "n_removed", "n_removed_with_passages") == wanted
+
+
+@pytest.mark.parametrize("words", [2, 5, 12])
+def test_both_cuts_equal_brute_force(spark, without_broadcast, words):
+    pick, window = random.Random(words), 9 * words
+    phrases = [prose(pick.randint(1, 2 * words), n) for n in range(150)]
+    joints = [" ", " ", "  ", "\n", ".", '" ', " - "]
+    texts = [
+        "".join(pick.choice(phrases) + pick.choice(joints) for _ in range(pick.randint(0, 6)))
+        for _ in range(100)
+    ]
+    rows = [*2 * [(None, "q " * words)], *enumerate([*texts, "y " * words, "z " * (words + 1)])]
+    docs, texts = documents(spark, rows), [text.encode() for _, text in rows]
+    cut = remove_repeats(docs, window, whole_characters=False, min_words=words, both_cuts=True)
+    by_bytes = map(remaining, texts, covered_by_brute_force(texts, window))
+    with_passages = map(remaining, texts, covered_with_passages(texts, window, words))
+    wanted = list(zip((doc_id for doc_id, _ in rows), by_bytes, with_passages))
+    assert tuples(cut, "doc_id", "byte_remaining", "remaining") == wanted
+
+
+def test_the_edges_of_chunks_neither_hide_nor_invent_passages(spark):
+    text = bytearray(prose(500_000).replace("é", "r").encode())
+    for n in range(1, 21):
+        passage = f" x{n}x y{n} z{n}z ".encode()
+        text[n * CHUNK_BYTES - n + 3 : n * CHUNK_BYTES - n + 3 + len(passage)] = passage
+    copies = [f"x{n}x y{n} z{n}z" for n in range(1, 21)]
+    others = [f"{n}x y{n} z{n}z" for n in range(1, 21)]
+    docs = documents(spark, enumerate([text.decode(), *copies, *others]))
+    cut = remove_repeats(docs, min_words=3)
+    wanted = [re.sub("|".join(copies), "", text.decode()), *20 * [""], *others]
+    assert tuples(cut, "doc_id", cut.remaining.cast("string")) == list(enumerate(wanted))
+
+
+def test_common_and_rare_short_passages_are_cut_alike(spark):
+    passages = [*1500 * ["said by very many"], *2 * ["said by only two"]]
+    docs = documents(spark, [(n, f"{n} {passage} {n}") for n, passage in enumerate(passages)])
+    cut = remove_repeats(docs, min_words=4)
+    wanted = [(n, f"{n}  {n}") for n in range(len(passages))]
+    assert tuples(cut, "doc_id", cut.remaining.cast("string")) == wanted
+
+
+def test_passages_within_known_repeats_are_not_listed_word_by_word(spark):
+    text = prose(1000).encode()
+    texts = frame(spark, "row binary, text binary", [(b"a", text), (b"b", text)])
+    whole = [{"start": 0, "stop": len(text)}]
+    layout = "row binary, spans array<struct<start: long, stop: long>>"
+    known = frame(spark, layout, [(b"a", whole), (b"b", whole)])
+    assert repeated_short_passages(texts, known, 51, 400).isEmpty()
+
+
 def test_hot_passages_are_exact_across_the_parts_of_their_groups(spark, setting, without_broadcast):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     pick, passage = random.Random(0), prose(20)[:56]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.extraction import extract_articles
@@ -73,14 +73,26 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are cut out."""
-    cut = remove_repeats(_documents(spark, data_dir), min_bytes=400, whole_characters=False)
+    """What each document loses when all repeated strings of 400 bytes are cut out.
+
+    A passage of over fifty words is often shorter than that. The columns that end in
+    `_with_passages` describe the cut that takes such repeated passages as well.
+    """
+
+    def summary(spans: str, remaining: str, suffix: str = "") -> list[Column]:
+        return [
+            (F.col("n_bytes") - F.length(remaining)).alias(f"n_removed{suffix}"),
+            F.size(spans).cast("long").alias(f"n_spans{suffix}"),
+            F.sha2(remaining, 256).alias(f"kept_sha256{suffix}"),
+        ]
+
+    docs = _documents(spark, data_dir)
+    cut = remove_repeats(docs, min_bytes=400, whole_characters=False, min_words=51, both_cuts=True)
     return cut.select(
         "doc_id",
         "n_bytes",
-        (F.col("n_bytes") - F.length("remaining")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("remaining", 256).alias("kept_sha256"),
+        *summary("byte_spans", "byte_remaining"),
+        *summary("spans", "remaining", "_with_passages"),
     )
 
 

@@ -13,11 +13,15 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from tillhouse.llm.batches import expand, group_bounds
+from tillhouse.llm.batches import expand, group_bounds, list_offsets
 from tillhouse.llm.hashing import PrefixHashes
 from tillhouse.llm.suffix_sort import Suffixes, sorted_neighbours
 
+# Small enough for the hashes of a chunk to stay in the processor's cache.
+CHUNK_BYTES = 1 << 17
+
 _NARROWING = 16
 _POSITION_BITS = 32
 
@@ -47,6 +51,17 @@ def run_widths(window: int) -> list[int]:
     return widths
 
 
+def cores_of(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every `width` consecutive hashes, the position of the lowest, or the first of several."""
+    positions = np.arange(len(hashes), dtype=np.uint64)
+    lowest = hashes >> _POSITION_BITS << _POSITION_BITS | positions
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
+    return lowest.view(np.int64) & ((1 << _POSITION_BITS) - 1)
+
+
 class Matcher:
     """Compares runs over one buffer of bytes, and remembers the repeats that this proves."""
 
@@ -58,18 +73,12 @@ class Matcher:
     def runs_of(self, offsets: np.ndarray, width: int) -> Runs:
         """The runs of all windows that lie within one of the texts that the offsets delimit."""
         hashes = self._hashes.of_all(self._window - width + 1)
-        positions = np.arange(len(hashes), dtype=np.uint64)
-        lowest = hashes >> _POSITION_BITS << _POSITION_BITS | positions
-        reach = 1
-        while reach < width:
-            step = min(reach, width - reach)
-            lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
-
-        cuts = np.concatenate([group_bounds(lowest), offsets, offsets - self._window + 1])
-        cuts = np.unique(cuts.clip(0, len(lowest)))
+        cores = cores_of(hashes, width)
+        cuts = np.concatenate([group_bounds(cores), offsets, offsets - self._window + 1])
+        cuts = np.unique(cuts.clip(0, len(cores)))
         start, stop = cuts[:-1], cuts[1:] + self._window - 1
         owner = np.searchsorted(offsets, start, "right") - 1
-        core = (lowest[start] % (1 << _POSITION_BITS)).astype(np.int64)
+        core = cores[start]
         key, settled = hashes[core].view(np.int64), np.zeros(len(core), bool)
         runs = Runs(owner, start, core, stop, key, settled)
         return runs.take(stop <= offsets[owner + 1])
@@ -117,6 +126,13 @@ class Matcher:
         return merge_spans(*np.concatenate(self._spans, axis=1))
 
 
+def flat_spans(spans: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """The owner, start and stop of listed spans, once their texts are laid out at these offsets."""
+    owner, _ = expand(np.diff(list_offsets(spans)))
+    start, stop = (edge.to_numpy() + offsets[owner] for edge in spans.flatten().flatten())
+    return np.stack([owner, start, stop])
+
+
 def merge_spans(
     owner: np.ndarray, start: np.ndarray, stop: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

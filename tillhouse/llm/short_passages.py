@@ -1,4 +1,8 @@
-"""Find repeated passages that have many words but too few bytes for a search by bytes."""
+"""Find repeated passages that have many words but too few bytes for a search by bytes.
+
+As in `repeat_runs`, equal windows have an equal core: here, their lowest-hashing stretch of inner
+words. Windows are only compared if their core recurs and one of them is not a known repeat.
+"""
 
 from __future__ import annotations
 
@@ -8,57 +12,112 @@ from functools import partial
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Batches, Columns, flat_bytes, map_batches, slices
+from tillhouse.llm.batches import Batches, Columns, flat_bytes, group_bounds, map_batches, slices
+from tillhouse.llm.hashing import PrefixHashes
+from tillhouse.llm.repeat_runs import CHUNK_BYTES, cores_of, flat_spans, merge_spans, run_widths
 from tillhouse.sources.scratch import materialise
 
 _IN_WORD = ~np.isin(np.arange(256), list(string.whitespace.encode()))
 _IS_LETTER = _IN_WORD & ~np.isin(np.arange(256), list(string.punctuation.encode()))
+_CROWDED_ROWS = 1024
 
 
-def repeated_short_passages(texts: DataFrame, words: int, under_bytes: int) -> DataFrame:
-    """The `row`, `start` and `stop` of each short passage of so many words that occurs twice.
+def repeated_short_passages(
+    texts: DataFrame, known: DataFrame, words: int, under_bytes: int
+) -> DataFrame:
+    """For each `row` that has any, the short `passages` of so many words that occur twice.
 
+    They may overlap, and those that lie within the `known` spans of their row may be left out.
     White space separates words. A passage may also begin or end at ASCII punctuation within one,
     so that quotes or a full stop do not hide a copy. Passages are named by a 128-bit hash.
     """
+    task = partial(_list_cores, words=words, under_bytes=under_bytes)
+    layout = "row binary, key long, several boolean, settled boolean"
+    cores = materialise(map_batches(texts.join(known, "row", "left"), task, layout), "word-cores")
+    in_doubt = ((F.count("*") > 1) | F.bool_or("several")) & ~F.bool_and("settled")
+    wanted = _having(cores, "key", in_doubt).groupBy("row").agg(F.collect_set("key").alias("keys"))
+
     task = partial(_list_passages, words=words, under_bytes=under_bytes)
-    passages = map_batches(texts, task, "row binary, start long, stop long, digest binary")
-    passages = materialise(passages, "short-passages")
-    recurring = passages.groupBy("digest").count().where(F.col("count") > 1)
-    return passages.join(recurring, "digest", "left_semi").drop("digest")
+    layout = "row binary, start long, stop long, digest binary"
+    passages = materialise(map_batches(texts.join(wanted, "row"), task, layout), "short-passages")
+    repeated = _having(passages, "digest", F.count("*") > 1).groupBy("row")
+    return repeated.agg(F.collect_set(F.struct("start", "stop")).alias("passages"))
+
+
+def _having(rows: DataFrame, key: str, condition: Column) -> DataFrame:
+    """The rows whose group meets the condition. Crowded groups are picked out before a shuffle."""
+    groups = rows.groupBy(key).agg(condition.alias("met"), F.count("*").alias("members"))
+    groups = materialise(groups.where("met"), "groups")
+    crowded = materialise(groups.where(F.col("members") > _CROWDED_ROWS), "crowded-groups")
+    others = rows.join(crowded, key, "left_anti").join(groups, key, "left_semi")
+    return rows.join(crowded, key, "left_semi").unionByName(others)
+
+
+def _list_cores(batches: Batches, words: int, under_bytes: int) -> Iterator[Columns]:
+    """For consecutive windows with one key: whether it is in several places, and all are known."""
+    for batch in slices(batches, "text"):
+        data, offsets = flat_bytes(batch["text"])
+        _, known_starts, known_stops = merge_spans(*flat_spans(batch["spans"], offsets))
+        known_until = np.append(0, known_stops)
+        for owner, start, stop, core, key in _windows(data, offsets, words, under_bytes):
+            bounds = group_bounds(owner, key)
+            first, last = bounds[:-1], bounds[1:] - 1
+            covered = stop <= known_until[np.searchsorted(known_starts, start, "right")]
+            settled = np.logical_and.reduceat(covered, first)
+            yield batch["row"].take(owner[first]), key[first], core[first] != core[last], settled
 
 
 def _list_passages(batches: Batches, words: int, under_bytes: int) -> Iterator[Columns]:
     for batch in slices(batches, "text"):
         data, offsets = flat_bytes(batch["text"])
-        start, stop = _short_windows(data, offsets, words, under_bytes)
-        owner = np.searchsorted(offsets, start, "right") - 1
-        in_one_text = stop <= offsets[owner + 1]
-        owner, start, stop = owner[in_one_text], start[in_one_text], stop[in_one_text]
-        source, edges = data.tobytes(), zip(start.tolist(), stop.tolist())
-        digests = [xxhash.xxh3_128_digest(source[first:end]) for first, end in edges]
-        yield batch["row"].take(owner), start - offsets[owner], stop - offsets[owner], digests
+        source, wanted = data.tobytes(), np.sort(batch["keys"].flatten().to_numpy())
+        for owner, start, stop, _, key in _windows(data, offsets, words, under_bytes):
+            chosen = wanted.take(np.searchsorted(wanted, key), mode="clip") == key
+            owner, start, stop = owner[chosen], start[chosen], stop[chosen]
+            edges = zip(start.tolist(), stop.tolist())
+            digests = [xxhash.xxh3_128_digest(source[first:end]) for first, end in edges]
+            yield batch["row"].take(owner), start - offsets[owner], stop - offsets[owner], digests
 
 
-def _short_windows(
+def _windows(
     data: np.ndarray, offsets: np.ndarray, words: int, under_bytes: int
-) -> np.ndarray:
-    """The distinct starts and stops of windows of words, whole and without their outer parts."""
+) -> Iterator[Columns]:
+    """Chunk by chunk, the owner, start, stop, core and key of the short windows of the texts."""
+    for first in range(0, len(data), CHUNK_BYTES):
+        # The byte before tells whether a word starts with the chunk.
+        shift = max(first - 1, 0)
+        chunk = data[shift : first + CHUNK_BYTES + under_bytes]
+        within = (offsets - shift).clip(0, len(chunk))
+        start, stop, core, key = _short_windows(chunk, within, words, under_bytes)
+        start, stop = start + shift, stop + shift
+        owner = np.searchsorted(offsets, start, "right") - 1
+        own = (start >= first) & (start < first + CHUNK_BYTES) & (stop <= offsets[owner + 1])
+        yield owner[own], start[own], stop[own], core[own], key[own]
+
+
+def _short_windows(data: np.ndarray, offsets: np.ndarray, words: int, under_bytes: int) -> Columns:
+    """The start, stop, core and key of windows of words, whole and without their outer parts."""
     starts, stops = _stretches(_IN_WORD[data], offsets)
     part_starts, part_stops = _stretches(_IS_LETTER[data], offsets)
     last_part = np.append(0, part_starts)[np.searchsorted(part_starts, stops)]
     first_part = np.append(part_stops, len(data))[np.searchsorted(part_stops, starts, "right")]
-    trimmed = np.maximum(starts, last_part), np.minimum(stops, first_part)
-
-    found = []
-    for start, stop in ((starts, stops), trimmed):
-        stop = stop[words - 1 :]
-        short = np.flatnonzero(stop - start[: len(stop)] < under_bytes)
-        found.append([start[short], stop[short]])
-    return np.unique(np.hstack(found), axis=1)
+
+    stop = np.column_stack([stops, np.minimum(stops, first_part)])[words - 1 :]
+    start = np.column_stack([starts, np.maximum(starts, last_part)])[: len(stop)]
+    length = stop - start
+    short = length < under_bytes
+    short[:, 1] &= length[:, 1] < length[:, 0]
+    if not short.any():
+        return np.empty((4, 0), np.int64)
+
+    width = run_widths(words - 1)[0]
+    gaps = words - width
+    hashes = PrefixHashes(data).of(stops[:-gaps], starts[gaps:] - stops[:-gaps])
+    core = np.repeat(cores_of(hashes, width), short.sum(axis=1))
+    return start[short], stop[short], core, hashes[core].view(np.int64)
 
 
 def _stretches(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
